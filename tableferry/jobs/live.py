@@ -1,0 +1,74 @@
+"""A copy of one moment of a table that the application keeps writing to.
+
+Parallel splits each see the table at another moment. The copy is therefore made in three steps:
+
+1. Note the newest change time, then read the table in splits.
+2. Read the rows changed since then in a single request, which sees one moment, and put them in place.
+3. Check that the source still has every key of the copy. If so, nothing was deleted unseen, and the copy is the
+   table as it was at that request. If not, drop those keys and go back to step 2.
+
+While too many changes wait for one request, step 2 catches up in splits first. Inserts and updates never keep the
+copy from finishing; deletions do only if every pass meets new ones.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tableferry.errors import VerificationError
+from tableferry.functions.names import columns
+from tableferry.operators.versions import ChangeTime
+from tableferry.plans.splits import SplitPlan
+from tableferry.scratch import stage, stage_counted
+from tableferry.sources.tables import Table
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class LiveCopy:
+    """How to follow a table's changes.
+
+    ``keys`` must be unique, not null and never used again after a deletion, and every write must set ``changed``.
+    ``commit_lag`` is the longest time between a row's change time and its commit.
+    """
+
+    keys: Sequence[str]
+    changed: ChangeTime = ChangeTime()
+    commit_lag: timedelta = timedelta(minutes=10)
+    rows_per_request: int = 500_000
+    max_passes: int = 10
+
+
+def copy_one_moment(source: Table, plan: SplitPlan | None, live: LiveCopy) -> DataFrame:
+    """The source's rows as they were at one moment, held in the shared folder."""
+    keys = list(live.keys)
+    mark = live.changed.newest(source.extract(plan))
+    bulk = stage(source.extract(plan))
+    # The bulk is written once. Later passes only grow the small patch and the list of outdated keys.
+    patch, outdated = bulk.limit(0), bulk.select(columns(keys)).limit(0)
+
+    for number in range(1, live.max_passes + 1):
+        is_recent = F.lit(True) if mark is None else live.changed.since(mark - F.lit(live.commit_lag))
+        backlog = source.extract(plan).where(is_recent)
+        newest = live.changed.newest(backlog)
+        mark = mark if newest is None else newest
+        in_one_request = backlog.count() <= live.rows_per_request
+
+        changes = stage(source.extract(None if in_one_request else plan).where(is_recent))
+        patch = patch.join(changes, keys, "left_anti").unionByName(changes)
+        outdated = outdated.union(changes.select(columns(keys)))
+        copy = bulk.join(outdated, keys, "left_anti").unionByName(patch).select(columns(bulk.columns))
+
+        deleted, deletions = stage_counted(copy.select(columns(keys)).join(source.extract(plan), keys, "left_anti"))
+        if in_one_request and not deletions:
+            log.info("%s: copy settled after %d passes", source, number)
+            return copy
+        patch, outdated = stage(patch.join(deleted, keys, "left_anti")), stage(outdated.union(deleted).distinct())
+    raise VerificationError(f"{source} kept changing too fast for a copy to settle in {live.max_passes} passes")

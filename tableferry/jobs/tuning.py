@@ -1,0 +1,138 @@
+"""A load that finds out by itself how much the warehouse can bear."""
+
+from __future__ import annotations
+
+import logging
+import math
+import time
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tableferry.errors import LoadError, VerificationError
+from tableferry.functions.sizing import MAX_WRITERS, load_profile
+from tableferry.history.runs import ERROR_MARKERS, distinct_results, error_cause
+from tableferry.jobs.loading import Load
+from tableferry.operators.joins import rows_without_key
+from tableferry.scratch import CountedRows, stage_slices
+from tableferry.sources.jdbc import BATCH_SIZE
+from tableferry.sources.tables import Table, WritableTable, WriteSettings
+
+log = logging.getLogger(__name__)
+
+SLICE_ROWS = 2_000_000
+MIN_BATCH_SIZE = 100
+
+# Past runs vouch for a number of connections if there are this many and at most this share had connection trouble.
+_RUNS_TO_TRUST = 20
+_TROUBLE_TO_TOLERATE = 0.15
+
+
+@dataclass(frozen=True)
+class Attempt:
+    """One try at one slice. ``outcome`` is 'loaded' or 'timeout'; either may have landed rows."""
+
+    slice_no: int
+    attempt: int
+    batch_size: int
+    writers: int
+    outcome: str
+    rows_landed: int | None
+    rows_after: int
+
+
+class Throttle:
+    """Settings that rise slowly while all goes well and are halved after a timeout.
+
+    The warehouse's burden is taken to be the rows in flight, batch size times writers. After a timeout, the settings
+    stay below three quarters of the burden that caused it.
+    """
+
+    def __init__(self, opening: WriteSettings) -> None:
+        self.settings = WriteSettings(opening.batch_size or MIN_BATCH_SIZE, opening.writers or 1)
+        self._ceiling = math.inf
+
+    def speed_up(self) -> None:
+        """Grow the batches by half and add a writer, or do as much of that as the ceiling allows."""
+        batch_size, writers = self.settings.batch_size, self.settings.writers
+        larger, more = min(batch_size * 3 // 2, BATCH_SIZE), min(writers + 1, MAX_WRITERS)
+        steps = [(larger, more), (larger, writers), (batch_size, more)]
+        allowed = (WriteSettings(*step) for step in steps if math.prod(step) <= self._ceiling)
+        self.settings = next(allowed, self.settings)
+
+    def back_off(self) -> None:
+        """Halve the batches and the writers."""
+        batch_size, writers = self.settings.batch_size, self.settings.writers
+        self._ceiling = 0.75 * batch_size * writers
+        self.settings = WriteSettings(max(batch_size // 2, min(batch_size, MIN_BATCH_SIZE)), max(writers // 2, 1))
+
+
+def opening_settings(runs: DataFrame, row_count: int) -> WriteSettings:
+    """Where to start: the batch size for the table's size, and the most connections that past runs vouch for."""
+    profile = load_profile(row_count)
+    troubled = (error_cause() == "CONNECTION").cast("int").alias("troubled")
+    (vouched,) = (
+        distinct_results(runs.where(F.col("connections") > 0), "connections", troubled)
+        .groupBy("connections")
+        .agg(F.count("*").alias("runs"), F.avg("troubled").alias("trouble"))
+        .where((F.col("runs") >= _RUNS_TO_TRUST) & (F.col("trouble") <= _TROUBLE_TO_TOLERATE))
+        .select(F.max("connections"))
+        .first()
+    )
+    return WriteSettings(profile.batch_size, min(vouched or profile.writers, MAX_WRITERS))
+
+
+def adaptive_load(
+    lake: Table,
+    warehouse: WritableTable,
+    keys: Sequence[str],
+    opening: WriteSettings,
+    slice_rows: int = SLICE_ROWS,
+    max_attempts: int = 8,
+    pause: float = 5.0,
+) -> list[Attempt]:
+    """Append the rows whose unique key the warehouse lacks, slice by slice under a :class:`Throttle`.
+
+    After a timeout it waits ``pause`` seconds, twice as long each further time, and sends only what the slice still
+    lacks. Other errors, and a slice that times out ``max_attempts`` times, are raised as a :class:`LoadError`.
+    """
+    load, throttle = Load(lake, warehouse, opening), Throttle(opening)
+    attempts: list[Attempt] = []
+
+    def lacking(rows: DataFrame, at_most: int) -> DataFrame:
+        return rows_without_key(rows, warehouse.read(), keys, at_most)
+
+    def send(slice_no: int, part: CountedRows) -> None:
+        for number in range(1, max_attempts + 1):
+            settings = load.settings = throttle.settings
+            held_before = load.rows_held
+            try:
+                load.send(*(part if number == 1 else (lacking(*part), None)))
+            except LoadError as error:
+                if number == max_attempts or not _is_overload(error.__cause__):
+                    raise
+                outcome, landed = "timeout", error.rows_landed
+            else:
+                outcome, landed = "loaded", load.rows_held - held_before
+            attempts.append(
+                Attempt(slice_no, number, settings.batch_size, settings.writers, outcome, landed, load.rows_held)
+            )
+            log.info("%s: %s", warehouse, attempts[-1])
+            if outcome == "loaded":
+                throttle.speed_up()
+                return
+            throttle.back_off()
+            time.sleep(pause * 2 ** (number - 1))
+
+    slices = stage_slices(lacking(load.rows, load.lake_rows) if load.rows_before else load.rows, slice_rows)
+    for numbered in enumerate(slices, 1):
+        send(*numbered)
+    if load.rows_held != (expected := load.rows_before + sum(part.row_count for part in slices)):
+        raise VerificationError(f"{warehouse} holds {load.rows_held} rows after the load instead of {expected}")
+    return attempts
+
+
+def _is_overload(error: BaseException) -> bool:
+    return isinstance(error, TimeoutError) or any(marker in str(error) for marker in ERROR_MARKERS["CONNECTION"])
