@@ -1,0 +1,327 @@
+"""The command line. It exits with 0 if all went well, 1 if a job failed or stores differ, and 2 for a wrong request."""
+
+from __future__ import annotations
+
+import logging
+import tomllib
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from pathlib import Path
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from tableferry.config import open_stores
+from tableferry.errors import FerryError, RequestError, VerificationError
+from tableferry.frames import TABLES_AT_ONCE
+from tableferry.functions.sizing import MAX_SPLITS, RETRY_ROW_LIMIT
+from tableferry.history import reports, runs
+from tableferry.jobs import catalogs, loading, migrate, namespace, repair, resume, tuning
+from tableferry.jobs.live import LiveCopy
+from tableferry.jobs.stores import Stores
+from tableferry.operators.versions import ChangeTime
+from tableferry.plans.worklists import LoadRequest
+from tableferry.reconcile import counts
+from tableferry.reconcile.tables import check_counts
+from tableferry.registry import QUERIES
+from tableferry.schema.audit import AuditStamp
+from tableferry.session import build_session
+from tableferry.sources.tables import Table, WritableTable, WriteSettings
+
+log = logging.getLogger(__name__)
+
+ROWS_SHOWN = 50
+
+ARGUMENTS: dict[str, dict[str, Any]] = {
+    "source_schema": {"help": "the schema in the source"},
+    "target_schema": {"help": "the schema in the warehouse, which also names the lake namespace"},
+    "table": {"help": "the table's name"},
+    "keys": {"nargs": "+", "type": str.lower, "help": "the key columns"},
+    "date_column": {"type": str.lower, "help": "the date column that gives a row's day"},
+    "snapshot": {"help": "the snapshot folder"},
+    "report_folder": {"help": "the folder of JSON reports"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
+    "hop": {"choices": ("source-lake", "lake-warehouse", "source-warehouse"), "help": "the stores to compare"},
+    "--tables": {"nargs": "+", "help": "only these tables"},
+    "--exclude": {"nargs": "+", "default": (), "help": "not these tables"},
+    "--start-after": {"help": "skip the tables up to and including this one"},
+    "--resume-from": {"help": "restart at this table"},
+    "--source-schema": {"help": "size new tables by this source schema's declared types"},
+    "--lake-only": {"action": "store_true", "help": "stop before the warehouse"},
+    "--no-create": {"action": "store_true", "help": "do not create absent warehouse tables"},
+    "--no-splits": {"action": "store_true", "help": "read the source in a single request"},
+    "--split-column": {"help": "the integer column to split by, instead of the first"},
+    "--max-splits": {"type": int, "default": MAX_SPLITS, "help": "the most readers per table (%(default)s)"},
+    "--live-keys": {"nargs": "+", "help": "copy one moment of a table in use, following it by these key columns"},
+    "--change-columns": {
+        "nargs": 2,
+        "default": (),
+        "metavar": ("CREATED", "UPDATED"),
+        "help": "the columns that tell when a row changed (created_at updated_at)",
+    },
+    "--tables-at-once": {"type": int, "default": TABLES_AT_ONCE, "help": "tables in parallel (%(default)s)"},
+    "--batch-size": {"type": int, "help": "rows per database batch"},
+    "--writers": {"type": int, "help": "the most writers per table at a time"},
+    "--truncate": {"action": "store_true", "help": "empty the table and load it again"},
+    "--row-limit": {"type": int, "default": RETRY_ROW_LIMIT, "help": "only list larger tables (%(default)s)"},
+    "--max-rounds": {"type": int, "help": "stop after this many"},
+    "--stamp": {"help": "the load's migrated_at, instead of the latest"},
+    "--report-folder": {"help": "add the results to this folder of JSON reports"},
+    "--job": {"type": int, "help": "list this job's tables instead of summing up all jobs"},
+    "--show-matches": {"action": "store_true", "help": "list the tables that agree too"},
+    "--approximate": {"action": "store_true", "help": "take the databases' own statistics instead of counting"},
+    "--output": {"help": f"a new folder for the whole result; otherwise its first {ROWS_SHOWN} rows are shown"},
+}
+_MIGRATION = ("--lake-only", "--no-create", "--no-splits", "--max-splits")
+_WRITING = ("--batch-size", "--writers")
+
+Command = Callable[[Stores, Namespace], None]
+_COMMANDS: dict[Command, Sequence[str]] = {}
+
+
+def command(*arguments: str) -> Callable[[Command], Command]:
+    """Make a function the command of its own name, taking the named :data:`ARGUMENTS`."""
+
+    def register(function: Command) -> Command:
+        _COMMANDS[function] = arguments
+        return function
+
+    return register
+
+
+@command(
+    "source_schema", "table", "target_schema", *_MIGRATION, *_WRITING, "--split-column", "--live-keys", "--change-columns"
+)
+def migrate_table(stores: Stores, args: Namespace) -> None:
+    """Copy one source table through the lake into the warehouse."""
+    live = LiveCopy(args.live_keys, ChangeTime(*args.change_columns)) if args.live_keys else None
+    names = args.source_schema, args.table, args.target_schema
+    migrate.migrate_table(stores, *names, _options(args), split_column=args.split_column, live=live).require_success()
+
+
+@command(
+    "source_schema",
+    "target_schema",
+    *_MIGRATION,
+    *_WRITING,
+    "--tables",
+    "--resume-from",
+    "--tables-at-once",
+    "--report-folder",
+)
+def migrate_schema(stores: Stores, args: Namespace) -> None:
+    """Copy a source schema's tables through the lake into the warehouse."""
+    migrate.migrate_schema(
+        stores,
+        args.source_schema,
+        args.target_schema,
+        _options(args, args.tables_at_once),
+        tables=args.tables,
+        resume_from=args.resume_from,
+        report_folder=args.report_folder,
+    ).require_success()
+
+
+@command("source_schema", "target_schema", "--report-folder")
+def migrate_missing(stores: Stores, args: Namespace) -> None:
+    """Copy the source tables that the lake lacks into the lake."""
+    report = migrate.migrate_missing(stores, args.source_schema, args.target_schema, report_folder=args.report_folder)
+    report.require_success()
+
+
+@command("target_schema", "--tables", "--exclude", "--start-after", "--source-schema", "--tables-at-once", *_WRITING)
+def load_schema(stores: Stores, args: Namespace) -> None:
+    """Append a schema's lake tables to the warehouse."""
+    request = LoadRequest(args.tables, args.exclude, args.start_after)
+    namespace.load_namespace(
+        stores, args.target_schema, request, _settings(args), args.source_schema, args.tables_at_once
+    ).require_success()
+
+
+@command("target_schema", "--row-limit", "--tables-at-once", *_WRITING)
+def retry_failed(stores: Stores, args: Namespace) -> None:
+    """Load the small tables that landed empty, and list the large ones."""
+    report = namespace.retry_empty_tables(stores, args.target_schema, args.row_limit, _settings(args), args.tables_at_once)
+    print(*report.results, sep="\n")
+    report.require_success()
+
+
+@command("target_schema", "table", *_WRITING)
+def append(stores: Stores, args: Namespace) -> None:
+    """Append a whole lake table gently, on top of what the warehouse holds."""
+    loading.append_table(*_tables(stores, args), _settings(args, loading.GENTLE)).require_success()
+
+
+@command("target_schema", "table", *_WRITING)
+def reload(stores: Stores, args: Namespace) -> None:
+    """Empty a warehouse table and load it again from the lake."""
+    loading.reload_table(*_tables(stores, args), _settings(args, loading.PARALLEL)).require_success()
+
+
+@command("target_schema", "table", "keys", *_WRITING)
+def resume_by_key(stores: Stores, args: Namespace) -> None:
+    """Append the lake rows whose key the warehouse lacks."""
+    resume.resume_table(*_tables(stores, args), args.keys, _settings(args, resume.CAREFUL)).require_success()
+
+
+@command("target_schema", "table", *_WRITING)
+def resume_keyless(stores: Stores, args: Namespace) -> None:
+    """Append the copies of lake rows that the warehouse lacks."""
+    resume.top_up_copies(*_tables(stores, args), _settings(args, resume.CAREFUL)).require_success()
+
+
+@command("target_schema", "table", "keys", "--max-rounds", *_WRITING)
+def resume_by_rounds(stores: Stores, args: Namespace) -> None:
+    """Append the missing keys a twentieth of the table at a time."""
+    if len(args.keys) != 1:
+        raise RequestError("this job goes by a single key column")
+    settings = _settings(args, resume.CAREFUL)
+    print(*resume.resume_by_rounds(*_tables(stores, args), *args.keys, settings, max_rounds=args.max_rounds), sep="\n")
+
+
+@command("target_schema", "table", "keys", *_WRITING)
+def resume_adaptively(stores: Stores, args: Namespace) -> None:
+    """Append the missing keys as fast as the warehouse can bear."""
+    tuning.adaptive_load(*_tables(stores, args), args.keys, _settings(args, loading.PARALLEL))
+
+
+@command("target_schema", "table", "keys", "--truncate", *_WRITING)
+def recover(stores: Stores, args: Namespace) -> None:
+    """Resume a failed load, refusing if the warehouse holds a surplus."""
+    settings = _settings(args, resume.CAREFUL)
+    resume.recover_table(*_tables(stores, args), args.keys, settings, args.truncate).require_success()
+
+
+@command("target_schema", "table", "keys")
+def dedupe(stores: Stores, args: Namespace) -> None:
+    """Keep one warehouse row per key, from its latest load."""
+    repair.remove_repeats(stores.warehouse_table(args.target_schema, args.table), args.keys)
+
+
+@command("source_schema", "table", "target_schema", "keys", "--change-columns")
+def upsert(stores: Stores, args: Namespace) -> None:
+    """Bring a warehouse table up to date with the source's recent changes."""
+    source = stores.source.table(args.source_schema, args.table)
+    warehouse, stamp = stores.warehouse_table(args.target_schema, args.table), AuditStamp.now(args.source_schema)
+    repair.upsert_changes(source, warehouse, args.keys, stamp, ChangeTime(*args.change_columns))
+
+
+@command("source_schema", "table", "target_schema", "keys")
+def mirror(stores: Stores, args: Namespace) -> None:
+    """Make a warehouse table equal to its lake table, row by row."""
+    repair.mirror(*_tables(stores, args), args.keys, AuditStamp.now(args.source_schema))
+
+
+@command("target_schema", "table", "date_column")
+def reload_days(stores: Stores, args: Namespace) -> None:
+    """Reload the days on which a warehouse table differs from its lake table."""
+    repair.reload_differing_days(*_tables(stores, args), args.date_column)
+
+
+@command("target_schema", "table", "--stamp")
+def rollback(stores: Stores, args: Namespace) -> None:
+    """Remove one load's rows from a warehouse table."""
+    repair.roll_back(stores.warehouse_table(args.target_schema, args.table), args.stamp)
+
+
+@command("source_schema", "table", "target_schema")
+def validate(stores: Stores, args: Namespace) -> None:
+    """Count one table exactly in the source and in the warehouse."""
+    source = stores.source.table(args.source_schema, args.table)
+    check = check_counts(source, stores.warehouse_table(args.target_schema, args.table))
+    print(check)
+    if not check.is_valid:
+        raise VerificationError(f"the counts of {source} differ by {check.difference}")
+
+
+@command("hop", "source_schema", "target_schema", "--tables", "--show-matches", "--approximate", "--output")
+def reconcile(stores: Stores, args: Namespace) -> None:
+    """Compare the row counts of a schema's tables between two stores."""
+    scope = counts.Scope(args.target_schema, args.tables, args.show_matches)
+    result = catalogs.reconcile_stores(stores, args.hop, args.source_schema, scope, exact=not args.approximate)
+    _deliver(result.tables(), args)
+    result.summary().show()
+    result.require_agreement()
+
+
+@command("source_schema", "target_schema", "--output")
+def missing_tables(stores: Stores, args: Namespace) -> None:
+    """List the tables that only the source or only the lake has."""
+    coverage = catalogs.lake_coverage(stores, args.source_schema, args.target_schema)
+    print(coverage.totals())
+    coverage.findings().show(ROWS_SHOWN, truncate=False)
+    if args.output:
+        coverage.save_missing(args.output)
+
+
+@command("target_schema", "snapshot")
+def export_catalogs(stores: Stores, args: Namespace) -> None:
+    """Write the three stores' catalogues to a new snapshot folder."""
+    catalogs.export_catalogs(stores, [args.target_schema], args.snapshot)
+
+
+@command("report_folder", "--job", "--output")
+def history(stores: Stores, args: Namespace) -> None:
+    """Sum up past jobs, or list one job's results."""
+    results = reports.read_reports(stores.spark, args.report_folder, args.job)
+    _deliver(runs.summarize_jobs(results) if args.job is None else results, args)
+
+
+@command("name", "snapshot", "--output")
+def query(stores: Stores, args: Namespace) -> None:
+    """Answer a question, or rehearse a job, on a snapshot folder."""
+    _deliver(QUERIES[args.name](stores.spark, args.snapshot), args)
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands."""
+    parser = ArgumentParser(prog="tableferry", description=__doc__)
+    parser.add_argument("--config", type=Path, help="a TOML file that describes the stores")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for function, arguments in _COMMANDS.items():
+        name = function.__name__.replace("_", "-")
+        subparser = subparsers.add_parser(name, help=function.__doc__, description=function.__doc__)
+        subparser.set_defaults(run=function)
+        for argument in arguments:
+            subparser.add_argument(argument, **ARGUMENTS[argument])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit code."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tableferry").setLevel(logging.INFO)
+    config = tomllib.loads(args.config.read_text(encoding="utf-8")) if args.config else {}
+    try:
+        args.run(open_stores(build_session(settings=config.get("spark")), config), args)
+    except FerryError as error:
+        log.error("%s", error)
+        return 2 if isinstance(error, RequestError) else 1
+    return 0
+
+
+def _tables(stores: Stores, args: Namespace) -> tuple[Table, WritableTable]:
+    return stores.lake_table(args.target_schema, args.table), stores.warehouse_table(args.target_schema, args.table)
+
+
+def _settings(args: Namespace, default: WriteSettings = WriteSettings()) -> WriteSettings:
+    return WriteSettings(args.batch_size or default.batch_size, args.writers or default.writers)
+
+
+def _options(args: Namespace, tables_at_once: int = 1) -> migrate.MigrationOptions:
+    return migrate.MigrationOptions(
+        create_table=not args.no_create,
+        plan_splits=not args.no_splits,
+        lake_only=args.lake_only,
+        max_splits=args.max_splits,
+        write=_settings(args),
+        tables_at_once=tables_at_once,
+    )
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(ROWS_SHOWN, truncate=False)

@@ -7,41 +7,72 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.frames import run_side_by_side
+from tableferry.errors import RequestError
+from tableferry.frames import labelled, run_side_by_side, small_frame
 from tableferry.functions.names import is_named, lake_namespace
 from tableferry.jobs.stores import Stores
+from tableferry.reconcile import counts
+from tableferry.reconcile.tables import LakeCoverage
 from tableferry.schema.inventory import measured_tables
 from tableferry.sources import metadata
+from tableferry.sources.tables import Store
 
 
-def source_counts(stores: Stores, source_schema: str, target_schema: str, exact: bool = True) -> DataFrame:
-    """A source schema's row counts, filed under the schema that it migrates to.
-
-    Without ``exact`` they come from the storage statistics, which is quick but may lag behind.
-    """
+def source_counts(stores: Stores, schema: str, tables: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
+    """A source schema's row counts. Without ``exact`` they come from the statistics, which is quick but may lag."""
     source = stores.source
     if exact:
-        counts = metadata.counted_tables(source, [source_schema])
-    else:
-        counts = measured_tables(metadata.source_tables(source), metadata.source_partitions(source))
-        counts = counts.where(is_named("table_schema", [source_schema]))
-    return counts.select(F.lit(target_schema).alias("table_schema"), "table_name", "row_count")
+        return metadata.counted_tables(source, [schema], tables)
+    measured = measured_tables(metadata.source_tables(source), metadata.source_partitions(source))
+    return measured.where(is_named("table_schema", [schema]))
 
 
-def lake_counts(stores: Stores, target_schemas: Sequence[str]) -> DataFrame:
+def lake_counts(stores: Stores, target_schemas: Sequence[str], tables: Sequence[str] | None = None) -> DataFrame:
     """The exact row counts and the columns of some schemas' lake tables, as in ``lake_tables``."""
-    counted = metadata.counted_tables(stores.lake, [lake_namespace(schema) for schema in target_schemas])
+    counted = metadata.counted_tables(stores.lake, [lake_namespace(schema) for schema in target_schemas], tables)
     return counted.withColumnRenamed("table_schema", "lake_schema")
 
 
-def warehouse_counts(stores: Stores, target_schemas: Sequence[str], exact: bool = True) -> DataFrame:
+def warehouse_counts(
+    stores: Stores, target_schemas: Sequence[str], tables: Sequence[str] | None = None, exact: bool = True
+) -> DataFrame:
     """The row counts of some warehouse schemas, as in ``wh_tables``; without ``exact``, by its own catalogue."""
     if exact:
-        counted = metadata.counted_tables(stores.warehouse, target_schemas)
+        counted = metadata.counted_tables(stores.warehouse, target_schemas, tables)
         return counted.select("table_schema", "table_name", F.col("row_count").alias("table_rows"))
     return metadata.warehouse_tables(stores.warehouse).where(is_named("table_schema", target_schemas))
 
 
+def reconcile_stores(
+    stores: Stores, hop: str, source_schema: str, scope: counts.Scope, exact: bool = True
+) -> counts.Reconciliation:
+    """Compare two live stores for the target schema in ``scope``. ``hop`` names them, as in 'source-lake'."""
+    schemas = [scope.schema]
+    if hop == "lake-warehouse":
+        return counts.compare_lake_warehouse(
+            lake_counts(stores, schemas, scope.tables), warehouse_counts(stores, schemas, scope.tables, exact), scope
+        )
+    source = source_counts(stores, source_schema, scope.tables, exact).withColumn("table_schema", F.lit(scope.schema))
+    if hop == "source-lake":
+        return counts.compare_source_lake(source, lake_counts(stores, schemas, scope.tables), scope)
+    if hop == "source-warehouse":
+        return counts.compare_source_warehouse(source, warehouse_counts(stores, schemas, scope.tables, exact), scope)
+    raise RequestError(f"unknown pair of stores {hop!r}")
+
+
+def lake_coverage(stores: Stores, source_schema: str, target_schema: str) -> LakeCoverage:
+    """A source schema's tables against those of its lake namespace. No table is read."""
+
+    def listing(store: Store, schema: str) -> DataFrame:
+        return small_frame(stores.spark, ({"table_name": name} for name in store.list_tables(schema)), "table_name string")
+
+    namespace = lake_namespace(target_schema)
+    return LakeCoverage(
+        labelled(listing(stores.source, source_schema), table_schema=target_schema),
+        labelled(listing(stores.lake, namespace), lake_schema=namespace),
+    )
+
+
 def export_catalogs(stores: Stores, target_schemas: Sequence[str], folder: str) -> list[str]:
     """Write the catalogues of all three stores to a new snapshot folder, and return the names of its tables."""
     catalogs = {

@@ -29,20 +29,9 @@ from tableferry.sources.working_copy import WorkingCopy
 MERGE_TIME = datetime(2025, 7, 1, 3, 15)
 
 
-def empty_stores(spark: SparkSession, folder: str) -> Stores:
-    """The snapshot's source schema, with an empty lake and an empty warehouse."""
-    return Stores(spark, exported_source(spark, folder), WorkingCopy(spark), WorkingCopy(spark))
-
-
-def stopped_load(spark: SparkSession, folder: str, name: str) -> tuple[Table, CatalogTable]:
-    """The snapshot's 'ledger' or 'activity' table, and a warehouse table that starts as its warehouse copy."""
-    warehouse = WorkingCopy(spark).adopt(TARGET_SCHEMA, name, read_table(spark, folder, f"wh_{name}"))
-    return exported_source(spark, folder).table(SOURCE_SCHEMA, f"src_{name}"), warehouse
-
-
 def migrate_table(spark: SparkSession, folder: str) -> DataFrame:
     """Migrate the ledger through the lake into the warehouse, and return the warehouse table."""
-    stores = empty_stores(spark, folder)
+    stores = _empty_stores(spark, folder)
     migrate.migrate_table(stores, SOURCE_SCHEMA, "src_ledger", TARGET_SCHEMA).require_success()
     return stores.warehouse_table(TARGET_SCHEMA, "src_ledger").read()
 
@@ -57,7 +46,7 @@ def migrate_table_lake_only(spark: SparkSession, folder: str) -> DataFrame:
 
 def migrate_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Migrate the whole source schema, and return each table's result with the days that its lake table holds."""
-    stores = empty_stores(spark, folder)
+    stores = _empty_stores(spark, folder)
     report = migrate.migrate_schema(stores, SOURCE_SCHEMA, TARGET_SCHEMA, report_folder=scratch_folder(spark, "reports"))
 
     def with_days(result: migrate.TableResult) -> dict[str, object]:
@@ -81,7 +70,7 @@ def database_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_table_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the whole activity log gently on top of its warehouse copy, and return the counts."""
-    result = loading.append_table(*stopped_load(spark, folder, "activity"))
+    result = loading.append_table(*_stopped_load(spark, folder, "activity"))
     record = {**vars(result), "expected_rows": result.rows_before + result.lake_rows, "est_batches": result.est_batches}
     return small_frame(
         spark,
@@ -93,7 +82,7 @@ def load_table_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_large_table(spark: SparkSession, folder: str) -> DataFrame:
     """Empty the half-loaded ledger and reload it, and return the counts with the warehouse's control totals."""
-    lake, warehouse = stopped_load(spark, folder, "ledger")
+    lake, warehouse = _stopped_load(spark, folder, "ledger")
     result = loading.reload_table(lake, warehouse)
     totals = warehouse.read().select(
         F.count_distinct("entry_no").alias("distinct_keys"), control_total(F.col("amount")).alias("amount_total")
@@ -108,24 +97,24 @@ def load_large_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_load(spark: SparkSession, folder: str) -> DataFrame:
     """Finish the ledger's load by its primary key, and return the rows appended."""
-    return _rows_appended(partial(resume.resume_table, keys=["entry_no"]), *stopped_load(spark, folder, "ledger"))
+    return _rows_appended(partial(resume.resume_table, keys=["entry_no"]), *_stopped_load(spark, folder, "ledger"))
 
 
 def resume_composite_key(spark: SparkSession, folder: str) -> DataFrame:
     """Finish the ledger's load by its business key, and return the rows appended."""
     job = partial(resume.append_missing_keys, keys=["voucher_no", "line_no"])
-    return _rows_appended(job, *stopped_load(spark, folder, "ledger"))
+    return _rows_appended(job, *_stopped_load(spark, folder, "ledger"))
 
 
 def resume_nullable_key(spark: SparkSession, folder: str) -> DataFrame:
     """Finish the activity log's load by an id with nulls and repeats, and return the rows appended."""
     job = partial(resume.append_missing_keys, keys=["log_id"])
-    return _rows_appended(job, *stopped_load(spark, folder, "activity"))
+    return _rows_appended(job, *_stopped_load(spark, folder, "activity"))
 
 
 def resume_keyless(spark: SparkSession, folder: str) -> DataFrame:
     """Finish the activity log's load without any key, and return the copies appended."""
-    return _rows_appended(resume.top_up_copies, *stopped_load(spark, folder, "activity"))
+    return _rows_appended(resume.top_up_copies, *_stopped_load(spark, folder, "activity"))
 
 
 def resume_from_failure(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +122,7 @@ def resume_from_failure(spark: SparkSession, folder: str) -> DataFrame:
 
     def recover(case: tuple[str, str, bool]) -> DataFrame:
         name, key, force_truncate = case
-        result = resume.recover_table(*stopped_load(spark, folder, name), [key], force_truncate=force_truncate)
+        result = resume.recover_table(*_stopped_load(spark, folder, name), [key], force_truncate=force_truncate)
         outcome = small_frame(
             spark,
             [result],
@@ -150,28 +139,28 @@ def resume_in_rounds(spark: SparkSession, folder: str) -> DataFrame:
     """Finish the ledger's load a twentieth of the table at a time, and return what each round did."""
     return small_frame(
         spark,
-        resume.resume_by_rounds(*stopped_load(spark, folder, "ledger"), "entry_no"),
+        resume.resume_by_rounds(*_stopped_load(spark, folder, "ledger"), "entry_no"),
         "round_no int, first_key bigint, last_key bigint, rows_appended bigint, rows_after bigint, keys_missing bigint",
     )
 
 
 def dedupe_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce the warehouse's ledger to one row per key, and return it with the copies removed per key."""
-    _, warehouse = stopped_load(spark, folder, "ledger")
+    _, warehouse = _stopped_load(spark, folder, "ledger")
     changes = repair.remove_repeats(warehouse, ["entry_no"]).changes
     return warehouse.read().join(changes, "entry_no", "left").fillna({"copies_removed": 0})
 
 
 def upsert_changed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the warehouse's ledger up to date with the recent changes, and return it with each row's origin."""
-    source, warehouse = stopped_load(spark, folder, "ledger")
+    source, warehouse = _stopped_load(spark, folder, "ledger")
     changes = repair.upsert_changes(source, warehouse, ["entry_no"], AuditStamp.now(SOURCE_SCHEMA)).changes
     return join_lookup(warehouse.read().drop(*AUDIT_COLUMNS), changes, ["entry_no"]).fillna({"row_origin": "kept"})
 
 
 def merge_mirror(spark: SparkSession, folder: str) -> DataFrame:
     """Make the warehouse's ledger equal to the source's, and return it with what was done to each row."""
-    source, warehouse = stopped_load(spark, folder, "ledger")
+    source, warehouse = _stopped_load(spark, folder, "ledger")
     changes = repair.mirror(source, warehouse, ["entry_no"], AuditStamp.at(SOURCE_SCHEMA, MERGE_TIME)).changes
     return warehouse.read().join(changes, "entry_no", "left").fillna({"merge_action": "keep"})
 
@@ -190,11 +179,22 @@ def reload_bad_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def rollback_load(spark: SparkSession, folder: str) -> DataFrame:
     """Take the latest load back out of the warehouse's activity log, and return what remains."""
-    _, warehouse = stopped_load(spark, folder, "activity")
+    _, warehouse = _stopped_load(spark, folder, "activity")
     repair.roll_back(warehouse)
     return warehouse.read()
 
 
+def _empty_stores(spark: SparkSession, folder: str) -> Stores:
+    """The snapshot's source schema, with an empty lake and an empty warehouse."""
+    return Stores(spark, exported_source(spark, folder), WorkingCopy(spark), WorkingCopy(spark))
+
+
+def _stopped_load(spark: SparkSession, folder: str, name: str) -> tuple[Table, CatalogTable]:
+    """The snapshot's 'ledger' or 'activity' table, and a warehouse table that starts as its warehouse copy."""
+    warehouse = WorkingCopy(spark).adopt(TARGET_SCHEMA, name, read_table(spark, folder, f"wh_{name}"))
+    return exported_source(spark, folder).table(SOURCE_SCHEMA, f"src_{name}"), warehouse
+
+
 def _rows_appended(job: Callable[..., loading.LoadResult], lake: Table, warehouse: CatalogTable) -> DataFrame:
     """Run a load under a stamp of its own, and read the rows with that stamp back from the warehouse."""
     stamp = AuditStamp.now(SOURCE_SCHEMA)

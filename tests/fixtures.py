@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 
 from tableferry.operators.joins import HOT_KEY_ROWS_SETTING
 from tableferry.session import build_session
+from tableferry.sources.embedded import trial_database
+from tableferry.sources.jdbc import JdbcStore
+from tableferry.sources.tables import Store
+from tableferry.sources.working_copy import WorkingCopy
 from tests.snapshots import awkward_tables, write_snapshot
 from tests.support import sample_folder
 
@@ -38,6 +42,12 @@ def snapshot(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_facto
     return write_snapshot(tmp_path_factory.mktemp(request.param), awkward_tables() if request.param == "awkward" else {})
 
 
+@pytest.fixture(params=["catalog", "database"])
+def warehouse(request: pytest.FixtureRequest, spark: SparkSession) -> Store:
+    """An empty warehouse of each kind in turn."""
+    return WorkingCopy(spark) if request.param == "catalog" else JdbcStore(spark, trial_database(spark))
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of large ones: many partitions, shuffled joins, and keys that count as hot."""

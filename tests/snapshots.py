@@ -21,10 +21,15 @@ HUGE = 2**62 + 1
 FIRST_LOAD = {"migrated_at": "2025-05-01T00:00:00", "source_schema": "erp"}
 SECOND_LOAD = {"migrated_at": "2025-05-01T00:00:00.500000", "source_schema": "erp"}
 
+# Further tables, which the jobs only ever move whole.
+PLAIN_TABLES = dict.fromkeys(
+    ("customer", "events", "lineitem", "nation", "part", "region", "supplier"), "Id bigint, `Full Name` string"
+)
+
 
 def write_snapshot(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     """Write every table of a snapshot; those not given are empty, and columns not given are null."""
-    for name, columns in COLUMNS.items():
+    for name, columns in (COLUMNS | PLAIN_TABLES).items():
         schema = to_arrow_schema(StructType.fromDDL(columns))
         pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
@@ -32,7 +37,8 @@ def write_snapshot(folder: Path, tables: Mapping[str, list[dict]]) -> str:
 
 def awkward_tables() -> dict[str, list[dict]]:
     """Extreme keys, NaN, nulls against empty texts, repeats, clashing names, cycles and ties."""
-    return {**_ledgers(), **_activities(), "src_papers": _papers(), **_catalogs(), "run_results": _runs()}
+    plain = dict.fromkeys(PLAIN_TABLES, [{}, {}, {"Id": HUGE, "Full Name": ""}])
+    return {**_ledgers(), **_activities(), "src_papers": _papers(), **_catalogs(), "run_results": _runs(), **plain}
 
 
 def _records(table: str, *rows: tuple) -> list[dict]:

@@ -9,10 +9,12 @@ from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry.frames import small_frame
+from tableferry.sources.tables import WritableTable
 from tableferry.sqlfiles import sql_of
 
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP", "binary": "BLOB"}
@@ -69,6 +71,20 @@ def assert_matches_its_sql(spark: SparkSession, query: Callable, folder: str) ->
     assert_same_rows(actual, expected.fetchall())
 
 
+def break_appends(monkeypatch: pytest.MonkeyPatch, table_class: type, times: int, after_rows: int) -> None:
+    """Make the next appends to tables of a class time out, each after landing some rows."""
+    append, failures = table_class.append, iter(range(times))
+
+    def broken_append(table: WritableTable, rows: DataFrame, *settings: object) -> None:
+        if next(failures, None) is None:
+            append(table, rows, *settings)
+            return
+        append(table, rows.limit(after_rows), *settings)
+        raise TimeoutError("Timeout")
+
+    monkeypatch.setattr(table_class, "append", broken_append)
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     rows.collect()

@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-
 import pytest
 
+from tableferry.registry import QUERIES
 from tableferry.sqlfiles import sql_of
 from tests.support import assert_matches_its_sql, sample_folder
 
-PACKAGES = ("schema", "plans", "sources", "jobs", "reconcile", "history")
-STATED_QUERIES = [
-    pytest.param(query, id=name)
-    for module in (importlib.import_module(f"tableferry.{package}.queries") for package in PACKAGES)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and sql_of(query)
-]
+STATED_QUERIES = [query for query in QUERIES.values() if sql_of(query)]
 
 
 @pytest.mark.parametrize("query", STATED_QUERIES)
