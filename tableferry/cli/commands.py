@@ -1,20 +1,14 @@
-"""The command line. It exits with 0 if all went well, 1 if a job failed or stores differ, and 2 for a wrong request."""
+"""The commands. Each hands its arguments to one job and raises an error unless that job succeeded."""
 
 from __future__ import annotations
 
-import logging
-import tomllib
-from argparse import ArgumentParser, Namespace
+from argparse import Namespace
 from collections.abc import Callable, Sequence
-from pathlib import Path
-from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tableferry.config import open_stores
-from tableferry.errors import FerryError, RequestError, VerificationError
-from tableferry.frames import TABLES_AT_ONCE
-from tableferry.functions.sizing import MAX_SPLITS, RETRY_ROW_LIMIT
+from tableferry.cli.arguments import ROWS_SHOWN
+from tableferry.errors import RequestError, VerificationError
 from tableferry.history import reports, runs
 from tableferry.jobs import catalogs, loading, migrate, namespace, repair, resume, tuning
 from tableferry.jobs.live import LiveCopy
@@ -22,76 +16,36 @@ from tableferry.jobs.stores import Stores
 from tableferry.operators.versions import ChangeTime
 from tableferry.plans.worklists import LoadRequest
 from tableferry.reconcile import counts
+from tableferry.reconcile.rows import differing_copies, differing_keys
 from tableferry.reconcile.tables import check_counts
 from tableferry.registry import QUERIES
-from tableferry.schema.audit import AuditStamp
-from tableferry.session import build_session
+from tableferry.schema.audit import AUDIT_COLUMNS, AuditStamp
+from tableferry.scratch import stage_counted
+from tableferry.sources.catalog import CatalogTable
 from tableferry.sources.tables import Table, WritableTable, WriteSettings
+from tableferry.streaming.feeds import StreamRun, read_arrivals
+from tableferry.streaming.loads import ingest_to_lake
+from tableferry.streaming.monitors import follow_jobs
 
-log = logging.getLogger(__name__)
-
-ROWS_SHOWN = 50
-
-ARGUMENTS: dict[str, dict[str, Any]] = {
-    "source_schema": {"help": "the schema in the source"},
-    "target_schema": {"help": "the schema in the warehouse, which also names the lake namespace"},
-    "table": {"help": "the table's name"},
-    "keys": {"nargs": "+", "type": str.lower, "help": "the key columns"},
-    "date_column": {"type": str.lower, "help": "the date column that gives a row's day"},
-    "snapshot": {"help": "the snapshot folder"},
-    "report_folder": {"help": "the folder of JSON reports"},
-    "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
-    "hop": {"choices": ("source-lake", "lake-warehouse", "source-warehouse"), "help": "the stores to compare"},
-    "--tables": {"nargs": "+", "help": "only these tables"},
-    "--exclude": {"nargs": "+", "default": (), "help": "not these tables"},
-    "--start-after": {"help": "skip the tables up to and including this one"},
-    "--resume-from": {"help": "restart at this table"},
-    "--source-schema": {"help": "size new tables by this source schema's declared types"},
-    "--lake-only": {"action": "store_true", "help": "stop before the warehouse"},
-    "--no-create": {"action": "store_true", "help": "do not create absent warehouse tables"},
-    "--no-splits": {"action": "store_true", "help": "read the source in a single request"},
-    "--split-column": {"help": "the integer column to split by, instead of the first"},
-    "--max-splits": {"type": int, "default": MAX_SPLITS, "help": "the most readers per table (%(default)s)"},
-    "--live-keys": {"nargs": "+", "help": "copy one moment of a table in use, following it by these key columns"},
-    "--change-columns": {
-        "nargs": 2,
-        "default": (),
-        "metavar": ("CREATED", "UPDATED"),
-        "help": "the columns that tell when a row changed (created_at updated_at)",
-    },
-    "--tables-at-once": {"type": int, "default": TABLES_AT_ONCE, "help": "tables in parallel (%(default)s)"},
-    "--batch-size": {"type": int, "help": "rows per database batch"},
-    "--writers": {"type": int, "help": "the most writers per table at a time"},
-    "--truncate": {"action": "store_true", "help": "empty the table and load it again"},
-    "--row-limit": {"type": int, "default": RETRY_ROW_LIMIT, "help": "only list larger tables (%(default)s)"},
-    "--max-rounds": {"type": int, "help": "stop after this many"},
-    "--stamp": {"help": "the load's migrated_at, instead of the latest"},
-    "--report-folder": {"help": "add the results to this folder of JSON reports"},
-    "--job": {"type": int, "help": "list this job's tables instead of summing up all jobs"},
-    "--show-matches": {"action": "store_true", "help": "list the tables that agree too"},
-    "--approximate": {"action": "store_true", "help": "take the databases' own statistics instead of counting"},
-    "--output": {"help": f"a new folder for the whole result; otherwise its first {ROWS_SHOWN} rows are shown"},
-}
-_MIGRATION = ("--lake-only", "--no-create", "--no-splits", "--max-splits")
 _WRITING = ("--batch-size", "--writers")
+_SPLITTING = ("--no-splits", "--balance-splits", "--max-splits")
+_MIGRATION = ("--lake-only", "--no-create", "--attempts", "--retry-pause", *_SPLITTING, *_WRITING)
 
 Command = Callable[[Stores, Namespace], None]
-_COMMANDS: dict[Command, Sequence[str]] = {}
+COMMANDS: dict[Command, Sequence[str]] = {}
 
 
 def command(*arguments: str) -> Callable[[Command], Command]:
-    """Make a function the command of its own name, taking the named :data:`ARGUMENTS`."""
+    """Make a function the command of its own name, with the named arguments."""
 
     def register(function: Command) -> Command:
-        _COMMANDS[function] = arguments
+        COMMANDS[function] = arguments
         return function
 
     return register
 
 
-@command(
-    "source_schema", "table", "target_schema", *_MIGRATION, *_WRITING, "--split-column", "--live-keys", "--change-columns"
-)
+@command("source_schema", "table", "target_schema", *_MIGRATION, "--split-column", "--live-keys", "--change-columns")
 def migrate_table(stores: Stores, args: Namespace) -> None:
     """Copy one source table through the lake into the warehouse."""
     live = LiveCopy(args.live_keys, ChangeTime(*args.change_columns)) if args.live_keys else None
@@ -100,14 +54,7 @@ def migrate_table(stores: Stores, args: Namespace) -> None:
 
 
 @command(
-    "source_schema",
-    "target_schema",
-    *_MIGRATION,
-    *_WRITING,
-    "--tables",
-    "--resume-from",
-    "--tables-at-once",
-    "--report-folder",
+    "source_schema", "target_schema", *_MIGRATION, "--tables", "--resume-from", "--tables-at-once", "--report-folder"
 )
 def migrate_schema(stores: Stores, args: Namespace) -> None:
     """Copy a source schema's tables through the lake into the warehouse."""
@@ -141,7 +88,8 @@ def load_schema(stores: Stores, args: Namespace) -> None:
 @command("target_schema", "--row-limit", "--tables-at-once", *_WRITING)
 def retry_failed(stores: Stores, args: Namespace) -> None:
     """Load the small tables that landed empty, and list the large ones."""
-    report = namespace.retry_empty_tables(stores, args.target_schema, args.row_limit, _settings(args), args.tables_at_once)
+    settings = _settings(args)
+    report = namespace.retry_empty_tables(stores, args.target_schema, args.row_limit, settings, args.tables_at_once)
     print(*report.results, sep="\n")
     report.require_success()
 
@@ -224,6 +172,23 @@ def rollback(stores: Stores, args: Namespace) -> None:
     repair.roll_back(stores.warehouse_table(args.target_schema, args.table), args.stamp)
 
 
+@command("source_schema", "table", "target_schema", "arrivals", "checkpoint", "--interval")
+def ingest(stores: Stores, args: Namespace) -> None:
+    """Stream a source table's new rows, which arrive as files, into the lake."""
+    lake = _catalog_table(stores.lake_table(args.target_schema, args.table))
+    columns = stores.source.table(args.source_schema, args.table).columns().toDDL()
+    arrivals = read_arrivals(stores.spark, args.arrivals, columns)
+    ingest_to_lake(arrivals, lake, args.source_schema, StreamRun(args.checkpoint, args.interval)).awaitTermination()
+
+
+@command("target_schema")
+def unused_folders(stores: Stores, args: Namespace) -> None:
+    """List the lake folders that replaced or failed loads have left behind."""
+    for name in stores.lake_tables(args.target_schema):
+        for folder in _catalog_table(stores.lake_table(args.target_schema, name)).superseded_folders():
+            print(folder)
+
+
 @command("source_schema", "table", "target_schema")
 def validate(stores: Stores, args: Namespace) -> None:
     """Count one table exactly in the source and in the warehouse."""
@@ -234,6 +199,17 @@ def validate(stores: Stores, args: Namespace) -> None:
         raise VerificationError(f"the counts of {source} differ by {check.difference}")
 
 
+@command("target_schema", "table", "--keys", "--output")
+def diff(stores: Stores, args: Namespace) -> None:
+    """Compare a warehouse table with its lake table, row by row."""
+    lake, warehouse = (table.read().drop(*AUDIT_COLUMNS) for table in _tables(stores, args))
+    compared = differing_keys(lake, warehouse, args.keys) if args.keys else differing_copies(lake, warehouse)
+    differences, count = stage_counted(compared)
+    _deliver(differences, args)
+    if count:
+        raise VerificationError(f"{args.table} has {count} differences")
+
+
 @command("hop", "source_schema", "target_schema", "--tables", "--show-matches", "--approximate", "--output")
 def reconcile(stores: Stores, args: Namespace) -> None:
     """Compare the row counts of a schema's tables between two stores."""
@@ -267,44 +243,33 @@ def history(stores: Stores, args: Namespace) -> None:
     _deliver(runs.summarize_jobs(results) if args.job is None else results, args)
 
 
+@command("report_folder", "source_schema", "target_schema", "table", "checkpoint", "--interval")
+def follow(stores: Stores, args: Namespace) -> None:
+    """Keep a warehouse table current on the progress of a source schema's jobs."""
+    results = reports.stream_reports(stores.spark, args.report_folder)
+    own = results.where(results.source_schema == args.source_schema)
+    tables = catalogs.source_listing(stores, args.source_schema)
+    progress = stores.warehouse_table(args.target_schema, args.table)
+    follow_jobs(own, tables, progress, StreamRun(args.checkpoint, args.interval)).awaitTermination()
+    progress.read().show(ROWS_SHOWN, truncate=False)
+
+
 @command("name", "snapshot", "--output")
 def query(stores: Stores, args: Namespace) -> None:
     """Answer a question, or rehearse a job, on a snapshot folder."""
     _deliver(QUERIES[args.name](stores.spark, args.snapshot), args)
 
 
-def build_parser() -> ArgumentParser:
-    """The parser of all commands."""
-    parser = ArgumentParser(prog="tableferry", description=__doc__)
-    parser.add_argument("--config", type=Path, help="a TOML file that describes the stores")
-    subparsers = parser.add_subparsers(required=True, metavar="command")
-    for function, arguments in _COMMANDS.items():
-        name = function.__name__.replace("_", "-")
-        subparser = subparsers.add_parser(name, help=function.__doc__, description=function.__doc__)
-        subparser.set_defaults(run=function)
-        for argument in arguments:
-            subparser.add_argument(argument, **ARGUMENTS[argument])
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit code."""
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tableferry").setLevel(logging.INFO)
-    config = tomllib.loads(args.config.read_text(encoding="utf-8")) if args.config else {}
-    try:
-        args.run(open_stores(build_session(settings=config.get("spark")), config), args)
-    except FerryError as error:
-        log.error("%s", error)
-        return 2 if isinstance(error, RequestError) else 1
-    return 0
-
-
 def _tables(stores: Stores, args: Namespace) -> tuple[Table, WritableTable]:
     return stores.lake_table(args.target_schema, args.table), stores.warehouse_table(args.target_schema, args.table)
 
 
+def _catalog_table(table: Table) -> CatalogTable:
+    if not isinstance(table, CatalogTable):
+        raise RequestError("this command needs a lake of the kind 'catalog'")
+    return table
+
+
 def _settings(args: Namespace, default: WriteSettings = WriteSettings()) -> WriteSettings:
     return WriteSettings(args.batch_size or default.batch_size, args.writers or default.writers)
 
@@ -313,7 +278,10 @@ def _options(args: Namespace, tables_at_once: int = 1) -> migrate.MigrationOptio
     return migrate.MigrationOptions(
         create_table=not args.no_create,
         plan_splits=not args.no_splits,
+        balance_splits=args.balance_splits,
         lake_only=args.lake_only,
+        attempts=args.attempts,
+        retry_pause=args.retry_pause,
         max_splits=args.max_splits,
         write=_settings(args),
         tables_at_once=tables_at_once,

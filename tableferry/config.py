@@ -3,72 +3,70 @@
 A configuration has the sections ``source``, ``lake`` and ``warehouse``, any of which may be absent. Each names its
 ``kind`` and that kind's settings:
 
-* ``jdbc`` and ``olap``: ``url``, ``user``, ``password_variable``, ``fetch_size``, ``options``;
+* ``jdbc`` and ``olap``: the fields of :class:`tableferry.sources.jdbc.Database`;
 * ``catalog``: ``root``, ``prefix``;
 * ``transactional``: ``catalog``, ``table_format``;
 * ``folder``: ``folder``, ``tables``.
 
-Passwords are not kept in the configuration, which only names the environment variable that holds each.
+Passwords are not kept in the configuration: ``password_variable`` names the environment variable that holds one.
+The top-level setting ``lake_suffix`` gives the ending of the lake's namespaces.
 """
 
 from __future__ import annotations
 
 import inspect
 import os
-from collections.abc import Mapping
-from functools import partial
-from typing import Any
+from collections.abc import Callable, Mapping
+from typing import Any, TypeVar
 
 from pyspark.sql import SparkSession
 
 from tableferry.errors import RequestError
+from tableferry.functions.names import LAKE_SUFFIX
 from tableferry.jobs.stores import Stores
 from tableferry.sources.catalog import CatalogStore
 from tableferry.sources.folder import FolderStore
-from tableferry.sources.jdbc import FETCH_SIZE, Database, JdbcStore
+from tableferry.sources.jdbc import Database, JdbcStore
 from tableferry.sources.olap import OlapWarehouse
 from tableferry.sources.tables import Store
 from tableferry.sources.transactional import TransactionalLake
 
-KINDS_BY_ROLE = {
-    "source": ("jdbc", "catalog", "folder"),
-    "lake": ("catalog", "transactional"),
-    "warehouse": ("olap", "jdbc", "catalog"),
+Made = TypeVar("Made")
+
+KINDS_BY_ROLE: dict[str, dict[str, type[Store]]] = {
+    "source": {"jdbc": JdbcStore, "catalog": CatalogStore, "folder": FolderStore},
+    "lake": {"catalog": CatalogStore, "transactional": TransactionalLake},
+    "warehouse": {"olap": OlapWarehouse, "jdbc": JdbcStore, "catalog": CatalogStore},
 }
 
 
-def open_stores(spark: SparkSession, config: Mapping[str, Mapping[str, Any]]) -> Stores:
+def open_stores(spark: SparkSession, config: Mapping[str, Any]) -> Stores:
     """The stores of a configuration. No database is contacted yet."""
-    return Stores(spark, **{role: _open(spark, role, **config[role]) for role in KINDS_BY_ROLE if role in config})
+    stores = {role: _open(spark, role, **config[role]) for role in KINDS_BY_ROLE if role in config}
+    return Stores(spark, **stores, lake_suffix=config.get("lake_suffix", LAKE_SUFFIX))
 
 
 def _open(spark: SparkSession, role: str, kind: str | None = None, **settings: Any) -> Store:
-    if kind not in KINDS_BY_ROLE[role]:
-        raise RequestError(f"the {role}'s kind must be one of {KINDS_BY_ROLE[role]}, not {kind!r}")
-    opener = {
-        "jdbc": partial(_open_database, JdbcStore),
-        "olap": partial(_open_database, OlapWarehouse),
-        "catalog": CatalogStore,
-        "transactional": TransactionalLake,
-        "folder": FolderStore,
-    }[kind]
+    store_class = KINDS_BY_ROLE[role].get(kind)
+    if store_class is None:
+        raise RequestError(f"the {role}'s kind must be one of {list(KINDS_BY_ROLE[role])}, not {kind!r}")
+    if issubclass(store_class, JdbcStore):
+        return store_class(spark, _database(role, **settings))
+    return _make(role, store_class, spark, **settings)
+
+
+def _database(role: str, password_variable: str | None = None, **settings: Any) -> Database:
+    if "password" in settings:
+        raise RequestError(f"keep the {role}'s password in the environment, and name it in password_variable")
+    if password_variable and password_variable not in os.environ:
+        raise RequestError(f"the environment variable {password_variable} is not set")
+    return _make(role, Database, password=os.environ[password_variable] if password_variable else None, **settings)
+
+
+def _make(role: str, factory: Callable[..., Made], *arguments: Any, **settings: Any) -> Made:
+    """Call ``factory``, reporting unknown or absent settings as a wrong request."""
     try:
-        inspect.signature(opener).bind(spark, **settings)
+        inspect.signature(factory).bind(*arguments, **settings)
     except TypeError as error:
         raise RequestError(f"wrong settings for the {role}: {error}") from None
-    return opener(spark, **settings)
-
-
-def _open_database(
-    store_class: type[JdbcStore],
-    spark: SparkSession,
-    url: str,
-    user: str | None = None,
-    password_variable: str | None = None,
-    fetch_size: int = FETCH_SIZE,
-    options: Mapping[str, str] | None = None,
-) -> JdbcStore:
-    if password_variable and password_variable not in os.environ:
-        raise RequestError(f"the environment variable {password_variable} is not set")
-    password = os.environ[password_variable] if password_variable else None
-    return store_class(spark, Database(url, user, password, options or {}), fetch_size)
+    return factory(*arguments, **settings)

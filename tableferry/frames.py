@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -44,13 +45,25 @@ def labelled(rows: DataFrame, **labels: object) -> DataFrame:
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
-def run_side_by_side(
+@contextmanager
+def started_side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = TABLES_AT_ONCE
-) -> list[Result]:
-    """Run the Spark jobs of several items concurrently, so that small tables do not leave the cluster idle.
+) -> Iterator[list[Future[Result]]]:
+    """Start the Spark jobs of several items concurrently, so that small tables do not leave the cluster idle.
 
-    Results keep the order of the items. The jobs stay in the caller's job group and scheduler pool.
+    The jobs stay in the caller's job group and scheduler pool. Items that have not begun when the block ends, say
+    by an error or an interrupt, are not run.
     """
-    with ThreadPoolExecutor(max_workers=at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    pool = ThreadPoolExecutor(max_workers=at_once)
+    try:
+        yield [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def run_side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = TABLES_AT_ONCE
+) -> list[Result]:
+    """The results of :func:`started_side_by_side`, in the order of the items."""
+    with started_side_by_side(spark, work, items, at_once) as futures:
         return [future.result() for future in futures]

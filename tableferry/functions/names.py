@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A schema's lake namespace is its lower-cased name followed by this suffix.
+# A schema's lake namespace is its lower-cased name followed by a suffix, by default this one.
 LAKE_SUFFIX = "_glue"
 
 
@@ -31,9 +31,9 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 
 
-def lake_namespace(schema: str) -> str:
+def lake_namespace(schema: str, suffix: str = LAKE_SUFFIX) -> str:
     """The lake namespace that holds a schema's tables."""
-    return schema.lower() + LAKE_SUFFIX
+    return (schema + suffix).lower()
 
 
 def lake_namespace_of(schema: Column | str) -> Column:

@@ -20,13 +20,16 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def whole_seconds(moment: Column) -> Column:
     """The timestamp without its fraction of a second."""
-    return moment - F.make_dt_interval(secs=_seconds(moment) % 1)
+    return _rounded_down(moment, seconds=1)
 
 
 def hour_start(moment: Column) -> Column:
     """The start of the timestamp's clock hour."""
-    return moment - F.make_dt_interval(mins=F.minute(moment), secs=_seconds(moment))
+    return _rounded_down(moment, seconds=3600)
 
 
-def _seconds(moment: Column) -> Column:
-    return F.extract(F.lit("SECOND"), moment)
+def _rounded_down(moment: Column, seconds: int) -> Column:
+    # Counted from the start of the calendar no time is negative, so cutting off the rest always rounds down.
+    elapsed = moment.cast("timestamp_ntz") - F.lit("0001-01-01").cast("timestamp_ntz")
+    whole = elapsed.cast("bigint")
+    return moment - (elapsed - (whole - whole % seconds).cast("interval second"))

@@ -45,8 +45,11 @@ class Backtest:
 def table_traits(tables: DataFrame, columns: DataFrame, partitions: DataFrame) -> DataFrame:
     """Per catalogued table, what the models know of it: ``row_count``, ``column_count`` and ``long_columns``."""
     is_long = (F.col("max_length") < 0) | has_type(*LONG_TEXT_TYPES, "image")
-    widths = columns.groupBy(TABLE_ID).agg(F.count("*").alias("column_count"), F.count_if(is_long).alias("long_columns"))
-    sizes = tables.join(stored_rows(partitions), "object_id").groupBy(TABLE_ID).agg(F.sum("row_count").alias("row_count"))
+    widths = columns.groupBy(TABLE_ID).agg(
+        F.count("*").alias("column_count"), F.count_if(is_long).alias("long_columns")
+    )
+    measured = tables.join(stored_rows(partitions), "object_id")
+    sizes = measured.groupBy(TABLE_ID).agg(F.sum("row_count").alias("row_count"))
     return sizes.join(widths, TABLE_ID, "full").withColumnRenamed("table_schema", "source_schema")
 
 

@@ -38,3 +38,9 @@ def read_reports(spark: SparkSession, folder: str, job_id: int | None = None) ->
     if job_id is not None:
         reports = reports.where((F.col("shelf") == job_id // JOBS_PER_SHELF) & (F.col("job_id") == job_id))
     return reports.drop("shelf")
+
+
+def stream_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The results in a report folder as a stream, which takes up new ones as running jobs save them."""
+    reader = spark.readStream.schema(REPORT_COLUMNS)
+    return reader.options(timestampNTZFormat=ISO_FORMAT, mode="FAILFAST", recursiveFileLookup=True).json(folder)

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.errors import RequestError
-from tableferry.frames import labelled, run_side_by_side, small_frame
+from tableferry.frames import labelled, run_side_by_side, small_frame, union_all
 from tableferry.functions.names import is_named, lake_namespace
 from tableferry.jobs.stores import Stores
 from tableferry.reconcile import counts
 from tableferry.reconcile.tables import LakeCoverage
 from tableferry.schema.inventory import measured_tables
 from tableferry.sources import metadata
-from tableferry.sources.tables import Store
 
 
 def source_counts(stores: Stores, schema: str, tables: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
@@ -28,9 +27,16 @@ def source_counts(stores: Stores, schema: str, tables: Sequence[str] | None = No
 
 
 def lake_counts(stores: Stores, target_schemas: Sequence[str], tables: Sequence[str] | None = None) -> DataFrame:
-    """The exact row counts and the columns of some schemas' lake tables, as in ``lake_tables``."""
-    counted = metadata.counted_tables(stores.lake, [lake_namespace(schema) for schema in target_schemas], tables)
-    return counted.withColumnRenamed("table_schema", "lake_schema")
+    """The exact row counts and the columns of some schemas' lake tables, as in ``lake_tables``.
+
+    The namespaces carry the default suffix, by which the reconciliations find them, whatever the lake's own is.
+    """
+
+    def counted(schema: str) -> DataFrame:
+        found = metadata.counted_tables(stores.lake, [stores.lake_namespace(schema)], tables)
+        return labelled(found.drop("table_schema"), lake_schema=lake_namespace(schema))
+
+    return union_all(map(counted, target_schemas))
 
 
 def warehouse_counts(
@@ -62,17 +68,18 @@ def reconcile_stores(
 
 def lake_coverage(stores: Stores, source_schema: str, target_schema: str) -> LakeCoverage:
     """A source schema's tables against those of its lake namespace. No table is read."""
-
-    def listing(store: Store, schema: str) -> DataFrame:
-        return small_frame(stores.spark, ({"table_name": name} for name in store.list_tables(schema)), "table_name string")
-
-    namespace = lake_namespace(target_schema)
     return LakeCoverage(
-        labelled(listing(stores.source, source_schema), table_schema=target_schema),
-        labelled(listing(stores.lake, namespace), lake_schema=namespace),
+        _listing(stores.spark, stores.source.list_tables(source_schema), table_schema=target_schema),
+        _listing(stores.spark, stores.lake_tables(target_schema), lake_schema=lake_namespace(target_schema)),
     )
 
 
+def source_listing(stores: Stores, schema: str) -> DataFrame:
+    """A source schema's base tables as in ``cat_tables``, but for their ids. Any kind of store can list them."""
+    names = stores.source.list_tables(schema)
+    return _listing(stores.spark, names, object_id=None, table_schema=schema, table_type="BASE TABLE")
+
+
 def export_catalogs(stores: Stores, target_schemas: Sequence[str], folder: str) -> list[str]:
     """Write the catalogues of all three stores to a new snapshot folder, and return the names of its tables."""
     catalogs = {
@@ -85,3 +92,7 @@ def export_catalogs(stores: Stores, target_schemas: Sequence[str], folder: str)
     }
     run_side_by_side(stores.spark, lambda name: catalogs[name].write.parquet(f"{folder}/{name}.parquet"), catalogs)
     return list(catalogs)
+
+
+def _listing(spark: SparkSession, names: Sequence[str], **labels: object) -> DataFrame:
+    return labelled(small_frame(spark, [{"table_name": name} for name in names], "table_name string"), **labels)

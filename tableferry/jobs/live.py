@@ -49,17 +49,16 @@ class LiveCopy:
 def copy_one_moment(source: Table, plan: SplitPlan | None, live: LiveCopy) -> DataFrame:
     """The source's rows as they were at one moment, held in the shared folder."""
     keys = list(live.keys)
-    mark = live.changed.newest(source.extract(plan))
+    mark, _ = live.changed.newest(source.extract(plan))
     bulk = stage(source.extract(plan))
     # The bulk is written once. Later passes only grow the small patch and the list of outdated keys.
     patch, outdated = bulk.limit(0), bulk.select(columns(keys)).limit(0)
 
     for number in range(1, live.max_passes + 1):
         is_recent = F.lit(True) if mark is None else live.changed.since(mark - F.lit(live.commit_lag))
-        backlog = source.extract(plan).where(is_recent)
-        newest = live.changed.newest(backlog)
+        newest, backlog = live.changed.newest(source.extract(plan).where(is_recent))
         mark = mark if newest is None else newest
-        in_one_request = backlog.count() <= live.rows_per_request
+        in_one_request = backlog <= live.rows_per_request
 
         changes = stage(source.extract(None if in_one_request else plan).where(is_recent))
         patch = patch.join(changes, keys, "left_anti").unionByName(changes)

@@ -12,7 +12,7 @@ from tableferry.errors import LoadError, RequestError, VerificationError
 from tableferry.frames import run_side_by_side
 from tableferry.functions.sizing import batch_estimate
 from tableferry.schema.audit import AuditStamp
-from tableferry.scratch import CountedRows, stage_slices
+from tableferry.scratch import CountedRows, scratch_scope, stage_slices
 from tableferry.sources.jdbc import JdbcTable
 from tableferry.sources.tables import Table, WritableTable, WriteSettings
 
@@ -80,8 +80,9 @@ class Load:
     ) -> None:
         self.warehouse = warehouse
         self.settings = settings
-        self.rows = stamp.apply(lake.read()) if stamp else lake.read()
-        warehouse.create(self.rows.schema, origin=origin)
+        self.stamp = stamp
+        self.rows = lake.read()
+        warehouse.create(self._stamped(self.rows).schema, origin=origin)
         self.lake_rows, self.rows_before = run_side_by_side(lake.spark, lambda table: table.count(), [lake, warehouse])
         self.rows_held = self.rows_before
         self.truncated = False
@@ -103,7 +104,7 @@ class Load:
     def send(self, rows: DataFrame, row_count: int | None = None) -> None:
         """Append rows and count the warehouse table again. A failure is raised as a :class:`LoadError`."""
         try:
-            send_rows(self.warehouse, rows, self.settings, row_count)
+            send_rows(self.warehouse, self._stamped(rows), self.settings, row_count)
         except Exception as error:
             raise LoadError(str(self.warehouse), self._rows_landed(), error) from error
         self.rows_held = self.warehouse.count()
@@ -136,6 +137,9 @@ class Load:
         )
         return result
 
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return self.stamp.apply(rows) if self.stamp else rows
+
     def _rows_landed(self) -> int | None:
         held_before = self.rows_held
         try:
@@ -159,9 +163,10 @@ def send_rows(target: WritableTable, rows: DataFrame, settings: WriteSettings, r
         return
     wave_rows = writers * MOST_ROWS_PER_WRITER
     fits_one_wave = row_count is not None and row_count <= wave_rows
-    for wave in [CountedRows(rows, row_count)] if fits_one_wave else stage_slices(rows, wave_rows):
-        if busy := min(writers, math.ceil(wave.row_count / LEAST_ROWS_PER_WRITER)):
-            target.append(wave.rows.repartition(busy), settings)
+    with scratch_scope(target.spark):
+        for wave in [CountedRows(rows, row_count)] if fits_one_wave else stage_slices(rows, wave_rows):
+            if busy := min(writers, math.ceil(wave.row_count / LEAST_ROWS_PER_WRITER)):
+                target.append(wave.rows.repartition(busy) if busy > 1 else wave.rows.coalesce(1), settings)
 
 
 def append_table(

@@ -6,41 +6,43 @@ import logging
 import time
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
-from datetime import datetime
+from concurrent.futures import Future, wait
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tableferry.errors import RequestError, UnknownTableError, VerificationError
-from tableferry.frames import TABLES_AT_ONCE, labelled, run_side_by_side, small_frame
-from tableferry.functions.names import column, lake_namespace
+from tableferry.frames import TABLES_AT_ONCE, small_frame, started_side_by_side
+from tableferry.functions.names import column
 from tableferry.functions.sizing import MAX_SPLITS
 from tableferry.history.reports import save_reports
 from tableferry.jobs.live import LiveCopy, copy_one_moment
 from tableferry.jobs.loading import send_rows
+from tableferry.jobs.results import MigrationReport, TableResult, results_frame
 from tableferry.jobs.stores import Stores
 from tableferry.operators.multisets import missing_copies
 from tableferry.plans.splits import SplitPlan, plan_splits
-from tableferry.schema.audit import MIGRATED_AT, SOURCE_SCHEMA, AuditStamp, prepare_extract, source_columns_of, utc_now
+from tableferry.schema.audit import AUDIT_COLUMNS, MIGRATED_AT, SOURCE_SCHEMA, AuditStamp, prepare_extract, utc_now
+from tableferry.scratch import scratch_scope
 from tableferry.sources.lake import write_lake_table
 from tableferry.sources.tables import Table, WritableTable, WriteSettings
 
 log = logging.getLogger(__name__)
 
-RESULT_COLUMNS = (
-    "source_schema string, table_name string, target_schema string, lake_only boolean, list_position int,"
-    " status string, attempts int, error_text string, split_column string, lower_bound bigint, upper_bound bigint,"
-    " connections int, day_column string, source_rows bigint, lake_rows bigint, warehouse_rows bigint,"
-    " started_at timestamp_ntz, ended_at timestamp_ntz"
-)
+# While a job runs, the results that have come in are saved this many seconds apart.
+REPORT_INTERVAL = 60.0
 
 
 @dataclass(frozen=True)
 class MigrationOptions:
-    """How to migrate. ``retry_pause`` is in seconds and grows with each attempt."""
+    """How to migrate. ``retry_pause`` is in seconds and grows with each attempt.
+
+    ``balance_splits`` costs one more read of the split column, and pays when its keys have large gaps.
+    """
 
     create_table: bool = True
     plan_splits: bool = True
+    balance_splits: bool = False
     lake_only: bool = False
     attempts: int = 3
     retry_pause: float = 5.0
@@ -49,67 +51,6 @@ class MigrationOptions:
     tables_at_once: int = TABLES_AT_ONCE
 
 
-@dataclass
-class TableResult:
-    """What became of one table. Counts are measured in each store; the last error is kept even if a retry succeeded.
-
-    ``status`` is 'success', 'failed', or 'skipped' for a table before a restart point.
-    """
-
-    source_schema: str
-    table_name: str
-    target_schema: str
-    lake_only: bool
-    list_position: int = 1
-    status: str = "failed"
-    attempts: int = 0
-    error_text: str | None = None
-    split_column: str | None = None
-    lower_bound: int | None = None
-    upper_bound: int | None = None
-    connections: int | None = None
-    day_column: str | None = None
-    source_rows: int | None = None
-    lake_rows: int | None = None
-    warehouse_rows: int | None = None
-    started_at: datetime = field(default_factory=utc_now)
-    ended_at: datetime | None = None
-
-    def require_success(self) -> None:
-        """Raise :class:`VerificationError` if the table failed."""
-        if self.status == "failed":
-            raise VerificationError(f"migration of {self.table_name} failed: {self.error_text}")
-
-
-@dataclass(frozen=True)
-class MigrationReport:
-    """The results of one job, in the order of its table list."""
-
-    job_id: int
-    results: Sequence[TableResult]
-    duration_seconds: float
-
-    def summary(self) -> dict[str, float]:
-        """The numbers of tables in all and by outcome, and the job's duration."""
-        counts = Counter(result.status for result in self.results)
-        return {
-            "total_tables": len(self.results),
-            "successful": counts["success"],
-            "failed": counts["failed"],
-            "skipped": counts["skipped"],
-            "duration_seconds": self.duration_seconds,
-        }
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per table, with all the columns that :mod:`tableferry.history` reads."""
-        return labelled(small_frame(spark, self.results, RESULT_COLUMNS), job_id=self.job_id)
-
-    def require_success(self) -> None:
-        """Raise :class:`VerificationError` if any table failed."""
-        if failed := [result.table_name for result in self.results if result.status == "failed"]:
-            raise VerificationError(f"tables not migrated: {failed}")
-
-
 def migrate_table(
     stores: Stores,
     source_schema: str,
@@ -131,7 +72,8 @@ def migrate_table(
         time.sleep(options.retry_pause * (attempt - 1))
         result.attempts = attempt
         try:
-            migration.run()
+            with scratch_scope(stores.spark):
+                migration.run()
         except Exception as error:
             log.warning("attempt %d at %s.%s failed: %s", attempt, source_schema, table, error)
             result.error_text = str(error)
@@ -158,7 +100,8 @@ def migrate_schema(
     """Migrate the listed tables, or all of a schema in name order. A failed table does not stop the others.
 
     ``resume_from`` restarts a stopped job at that table, spelt exactly, and leaves the earlier ones untouched.
-    The results of the tables that were run are added to ``report_folder`` as JSON.
+    The results of the tables that are run are added to ``report_folder`` as JSON while the job goes on, so that it
+    can be followed, and leaves a record if it is killed.
     """
     job_id, started = time.time_ns() // 1000, time.monotonic()
     names = list(dict.fromkeys(stores.source.list_tables(source_schema) if tables is None else tables))
@@ -178,11 +121,10 @@ def migrate_schema(
             result = migrate_table(stores, source_schema, name, target_schema, options)
         return replace(result, list_position=place + 1)
 
-    results = run_side_by_side(stores.spark, handle, range(len(names)), options.tables_at_once)
-    report = MigrationReport(job_id, results, time.monotonic() - started)
+    with started_side_by_side(stores.spark, handle, range(len(names)), options.tables_at_once) as futures:
+        _report_progress(stores.spark, job_id, futures, report_folder)
+    report = MigrationReport(job_id, [future.result() for future in futures], time.monotonic() - started)
     log.info("job %d: %s", job_id, report.summary())
-    if report_folder:
-        save_reports(report.to_frame(stores.spark).where("status != 'skipped'"), report_folder)
     return report
 
 
@@ -194,12 +136,25 @@ def migrate_missing(
     report_folder: str | None = None,
 ) -> MigrationReport:
     """Bring the source tables that the lake lacks into the lake, and no further."""
-    in_lake = set(stores.lake.list_tables(lake_namespace(target_schema)))
+    in_lake = set(stores.lake_tables(target_schema))
     missing = [name for name in stores.source.list_tables(source_schema) if name.lower() not in in_lake]
     options = replace(options, lake_only=True)
     return migrate_schema(stores, source_schema, target_schema, options, tables=missing, report_folder=report_folder)
 
 
+def _report_progress(
+    spark: SparkSession, job_id: int, futures: Sequence[Future[TableResult]], folder: str | None
+) -> None:
+    """Wait for a job's tables, logging and saving their results as they come in."""
+    running = set(futures)
+    while running:
+        ended, running = wait(running, timeout=REPORT_INTERVAL)
+        log.info("job %d: %d of %d tables done", job_id, len(futures) - len(running), len(futures))
+        results = [future.result() for future in ended if future.result().status != "skipped"]
+        if results and folder:
+            save_reports(results_frame(spark, job_id, results), folder)
+
+
 @dataclass
 class _TableMigration:
     """The steps of one table's migration. ``stamp`` is set once the extract is safely in the lake."""
@@ -232,16 +187,16 @@ class _TableMigration:
         return warehouse
 
     def _plan(self, source: Table) -> SplitPlan | None:
-        plan = None
-        if self.options.plan_splits:
+        options, result, plan = self.options, self.result, None
+        if options.plan_splits:
             try:
-                plan = plan_splits(source, self.split_column, self.options.max_splits)
+                plan = plan_splits(source, self.split_column, options.max_splits, options.balance_splits)
             except Exception as error:
                 log.warning("%s is read unsplit because planning failed: %s", source, error)
-        result = self.result
         result.connections = len(plan.cuts()) + 1 if plan else 1
         if plan:
-            result.split_column, result.lower_bound, result.upper_bound = plan.column, plan.lower_bound, plan.upper_bound
+            result.split_column = plan.column
+            result.lower_bound, result.upper_bound = plan.lower_bound, plan.upper_bound
         return plan
 
     def _extract(self, source: Table) -> AuditStamp:
@@ -277,7 +232,8 @@ class _TableMigration:
         elif own <= result.lake_rows and own == warehouse.count(**origin, **{MIGRATED_AT: stamp.migrated_at}):
             # An earlier attempt landed part of this very extract, which need not be sent again.
             landed = warehouse.read().where(column(SOURCE_SCHEMA) == stamp.source_schema)
-            send_rows(warehouse, missing_copies(rows, landed, source_columns_of(rows)), self.options.write)
+            extract = rows.drop(*AUDIT_COLUMNS)
+            send_rows(warehouse, stamp.apply(missing_copies(extract, landed, extract.columns)), self.options.write)
         else:
             warehouse.replace_matching(small_frame(rows.sparkSession, [origin], f"{SOURCE_SCHEMA} string"), rows)
 

@@ -8,13 +8,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from tableferry.errors import VerificationError
-from tableferry.frames import TABLES_AT_ONCE, run_side_by_side, small_frame
-from tableferry.functions.names import lake_namespace
+from tableferry.frames import TABLES_AT_ONCE, run_side_by_side
 from tableferry.functions.sizing import RETRY_ROW_LIMIT
 from tableferry.history.reports import SHORT_ERROR_LENGTH
 from tableferry.jobs.loading import append_table
 from tableferry.jobs.stores import Stores
-from tableferry.plans.worklists import LoadRequest, requested_tables
+from tableferry.plans.worklists import LoadRequest
 from tableferry.sources.tables import WriteSettings
 
 log = logging.getLogger(__name__)
@@ -63,15 +62,10 @@ def load_namespace(
 
     Given the ``source_schema``, tables that must be created are sized by the source's declared types.
     """
-    spark, namespace = stores.spark, lake_namespace(target_schema)
-    listed = [{"lake_schema": namespace, "table_name": name} for name in stores.lake.list_tables(namespace)]
-    worklist = requested_tables(small_frame(spark, listed, "lake_schema string, table_name string"), [request])
-    loads = sorted(
-        (TableLoad(row.table_name, row.load_position) for row in worklist.collect()),
-        key=lambda load: load.load_position,
-    )
+    names = request.choose(stores.lake_tables(target_schema))
+    loads = [TableLoad(name, position) for position, name in enumerate(names, 1)]
     run_side_by_side(
-        spark, lambda load: _append(stores, target_schema, load, settings, source_schema), loads, tables_at_once
+        stores.spark, lambda load: _append(stores, target_schema, load, settings, source_schema), loads, tables_at_once
     )
     return _report(loads)
 
@@ -88,7 +82,7 @@ def retry_empty_tables(
     Tables of more than ``row_limit`` rows probably failed because of their size. They are only listed, as
     'deferred', for a careful load of their own.
     """
-    in_lake = set(stores.lake.list_tables(lake_namespace(target_schema)))
+    in_lake = set(stores.lake_tables(target_schema))
     # Of a table under several spellings the last counts, as in the reconciliations.
     spellings = {name.lower(): name for name in stores.warehouse.list_tables(target_schema)}
     shared = [name for lowered, name in sorted(spellings.items()) if lowered in in_lake]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tableferry.frames import labelled, run_side_by_side, small_frame, union_all
 from tableferry.functions.numbers import control_total
 from tableferry.jobs import loading, migrate, repair, resume
+from tableferry.jobs.results import TableResult
 from tableferry.jobs.stores import Stores
 from tableferry.operators.joins import join_lookup
 from tableferry.schema.audit import AUDIT_COLUMNS, MIGRATED_AT, AuditStamp
@@ -46,10 +47,10 @@ def migrate_table_lake_only(spark: SparkSession, folder: str) -> DataFrame:
 
 def migrate_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Migrate the whole source schema, and return each table's result with the days that its lake table holds."""
-    stores = _empty_stores(spark, folder)
-    report = migrate.migrate_schema(stores, SOURCE_SCHEMA, TARGET_SCHEMA, report_folder=scratch_folder(spark, "reports"))
+    stores, reports = _empty_stores(spark, folder), scratch_folder(spark, "reports")
+    report = migrate.migrate_schema(stores, SOURCE_SCHEMA, TARGET_SCHEMA, report_folder=reports)
 
-    def with_days(result: migrate.TableResult) -> dict[str, object]:
+    def with_days(result: TableResult) -> dict[str, object]:
         days = stores.lake_table(TARGET_SCHEMA, result.table_name).stored_days() if result.day_column else []
         return {**vars(result), "lake_days": len(days)}
 

@@ -7,8 +7,10 @@ left as they are; :mod:`tableferry.jobs.repair` deals with stale and repeated on
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from tableferry.operators.joins import rows_without_key
 from tableferry.operators.multisets import copy_counts, missing_copies
 from tableferry.operators.ordering import with_running_totals
 from tableferry.schema.audit import AuditStamp, source_columns_of
-from tableferry.scratch import stage
+from tableferry.scratch import scratch_scope, stage
 from tableferry.sources.tables import Table, WritableTable, WriteSettings
 
 CAREFUL = WriteSettings(batch_size=100)
@@ -118,27 +120,30 @@ def resume_by_rounds(
     load = Load(lake, warehouse, settings)
     if not load.lake_rows:
         return []
+    with scratch_scope(lake.spark):
+        return list(islice(_run_rounds(load, key, rows_per_round or math.ceil(load.lake_rows / ROUNDS)), max_rounds))
+
+
+def _resume(load: Load, keys: Sequence[str]) -> LoadResult:
+    load.send(rows_without_key(load.rows, load.warehouse.read(), keys, load.lake_rows))
+    return load.result("RESUME")
+
+
+def _run_rounds(load: Load, key: str, rows_per_round: int) -> Iterator[Round]:
+    """Work out the missing rows once, and load the next round of them each time that one is asked for."""
     value = column(key)
-    absent = rows_without_key(load.rows, warehouse.read(), [key], load.lake_rows)
+    absent = rows_without_key(load.rows, load.warehouse.read(), [key], load.lake_rows)
     # In key order, each round's rows lie together and the other files are skipped.
     missing = stage(absent.repartitionByRange(value).sortWithinPartitions(value))
-    planned = _plan_rounds(missing, key, rows_per_round or -(-load.lake_rows // ROUNDS))
+    planned = _plan_rounds(missing, key, rows_per_round)
 
-    rounds: list[Round] = []
     keys_missing = sum(plan.key_count for plan in planned)
-    for number, plan in enumerate(planned[:max_rounds], 1):
+    for number, plan in enumerate(planned, 1):
         in_round = value.between(plan.first_key, plan.last_key) | (value.isNull() & F.lit(plan.has_null))
         held_before = load.rows_held
         load.send(missing.where(in_round), plan.row_count)
         keys_missing -= plan.key_count
-        appended = load.rows_held - held_before
-        rounds.append(Round(number, plan.first_key, plan.last_key, appended, load.rows_held, keys_missing))
-    return rounds
-
-
-def _resume(load: Load, keys: Sequence[str]) -> LoadResult:
-    load.send(rows_without_key(load.rows, load.warehouse.read(), keys, load.lake_rows))
-    return load.result("RESUME")
+        yield Round(number, plan.first_key, plan.last_key, load.rows_held - held_before, load.rows_held, keys_missing)
 
 
 def _plan_rounds(missing: DataFrame, key: str, rows_per_round: int) -> list[Row]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tableferry.errors import RequestError
-from tableferry.functions.names import lake_namespace
+from tableferry.functions.names import LAKE_SUFFIX, lake_namespace
 from tableferry.sources.tables import LakeTable, Store, Table, WritableTable
 
 
@@ -18,8 +18,10 @@ class Stores:
         source: Store[Table] | None = None,
         lake: Store[LakeTable] | None = None,
         warehouse: Store[WritableTable] | None = None,
+        lake_suffix: str = LAKE_SUFFIX,
     ) -> None:
         self.spark = spark
+        self.lake_suffix = lake_suffix
         self._stores = {"source": source, "lake": lake, "warehouse": warehouse}
 
     @property
@@ -34,9 +36,17 @@ class Stores:
     def warehouse(self) -> Store[WritableTable]:
         return self._required("warehouse")
 
+    def lake_namespace(self, target_schema: str) -> str:
+        """The lake namespace of the tables that are bound for ``target_schema``."""
+        return lake_namespace(target_schema, self.lake_suffix)
+
+    def lake_tables(self, target_schema: str) -> list[str]:
+        """The names of the tables in that namespace."""
+        return self.lake.list_tables(self.lake_namespace(target_schema))
+
     def lake_table(self, target_schema: str, name: str) -> LakeTable:
         """The place in the lake of a table that is bound for ``target_schema``."""
-        return self.lake.table(lake_namespace(target_schema), name.lower())
+        return self.lake.table(self.lake_namespace(target_schema), name.lower())
 
     def warehouse_table(self, target_schema: str, name: str) -> WritableTable:
         """A table's place in the warehouse."""

@@ -16,14 +16,14 @@ from tableferry.functions.sizing import MAX_WRITERS, load_profile
 from tableferry.history.runs import ERROR_MARKERS, distinct_results, error_cause
 from tableferry.jobs.loading import Load
 from tableferry.operators.joins import rows_without_key
-from tableferry.scratch import CountedRows, stage_slices
-from tableferry.sources.jdbc import BATCH_SIZE
+from tableferry.scratch import CountedRows, scratch_scope, stage_slices
 from tableferry.sources.tables import Table, WritableTable, WriteSettings
 
 log = logging.getLogger(__name__)
 
 SLICE_ROWS = 2_000_000
 MIN_BATCH_SIZE = 100
+MAX_BATCH_SIZE = 500_000
 
 # Past runs vouch for a number of connections if there are this many and at most this share had connection trouble.
 _RUNS_TO_TRUST = 20
@@ -57,7 +57,7 @@ class Throttle:
     def speed_up(self) -> None:
         """Grow the batches by half and add a writer, or do as much of that as the ceiling allows."""
         batch_size, writers = self.settings.batch_size, self.settings.writers
-        larger, more = min(batch_size * 3 // 2, BATCH_SIZE), min(writers + 1, MAX_WRITERS)
+        larger, more = min(batch_size * 3 // 2, MAX_BATCH_SIZE), min(writers + 1, MAX_WRITERS)
         steps = [(larger, more), (larger, writers), (batch_size, more)]
         allowed = (WriteSettings(*step) for step in steps if math.prod(step) <= self._ceiling)
         self.settings = next(allowed, self.settings)
@@ -109,7 +109,10 @@ def adaptive_load(
             settings = load.settings = throttle.settings
             held_before = load.rows_held
             try:
-                load.send(*(part if number == 1 else (lacking(*part), None)))
+                if number == 1:
+                    load.send(part.rows, part.row_count)
+                else:
+                    load.send(lacking(part.rows, part.row_count))
             except LoadError as error:
                 if number == max_attempts or not _is_overload(error.__cause__):
                     raise
@@ -126,9 +129,10 @@ def adaptive_load(
             throttle.back_off()
             time.sleep(pause * 2 ** (number - 1))
 
-    slices = stage_slices(lacking(load.rows, load.lake_rows) if load.rows_before else load.rows, slice_rows)
-    for numbered in enumerate(slices, 1):
-        send(*numbered)
+    with scratch_scope(lake.spark):
+        slices = stage_slices(lacking(load.rows, load.lake_rows) if load.rows_before else load.rows, slice_rows)
+        for slice_no, part in enumerate(slices, 1):
+            send(slice_no, part)
     if load.rows_held != (expected := load.rows_before + sum(part.row_count for part in slices)):
         raise VerificationError(f"{warehouse} holds {load.rows_held} rows after the load instead of {expected}")
     return attempts

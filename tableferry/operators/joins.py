@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tableferry.functions.names import column, columns
 from tableferry.functions.rows import all_of, row_hash
 
-# A key is hot if it holds more than this many rows and more than this share of all rows. The share is what bounds
-# the broadcast: only about a thousand keys can have it.
+# A key is hot if it holds more than this many rows, and more than one in MAX_HOT_KEYS of all rows.
 HOT_KEY_ROWS_SETTING = "spark.tableferry.hotKeyRows"
 HOT_KEY_ROWS = 150_000
-HOT_KEY_SHARE = 0.001
+# This bounds the broadcast, which has one row per hot key.
+MAX_HOT_KEYS = 1000
 
 # How often a key that is just hot is expected to appear in the probe that looks for hot keys.
 _PROBE_HITS = 100
@@ -37,7 +37,8 @@ def join_lookup(
     """Join ``rows`` to ``lookup``, which has at most one row per key.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. With ``match_nulls``, null is a key value like any other.
-    Pass ``row_count``, or an upper bound of it, to save counting ``rows``.
+    Looking for hot keys takes one pass over the key columns, unless ``row_count``, an upper bound of the number of
+    ``rows``, shows that there can be none.
     """
     aliases = {key: f"_key_{place}" for place, key in enumerate(keys)}
     condition = all_of(
@@ -48,20 +49,19 @@ def join_lookup(
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
-    hot_hashes = _hot_key_hashes(rows, keys, rows.count() if row_count is None else row_count)
+    hot_hashes = _hot_key_hashes(rows, keys, row_count)
     if not hot_hashes:
         return join(rows, lookup)
 
     # Hashes depend on the type, so the lookup's keys are hashed in the types of the rows' keys.
-    retyped = {alias: column(key).try_cast(rows.schema[key].dataType) for key, alias in aliases.items()}
+    key_fields = zip(keys, rows.select(columns(keys)).schema, strict=True)
+    retyped = {aliases[key]: column(key).try_cast(field.dataType) for key, field in key_fields}
     hot_lookup = lookup.withColumns(retyped).where(row_hash(list(retyped)).isin(hot_hashes)).drop(*retyped)
     is_hot = row_hash(keys).isin(hot_hashes)
     return join(rows.where(~is_hot), lookup).union(join(rows.where(is_hot), F.broadcast(hot_lookup)))
 
 
-def rows_without_key(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], row_count: int | None = None
-) -> DataFrame:
+def rows_without_key(rows: DataFrame, other: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
     """The rows whose key occurs nowhere in ``other``. Null is one key value and never hides other keys."""
     present = other.select(columns(keys)).distinct()
     return join_lookup(rows, present, keys, "left_anti", match_nulls=True, row_count=row_count)
@@ -73,13 +73,15 @@ def rows_with_key(rows: DataFrame, other: DataFrame, keys: Sequence[str], row_co
     return join_lookup(rows, present, keys, "left_semi", match_nulls=True, row_count=row_count)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], row_count: int) -> list[int]:
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], row_count: int | None) -> list[int]:
     """Hashes of the hot keys, judged from a probe of the key columns. They shape the plan, never the result."""
     least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    limit = max(least_rows, row_count * HOT_KEY_SHARE)
-    if row_count <= limit:
+    if row_count is not None and row_count <= least_rows:
         return []
-    fraction = min(1.0, _PROBE_HITS / limit)
-    probe = rows.select(row_hash(keys).alias("key_hash")).sample(fraction, seed=0)
-    hot = probe.groupBy("key_hash").count().where(F.col("count") > limit * fraction)
-    return [row.key_hash for row in hot.collect()]
+    fraction = min(1.0, _PROBE_HITS / least_rows)
+    probe = rows.select(columns(keys)).sample(fraction, seed=0).select(row_hash(keys).alias("key_hash"))
+    # The rollup adds the size of the whole probe, under a null hash.
+    frequent = probe.rollup("key_hash").count().where(F.col("count") > least_rows * fraction)
+    hits = dict(frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
+    probed = hits.pop(None, 0)
+    return [key_hash for key_hash, count in hits.items() if count * MAX_HOT_KEYS > probed]

@@ -27,12 +27,12 @@ class ChangeTime:
         updated = column(self.updated)
         return (updated >= mark) | (updated.isNull() & (column(self.created) >= mark))
 
-    def newest(self, rows: DataFrame) -> Column | None:
-        """The greatest change time in ``rows`` as a literal, or None if there is none."""
-        latest = rows.select(F.max(self.value()).alias("mark"))
+    def newest(self, rows: DataFrame) -> tuple[Column | None, int]:
+        """The greatest change time in ``rows`` as a literal, or None if there is none, and the number of rows."""
+        latest = rows.select(F.max(self.value()).alias("mark"), F.count("*").alias("rows"))
         # As text the value comes back without being moved through any time zone.
-        (text,) = latest.select(F.col("mark").cast("string")).first()
-        return None if text is None else F.lit(text).cast(latest.schema["mark"].dataType)
+        text, count = latest.select(F.col("mark").cast("string"), "rows").first()
+        return None if text is None else F.lit(text).cast(latest.schema["mark"].dataType), count
 
 
 def greatest_row_per_key(rows: DataFrame, keys: Sequence[str], rank: Sequence[Column] = ()) -> DataFrame:

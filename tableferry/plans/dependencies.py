@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.numbers import sum_or_zero
 from tableferry.history.runs import last_results
 from tableferry.operators.graphs import connected_components, longest_paths, nearest_targets
 from tableferry.operators.joins import join_lookup
@@ -48,16 +49,30 @@ def load_waves(tables: DataFrame, keys: DataFrame) -> DataFrame:
 
 def linked_groups(tables: DataFrame, keys: DataFrame, partitions: DataFrame) -> DataFrame:
     """Each base table with the group that foreign keys tie it to: its smallest object id, its tables and its rows."""
-    components = connected_components(foreign_key_edges(tables, keys)).withColumnRenamed("node", "object_id")
-    members, count = stage_counted(
-        sized_tables(tables, partitions)
-        .join(components, "object_id", "left")
-        .select(*TABLE_ID, F.coalesce("component", "object_id").alias("group_id"), "row_count")
-    )
+    members, count = stage_counted(_group_members(tables, keys, partitions))
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_tables"), F.sum("row_count").alias("group_rows"))
     return join_lookup(members.drop("row_count"), sizes, ["group_id"], row_count=count)
 
 
+def ready_groups(tables: DataFrame, keys: DataFrame, partitions: DataFrame, traced: DataFrame) -> DataFrame:
+    """Per group of :func:`linked_groups`: whether it ``is_ready`` to switch over, and what still holds it back.
+
+    A table is open unless ``traced``, from :func:`tableferry.reconcile.counts.trace_tables`, has found it OK.
+    """
+    is_open = ~F.col("verdict").eqNullSafe("OK")
+    return (
+        _group_members(tables, keys, partitions)
+        .join(traced, TABLE_ID, "left")
+        .groupBy("group_id")
+        .agg(
+            F.count("*").alias("group_tables"),
+            F.count_if(is_open).alias("open_tables"),
+            sum_or_zero(F.when(is_open, F.col("row_count"))).alias("open_rows"),
+        )
+        .withColumn("is_ready", F.col("open_tables") == 0)
+    )
+
+
 def affected_tables(tables: DataFrame, keys: DataFrame, runs: DataFrame) -> DataFrame:
     """The tables whose last migration failed and all that depend on them, with the ``hops`` to the nearest cause."""
     base = base_tables(tables).withColumnRenamed("object_id", "node")
@@ -66,3 +81,9 @@ def affected_tables(tables: DataFrame, keys: DataFrame, runs: DataFrame) -> Data
     return base.join(nearest_targets(foreign_key_edges(tables, keys), broken), "node").select(
         *TABLE_ID, F.col("length").cast("int").alias("hops"), F.col("target").alias("cause_object_id")
     )
+
+
+def _group_members(tables: DataFrame, keys: DataFrame, partitions: DataFrame) -> DataFrame:
+    components = connected_components(foreign_key_edges(tables, keys)).withColumnRenamed("node", "object_id")
+    members = sized_tables(tables, partitions).join(components, "object_id", "left")
+    return members.select(*TABLE_ID, F.coalesce("component", "object_id").alias("group_id"), "row_count")

@@ -21,9 +21,6 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column, in one pass: exact ``total_rows`` and ``null_rows``, and a ``distinct_estimate`` of its values."""
     numbered = list(enumerate(rows.columns))
 
-    def sketch(value: Column) -> Column:
-        return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
-
     def profile(place: int, name: str) -> Column:
         total, filled = sum_or_zero("rows"), sum_or_zero(f"filled_{place}")
         estimate = F.hll_sketch_estimate(F.hll_union_agg(f"sketch_{place}", allowDifferentLgConfigK=True))
@@ -34,10 +31,14 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             F.least(estimate, filled).alias("distinct_estimate"),
         )
 
-    parts = by_merge_group(rows).agg(
+    # Sketch aggregates are interpreted, so the hashing is done before them, in generated code.
+    hashes = rows.select(
+        [F.when(column(name).isNotNull(), F.xxhash64(column(name))).alias(f"hash_{place}") for place, name in numbered]
+    )
+    parts = by_merge_group(hashes).agg(
         F.count("*").alias("rows"),
-        *(F.count(column(name)).alias(f"filled_{place}") for place, name in numbered),
-        *(sketch(column(name)).alias(f"sketch_{place}") for place, name in numbered),
+        *(F.count(f"hash_{place}").alias(f"filled_{place}") for place, _ in numbered),
+        *(F.hll_sketch_agg(f"hash_{place}", _REGISTER_BITS).alias(f"sketch_{place}") for place, _ in numbered),
     )
     return parts.select(F.inline(F.array(*(profile(place, name) for place, name in numbered))))
 

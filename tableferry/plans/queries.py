@@ -7,7 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.frames import labelled, run_side_by_side, small_frame, union_all
-from tableferry.plans import dependencies, estate, profiles, splits, worklists
+from tableferry.plans import dependencies, estate, profiles, recovery, splits, worklists
+from tableferry.reconcile.queries import reconcile_three_way
 from tableferry.sources.snapshot import SOURCE_SCHEMA, exported_source, read_table, read_tables
 
 
@@ -140,6 +141,17 @@ def cutover_groups(spark: SparkSession, folder: str) -> DataFrame:
     return dependencies.linked_groups(*read_tables(spark, folder, "cat_tables", "cat_keys", "cat_partitions"))
 
 
+def cutover_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Which groups of tables can switch over now, and the tables and rows that the others still wait for."""
+    catalogs = read_tables(spark, folder, "cat_tables", "cat_keys", "cat_partitions")
+    return dependencies.ready_groups(*catalogs, reconcile_three_way(spark, folder))
+
+
 def failure_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Every table that is held up by a failed migration, its own or one that it depends on."""
     return dependencies.affected_tables(*read_tables(spark, folder, "cat_tables", "cat_keys", "run_results"))
+
+
+def recovery_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The command to run next for each table that has not reached the warehouse intact."""
+    return recovery.next_steps(reconcile_three_way(spark, folder), read_table(spark, folder, "cat_keys"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import DecimalType, IntegralType, StructType
 
 from tableferry.errors import RequestError
 from tableferry.functions.names import column
@@ -21,10 +23,14 @@ EMPTY_BOUNDS = (0, 1_000_000)
 # The size of the quantile sketch. It keeps a cut's rank within about 0.05 percent of the rows.
 _QUANTILE_SKETCH_SIZE = 8192
 
+# The start of a day in JDBC's escape syntax, which every database understands, by the type of the split column.
+_DAY_LITERALS = {"date": "{{d '{}'}}", "timestamp": "{{ts '{} 00:00:00'}}", "timestamp_ntz": "{{ts '{} 00:00:00'}}"}
+_FIRST_DAY = date(1970, 1, 1)
+
 
 @dataclass(frozen=True)
 class SplitPlan:
-    """Ranges of an integer column: of equal width between the bounds, or between ``chosen_cuts`` if given.
+    """Ranges of a column: of equal width between the bounds, or between ``chosen_cuts`` if given.
 
     The bounds shape the ranges and never filter. The first range is open below and takes the nulls, and the last is
     open above, so every row is read exactly once.
@@ -37,6 +43,8 @@ class SplitPlan:
     # The table's rows when the plan was made, if they were counted.
     row_count: int | None = None
     chosen_cuts: Sequence[int] | None = None
+    # The type of a date or timestamp column. Its bounds and cuts count days from the start of 1970.
+    day_type: str | None = None
 
     def __post_init__(self) -> None:
         if self.lower_bound > self.upper_bound or self.num_splits < 1:
@@ -52,32 +60,55 @@ class SplitPlan:
         start = self.lower_bound + (left_over + 1) // 2
         return [start + number * stride for number in range(1, splits)]
 
+    def key(self) -> Column:
+        """A row's value of the column, on the scale of the bounds and cuts."""
+        return F.unix_date(column(self.column).cast("date")) if self.day_type else column(self.column)
+
     def split_number(self) -> Column:
         """The split that reads a row, counted from 0."""
-        return _split_number(column(self.column), self.cuts())
+        return _split_number(self.key(), self.cuts())
 
     def predicates(self, key: str) -> list[str]:
         """One SQL condition per split on ``key``, the column as the database spells it."""
-        cuts = self.cuts()
+        cuts = [self._literal(cut) for cut in self.cuts()]
         if not cuts:
             return ["1 = 1"]
         inner = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(cuts, cuts[1:])]
         return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
 
+    def _literal(self, cut: int) -> str:
+        return _DAY_LITERALS[self.day_type].format(_FIRST_DAY + timedelta(days=cut)) if self.day_type else str(cut)
+
 
 def first_integer_column(columns: StructType) -> str | None:
     """The column by which a table is split unless another is named."""
     return next((field.name for field in columns if isinstance(field.dataType, IntegralType)), None)
 
 
-def plan_splits(table: Table, key: str | None = None, max_splits: int = MAX_SPLITS) -> SplitPlan | None:
-    """Plan a table's extract from its row count and bounds. A table without an integer column gets no plan."""
-    key = key or first_integer_column(table.columns())
+def plan_splits(
+    table: Table, key: str | None = None, max_splits: int = MAX_SPLITS, balanced: bool = False
+) -> SplitPlan | None:
+    """Plan a table's extract from its row count and the bounds of ``key``, by default its first integer column.
+
+    A table without an integer column gets no plan, unless ``key`` names a decimal, date or timestamp column.
+    ``balanced`` reads the column once more, for ranges of equal rows instead of equal width. Days are always
+    balanced, because a single placeholder such as 1900-01-01 would leave all real days to one reader.
+    """
+    columns = table.columns()
+    key = key or first_integer_column(columns)
     if key is None:
         return None
+    day_type = _day_type(columns, key)
     row_count, least, greatest = table.extent(key)
-    bounds = EMPTY_BOUNDS if least is None else (least, greatest)
-    return SplitPlan(key, *bounds, split_count(row_count, max_splits), row_count)
+    bounds = EMPTY_BOUNDS if least is None else (_as_number(least), _as_number(greatest))
+    plan = SplitPlan(key, *bounds, split_count(row_count, max_splits), row_count, day_type=day_type)
+    return balance_splits(table.extract(plan), plan) if (balanced or day_type) and plan.cuts() else plan
+
+
+def balance_splits(rows: DataFrame, plan: SplitPlan) -> SplitPlan:
+    """The plan with its cuts moved so that each split gets about as many of ``rows``."""
+    cuts = balanced_cuts(rows.select(plan.key().cast("bigint").alias("key")), "key", plan.num_splits)
+    return replace(plan, chosen_cuts=[cut.cut_value for cut in cuts.collect()])
 
 
 def split_sizes(rows: DataFrame, plan: SplitPlan) -> DataFrame:
@@ -93,7 +124,6 @@ def split_sizes(rows: DataFrame, plan: SplitPlan) -> DataFrame:
 def balanced_cuts(rows: DataFrame, key: str, splits: int) -> DataFrame:
     """``cut_no``, ``cut_value`` and ``key_rows``: keys that cut a table into ranges of about equally many rows.
 
-    Ranges of equal width are uneven when keys have gaps; these values can stand in as a plan's ``chosen_cuts``.
     The sketch holds whole integers, so each cut is a key that occurs, however large.
     """
     sketches = by_merge_group(rows.where(column(key).isNotNull())).agg(
@@ -110,6 +140,20 @@ def balanced_cuts(rows: DataFrame, key: str, splits: int) -> DataFrame:
     )
 
 
+def _day_type(columns: StructType, key: str) -> str | None:
+    """The type of a split column that holds days, or None for one that holds numbers."""
+    kind = next((field.dataType for field in columns if field.name.lower() == key.lower()), None)
+    if isinstance(kind, (IntegralType, DecimalType)):
+        return None
+    if kind is None or kind.simpleString() not in _DAY_LITERALS:
+        raise RequestError(f"cannot split by {key!r}: it is no integer, decimal, date or timestamp column")
+    return kind.simpleString()
+
+
+def _as_number(bound: int | Decimal | date) -> int:
+    return bound.toordinal() - _FIRST_DAY.toordinal() if isinstance(bound, date) else int(bound)
+
+
 def _split_number(key: Column, cuts: Sequence[int], first: int = 0) -> Column:
     """The split of a key, found by halving the cuts. A null fails every test and so lands in the first."""
     if not cuts:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,15 @@ class LoadRequest:
     start_after: str | None = None
     name: str = "load"
 
+    def choose(self, names: Iterable[str]) -> list[str]:
+        """The tables to load from one namespace's listing, in order: :func:`requested_tables` without a Spark job."""
+        included = None if self.include is None else {name.lower() for name in self.include}
+        excluded = {name.lower() for name in self.exclude}
+        chosen = [name for name in sorted(names) if included is None or name.lower() in included]
+        chosen = [name for name in chosen if name.lower() not in excluded]
+        start = next((name for name in chosen if self.start_after and name.lower() == self.start_after.lower()), None)
+        return [name for name in chosen if start is None or name > start]
+
     def covers(self, table_name: str) -> Column:
         """Whether the two lists let through the table named in a column."""
         included = F.lit(True) if self.include is None else is_named(table_name, self.include)

@@ -233,5 +233,7 @@ def _warehouse(warehouse: DataFrame) -> DataFrame:
     """One row per place. Of a table that was created under several spellings, the last in code point order counts."""
     last = _placed(warehouse).groupBy(_PLACE).agg(F.max(F.struct(*TABLE_ID, "table_rows")).alias("last"))
     return last.select(
-        *_PLACE, F.lower("last.table_schema").alias("warehouse_schema"), F.col("last.table_rows").alias("warehouse_rows")
+        *_PLACE,
+        F.lower("last.table_schema").alias("warehouse_schema"),
+        F.col("last.table_rows").alias("warehouse_rows"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.frames import union_all
+from tableferry.frames import labelled, union_all
 from tableferry.functions.names import column
 from tableferry.operators.ordering import with_running_totals
 from tableferry.operators.sketches import by_merge_group
@@ -23,7 +23,8 @@ def missing_ranges(source: DataFrame, warehouse: DataFrame, key: str) -> DataFra
     All keys of a run have equally many loaded keys before them, which is what they are grouped by.
     """
     is_loaded = F.col("missing_rows") == 0
-    numbered = with_running_totals(_stretches(source, warehouse, key), [], ["first_key"], {"run": is_loaded.cast("int")})
+    stretches = _stretches(source, warehouse, key)
+    numbered = with_running_totals(stretches, [], ["first_key"], {"run": is_loaded.cast("int")})
     runs = numbered.where(~is_loaded).groupBy("run")
     return runs.agg(
         F.min("first_key").alias("first_key"),
@@ -54,13 +55,15 @@ def absent_parents(children: DataFrame, parents: DataFrame, source_parents: Data
     """The values of ``key`` that warehouse ``children`` refer to and its ``parents`` lack, with ``referring_rows``.
 
     ``cause`` is NOT_LOADED if the source has the parent, and NOT_IN_SOURCE if the gap is older than the migration.
+    The three tables' keys are counted together instead of being joined, so repeats are added up before the shuffle.
     """
-    wanted = children.where(column(key).isNotNull()).groupBy(column(key)).agg(F.count("*").alias("referring_rows"))
-    at_source = source_parents.select(column(key), F.lit("NOT_LOADED").alias("cause")).distinct()
-    return (
-        wanted.join(parents.select(column(key)).distinct(), key, "left_anti")
-        .join(at_source, key, "left")
-        .fillna({"cause": "NOT_IN_SOURCE"})
+    sides = {"child": children, "parent": parents, "source": source_parents}
+    mentions = union_all(labelled(rows.select(column(key)), _side=side) for side, rows in sides.items())
+    counted = mentions.groupBy(column(key)).agg(*(F.count_if(F.col("_side") == s).alias(f"_{s}_rows") for s in sides))
+    return counted.where(column(key).isNotNull() & (F.col("_child_rows") > 0) & (F.col("_parent_rows") == 0)).select(
+        column(key),
+        F.col("_child_rows").alias("referring_rows"),
+        F.when(F.col("_source_rows") > 0, "NOT_LOADED").otherwise("NOT_IN_SOURCE").alias("cause"),
     )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.schema.audit import AUDIT_COLUMNS
@@ -15,25 +17,39 @@ def find_collisions(tables: DataFrame, columns: DataFrame) -> DataFrame:
     ``kind`` is TABLE or COLUMN for names that are equal in lower case, and AUDIT for a column that is named like an
     audit column. A TABLE clash is listed under the first of its tables.
     """
-    base = base_tables(tables)
-    repeated = F.col("occurrences") > 1
-
-    table_clashes = (
-        base.groupBy("table_schema", F.lower("table_name").alias("lower_name"))
-        .agg(F.min("table_name").alias("table_name"), *_spellings("table_name"))
-        .where(repeated)
-        .withColumn("kind", F.lit("TABLE"))
+    of_tables = table_clashes(tables).withColumns({"kind": F.lit("TABLE"), "table_name": F.col("names")[0]})
+    of_columns = column_clashes(columns).join(base_tables(tables), TABLE_ID, "left_semi")
+    return of_tables.unionByName(of_columns).select(
+        "kind",
+        *TABLE_ID,
+        "lower_name",
+        F.size("names").cast("bigint").alias("occurrences"),
+        F.array_join("names", ",").alias("spellings"),
     )
 
-    kinds = F.array(F.when(repeated, "COLUMN"), F.when(F.col("lower_name").isin(*AUDIT_COLUMNS), "AUDIT"))
-    column_clashes = (
-        columns.groupBy(*TABLE_ID, F.lower("column_name").alias("lower_name"))
-        .agg(*_spellings("column_name"))
-        .withColumn("kind", F.explode(F.array_compact(kinds)))
-        .join(base, TABLE_ID, "left_semi")
-    )
-    return table_clashes.unionByName(column_clashes).select("kind", *TABLE_ID, "lower_name", "occurrences", "spellings")
 
+def table_clashes(tables: DataFrame) -> DataFrame:
+    """Per schema, each ``lower_name`` that several base tables share, with their ``names``."""
+    return _shared_names(base_tables(tables), ["table_schema"], "table_name")
+
+
+def column_clashes(columns: DataFrame) -> DataFrame:
+    """Per table, each ``lower_name`` that cannot be used, with the ``kind`` of clash and the columns' ``names``."""
+    kinds = F.array(F.when(F.size("names") > 1, "COLUMN"), F.when(F.col("lower_name").isin(*AUDIT_COLUMNS), "AUDIT"))
+    shared = _shared_names(columns, TABLE_ID, "column_name", reserved=list(AUDIT_COLUMNS))
+    return shared.withColumn("kind", F.explode(F.array_compact(kinds)))
 
-def _spellings(name: str) -> list[Column]:
-    return [F.count("*").alias("occurrences"), F.array_join(F.sort_array(F.collect_list(name)), ",").alias("spellings")]
+
+def _shared_names(rows: DataFrame, owner: Sequence[str], name: str, reserved: Sequence[str] = ()) -> DataFrame:
+    """Each owner's lower-cased names that occur twice or are reserved, with their spellings in order as ``names``.
+
+    Nearly all names are fine. They are dropped by a count before any list is built, which costs far more per group.
+    """
+    group = ["lower_name", *owner]
+    return (
+        rows.withColumn("lower_name", F.lower(name))
+        .withColumn("uses", F.count("*").over(Window.partitionBy(group)))
+        .where((F.col("uses") > 1) | F.col("lower_name").isin(list(reserved)))
+        .groupBy(group)
+        .agg(F.sort_array(F.collect_list(name)).alias("names"))
+    )

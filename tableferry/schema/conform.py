@@ -52,7 +52,8 @@ def conform(rows: DataFrame, types: Mapping[str, str], accepted: LakeTable, quar
     """Write the two sides of :func:`split_by_fit` to their tables, and return the number of bad values per column."""
     writes = zip((accepted, quarantine), split_by_fit(rows, types), strict=True)
     run_side_by_side(rows.sparkSession, lambda write: write[0].replace(write[1]), writes, at_once=2)
-    bad_values = dict(quarantine.read().select(F.explode("bad_columns").alias("name")).groupBy("name").count().collect())
+    reasons = quarantine.read().select(F.explode("bad_columns").alias("name"))
+    bad_values = dict(reasons.groupBy("name").count().collect())
     log.info("bad values set aside in %s: %s", quarantine, bad_values)
     return bad_values
 
@@ -74,7 +75,8 @@ def text_widths(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
         )
 
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType) and field.name in types]
-    return rows.select(F.inline(F.array(*(widths(name, limit) for name in texts if (limit := byte_limit(types[name]))))))
+    per_column = [widths(name, limit) for name in texts if (limit := byte_limit(types[name]))]
+    return rows.select(F.inline(F.array(*per_column)))
 
 
 def _is_refused(value: Column, warehouse_type: str) -> Column:

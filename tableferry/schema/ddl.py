@@ -34,23 +34,25 @@ def create_statements(
     statement: str = STATEMENT,
 ) -> DataFrame:
     """``column_count`` and ``ddl`` for each table of a column catalogue. The audit columns follow the table's own."""
-    name = backquoted(F.col("column_name"))
     required = F.when(F.col("is_nullable") == "YES", "").otherwise(" NOT NULL")
-    definition = F.concat(name, F.lit(" "), target_type(overrides), required)
+    definition = F.concat(backquoted(F.col("column_name")), F.lit(" "), target_type(overrides), required)
     audit_definitions = [F.lit(f"{backquote(audit)} {AUDIT_COLUMNS[audit]}") for audit in audit_columns]
     return (
         columns.withColumn("definition", definition)
         .groupBy(TABLE_ID)
-        .agg(in_column_order(F.struct(name.alias("name"), "definition")).alias("own"))
+        .agg(
+            in_column_order(F.col("definition")).alias("definitions"),
+            F.min_by("column_name", "ordinal_position").alias("first_column"),
+        )
         .select(
             *TABLE_ID,
-            F.size("own").cast("bigint").alias("column_count"),
+            F.size("definitions").cast("bigint").alias("column_count"),
             F.format_string(
                 statement,
                 backquoted(F.col("table_schema")),
                 backquoted(F.col("table_name")),
-                F.concat_ws(",\n  ", "own.definition", *audit_definitions),
-                F.col("own")[0]["name"],
+                F.concat_ws(",\n  ", "definitions", *audit_definitions),
+                backquoted(F.col("first_column")),
             ).alias("ddl"),
         )
     )

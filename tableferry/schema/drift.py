@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.names import lake_namespace_of
+from tableferry.functions.names import backquoted, lake_namespace_of
 from tableferry.schema.audit import AUDIT_COLUMNS
 from tableferry.schema.inventory import TABLE_ID, in_column_order
+from tableferry.schema.types import target_type
 
 
 def find_drift(columns: DataFrame, lake_tables: DataFrame) -> DataFrame:
@@ -37,6 +38,25 @@ def find_drift(columns: DataFrame, lake_tables: DataFrame) -> DataFrame:
     )
 
 
+def alter_statements(columns: DataFrame, lake_tables: DataFrame) -> DataFrame:
+    """The ``ddl`` that makes a warehouse table follow each ADDED or DROPPED column of :func:`find_drift`.
+
+    A load refuses rows whose columns differ from the table's, so review and run these before migrating again.
+    Added columns allow nulls, because the rows already loaded have no value for them.
+    """
+    declared = (
+        columns.withColumn("definition", F.concat_ws(" ", backquoted(F.col("column_name")), target_type()))
+        .groupBy(*TABLE_ID, F.lower("column_name").alias("column_name"))
+        .agg(F.min_by("definition", "ordinal_position").alias("definition"))
+    )
+    change = F.when(F.col("drift") == "ADDED", F.format_string("ADD COLUMN %s", "definition")).otherwise(
+        F.format_string("DROP COLUMN %s", backquoted(F.col("column_name")))
+    )
+    statement = F.format_string("ALTER TABLE %s.%s %s;", *(backquoted(F.col(name)) for name in TABLE_ID), change)
+    drifted = find_drift(columns, lake_tables).where(F.col("drift") != "MOVED")
+    return drifted.join(declared, [*TABLE_ID, "column_name"], "left").select(*drifted.columns, statement.alias("ddl"))
+
+
 def _own_names(names: Column) -> Column:
     """A list of column names without nulls, audit columns and later repeats."""
     return F.array_except(F.array_compact(names), F.lit(list(AUDIT_COLUMNS)))

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.schema import collisions, conform, ddl, drift, inventory, types
+from tableferry.schema import collisions, conform, ddl, drift, inventory, preflight, types
 from tableferry.sources.snapshot import SOURCE_TYPES, TARGET_SCHEMA, read_table, read_tables
 from tableferry.sources.working_copy import WorkingCopy
 
@@ -62,6 +62,17 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift.find_drift(*read_tables(spark, folder, "cat_columns", "lake_tables"))
 
 
+def schema_drift_ddl(spark: SparkSession, folder: str) -> DataFrame:
+    """The statements that add and drop the warehouse columns which the source has added and dropped."""
+    return drift.alter_statements(*read_tables(spark, folder, "cat_columns", "lake_tables"))
+
+
+def preflight_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each source table is ready to migrate, and what blocks it or puts it at risk."""
+    catalogs = read_tables(spark, folder, "cat_tables", "cat_columns", "cat_keys", "cat_partitions")
+    return preflight.check_tables(*catalogs)
+
+
 def text_width_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The real lengths of the papers' texts against the sizes of their warehouse columns."""
     paper_types = types.warehouse_types(spark, SOURCE_TYPES["src_papers"])

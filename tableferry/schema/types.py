@@ -110,23 +110,26 @@ def map_types(columns: DataFrame, overrides: Mapping[str, str] | None = None) ->
     return columns.select(*COLUMN_ID, target_type(overrides).alias("target_type"))
 
 
-def lossy_columns(columns: DataFrame) -> DataFrame:
-    """The columns whose warehouse type cannot hold every value that the source allows.
+def loss_risk() -> Column:
+    """Why a catalogued column's warehouse type cannot hold every value that the source allows; null if it can.
 
-    ``risk`` is SIGN (values above 127), PRECISION (fractions of seconds), UNLIMITED (text of any length) or WIDTH
-    (text that can need ``bytes_short`` more bytes than it is given; a Unicode character takes up to three).
+    The risk is SIGN (values above 127), PRECISION (fractions of seconds), UNLIMITED (text of any length) or WIDTH
+    (text that can need more bytes than it is given).
     """
-    length = F.col("max_length").cast("bigint")
-    is_text = has_type(*NARROW_TEXT_TYPES, *UNICODE_TEXT_TYPES)
-    shortfall = F.when(has_type(*UNICODE_TEXT_TYPES), 3 * length).otherwise(length) - _text_bytes_given()
-    risk = first_label(
+    length, is_text = F.col("max_length"), has_type(*NARROW_TEXT_TYPES, *UNICODE_TEXT_TYPES)
+    return first_label(
         ("SIGN", has_type("tinyint")),
         ("PRECISION", has_type(*FRACTIONAL_TIME_TYPES)),
         ("UNLIMITED", has_type(*LONG_TEXT_TYPES) | (is_text & (length < 0))),
-        ("WIDTH", is_text & (length > 0) & (shortfall > 0)),
+        ("WIDTH", is_text & (length > 0) & (_text_bytes_short() > 0)),
     )
-    at_risk = columns.withColumn("risk", risk).where(F.col("risk").isNotNull())
-    return at_risk.select(*COLUMN_ID, "risk", F.when(F.col("risk") == "WIDTH", shortfall).alias("bytes_short"))
+
+
+def lossy_columns(columns: DataFrame) -> DataFrame:
+    """The columns that have a :func:`loss_risk`, with the ``bytes_short`` of those that are too narrow."""
+    at_risk = columns.withColumn("risk", loss_risk()).where(F.col("risk").isNotNull())
+    bytes_short = F.when(F.col("risk") == "WIDTH", _text_bytes_short())
+    return at_risk.select(*COLUMN_ID, "risk", bytes_short.alias("bytes_short"))
 
 
 def warehouse_types(spark: SparkSession, source_types: Mapping[str, tuple]) -> dict[str, str]:
@@ -156,5 +159,11 @@ def _text_bytes_given() -> Column:
     return F.least(F.when(has_type(*UNICODE_TEXT_TYPES), 2 * length).otherwise(length) + margin, F.lit(MAX_TEXT_BYTES))
 
 
+def _text_bytes_short() -> Column:
+    """The bytes that sized text can need beyond those it is given. A Unicode character takes up to three."""
+    length = F.col("max_length").cast("bigint")
+    return F.when(has_type(*UNICODE_TEXT_TYPES), 3 * length).otherwise(length) - _text_bytes_given()
+
+
 def _sized(name: str, *sizes: Column) -> Column:
     return F.concat(F.lit(f"{name}("), F.concat_ws(",", *(size.cast("string") for size in sizes)), F.lit(")"))

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from tableferry.errors import RequestError
 
+# Slices are made of files this many times smaller, so that they come out nearly full and are read in parallel.
+FILES_PER_SLICE = 6
+
 # The folders made so far inside the innermost scratch_scope, if there is one.
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -59,7 +62,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders that a block makes as soon as it ends, for applications that never do."""
+    """Remove the scratch folders that a block makes as soon as it ends. No DataFrame may outlive them."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:
@@ -107,7 +110,7 @@ def stage_slices(rows: DataFrame, max_rows: int) -> list[CountedRows]:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "slices")
-    rows.write.mode("append").option("maxRecordsPerFile", max_rows).parquet(folder)
+    rows.write.mode("append").option("maxRecordsPerFile", max(1, max_rows // FILES_PER_SLICE)).parquet(folder)
     reader = spark.read.schema(rows.schema)
     file_rows = dict(reader.parquet(folder).groupBy(F.col("_metadata.file_name")).count().collect())
 

@@ -15,11 +15,23 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Noting the Python call site of every expression makes plans for wide tables several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
+def local_settings(cores: int | str = "*", memory: str = "6g") -> dict[str, str]:
+    """Settings for a session on one machine, where Spark's defaults make far too many tasks."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+    }
+
+
 def build_session(app_name: str = "tableferry", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and the shared folder come from the cluster or from ``settings``."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()

@@ -160,9 +160,12 @@ class CatalogTable(WritableTable, LakeTable):
         return rows.withColumn(part, layout.part()).writeStream.format("parquet").partitionBy(part).options(path=folder)
 
     def superseded_folders(self) -> list[str]:
-        """The folders of loads that the table no longer uses, or never used because they failed."""
-        used = {path.split("/")[0] for path in self._partitions()}
+        """The folders of loads that the table no longer uses, or never used because they failed.
+
+        A load that is still being written is among them, so ask while no job writes to the table.
+        """
         loads = [entry for entry in list_folder(self.spark, self.folder) if entry.startswith(f"{LOAD}=")]
+        used = {path.split("/")[0] for path in self._partitions()}
         return [f"{self.folder}/{load}" for load in loads if load not in used]
 
     def _current(self) -> str:

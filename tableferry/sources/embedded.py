@@ -32,8 +32,10 @@ def trial_database(spark: SparkSession) -> Database:
     folder = urlparse(scratch_folder(spark, "database"))
     if folder.scheme != "file":
         raise RequestError(f"an embedded database needs a local shared folder; set {TRIAL_DATABASE_SETTING}.url")
-    # Derby would otherwise leave its log in the working directory.
-    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder.path}/derby.log")
+    # Derby would otherwise leave its log in the working directory, and wait for the disk to protect a throw-away.
+    properties = spark._jvm.java.lang.System.getProperties()
+    properties.putIfAbsent("derby.stream.error.file", f"{folder.path}/derby.log")
+    properties.putIfAbsent("derby.system.durability", "test")
     return Database(f"jdbc:derby:{folder.path}/data;create=true")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import date
-from typing import TYPE_CHECKING, Generic, NamedTuple, TypeVar
+from typing import TYPE_CHECKING, Any, Generic, NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +28,8 @@ class Extent(NamedTuple):
     """A table's row count, with the least and greatest value of one column (None without values)."""
 
     row_count: int
-    least: int | None
-    greatest: int | None
+    least: Any
+    greatest: Any
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ class Table(ABC):
         return self.read().where(all_of(column(name) == text for name, text in equal.items())).count()
 
     def extent(self, key: str) -> Extent:
-        """The row count and the bounds of an integer column, in one pass."""
+        """The row count and the bounds of a column, in one pass."""
         return Extent(*self.read().select(F.count("*"), F.min(column(key)), F.max(column(key))).first())
 
 

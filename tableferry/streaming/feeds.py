@@ -13,7 +13,7 @@ from tableferry.scratch import scratch_scope, stage
 from tableferry.sources.tables import Layout, WritableTable
 
 # Tables that are updated by key are stored in ranges of this many keys, so that a batch rewrites only its own.
-KEYS_PER_RANGE = 10_000_000
+KEYS_PER_RANGE = 1_000_000
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tableferry.frames import labelled
 from tableferry.functions.names import column
 from tableferry.functions.numbers import floor_div
 from tableferry.functions.rows import first_label
@@ -54,7 +55,9 @@ def watch_throughput(results: DataFrame, hourly: WritableTable, run: StreamRun)
         distinct_results(results.where(F.col("ended_at").isNotNull()), "status", "source_rows", "ended_at")
         .groupBy(hour_start(F.col("ended_at")).alias("hour_start"))
         .agg(
-            F.count("*").alias("finished"), F.count_if(succeeded()).alias("successful"), rows_moved().alias("rows_moved")
+            F.count("*").alias("finished"),
+            F.count_if(succeeded()).alias("successful"),
+            rows_moved().alias("rows_moved"),
         )
     )
 
@@ -71,7 +74,8 @@ def watch_unpaired_keys(
 
     The two streams are counted together instead of being joined, so a key costs two counters however often it comes.
     """
-    sides = source.select(column(key), F.lit(True).alias("is_source")).union(warehouse.select(column(key), F.lit(False)))
+    sent, arrived = source.select(column(key)), warehouse.select(column(key))
+    sides = labelled(sent, is_source=True).union(labelled(arrived, is_source=False))
     totals = sides.groupBy(column(key)).agg(
         F.bool_or("is_source").alias("in_source"), F.count_if(~F.col("is_source")).alias("arrivals")
     )

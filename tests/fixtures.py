@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tableferry.operators.joins import HOT_KEY_ROWS_SETTING
-from tableferry.session import build_session
+from tableferry.session import build_session, local_settings
 from tableferry.sources.embedded import trial_database
 from tableferry.sources.jdbc import JdbcStore
 from tableferry.sources.tables import Store
@@ -20,16 +20,12 @@ from tests.support import sample_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session in a time zone with summer time, on which no result may depend."""
-    session = build_session(
-        "tableferry-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        },
-    )
+    settings = {
+        **local_settings(),
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
+    session = build_session("tableferry-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -39,7 +35,8 @@ def snapshot(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_facto
     """The folder of each snapshot in turn: the sample data, awkward values, and no rows at all."""
     if request.param == "sample":
         return sample_folder("sf0.01")
-    return write_snapshot(tmp_path_factory.mktemp(request.param), awkward_tables() if request.param == "awkward" else {})
+    tables = awkward_tables() if request.param == "awkward" else {}
+    return write_snapshot(tmp_path_factory.mktemp(request.param), tables)
 
 
 @pytest.fixture(params=["catalog", "database"])

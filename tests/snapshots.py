@@ -85,7 +85,8 @@ def _ledgers() -> dict[str, list[dict]]:
 def _activities() -> dict[str, list[dict]]:
     nothing: dict = {}
     login = {"user_name": "ann", "log_id": 7, "logged_time": SKIPPED_TIME, "detail": ""}
-    edges = [datetime(2025, 2, 28, 23, 59, 59, 999_999), datetime(2025, 3, 1), datetime(2025, 3, 31, 23, 59, 59, 999_999)]
+    tick = timedelta(microseconds=1)
+    edges = [datetime(2025, 3, 1) - tick, datetime(2025, 3, 1), datetime(2025, 4, 1) - tick]
     source = [
         *[nothing] * 3,
         *[login] * 3,

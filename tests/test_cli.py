@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import date, datetime
 
@@ -19,7 +20,7 @@ def run(spark, tmp_path):
     lines = [(key, date(2025, 1, key), datetime(2025, 1, key), None) for key in range(1, 4)]
     columns = "Id bigint, Day date, Created_At timestamp_ntz, Updated_At timestamp_ntz"
     frame(spark, columns, lines).write.parquet(str(tmp_path / "source" / "Lines.parquet"))
-    sections = [f'[source]\nkind = "folder"\nfolder = "{tmp_path}/source"']
+    sections = ['lake_suffix = "_Raw"', f'[source]\nkind = "folder"\nfolder = "{tmp_path}/source"']
     sections += [
         f'[{role}]\nkind = "catalog"\nroot = "{tmp_path}/{role}"\nprefix = "cli_{uuid.uuid4().hex}_"'
         for role in ("lake", "warehouse")
@@ -42,15 +43,27 @@ def test_exit_codes_follow_the_state_of_the_stores(run, tmp_path, capsys):
         ("load-schema Finance --tables LINES", 0),
         ("reconcile lake-warehouse erp Finance", 1),
         ("recover Finance Lines Id", 1),
+        ("diff Finance Lines --keys Id", 1),
         ("dedupe Finance Lines Id", 0),
+        ("diff Finance Lines", 0),
         ("reconcile source-warehouse erp Finance --show-matches", 0),
         (f"migrate-schema erp Finance --report-folder {tmp_path}/reports", 0),
         ("migrate-schema erp Finance --resume-from Ghost", 2),
         ("migrate-table erp Ghost Finance", 1),
         (f"history {tmp_path}/reports", 0),
+        (f"follow {tmp_path}/reports erp Ops Progress {tmp_path}/following", 0),
+        ("unused-folders Finance", 0),
     ]:
         assert run(command) == code, command
-    assert "total_tables" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "total_tables" in printed
+    assert re.search(r"\|100 +\|Lines +\|success", printed)
+    assert printed.count(f"{tmp_path}/lake/finance_raw/lines/_load=") == 1
+
+
+def test_arriving_files_are_ingested_once(run, tmp_path):
+    ingest = f"ingest erp Lines Finance {tmp_path}/source/Lines.parquet {tmp_path}/ingesting"
+    assert [run(step) for step in (ingest, ingest, "reconcile source-lake erp Finance")] == [0, 0, 0]
 
 
 def test_every_way_of_loading_fills_an_emptied_table(run):
@@ -84,7 +97,21 @@ def test_a_password_comes_from_the_named_variable(spark, monkeypatch):
     assert open_stores(spark, config).warehouse.options["password"] == "hush"
 
 
-@pytest.mark.parametrize("lake", [{"kind": "folder", "folder": "x"}, {"kind": "catalog"}, {"root": "x"}])
-def test_a_wrong_configuration_is_refused(spark, lake):
+@pytest.mark.parametrize(
+    "config",
+    [
+        {"lake": {"kind": "folder", "folder": "x"}},
+        {"lake": {"kind": "catalog"}},
+        {"lake": {"root": "x"}},
+        # The address and the password are made up for the test.
+        {"source": {"kind": "jdbc", "url": "jdbc:mysql://db.invalid", "password": "hush"}},
+        {"source": {"kind": "jdbc", "url": "jdbc:mysql://db.invalid", "fetchsize": 10}},
+    ],
+)
+def test_a_wrong_configuration_is_refused(spark, config):
     with pytest.raises(RequestError):
-        open_stores(spark, {"lake": lake})
+        open_stores(spark, config)
+
+
+def test_an_absent_configuration_is_a_wrong_request(tmp_path):
+    assert main(["--config", str(tmp_path / "absent.toml"), "unused-folders", "Finance"]) == 2

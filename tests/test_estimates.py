@@ -69,7 +69,8 @@ def test_missing_keys_are_estimated_closely(spark, snapshot):
         source, warehouse = (set(values(snapshot, f"{side}_{name}", key)) - {None} for side in ("src", "wh"))
         assert estimates[name].source_keys == pytest.approx(len(source), rel=0.03)
         assert estimates[name].warehouse_keys == pytest.approx(len(warehouse), rel=0.03)
-        assert estimates[name].missing_keys == pytest.approx(len(source - warehouse), abs=0.05 * len(source | warehouse))
+        slack = 0.05 * len(source | warehouse)
+        assert estimates[name].missing_keys == pytest.approx(len(source - warehouse), abs=slack)
 
 
 def test_sketches_stay_accurate_and_small_far_beyond_their_size(spark):

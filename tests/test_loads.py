@@ -185,8 +185,8 @@ def test_a_throttle_stays_below_the_burden_that_timed_out():
 
 def test_a_load_opens_with_the_most_connections_that_history_vouches_for(spark):
     def results(connections: int, count: int, error: str | None) -> list[tuple]:
-        start = datetime(2025, 5, 1)
-        return [(n, "s", f"t{connections}", False, "success", 1, error, 1, connections, start, None) for n in range(count)]
+        table, start = f"t{connections}", datetime(2025, 5, 1)
+        return [(job, "s", table, False, "success", 1, error, 1, connections, start, None) for job in range(count)]
 
     history = results(4, 30, None) + results(8, 30, "Timeout") + results(16, 3, None)
     runs = frame(spark, SNAPSHOT_COLUMNS["run_results"], history)

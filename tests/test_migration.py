@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -113,11 +114,30 @@ def test_each_job_reports_its_own_results_only(spark, stores, tmp_path):
     assert list(statuses(second).items()) == [("Log", "skipped"), ("Notes", "success"), ("Void", "success")]
     assert bag(stores.warehouse_table("Finance", "Log").read()) == untouched
     for report, expected in ((first, [("Log", 9), ("Notes", 1), ("Void", 0)]), (second, [("Notes", 1), ("Void", 0)])):
-        assert_same_rows(read_reports(spark, str(tmp_path), report.job_id).select("table_name", "source_rows"), expected)
+        saved = read_reports(spark, str(tmp_path), report.job_id)
+        assert_same_rows(saved.select("table_name", "source_rows"), expected)
     with pytest.raises(UnknownTableError):
         migrate.migrate_schema(stores, "erp", "Finance", OPTIONS, resume_from="notes")
 
 
+def test_a_killed_job_has_saved_the_tables_that_it_finished(spark, source, tmp_path, monkeypatch):
+    migrate_table, save_reports, saved = migrate.migrate_table, migrate.save_reports, threading.Event()
+
+    def die_at_the_second_table(stores, schema, name, *rest):
+        if name == "Log":
+            return migrate_table(stores, schema, name, *rest)
+        saved.wait(timeout=60)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(migrate, "REPORT_INTERVAL", 0.1)
+    monkeypatch.setattr(migrate, "migrate_table", die_at_the_second_table)
+    monkeypatch.setattr(migrate, "save_reports", lambda *arguments: (save_reports(*arguments), saved.set()))
+    stores, options = Stores(spark, source, WorkingCopy(spark)), replace(OPTIONS, lake_only=True)
+    with pytest.raises(KeyboardInterrupt):
+        migrate.migrate_schema(stores, "erp", "Finance", options, report_folder=str(tmp_path))
+    assert_same_rows(read_reports(spark, str(tmp_path)).select("table_name", "status"), [("Log", "success")])
+
+
 def test_clashing_names_fail_their_own_tables_only(stores):
     report = migrate.migrate_schema(stores, "odd", "Finance", OPTIONS)
     assert statuses(report) == {"Audited": "failed", "Fine": "success", "TWIN": "failed", "Twin": "failed"}

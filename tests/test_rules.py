@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from tableferry.errors import NameClashError, RequestError
 from tableferry.functions import sizing
 from tableferry.functions.numbers import floor_div
+from tableferry.functions.times import hour_start, whole_seconds
 from tableferry.plans.splits import SplitPlan
+from tableferry.plans.worklists import LoadRequest, requested_tables
 from tableferry.schema.audit import AuditStamp, prepare_extract
 from tableferry.schema.conform import conform
 from tableferry.schema.types import warehouse_types
 from tableferry.sources.tables import WriteSettings
 from tableferry.sources.working_copy import WorkingCopy
+from tests.snapshots import SKIPPED_TIME
 from tests.support import assert_same_rows, frame
 
 SPLITS_BY_ROWS = {
@@ -85,6 +88,29 @@ def test_cuts_rise_evenly_between_the_bounds(one, other, splits):
     assert {later - earlier for earlier, later in zip(cuts, cuts[1:])} <= {(high - low) // (len(cuts) + 1)} - {0}
 
 
+def test_times_are_rounded_down_on_the_wall_clock(spark):
+    moments = [datetime(2, 1, 1, 0, 0, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 500_000), SKIPPED_TIME, datetime.max]
+    at = F.col("at")
+    rounded = frame(spark, "at timestamp_ntz", zip(moments)).select(whole_seconds(at), hour_start(at))
+    seconds = [moment.replace(microsecond=0) for moment in moments]
+    assert_same_rows(rounded, [(moment, moment.replace(minute=0, second=0)) for moment in seconds])
+
+
+def test_load_requests_choose_alike_from_a_listing_and_from_a_catalogue(spark):
+    names = ["b", "B", "a", "É", "c ", "c", "d"]
+    requests = [
+        LoadRequest(name="all"),
+        LoadRequest(name="none", include=[]),
+        LoadRequest(name="after twin", exclude=["D"], start_after="b"),
+        LoadRequest(name="after excluded", include=["A", "é", "C", "ghost"], exclude=["c"], start_after="c"),
+    ]
+    catalogued = frame(spark, "lake_schema string, table_name string", [("s", name) for name in names])
+    assert_same_rows(
+        requested_tables(catalogued, requests),
+        [(one.name, "s", name, place) for one in requests for place, name in enumerate(one.choose(names), 1)],
+    )
+
+
 def test_impossible_settings_are_refused():
     with pytest.raises(RequestError):
         SplitPlan("key", 2, 1)

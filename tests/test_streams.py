@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 from tableferry.schema.audit import utc_now
@@ -82,9 +83,10 @@ def test_an_older_version_never_replaces_a_newer_one(spark, warehouse, tmp_path)
 def test_job_progress_counts_a_repeated_report_once(spark, tmp_path):
     inbox, table = Inbox(spark, tmp_path / "in", COLUMNS["run_results"]), WorkingCopy(spark).table("ops", "progress")
     catalogued = frame(spark, COLUMNS["cat_tables"], [(n, "dbo", name, "BASE TABLE") for n, name in enumerate("abc")])
+    repeated = result("b", "success", 5)
     for rows, expected in (
-        ([result("b", "success", 5)], (1, 0, 3, 33, "b", "success")),
-        ([result("b", "success", 5), result("a", "failed", 0), result("c", "pending", 5)], (1, 1, 3, 33, "c", "pending")),
+        ([repeated], (1, 0, 3, 33, "b", "success")),
+        ([repeated, result("a", "failed", 0), result("c", "pending", 5)], (1, 1, 3, 33, "c", "pending")),
     ):
         inbox.deliver(*rows)
         run_and_replay(lambda run: monitors.follow_jobs(inbox.stream, catalogued, table, run), tmp_path)
@@ -111,5 +113,5 @@ def test_a_pending_key_leaves_the_list_when_it_arrives(spark, tmp_path):
     ):
         source.deliver(*zip(sent))
         arrivals.deliver(*zip(arrived))
-        run_and_replay(lambda run: monitors.watch_unpaired_keys(source.stream, arrivals.stream, "id", table, run), tmp_path)
+        run_and_replay(partial(monitors.watch_unpaired_keys, source.stream, arrivals.stream, "id", table), tmp_path)
         assert_same_rows(table.read(), expected)
