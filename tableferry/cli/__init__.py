@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
+
 from tableferry.cli.arguments import ARGUMENTS
 from tableferry.cli.commands import COMMANDS
 from tableferry.config import open_stores
@@ -40,9 +42,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         config = _read_config(args.config) if args.config else {}
         args.run(open_stores(build_session(settings=config.get("spark")), config), args)
+    except (RequestError, AnalysisException) as error:
+        log.error("%s", error)
+        return 2
     except FerryError as error:
         log.error("%s", error)
-        return 2 if isinstance(error, RequestError) else 1
+        return 1
     return 0
 
 

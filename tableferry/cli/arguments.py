@@ -56,7 +56,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "--row-limit": {"type": int, "default": RETRY_ROW_LIMIT, "help": "only list larger tables (%(default)s)"},
     "--max-rounds": {"type": int, "help": "stop after this many"},
     "--stamp": {"help": "the load's migrated_at, instead of the latest"},
-    "--report-folder": {"help": "add the results to this folder of JSON reports"},
+    "--report-folder": {"help": "the folder in which the jobs' results are kept as JSON"},
     "--job": {"type": int, "help": "list this job's tables instead of summing up all jobs"},
     "--show-matches": {"action": "store_true", "help": "list the tables that agree too"},
     "--approximate": {"action": "store_true", "help": "take the databases' own statistics instead of counting"},

@@ -143,48 +143,47 @@ def recover(stores: Stores, args: Namespace) -> None:
 @command("target_schema", "table", "keys")
 def dedupe(stores: Stores, args: Namespace) -> None:
     """Keep one warehouse row per key, from its latest load."""
-    repair.remove_repeats(stores.warehouse_table(args.target_schema, args.table), args.keys)
+    repair.remove_repeats(_loaded_table(stores, args), args.keys)
 
 
 @command("source_schema", "table", "target_schema", "keys", "--change-columns")
 def upsert(stores: Stores, args: Namespace) -> None:
     """Bring a warehouse table up to date with the source's recent changes."""
-    source = stores.source.table(args.source_schema, args.table)
-    warehouse, stamp = stores.warehouse_table(args.target_schema, args.table), AuditStamp.now(args.source_schema)
+    source, warehouse = _source_table(stores, args), _loaded_table(stores, args)
+    stamp = AuditStamp.now(args.source_schema)
     repair.upsert_changes(source, warehouse, args.keys, stamp, ChangeTime(*args.change_columns))
 
 
 @command("source_schema", "table", "target_schema", "keys")
 def mirror(stores: Stores, args: Namespace) -> None:
     """Make a warehouse table equal to its lake table, row by row."""
-    repair.mirror(*_tables(stores, args), args.keys, AuditStamp.now(args.source_schema))
+    repair.mirror(_lake_table(stores, args), _loaded_table(stores, args), args.keys, AuditStamp.now(args.source_schema))
 
 
 @command("target_schema", "table", "date_column")
 def reload_days(stores: Stores, args: Namespace) -> None:
     """Reload the days on which a warehouse table differs from its lake table."""
-    repair.reload_differing_days(*_tables(stores, args), args.date_column)
+    repair.reload_differing_days(_lake_table(stores, args), _loaded_table(stores, args), args.date_column)
 
 
 @command("target_schema", "table", "--stamp")
 def rollback(stores: Stores, args: Namespace) -> None:
     """Remove one load's rows from a warehouse table."""
-    repair.roll_back(stores.warehouse_table(args.target_schema, args.table), args.stamp)
+    repair.roll_back(_loaded_table(stores, args), args.stamp)
 
 
 @command("source_schema", "table", "target_schema", "arrivals", "checkpoint", "--interval")
 def ingest(stores: Stores, args: Namespace) -> None:
     """Stream a source table's new rows, which arrive as files, into the lake."""
     lake = _catalog_table(stores.lake_table(args.target_schema, args.table))
-    columns = stores.source.table(args.source_schema, args.table).columns().toDDL()
-    arrivals = read_arrivals(stores.spark, args.arrivals, columns)
+    arrivals = read_arrivals(stores.spark, args.arrivals, _source_table(stores, args).columns().toDDL())
     ingest_to_lake(arrivals, lake, args.source_schema, StreamRun(args.checkpoint, args.interval)).awaitTermination()
 
 
 @command("target_schema")
 def unused_folders(stores: Stores, args: Namespace) -> None:
     """List the lake folders that replaced or failed loads have left behind."""
-    for name in stores.lake_tables(args.target_schema):
+    for name in stores.list_lake(args.target_schema):
         for folder in _catalog_table(stores.lake_table(args.target_schema, name)).superseded_folders():
             print(folder)
 
@@ -192,17 +191,16 @@ def unused_folders(stores: Stores, args: Namespace) -> None:
 @command("source_schema", "table", "target_schema")
 def validate(stores: Stores, args: Namespace) -> None:
     """Count one table exactly in the source and in the warehouse."""
-    source = stores.source.table(args.source_schema, args.table)
-    check = check_counts(source, stores.warehouse_table(args.target_schema, args.table))
+    check = check_counts(_source_table(stores, args), _loaded_table(stores, args))
     print(check)
     if not check.is_valid:
-        raise VerificationError(f"the counts of {source} differ by {check.difference}")
+        raise VerificationError(f"the counts of {args.table} differ by {check.difference}")
 
 
 @command("target_schema", "table", "--keys", "--output")
 def diff(stores: Stores, args: Namespace) -> None:
     """Compare a warehouse table with its lake table, row by row."""
-    lake, warehouse = (table.read().drop(*AUDIT_COLUMNS) for table in _tables(stores, args))
+    lake, warehouse = _lake_table(stores, args).read().drop(*AUDIT_COLUMNS), _loaded_table(stores, args).read()
     compared = differing_keys(lake, warehouse, args.keys) if args.keys else differing_copies(lake, warehouse)
     differences, count = stage_counted(compared)
     _deliver(differences, args)
@@ -230,10 +228,10 @@ def missing_tables(stores: Stores, args: Namespace) -> None:
         coverage.save_missing(args.output)
 
 
-@command("target_schema", "snapshot")
+@command("target_schema", "snapshot", "--report-folder")
 def export_catalogs(stores: Stores, args: Namespace) -> None:
-    """Write the three stores' catalogues to a new snapshot folder."""
-    catalogs.export_catalogs(stores, [args.target_schema], args.snapshot)
+    """Write the three stores' catalogues, and the results of past runs, to a new snapshot folder."""
+    catalogs.export_catalogs(stores, [args.target_schema], args.snapshot, args.report_folder)
 
 
 @command("report_folder", "--job", "--output")
@@ -260,8 +258,21 @@ def query(stores: Stores, args: Namespace) -> None:
     _deliver(QUERIES[args.name](stores.spark, args.snapshot), args)
 
 
+def _source_table(stores: Stores, args: Namespace) -> Table:
+    return stores.source.table(args.source_schema, args.table).existing()
+
+
+def _lake_table(stores: Stores, args: Namespace) -> Table:
+    return stores.lake_table(args.target_schema, args.table).existing()
+
+
+def _loaded_table(stores: Stores, args: Namespace) -> WritableTable:
+    return stores.warehouse_table(args.target_schema, args.table).existing()
+
+
 def _tables(stores: Stores, args: Namespace) -> tuple[Table, WritableTable]:
-    return stores.lake_table(args.target_schema, args.table), stores.warehouse_table(args.target_schema, args.table)
+    """The two ends of a load. The warehouse table need not exist yet."""
+    return _lake_table(stores, args), stores.warehouse_table(args.target_schema, args.table)
 
 
 def _catalog_table(table: Table) -> CatalogTable:

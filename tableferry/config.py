@@ -15,6 +15,7 @@ The top-level setting ``lake_suffix`` gives the ending of the lake's namespaces.
 from __future__ import annotations
 
 import inspect
+import logging
 import os
 from collections.abc import Callable, Mapping
 from typing import Any, TypeVar
@@ -31,6 +32,8 @@ from tableferry.sources.olap import OlapWarehouse
 from tableferry.sources.tables import Store
 from tableferry.sources.transactional import TransactionalLake
 
+log = logging.getLogger(__name__)
+
 Made = TypeVar("Made")
 
 KINDS_BY_ROLE: dict[str, dict[str, type[Store]]] = {
@@ -52,6 +55,8 @@ def _open(spark: SparkSession, role: str, kind: str | None = None, **settings: A
         raise RequestError(f"the {role}'s kind must be one of {list(KINDS_BY_ROLE[role])}, not {kind!r}")
     if issubclass(store_class, JdbcStore):
         return store_class(spark, _database(role, **settings))
+    if store_class is CatalogStore and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("the session has no metastore, so the %s's tables will be forgotten when it ends", role)
     return _make(role, store_class, spark, **settings)
 
 

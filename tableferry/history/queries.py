@@ -13,7 +13,7 @@ from tableferry.sources.snapshot import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
-# The models learn from the runs before this day and are judged on the others.
+# The models learn from the runs before this day and are scored on the others.
 TRAINING_CUTOFF = date(2025, 6, 1)
 
 

@@ -6,15 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tableferry.errors import RequestError
 from tableferry.frames import labelled, run_side_by_side, small_frame, union_all
 from tableferry.functions.names import is_named, lake_namespace
+from tableferry.history.reports import read_reports
 from tableferry.jobs.stores import Stores
 from tableferry.reconcile import counts
 from tableferry.reconcile.tables import LakeCoverage
 from tableferry.schema.inventory import measured_tables
 from tableferry.sources import metadata
+from tableferry.sources.snapshot import COLUMNS
 
 
 def source_counts(stores: Stores, schema: str, tables: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
@@ -70,7 +73,7 @@ def lake_coverage(stores: Stores, source_schema: str, target_schema: str) -> Lak
     """A source schema's tables against those of its lake namespace. No table is read."""
     return LakeCoverage(
         _listing(stores.spark, stores.source.list_tables(source_schema), table_schema=target_schema),
-        _listing(stores.spark, stores.lake_tables(target_schema), lake_schema=lake_namespace(target_schema)),
+        _listing(stores.spark, stores.list_lake(target_schema), lake_schema=lake_namespace(target_schema)),
     )
 
 
@@ -80,8 +83,13 @@ def source_listing(stores: Stores, schema: str) -> DataFrame:
     return _listing(stores.spark, names, object_id=None, table_schema=schema, table_type="BASE TABLE")
 
 
-def export_catalogs(stores: Stores, target_schemas: Sequence[str], folder: str) -> list[str]:
-    """Write the catalogues of all three stores to a new snapshot folder, and return the names of its tables."""
+def export_catalogs(
+    stores: Stores, target_schemas: Sequence[str], folder: str, report_folder: str | None = None
+) -> list[str]:
+    """Write the catalogues of all three stores to a new snapshot folder, and return the names of its tables.
+
+    The results in ``report_folder`` become the snapshot's history of past runs.
+    """
     catalogs = {
         "cat_tables": metadata.source_tables(stores.source),
         "cat_columns": metadata.source_columns(stores.source),
@@ -90,6 +98,9 @@ def export_catalogs(stores: Stores, target_schemas: Sequence[str], folder: str)
         "lake_tables": lake_counts(stores, target_schemas),
         "wh_tables": warehouse_counts(stores, target_schemas),
     }
+    if report_folder:
+        results = read_reports(stores.spark, report_folder)
+        catalogs["run_results"] = results.to(StructType.fromDDL(COLUMNS["run_results"]))
     run_side_by_side(stores.spark, lambda name: catalogs[name].write.parquet(f"{folder}/{name}.parquet"), catalogs)
     return list(catalogs)
 

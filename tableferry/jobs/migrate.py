@@ -83,7 +83,8 @@ def migrate_table(
             result.status = "success"
             break
     result.ended_at = utc_now()
-    log.info("%s", result)
+    counts = {"source": result.source_rows, "lake": result.lake_rows, "warehouse": result.warehouse_rows}
+    log.info("%s.%s: %s at attempt %d, with rows %s", source_schema, table, result.status, result.attempts, counts)
     return result
 
 
@@ -136,7 +137,7 @@ def migrate_missing(
     report_folder: str | None = None,
 ) -> MigrationReport:
     """Bring the source tables that the lake lacks into the lake, and no further."""
-    in_lake = set(stores.lake_tables(target_schema))
+    in_lake = set(stores.list_lake(target_schema))
     missing = [name for name in stores.source.list_tables(source_schema) if name.lower() not in in_lake]
     options = replace(options, lake_only=True)
     return migrate_schema(stores, source_schema, target_schema, options, tables=missing, report_folder=report_folder)
@@ -168,9 +169,7 @@ class _TableMigration:
 
     def run(self) -> None:
         result = self.result
-        source = self.stores.source.table(result.source_schema, result.table_name)
-        if not source.exists():
-            raise UnknownTableError(f"the source has no table {source}")
+        source = self.stores.source.table(result.source_schema, result.table_name).existing()
         warehouse = None if self.options.lake_only else self._warehouse_table(source)
         if self.stamp is None:
             self.stamp = self._extract(source)
@@ -179,11 +178,10 @@ class _TableMigration:
 
     def _warehouse_table(self, source: Table) -> WritableTable:
         warehouse = self.stores.warehouse_table(self.result.target_schema, self.result.table_name)
-        if self.options.create_table:
-            no_rows = small_frame(source.spark, [], source.columns().toDDL())
-            warehouse.create(prepare_extract(no_rows, AuditStamp.now(source.schema)).schema, origin=source)
-        elif not warehouse.exists():
-            raise UnknownTableError(f"the warehouse has no table {warehouse}")
+        if not self.options.create_table:
+            return warehouse.existing()
+        no_rows = small_frame(source.spark, [], source.columns().toDDL())
+        warehouse.create(prepare_extract(no_rows, AuditStamp.now(source.schema)).schema, origin=source)
         return warehouse
 
     def _plan(self, source: Table) -> SplitPlan | None:

@@ -62,7 +62,7 @@ def load_namespace(
 
     Given the ``source_schema``, tables that must be created are sized by the source's declared types.
     """
-    names = request.choose(stores.lake_tables(target_schema))
+    names = request.choose(stores.list_lake(target_schema))
     loads = [TableLoad(name, position) for position, name in enumerate(names, 1)]
     run_side_by_side(
         stores.spark, lambda load: _append(stores, target_schema, load, settings, source_schema), loads, tables_at_once
@@ -82,7 +82,7 @@ def retry_empty_tables(
     Tables of more than ``row_limit`` rows probably failed because of their size. They are only listed, as
     'deferred', for a careful load of their own.
     """
-    in_lake = set(stores.lake_tables(target_schema))
+    in_lake = set(stores.list_lake(target_schema))
     # Of a table under several spellings the last counts, as in the reconciliations.
     spellings = {name.lower(): name for name in stores.warehouse.list_tables(target_schema)}
     shared = [name for lowered, name in sorted(spellings.items()) if lowered in in_lake]

@@ -40,7 +40,7 @@ class Stores:
         """The lake namespace of the tables that are bound for ``target_schema``."""
         return lake_namespace(target_schema, self.lake_suffix)
 
-    def lake_tables(self, target_schema: str) -> list[str]:
+    def list_lake(self, target_schema: str) -> list[str]:
         """The names of the tables in that namespace."""
         return self.lake.list_tables(self.lake_namespace(target_schema))
 

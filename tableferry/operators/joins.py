@@ -37,8 +37,8 @@ def join_lookup(
     """Join ``rows`` to ``lookup``, which has at most one row per key.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. With ``match_nulls``, null is a key value like any other.
-    Looking for hot keys takes one pass over the key columns, unless ``row_count``, an upper bound of the number of
-    ``rows``, shows that there can be none.
+    Looking for hot keys takes one pass over the key columns. It is spared if Spark will broadcast the whole lookup
+    anyway, or if ``row_count``, an upper bound of the number of ``rows``, shows that there can be none.
     """
     aliases = {key: f"_key_{place}" for place, key in enumerate(keys)}
     condition = all_of(
@@ -49,7 +49,9 @@ def join_lookup(
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
-    hot_hashes = _hot_key_hashes(rows, keys, row_count)
+    least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    has_few_rows = row_count is not None and row_count <= least_rows
+    hot_hashes = [] if has_few_rows or _fits_a_broadcast(lookup) else _hot_key_hashes(rows, keys, least_rows)
     if not hot_hashes:
         return join(rows, lookup)
 
@@ -73,11 +75,14 @@ def rows_with_key(rows: DataFrame, other: DataFrame, keys: Sequence[str], row_co
     return join_lookup(rows, present, keys, "left_semi", match_nulls=True, row_count=row_count)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], row_count: int | None) -> list[int]:
-    """Hashes of the hot keys, judged from a probe of the key columns. They shape the plan, never the result."""
-    least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    if row_count is not None and row_count <= least_rows:
-        return []
+def _fits_a_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark's estimate of a frame's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], least_rows: int) -> list[int]:
+    """Hashes of the hot keys, told from a probe of the key columns. They shape the plan, never the result."""
     fraction = min(1.0, _PROBE_HITS / least_rows)
     probe = rows.select(columns(keys)).sample(fraction, seed=0).select(row_hash(keys).alias("key_hash"))
     # The rollup adds the size of the whole probe, under a null hash.

@@ -44,17 +44,15 @@ def alter_statements(columns: DataFrame, lake_tables: DataFrame) -> DataFrame:
     A load refuses rows whose columns differ from the table's, so review and run these before migrating again.
     Added columns allow nulls, because the rows already loaded have no value for them.
     """
-    declared = (
-        columns.withColumn("definition", F.concat_ws(" ", backquoted(F.col("column_name")), target_type()))
-        .groupBy(*TABLE_ID, F.lower("column_name").alias("column_name"))
-        .agg(F.min_by("definition", "ordinal_position").alias("definition"))
-    )
-    change = F.when(F.col("drift") == "ADDED", F.format_string("ADD COLUMN %s", "definition")).otherwise(
+    drifted = find_drift(columns, lake_tables).where(F.col("drift") != "MOVED")
+    declared = columns.withColumns({"spelling": F.col("column_name"), "column_name": F.lower("column_name")})
+    definition = F.min_by(F.concat_ws(" ", backquoted(F.col("spelling")), target_type()), "ordinal_position")
+    change = F.when(F.col("drift") == "ADDED", F.format_string("ADD COLUMN %s", definition)).otherwise(
         F.format_string("DROP COLUMN %s", backquoted(F.col("column_name")))
     )
     statement = F.format_string("ALTER TABLE %s.%s %s;", *(backquoted(F.col(name)) for name in TABLE_ID), change)
-    drifted = find_drift(columns, lake_tables).where(F.col("drift") != "MOVED")
-    return drifted.join(declared, [*TABLE_ID, "column_name"], "left").select(*drifted.columns, statement.alias("ddl"))
+    matched = drifted.join(declared, [*TABLE_ID, "column_name"], "left")
+    return matched.groupBy(drifted.columns).agg(statement.alias("ddl"))
 
 
 def _own_names(names: Column) -> Column:

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Noting the Python call site of every expression makes plans for wide tables several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat the same few plans for every table, wave and batch, and together outgrow the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,8 +1,8 @@
 """Parquet tables in Spark's catalogue, for use as the lake or as the warehouse.
 
-Every write goes to a new folder, ``<table>/_load=<id>``, and becomes visible only when that folder is added to the
-table as a partition. A write that fails or loses executors therefore leaves no trace in the table, even on an object
-store. A replacement is built as a second table over the wanted folders, which then takes over the name.
+Every write goes to a new folder, ``<table>/ferry_load=<id>``, and becomes visible only when that folder is added to
+the table as a partition. A write that fails or loses executors therefore leaves no trace in the table, even on an
+object store. A replacement is built as a second table over the wanted folders, which then takes over the name.
 
 No file is ever overwritten or deleted. Folders that a table no longer uses stay behind for the storage's retention
 rules (see :meth:`CatalogTable.superseded_folders`), so do not run ``MSCK REPAIR`` on these tables.
@@ -29,10 +29,11 @@ from tableferry.operators.joins import rows_with_key, rows_without_key
 from tableferry.scratch import list_folder
 from tableferry.sources.tables import LakeTable, Layout, Store, Table, WritableTable, WriteSettings, fit_columns
 
-# The partition columns, which readers of a table do not see.
-LOAD = "_load"
-DAY = "_day"
-KEY_RANGE = "_key_range"
+# The partition columns, which readers of a table do not see. A Hive metastore cannot filter on names that start
+# with an underscore.
+LOAD = "ferry_load"
+DAY = "ferry_day"
+KEY_RANGE = "ferry_key_range"
 PARTITION_TYPES = {LOAD: "string", DAY: "date", KEY_RANGE: "bigint"}
 
 # Up to this many rows, any one day is small enough for a single task to write.

@@ -29,14 +29,13 @@ def trial_database(spark: SparkSession) -> Database:
         return Database(url, user, password)
     if not runs_in_one_process(spark):
         raise RequestError(f"executors cannot reach an embedded database; set {TRIAL_DATABASE_SETTING}.url")
-    folder = urlparse(scratch_folder(spark, "database"))
-    if folder.scheme != "file":
-        raise RequestError(f"an embedded database needs a local shared folder; set {TRIAL_DATABASE_SETTING}.url")
     # Derby would otherwise leave its log in the working directory, and wait for the disk to protect a throw-away.
     properties = spark._jvm.java.lang.System.getProperties()
-    properties.putIfAbsent("derby.stream.error.file", f"{folder.path}/derby.log")
+    properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     properties.putIfAbsent("derby.system.durability", "test")
-    return Database(f"jdbc:derby:{folder.path}/data;create=true")
+    folder = urlparse(scratch_folder(spark, "database"))
+    storage = "directory" if folder.scheme == "file" else "memory"
+    return Database(f"jdbc:derby:{storage}:{folder.path}/data;create=true")
 
 
 def trial_table(spark: SparkSession, label: str) -> JdbcTable:

@@ -16,7 +16,7 @@ from tableferry.sources.tables import Table
 class OlapWarehouse(JdbcStore):
     """A database whose tables are created with the statements of :mod:`tableferry.schema.ddl`."""
 
-    has_transactions = False
+    default_options = {"isolationLevel": "NONE"}
 
     def table(self, schema: str, name: str) -> OlapTable:
         return OlapTable(self, *self.spelling(schema, name))

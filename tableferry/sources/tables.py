@@ -5,13 +5,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import date
-from typing import TYPE_CHECKING, Any, Generic, NamedTuple, TypeVar
+from typing import TYPE_CHECKING, Any, Generic, NamedTuple, Self, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableferry.errors import RequestError
+from tableferry.errors import RequestError, UnknownTableError
 from tableferry.functions.names import column
 from tableferry.functions.numbers import floor_div
 from tableferry.functions.rows import all_of
@@ -76,6 +76,12 @@ class Table(ABC):
     def exists(self) -> bool:
         """Whether the store has the table."""
 
+    def existing(self) -> Self:
+        """This table, provided that the store has it."""
+        if not self.exists():
+            raise UnknownTableError(f"no table {self}")
+        return self
+
     @abstractmethod
     def read(self) -> DataFrame:
         """All rows, read in parallel as far as the store allows."""

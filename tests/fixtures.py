@@ -22,6 +22,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session in a time zone with summer time, on which no result may depend."""
     settings = {
         **local_settings(),
+        # Without native libraries, Hadoop starts a process for every checksum file and every checked rename.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable
 from pathlib import Path
@@ -63,12 +64,13 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
     return run_sql(folder, sql).fetchall()
 
 
-def assert_matches_its_sql(spark: SparkSession, query: Callable, folder: str) -> None:
-    """A query returns the columns, types and rows of its SQL statement."""
+def assert_matches_its_sql(spark: SparkSession, query: Callable, folder: str) -> DataFrame:
+    """A query returns the columns, types and rows of its SQL statement. Its result is handed back."""
     actual, expected = query(spark, folder), run_sql(folder, sql_of(query))
     types = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in actual.dtypes]
     assert types == list(zip(expected.columns, map(str, expected.types), strict=True))
     assert_same_rows(actual, expected.fetchall())
+    return actual
 
 
 def break_appends(monkeypatch: pytest.MonkeyPatch, table_class: type, times: int, after_rows: int) -> None:
@@ -89,3 +91,8 @@ def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """A query's plan neither pairs all rows nor leaves the JVM."""
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python", final_plan(rows))

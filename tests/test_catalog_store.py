@@ -106,7 +106,7 @@ def test_rows_are_fitted_by_name_and_refused_if_columns_differ(spark, store):
         with pytest.raises(RequestError, match="do not fit"):
             table.append(frame(spark, columns, []))
     with pytest.raises(NameClashError):
-        table.replace(frame(spark, "_Load int", []))
+        table.replace(frame(spark, "Ferry_Load int", []))
 
 
 def test_adopted_rows_stay_until_they_are_replaced(spark, store):
@@ -137,13 +137,17 @@ def test_a_day_scan_reads_no_other_stored_day(spark, store, row_count, day_colum
     assert write_lake_table(table, frame(spark, "logged_time timestamp_ntz", zip(moments))) == day_column
 
     # The other days' files are overwritten with made-up junk, so that reading any of them would fail.
-    for path in Path(unquote(urlparse(table.folder).path)).glob("*/_day=*/*.parquet"):
-        if path.parent.name not in ("_day=2025-03-03", "_day=2025-03-04"):
+    for path in Path(unquote(urlparse(table.folder).path)).glob("*/ferry_day=*/*.parquet"):
+        if path.parent.name not in ("ferry_day=2025-03-03", "ferry_day=2025-03-04"):
             path.write_text("junk")
     wanted = [(moment,) for moment in moments if MONDAY <= moment.date() <= TUESDAY]
     assert_same_rows(scan_days(table, MONDAY, TUESDAY), wanted)
 
 
+def test_a_day_scan_passes_over_the_rows_without_a_day(by_day):
+    assert_same_rows(scan_days(by_day, date(1900, 1, 1), MONDAY), ROWS[:2])
+
+
 def test_a_huge_day_is_written_by_many_tasks(spark, store, monkeypatch):
     monkeypatch.setattr(catalog, "SMALL_TABLE_ROWS", 0)
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")

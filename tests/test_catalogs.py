@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tableferry.errors import VerificationError
+from tableferry.history.reports import save_reports
 from tableferry.jobs import catalogs
+from tableferry.jobs.results import TableResult, results_frame
 from tableferry.jobs.stores import Stores
-from tableferry.plans.queries import table_load_order
+from tableferry.plans.queries import failure_impact, table_load_order
 from tableferry.reconcile.counts import Scope
 from tableferry.reconcile.queries import reconcile_three_way
 from tableferry.sources.snapshot import COLUMNS
@@ -67,10 +69,12 @@ def stores(spark):
 
 
 def test_an_export_is_a_snapshot_that_the_queries_can_read(spark, stores, tmp_path):
-    folder = str(tmp_path)
-    for name in catalogs.export_catalogs(stores, ["Erp"], folder):
+    folder, reports = str(tmp_path / "snapshot"), str(tmp_path / "reports")
+    save_reports(results_frame(spark, 1, [TableResult("Erp", "Head", "Erp", False, status="failed")]), reports)
+    for name in catalogs.export_catalogs(stores, ["Erp"], folder, reports):
         assert spark.read.parquet(f"{folder}/{name}.parquet").schema == StructType.fromDDL(COLUMNS[name])
     assert_same_rows(table_load_order(spark, folder), [("Erp", "Head", 0, False, 0), ("Erp", "Line", 1, False, 1)])
+    assert_same_rows(failure_impact(spark, folder), [("Erp", "Head", 0, 10), ("Erp", "Line", 1, 10)])
     assert_same_rows(
         reconcile_three_way(spark, folder),
         [("Erp", "Head", 2, None, 2, "NOT_EXTRACTED"), ("Erp", "Line", 4, 5, 3, "EXTRACT_DIFFERS")],

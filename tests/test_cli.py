@@ -46,6 +46,9 @@ def test_exit_codes_follow_the_state_of_the_stores(run, tmp_path, capsys):
         ("diff Finance Lines --keys Id", 1),
         ("dedupe Finance Lines Id", 0),
         ("diff Finance Lines", 0),
+        ("dedupe Finance Lines Ghost", 2),
+        ("validate erp Ghost Finance", 2),
+        (f"history {tmp_path}/reports", 2),
         ("reconcile source-warehouse erp Finance --show-matches", 0),
         (f"migrate-schema erp Finance --report-folder {tmp_path}/reports", 0),
         ("migrate-schema erp Finance --resume-from Ghost", 2),
@@ -58,7 +61,7 @@ def test_exit_codes_follow_the_state_of_the_stores(run, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert "total_tables" in printed
     assert re.search(r"\|100 +\|Lines +\|success", printed)
-    assert printed.count(f"{tmp_path}/lake/finance_raw/lines/_load=") == 1
+    assert printed.count(f"{tmp_path}/lake/finance_raw/lines/ferry_load=") == 1
 
 
 def test_arriving_files_are_ingested_once(run, tmp_path):

@@ -133,6 +133,19 @@ def test_checksums_see_swapped_values_and_paired_repeats(spark):
     assert not any(block.is_equal for block in totals.checksums_by_block(source, copy, "key", width=1).collect())
 
 
+@pytest.mark.parametrize("by_hash", [False, True])
+def test_keys_are_classified_alike_by_value_and_by_hash(spark, by_hash):
+    nan = float("nan")
+    originals = [(1, None, nan), (2, "", 0.0), (3, "a", None), (4, None, 1.0), (5, "gone", 1.0)]
+    copies = [(1, None, nan), (2, None, 0.0), *[(3, "a", None)] * 2, (4, None, 1.0), (4, None, 1 + 1e-12), (6, "", 0.0)]
+    source = frame(spark, "id int, note string, rate float", originals)
+    warehouse = frame(spark, "id bigint, note string, rate double", copies)
+    assert_same_rows(
+        rows.classify_keys(source, warehouse, ["id"], by_hash),
+        [(1, 1, "OK"), (2, 1, "CHANGED"), (3, 2, "REPEATED"), (4, 2, "CHANGED"), (5, 0, "MISSING"), (6, 1, "EXTRA")],
+    )
+
+
 def test_spot_check_is_exact_for_a_fair_and_repeatable_sample(spark, snapshot):
     sample = reconcile.sample_spot_check(spark, snapshot).collect()
     findings = {key: (copies, finding) for key, finding, copies, *_ in sql_rows(snapshot, sql_of(reconcile.row_diff))}

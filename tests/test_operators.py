@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tableferry.operators import graphs, multisets
@@ -55,6 +56,14 @@ def test_a_hot_key_is_not_gathered_in_one_task(spark):
     assert largest_task_share(missing) < 0.1
 
 
+def test_a_lookup_that_fits_a_broadcast_needs_no_pass_over_the_rows(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    unreadable = spark.range(10).select(F.when(F.col("id") < 0, 0).otherwise(F.raise_error("read")).alias("id"))
+    assert join_lookup(unreadable, spark.range(10), ["id"]).columns == ["id"]
+    with pytest.raises(PySparkException, match="read"):
+        join_lookup(unreadable, spark.range(1_000_000), ["id"])
+
+
 def test_rows_with_and_without_a_key_make_up_the_table(spark):
     rows = frame(spark, "key double", [(None,), (None,), (float("nan"),), (0.0,), (1.0,)])
     other = frame(spark, "key double", [(None,), (float("nan"),), (float("nan"),)])

@@ -8,17 +8,18 @@ import pytest
 
 from tableferry.reconcile import queries as reconcile
 from tableferry.registry import QUERIES
-from tests.support import final_plan, sample_folder
+from tableferry.sqlfiles import sql_of
+from tests.support import assert_scalable_plan, final_plan, sample_folder
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
-REPORTS = [query for query in QUERIES.values() if not query.__module__.startswith("tableferry.jobs")]
+# The plans of the others are checked when their results are compared with SQL.
+UNSTATED_QUERIES = [query for query in QUERIES.values() if not sql_of(query)]
 
 
-@pytest.mark.parametrize("query", REPORTS)
+@pytest.mark.parametrize("query", UNSTATED_QUERIES)
 def test_no_plan_pairs_all_rows_or_leaves_the_jvm(spark, query):
-    plan = final_plan(query(spark, sample_folder("sf0.001")))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python", plan)
+    assert_scalable_plan(query(spark, sample_folder("sf0.001")))
 
 
 def test_daily_totals_read_two_columns_and_shuffle_each_side_once(spark):

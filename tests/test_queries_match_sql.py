@@ -6,7 +6,7 @@ import pytest
 
 from tableferry.registry import QUERIES
 from tableferry.sqlfiles import sql_of
-from tests.support import assert_matches_its_sql, sample_folder
+from tests.support import assert_matches_its_sql, assert_scalable_plan, sample_folder
 
 STATED_QUERIES = [query for query in QUERIES.values() if sql_of(query)]
 
@@ -19,4 +19,4 @@ def test_query_matches_its_sql(spark, snapshot, query):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("query", STATED_QUERIES)
 def test_query_matches_its_sql_on_the_paths_for_large_data(spark, query):
-    assert_matches_its_sql(spark, query, sample_folder("sf0.001"))
+    assert_scalable_plan(assert_matches_its_sql(spark, query, sample_folder("sf0.001")))
