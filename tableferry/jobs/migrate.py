@@ -233,7 +233,8 @@ class _TableMigration:
             extract = rows.drop(*AUDIT_COLUMNS)
             send_rows(warehouse, stamp.apply(missing_copies(extract, landed, extract.columns)), self.options.write)
         else:
-            warehouse.replace_matching(small_frame(rows.sparkSession, [origin], f"{SOURCE_SCHEMA} string"), rows)
+            earlier_extracts = small_frame(rows.sparkSession, [origin], f"{SOURCE_SCHEMA} string")
+            warehouse.replace_matching(earlier_extracts, rows, self.options.write)
 
         result.warehouse_rows = warehouse.count()
         if result.warehouse_rows != (expected := held - own + result.lake_rows):

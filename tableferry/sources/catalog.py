@@ -133,7 +133,9 @@ class CatalogTable(WritableTable, LakeTable):
     def replace(self, rows: DataFrame, layout: Layout | None = None, row_count: int | None = None) -> None:
         self._publish(rows.schema, layout, self._write(rows, layout, row_count=row_count))
 
-    def replace_matching(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
+    def replace_matching(
+        self, keys: DataFrame, rows: DataFrame | None = None, settings: WriteSettings = WriteSettings()
+    ) -> None:
         """Only the partitions that can hold one of the keys are rewritten; the others keep their files."""
         stored, layout, partitions = self._loadable(), self.layout(), self._partitions()
         touched = self._touched(stored, layout, partitions, keys)
@@ -143,7 +145,8 @@ class CatalogTable(WritableTable, LakeTable):
             remaining = remaining.limit(0)
         else:
             remaining = rows_without_key(remaining, keys, keys.columns)
-        written = self._write(remaining if rows is None else remaining.union(fit_columns(rows, columns)), layout)
+        replacement = remaining if rows is None else remaining.union(fit_columns(rows, columns))
+        written = self._write(replacement, layout, writers=settings.writers)
         self._publish(columns, layout, [path for path in partitions if path not in touched] + written)
 
     def stream_writer(self, rows: DataFrame, layout: Layout) -> DataStreamWriter:

@@ -130,7 +130,9 @@ class WritableTable(Table):
         """Remove all rows and keep the definition."""
 
     @abstractmethod
-    def replace_matching(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
+    def replace_matching(
+        self, keys: DataFrame, rows: DataFrame | None = None, settings: WriteSettings = WriteSettings()
+    ) -> None:
         """Remove the rows that equal a row of ``keys`` in its columns and add ``rows``, all or nothing.
 
         Null equals null. Both frames may be read more than once, so stage them if they are costly.

@@ -19,7 +19,7 @@ from tableferry.plans.splits import SplitPlan
 from tableferry.plans.worklists import LoadRequest
 from tableferry.sources.embedded import trial_database
 from tableferry.sources.jdbc import JdbcStore, JdbcTable
-from tableferry.sources.tables import Table
+from tableferry.sources.tables import Table, WriteSettings
 from tableferry.sources.working_copy import WorkingCopy
 from tests.support import assert_same_rows, bag, break_appends, frame, sql_rows
 
@@ -92,6 +92,20 @@ def test_a_second_run_replaces_only_the_rows_of_its_own_source_schema(stores):
     assert_same_rows(rows, [*((*row, "erp") for row in LOG_ROWS), ("eve", 1, "branch")])
 
 
+def test_a_second_run_keeps_to_the_write_settings_too(spark, source, monkeypatch):
+    stores = Stores(spark, source, WorkingCopy(spark), JdbcStore(spark, trial_database(spark)))
+    options, insert, used = replace(OPTIONS, write=WriteSettings(batch_size=3, writers=1)), JdbcTable._insert, set()
+
+    def recording_insert(table, rows, settings):
+        used.add(settings)
+        insert(table, rows, settings)
+
+    monkeypatch.setattr(JdbcTable, "_insert", recording_insert)
+    for _ in range(2):
+        migrate.migrate_table(stores, "erp", "Log", "Finance", options).require_success()
+    assert used == {options.write}
+
+
 def test_switches_for_lake_only_creation_and_splits(stores):
     lake_only = replace(OPTIONS, lake_only=True, plan_splits=False)
     result = migrate.migrate_table(stores, "erp", "Log", "Finance", lake_only)
