@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, NamedTuple
@@ -21,6 +21,8 @@ from tableferry.errors import RequestError
 # Slices are made of files this many times smaller, so that they come out nearly full and are read in parallel.
 FILES_PER_SLICE = 6
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The folders made so far inside the innermost scratch_scope, if there is one.
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -75,6 +77,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, for a block that stages all it will use again.
+
+    Otherwise they stay on the executors' disks until the application happens to collect its garbage.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder on any file system that Spark reaches; none if the folder is absent."""
     file_system, path = _locate(spark, folder)
@@ -85,9 +101,14 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them as read from there."""
-    folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+def stage_outcome(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that ``work`` returns, and remove everything that it staged on the way."""
+    folder = scratch_folder(spark, "outcome")
+    with scratch_scope(spark):
+        return _write_and_read(work(), folder)
 
 
 def stage_observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -128,6 +149,11 @@ def stage_slices(rows: DataFrame, max_rows: int) -> list[CountedRows]:
     ]
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _locate(spark: SparkSession, folder: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
