@@ -15,8 +15,8 @@ from tableferry.llm.texts import offsets_of, owners_of
 
 REACH = 2
 
-# The attribute of the places beyond a sequence's ends.
-EDGE = 0
+# Two attributes are reserved: one whose weights stay zero, and one for the places beyond a sequence's ends.
+NO_ATTRIBUTE, EDGE = 0, 1
 
 _FORBIDDEN = -1e4
 
@@ -81,36 +81,42 @@ def type_windows(types: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def train_crf(
     attributes: np.ndarray,
+    types: np.ndarray,
     states: np.ndarray,
     lengths: np.ndarray,
     allowed: np.ndarray,
-    steps: int = 60,
-    penalty: float = 0.1,
+    steps: int = 120,
+    penalty: float = 0.3,
 ) -> Crf:
-    """Maximise the likelihood of ``states`` given ``attributes[token]``, less a square ``penalty`` on the weights.
+    """Maximise the likelihood of the tokens' ``states`` given their ``types``, less a square ``penalty`` on the weights.
 
     Only the transitions that are ``allowed[from, to]`` can be taken.
     """
     size = attributes.max(initial=EDGE) + 1
     crf = Crf(np.zeros((2 * REACH + 1, size, len(allowed))), np.where(allowed, 0.0, _FORBIDDEN))
-    windows = type_windows(np.arange(len(states)), lengths)
-    # Row ``token`` lists the rows of the flattened weights that score it.
-    rows = np.hstack([place * size + _with_edge_type(attributes)[types] for place, types in enumerate(windows)])
+    windows, of_type = type_windows(types, lengths), _with_edge_type(attributes)
     observed = np.zeros_like(crf.transitions)
-    np.add.at(observed, (np.append(states, 0)[windows[REACH - 1]], states), 1)
+    np.add.at(observed, (np.maximum(type_windows(states, lengths)[REACH - 1], 0), states), 1)
 
-    optimizer = Adam(crf, 0.3, steps)
+    optimizer = Adam(crf, 0.3, steps, damping=3.0)
     for _ in range(steps if len(states) else 0):
         errors, expected = crf.marginals(crf.emissions(attributes, windows), lengths)
         errors[np.arange(len(states)), states] -= 1
-        per_state = [np.bincount(rows.ravel(), error.repeat(rows.shape[1]), len(windows) * size) for error in errors.T]
-        by_weight = np.stack(per_state, axis=1).reshape(crf.weights.shape) + penalty * crf.weights
+        by_weight = penalty * crf.weights
+        for place, neighbours in enumerate(windows):
+            by_type = _sums_by(neighbours % len(of_type), errors, len(of_type))
+            by_weight[place] += _sums_by(of_type.ravel(), by_type.repeat(of_type.shape[1], axis=0), size)
+        by_weight[:, NO_ATTRIBUTE] = 0
         optimizer.descend([by_weight, (expected - observed + penalty * crf.transitions) * allowed])
     return Crf(*(values.astype(np.float32) for values in crf))
 
 
 def _with_edge_type(attributes: np.ndarray) -> np.ndarray:
-    return np.vstack([attributes, np.full(attributes.shape[1], EDGE)])
+    return np.vstack([attributes, [EDGE] + [NO_ATTRIBUTE] * (attributes.shape[1] - 1)])
+
+
+def _sums_by(groups: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, column, size) for column in rows.T])
 
 
 def _shares(scores: np.ndarray) -> np.ndarray:

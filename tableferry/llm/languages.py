@@ -40,7 +40,7 @@ def train_dictionaries(labelled: DataFrame, excerpts: int = 1000, excerpt_chars:
         labelled.where(F.col("lang").isNotNull() & text.rlike(_LETTER))
         .select("lang", F.substring(text, middle, excerpt_chars).alias("excerpt"))
         .distinct()
-        # Spark applies this limit within each partition first, so a dominant language does not meet in one task.
+        # Spark applies a limit of up to 1000 in each partition first, so no language meets whole in one task.
         .withColumn("rank", F.row_number().over(by_hash))
         .where(F.col("rank") <= excerpts)
         .groupBy("lang")
@@ -79,15 +79,18 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    """A compressor that writes as little header as it can, and whose match table has room for a whole dictionary."""
+    """A compressor whose output shrinks only by matches, with little header and a table that holds a dictionary.
+
+    A target length makes the fast strategy store literals as they are. Entropy coding would save most on the
+    languages with few letters, whichever dictionary is used, and so blur the margins.
+    """
     settings = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        strategy=zstandard.STRATEGY_DFAST,
+        strategy=zstandard.STRATEGY_FAST,
+        target_length=1,
+        min_match=5,
         window_log=20,
         hash_log=17,
-        chain_log=16,
-        search_log=1,
-        min_match=5,
         write_content_size=False,
     )
     if not dictionary:

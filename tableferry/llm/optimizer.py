@@ -10,11 +10,13 @@ import numpy as np
 class Adam:
     """Updates arrays in place by Kingma and Ba, "Adam: a method for stochastic optimization" (2015).
 
-    The step size falls in a straight line from ``rate`` to zero over ``steps``.
+    The step size falls in a straight line from ``rate`` to zero over ``steps``. Parameters whose gradients are
+    small against ``damping`` move less than the others.
     """
 
-    def __init__(self, parameters: Sequence[np.ndarray], rate: float, steps: int) -> None:
-        self._parameters, self._rate, self._steps, self._taken = parameters, rate, steps, 0
+    def __init__(self, parameters: Sequence[np.ndarray], rate: float, steps: int, damping: float = 1e-8) -> None:
+        self._parameters, self._rate, self._steps, self._damping = parameters, rate, steps, damping
+        self._taken = 0
         self._means = [np.zeros_like(values) for values in parameters]
         self._squares = [np.zeros_like(values) for values in parameters]
 
@@ -25,4 +27,5 @@ class Adam:
         for values, gradient, mean, square in zip(self._parameters, gradients, self._means, self._squares, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
-            values -= rate * (mean / (1 - 0.9**self._taken)) / (np.sqrt(square / (1 - 0.999**self._taken)) + 1e-8)
+            spread = np.sqrt(square / (1 - 0.999**self._taken)) + self._damping
+            values -= rate * mean / (1 - 0.9**self._taken) / spread

@@ -12,6 +12,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.crf import EDGE, Crf, train_crf, type_windows
+from tableferry.llm.crf import EDGE, NO_ATTRIBUTE, Crf, train_crf, type_windows
 from tableferry.llm.spans import MASK, Rule, Span, texts_matching, with_spans, with_spans_masked
 from tableferry.llm.texts import offsets_of, owners_of, split_words, whole_text
 
@@ -65,13 +66,14 @@ _SHAPE_OF_BYTE = bytes.maketrans(
 )
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
-# The attribute of any word or shape that training saw less than _MIN_USES times.
-_UNKNOWN = EDGE + 1
-_MIN_USES = 3
+_ATTRIBUTES_PER_WORD = 8
+
+# Words and shapes that training sees less often get no weights, which leaves the decision to coarser attributes.
+_MIN_USES = 5
 
 
 class PiiTagger(NamedTuple):
-    """A trained tagger. State 0 is outside any span; kind ``i`` begins with state ``2i + 1`` and goes on with the next."""
+    """A trained tagger. State 0 is outside any span; kind ``i`` begins in state ``2i + 1`` and goes on in the next."""
 
     kinds: list[str]
     attribute_numbers: dict[str, int]
@@ -84,7 +86,7 @@ class PiiTagger(NamedTuple):
             return
         cues = [name.removeprefix("word ") for name in self.attribute_numbers if name.startswith("word ")]
         types, names = _word_types(words.vocabulary, cues)
-        attributes = np.array([[self.attribute_numbers.get(name, _UNKNOWN) for name in row] for row in names])
+        attributes = _numbered(names, self.attribute_numbers)
         emissions = self.crf.emissions(attributes, type_windows(types[words.codes], words.counts))
         states, offsets = self.crf.decode(emissions, words.counts), offsets_of(words.counts)
         for line in np.unique(owners_of(words.counts)[states > 0]).tolist():
@@ -121,15 +123,14 @@ def train_pii_tagger(examples: DataFrame, max_examples: int = 5000) -> PiiTagger
     # Numbers and single letters are known by their shape alone; learning them by heart would not carry over.
     cues = [word for word, uses in spellings.items() if uses >= _MIN_USES and re.fullmatch(r"\D{2,}", word)]
     types, names = _word_types(words.vocabulary, cues)
-    token_names = [names[word_type] for word_type in types[words.codes]]
-    uses = Counter(name for row in token_names for name in row)
+    token_types = types[words.codes]
+    uses = Counter(chain.from_iterable(names[word_type] for word_type in token_types))
     known = sorted(name for name, count in uses.items() if count >= _MIN_USES)
-    numbers = {name: number for number, name in enumerate(known, _UNKNOWN + 1)}
-    attributes = np.array([[numbers.get(name, _UNKNOWN) for name in row] for row in token_names], np.intp)
+    numbers = {name: number for number, name in enumerate(known, EDGE + 1)}
 
     before, after = np.indices((2 * len(kinds) + 1,) * 2)
     allowed = (after == 0) | (after % 2 == 1) | (before == after) | (before == after - 1)
-    return PiiTagger(kinds, numbers, train_crf(attributes.reshape(-1, 5), states, words.counts, allowed))
+    return PiiTagger(kinds, numbers, train_crf(_numbered(names, numbers), token_types, states, words.counts, allowed))
 
 
 def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
@@ -151,7 +152,8 @@ def pii_in(texts: pa.Array, tagger: PiiTagger) -> list[list[Span]]:
     """The personal data in each text of a block."""
     split = pc.split_pattern(texts, "\n")
     lines, lines_per_text = split.flatten(), split.value_lengths().to_numpy()
-    in_lines = [(line, span) for line, text in texts_matching(lines, _HINT) for r in RULES for span in r.find(text)]
+    hinted = texts_matching(lines, _HINT)
+    in_lines = [(line, span) for line, text in hinted for rule in RULES for span in rule.find(text)]
     matched = {(line, span.kind, place) for line, span in in_lines for place in range(span.start, span.end)}
     for line, span in tagger.tag(lines):
         if matched.isdisjoint((line, span.kind, place) for place in range(span.start, span.end)):
@@ -176,6 +178,11 @@ def _states(text: str, spans: list, kinds: list[str]) -> Iterator[int]:
         previous = span
 
 
+def _numbered(names: list[tuple[str, ...]], numbers: dict[str, int]) -> np.ndarray:
+    attributes = [numbers.get(name, NO_ATTRIBUTE) for name in chain.from_iterable(names)]
+    return np.array(attributes, np.intp).reshape(-1, _ATTRIBUTES_PER_WORD)
+
+
 def _spellings(words: pa.Array) -> pa.Array:
     return pc.ascii_lower(pc.ascii_rtrim(words, _CLOSERS))
 
@@ -193,11 +200,15 @@ def _word_types(words: pa.Array, cues: list[str]) -> tuple[np.ndarray, list[tupl
 
 
 def _shape_attributes(shape: str) -> tuple[str, ...]:
-    """From fine to coarse: ``Xx-9999`` keeps the number of digits, ``Xx-9`` the order, and ``-9Xx`` the characters."""
+    """From fine to coarse: ``Xx-9999`` keeps the lengths of numbers, ``Xx-9`` the order, ``-9Xx`` the characters."""
     core = shape.lstrip(_OPENERS).rstrip(_CLOSERS)
+    joints = re.findall("(?<=[Xx9])[^Xx9]++(?=[Xx9])", core)
     return (
         "shape " + re.sub(r"([Xx])\1+", r"\1", core),
         "outline " + re.sub(r"(.)\1+", r"\1", core),
         "characters " + "".join(sorted(set(core))),
+        "joints " + " ".join(sorted(set(joints))),
+        f"digits {core.count('9').bit_length()}",
+        f"has letters {'x' in core.lower()}, digits {'9' in core}, joints {bool(joints)}",
         "closed" if shape[-1] in _CLOSERS else "open",
     )

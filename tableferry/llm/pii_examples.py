@@ -25,7 +25,7 @@ _FORMATS = {
         "^.^.^.^|^.^.^.^|10.^.^.^|^[.]^[.]^[.]^|2001:db8:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%|2001:db8::%%%%:%%%%"
         "|fe80::%%%%:%%%%:%%%%:%%%%"
     ),
-    "card": "4### #### #### ####|5###-####-####-####|4###############|37## ###### #####|XXXX-XXXX-XXXX-####",
+    "card": "4### #### #### ####|5###-####-####-####|37## ###### #####|XXXX-XXXX-XXXX-####",
     "phone": (
         "+1 (###) 555-####|+1 ### 555 ####|+1-###-555-####|+44 ## #### ####|+49 ### #######|+33 # ## ## ## ##"
         "|+###########|(###) 555-####|###-555-####|###.555.####|0## #### ####|0# ## ## ## ##"
@@ -44,9 +44,10 @@ _CUES = {
 _HARMLESS_FORMATS = (
     "20##-##-##|##/##/20##|##.##.20##|##:##|##:##:##|20##-##-##T##:##:##|19##|19##-20##|(19##)|19## 19## 20##|#|##|###"
     "|(#)|(##)|[#]|#.#|#.#.#|v#.##.#|#.##|$##.##|#,###,###|# ### ###|## ## ##|###-###|#####|########|+##|+#.#|-##"
-    "|978-#-###-#####-#|#############|A##-####|*#|*_##|*=%%%%%%%%%%%%%%%%%%|%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%"
+    "|978-#-###-#####-#|#############|################|A##-####|*#|*_##|#.#.####.####|3##.4##.^.9##"
+    "|*=%%%%%%%%%%%%%%%%%%|%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%|*_%%%%%%%%%%%%%%%%%%%%%%%%|*-%%%%%%%%%%%%"
     "|%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%|ABCD#EF##GHIJ#KLMNOP|https://*.com/*|www.*.org|*.txt|*::*|@*|*-*|AB-CD #.#"
-    "|=|-|&|/|at|dot|(*)|[*]"
+    "|=|-|&|/|at|dot|(*)|[*]|*.*()|*(*)|*[#]|*.*.*|ABC-##|##*|#/#|A#B|*##_##"
 )
 _HARMLESS_CUES = "on|version|order|ISBN|page|price|in|at|No.|from|call|card|number"
 
@@ -55,7 +56,7 @@ _LETTERS = string.ascii_lowercase * 3 + "éèüößñ"
 _TRAILERS = ["", "", "", "", "", "", "", "", "", "", ".", ",", ".", ",", ";", "!", "?", "!!"]
 
 
-def starter_examples(spark: SparkSession, rows: int = 2000, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, rows: int = 3000, seed: int = 0) -> DataFrame:
     """``(text, spans)``: lines of filler words with up to two values each, of which the personal ones are labelled."""
     random = Random(seed)
     return small_frame(spark, (_example(random) for _ in range(rows)), EXAMPLE_COLUMNS)
@@ -76,16 +77,15 @@ def _example(random: Random) -> dict:
     return {"text": text.rstrip(), "spans": spans}
 
 
-def _nonsense(random: Random) -> str:
-    return "".join(random.choices(_LETTERS, k=random.randint(1, 12)))
+def _nonsense(random: Random, letters: str = _LETTERS) -> str:
+    return "".join(random.choices(letters, k=random.randint(1, 12)))
 
 
 def _filler(random: Random) -> str:
     word = random.choice(_COMMON_WORDS) if random.random() < 0.3 else _nonsense(random)
     word = random.choices([word, word.capitalize(), word.upper(), ""], [30, 6, 2, 1])[0]
-    if not word or random.random() < 0.05:
-        return word + random.choice(string.punctuation) * random.randint(1, 3)
-    return word + random.choice(_TRAILERS)
+    debris = random.choice(string.punctuation) * random.randint(1, 3) if not word or random.random() < 0.1 else ""
+    return word + random.choice(_TRAILERS) + debris
 
 
 def _filled(pattern: str, random: Random) -> str:
@@ -93,6 +93,6 @@ def _filled(pattern: str, random: Random) -> str:
         "#": lambda: random.choice(string.digits),
         "%": lambda: f"{random.randrange(16):x}",
         "^": lambda: str(random.randrange(random.choice([10, 100, 256, 256]))),
-        "*": lambda: _nonsense(random),
+        "*": lambda: _nonsense(random, string.ascii_lowercase),
     }
     return "".join(makers[mark]() if mark in makers else mark for mark in pattern)

@@ -21,6 +21,9 @@ from tableferry.llm.texts import BlockFunction, map_texts, owners_of, split_word
 _WORD_TERMS, _SHAPE_TERMS, _REPEAT_TERMS = 496, 512, 16
 TERMS = _WORD_TERMS + _SHAPE_TERMS + _REPEAT_TERMS
 
+# A close repeat counts many times, or the far more numerous character trigrams would drown it.
+_REPEAT_WEIGHTS = np.maximum(64 >> np.arange(_REPEAT_TERMS), 1)
+
 # The classes of bytes, numbered from 1. Bytes of non-ASCII characters are class 0.
 _CLASSES = (
     string.ascii_lowercase,
@@ -117,7 +120,7 @@ def term_frequencies(texts: pa.Array) -> np.ndarray:
     counts = [
         counted(owners, (words.hashes() % _WORD_TERMS).astype(np.intp), _WORD_TERMS),
         np.stack([_shape_counts(data) for data in texts.cast(pa.large_binary()).to_pylist()]),
-        counted(*_repeat_distances(words.codes, owners), _REPEAT_TERMS),
+        counted(*_repeat_distances(words.codes, owners), _REPEAT_TERMS) * _REPEAT_WEIGHTS,
     ]
     return np.sqrt(np.hstack(counts), dtype=np.float32)
 
