@@ -59,7 +59,7 @@ class OrderMinHash:
         return pa.array([row.tobytes().hex() for row in slots])
 
     def _ordered_picks(self, text: str, multipliers: np.ndarray) -> np.ndarray:
-        """For each slot, the hashes of its smallest k-mers in text order."""
+        """For each slot, the hashes of its smallest numbered k-mers in text order."""
         padding = np.full(self.k - 1, _PADDING, np.uint64)
         kmers = window_hashes(np.concatenate([padding, code_points(text), padding]), self.k)
         numbered, positions = _number_occurrences(kmers)
@@ -73,7 +73,7 @@ class OrderMinHash:
             for pick in range(self.picks):
                 chosen[first : first + step, pick] = smallest = permuted.argmin(axis=1)
                 permuted[rows, smallest] = 0xFFFFFFFF
-        return kmers[np.sort(positions[chosen], axis=1)]
+        return np.sort(positions[chosen].astype(np.uint64) << 32 | numbered[chosen], axis=1) & 0xFFFFFFFF
 
 
 def with_fingerprints(docs: DataFrame, scheme: OrderMinHash | None = None) -> DataFrame:

@@ -53,8 +53,8 @@ def find_licenses(docs: DataFrame, templates: DataFrame, banding: Banding | None
 
     ``templates`` are rows ``(license, family, text)``; those without a licence or with fewer than three words are
     ignored. Words are runs of letters and digits in any case, and ``first_word`` counts them from 0. Where templates
-    of one family match in the same stretch of text, the highest containment wins, then the longest template, and all
-    that tie. Null and empty texts state nothing, and repeated rows give their rows once.
+    of one family match in the same stretch of text, those with the highest containment win, unless all that they
+    match is part of a longer one. Null and empty texts state nothing, and repeated rows give their rows once.
     """
     banding = banding or Banding()
     prepared, window_ratio = _prepare_templates(templates)
@@ -87,7 +87,7 @@ def find_licenses(docs: DataFrame, templates: DataFrame, banding: Banding | None
         .withColumn("containment", F.size(F.array_distinct(F.col("shared")["shingle"])) / F.col("size"))
         .where(F.col("containment") >= banding.min_containment)
         .withColumns({"first_word": F.array_min("shared.place"), "last_word": F.array_max("shared.place")})
-        .drop("shared")
+        .withColumn("shared", F.col("shared")["shingle"])
     )
     best = F.max(F.struct("containment", (-F.col("first_word")).alias("earliness")))
     return (
@@ -166,6 +166,7 @@ def _best_of_overlapping(matches: DataFrame) -> DataFrame:
     return (
         matches.withColumn("after_gap", F.col("first_word") > reached)
         .withColumn("stretch", F.count_if("after_gap").over(in_order))
-        .withColumn("rank", F.rank().over(ranking))
-        .where(F.col("rank") == 1)
+        .withColumns({"rank": F.rank().over(ranking), "best": F.first(F.struct("containment", "shared")).over(ranking)})
+        .where(F.col("containment") == F.col("best.containment"))
+        .where((F.col("rank") == 1) | (F.size(F.array_except("shared", "best.shared")) > 0))
     )
