@@ -7,9 +7,9 @@ from typing import Any
 from tableferry.frames import TABLES_AT_ONCE
 from tableferry.functions.sizing import MAX_SPLITS, RETRY_ROW_LIMIT
 from tableferry.jobs.migrate import MigrationOptions
+from tableferry.plans.splits import SplitPlan
 from tableferry.registry import QUERIES
-
-ROWS_SHOWN = 50
+from tableferry.sources.catalog import FILE_BYTES
 
 ARGUMENTS: dict[str, dict[str, Any]] = {
     "source_schema": {"help": "the schema in the source"},
@@ -42,7 +42,15 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "--keys": {"nargs": "+", "type": str.lower, "help": "the key columns; without them, whole rows are counted"},
     "--interval": {"help": "keep running, with batches this far apart ('1 minute'); otherwise take what has arrived"},
     "--max-splits": {"type": int, "default": MAX_SPLITS, "help": "the most readers per table (%(default)s)"},
-    "--live-keys": {"nargs": "+", "help": "copy one moment of a table in use, following it by these key columns"},
+    "--bounds": {
+        "nargs": 2,
+        "type": int,
+        "metavar": ("LOW", "HIGH"),
+        "help": "the split column's bounds, so that the source need not work them out",
+    },
+    "--splits": {"type": int, "default": SplitPlan.num_splits, "help": "the splits between --bounds (%(default)s)"},
+    "--allow-moving-source": {"action": "store_true", "help": "accept an extract of a table whose count changes"},
+    "--file-bytes": {"type": int, "default": FILE_BYTES, "help": "the file size to aim at (%(default)s)"},
     "--change-columns": {
         "nargs": 2,
         "default": (),
@@ -60,5 +68,5 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "--job": {"type": int, "help": "list this job's tables instead of summing up all jobs"},
     "--show-matches": {"action": "store_true", "help": "list the tables that agree too"},
     "--approximate": {"action": "store_true", "help": "take the databases' own statistics instead of counting"},
-    "--output": {"help": f"a new folder for the whole result; otherwise its first {ROWS_SHOWN} rows are shown"},
+    "--output": {"help": "a new folder for the result as Parquet; otherwise all its rows are printed"},
 }

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+import csv
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tableferry.cli.arguments import ROWS_SHOWN
 from tableferry.errors import RequestError, VerificationError
 from tableferry.history import reports, runs
-from tableferry.jobs import catalogs, loading, migrate, namespace, repair, resume, tuning
-from tableferry.jobs.live import LiveCopy
+from tableferry.jobs import catalogs, evolve, loading, migrate, namespace, repair, resume
 from tableferry.jobs.stores import Stores
 from tableferry.operators.versions import ChangeTime
+from tableferry.plans.splits import SplitPlan
 from tableferry.plans.worklists import LoadRequest
 from tableferry.reconcile import counts
 from tableferry.reconcile.rows import differing_copies, differing_keys
 from tableferry.reconcile.tables import check_counts
 from tableferry.registry import QUERIES
 from tableferry.schema.audit import AUDIT_COLUMNS, AuditStamp
-from tableferry.scratch import stage_counted
+from tableferry.scratch import scratch_scope, stage_counted
 from tableferry.sources.catalog import CatalogTable
 from tableferry.sources.tables import Table, WritableTable, WriteSettings
 from tableferry.streaming.feeds import StreamRun, read_arrivals
@@ -29,7 +30,8 @@ from tableferry.streaming.monitors import follow_jobs
 
 _WRITING = ("--batch-size", "--writers")
 _SPLITTING = ("--no-splits", "--balance-splits", "--max-splits")
-_MIGRATION = ("--lake-only", "--no-create", "--attempts", "--retry-pause", *_SPLITTING, *_WRITING)
+_RETRYING = ("--attempts", "--retry-pause")
+_MIGRATION = ("--lake-only", "--no-create", "--allow-moving-source", *_RETRYING, *_SPLITTING, *_WRITING)
 
 Command = Callable[[Stores, Namespace], None]
 COMMANDS: dict[Command, Sequence[str]] = {}
@@ -45,12 +47,14 @@ def command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("source_schema", "table", "target_schema", *_MIGRATION, "--split-column", "--live-keys", "--change-columns")
+@command("source_schema", "table", "target_schema", *_MIGRATION, "--split-column", "--bounds", "--splits")
 def migrate_table(stores: Stores, args: Namespace) -> None:
     """Copy one source table through the lake into the warehouse."""
-    live = LiveCopy(args.live_keys, ChangeTime(*args.change_columns)) if args.live_keys else None
+    if args.bounds and not args.split_column:
+        raise RequestError("--bounds needs a --split-column")
+    plan = SplitPlan(args.split_column, *args.bounds, args.splits) if args.bounds else None
     names = args.source_schema, args.table, args.target_schema
-    migrate.migrate_table(stores, *names, _options(args), split_column=args.split_column, live=live).require_success()
+    migrate.migrate_table(stores, *names, _options(args), split_column=args.split_column, plan=plan).require_success()
 
 
 @command(
@@ -127,12 +131,6 @@ def resume_by_rounds(stores: Stores, args: Namespace) -> None:
     print(*resume.resume_by_rounds(*_tables(stores, args), *args.keys, settings, max_rounds=args.max_rounds), sep="\n")
 
 
-@command("target_schema", "table", "keys", *_WRITING)
-def resume_adaptively(stores: Stores, args: Namespace) -> None:
-    """Append the missing keys as fast as the warehouse can bear."""
-    tuning.adaptive_load(*_tables(stores, args), args.keys, _settings(args, loading.PARALLEL))
-
-
 @command("target_schema", "table", "keys", "--truncate", *_WRITING)
 def recover(stores: Stores, args: Namespace) -> None:
     """Resume a failed load, refusing if the warehouse holds a surplus."""
@@ -160,6 +158,13 @@ def mirror(stores: Stores, args: Namespace) -> None:
     repair.mirror(_lake_table(stores, args), _loaded_table(stores, args), args.keys, AuditStamp.now(args.source_schema))
 
 
+@command("source_schema", "table", "target_schema", "keys", *_WRITING)
+def follow_columns(stores: Stores, args: Namespace) -> None:
+    """Add and widen the columns that a warehouse table lacks against its lake table, fill them, and load new keys."""
+    stamp = AuditStamp.now(args.source_schema)
+    evolve.evolve_table(_lake_table(stores, args), _loaded_table(stores, args), args.keys, stamp, _settings(args))
+
+
 @command("target_schema", "table", "date_column")
 def reload_days(stores: Stores, args: Namespace) -> None:
     """Reload the days on which a warehouse table differs from its lake table."""
@@ -180,6 +185,12 @@ def ingest(stores: Stores, args: Namespace) -> None:
     ingest_to_lake(arrivals, lake, args.source_schema, StreamRun(args.checkpoint, args.interval)).awaitTermination()
 
 
+@command("target_schema", "table", "--file-bytes")
+def compact(stores: Stores, args: Namespace) -> None:
+    """Merge the small files of a lake table that is stored by day."""
+    _catalog_table(_lake_table(stores, args)).compact(args.file_bytes)
+
+
 @command("target_schema")
 def unused_folders(stores: Stores, args: Namespace) -> None:
     """List the lake folders that replaced or failed loads have left behind."""
@@ -210,10 +221,10 @@ def diff(stores: Stores, args: Namespace) -> None:
 
 @command("hop", "source_schema", "target_schema", "--tables", "--show-matches", "--approximate", "--output")
 def reconcile(stores: Stores, args: Namespace) -> None:
-    """Compare the row counts of a schema's tables between two stores."""
+    """Compare the row counts of a schema's tables between two stores, and list the worst first."""
     scope = counts.Scope(args.target_schema, args.tables, args.show_matches)
     result = catalogs.reconcile_stores(stores, args.hop, args.source_schema, scope, exact=not args.approximate)
-    _deliver(result.tables(), args)
+    _deliver(result.worst_first(), args)
     result.summary().show()
     result.require_agreement()
 
@@ -223,9 +234,7 @@ def missing_tables(stores: Stores, args: Namespace) -> None:
     """List the tables that only the source or only the lake has."""
     coverage = catalogs.lake_coverage(stores, args.source_schema, args.target_schema)
     print(coverage.totals())
-    coverage.findings().show(ROWS_SHOWN, truncate=False)
-    if args.output:
-        coverage.save_missing(args.output)
+    _deliver(coverage.findings(), args)
 
 
 @command("target_schema", "snapshot", "--report-folder")
@@ -237,8 +246,10 @@ def export_catalogs(stores: Stores, args: Namespace) -> None:
 @command("report_folder", "--job", "--output")
 def history(stores: Stores, args: Namespace) -> None:
     """Sum up past jobs, or list one job's results."""
-    results = reports.read_reports(stores.spark, args.report_folder, args.job)
-    _deliver(runs.summarize_jobs(results) if args.job is None else results, args)
+    if args.job is None:
+        _deliver(runs.summarize_jobs(reports.read_reports(stores.spark, args.report_folder)), args)
+    else:
+        _deliver(reports.fetch_job(stores.spark, args.report_folder, args.job), args)
 
 
 @command("report_folder", "source_schema", "target_schema", "table", "checkpoint", "--interval")
@@ -249,13 +260,14 @@ def follow(stores: Stores, args: Namespace) -> None:
     tables = catalogs.source_listing(stores, args.source_schema)
     progress = stores.warehouse_table(args.target_schema, args.table)
     follow_jobs(own, tables, progress, StreamRun(args.checkpoint, args.interval)).awaitTermination()
-    progress.read().show(ROWS_SHOWN, truncate=False)
+    _print_rows(progress.read())
 
 
 @command("name", "snapshot", "--output")
 def query(stores: Stores, args: Namespace) -> None:
     """Answer a question, or rehearse a job, on a snapshot folder."""
-    _deliver(QUERIES[args.name](stores.spark, args.snapshot), args)
+    with scratch_scope():
+        _deliver(QUERIES[args.name](stores.spark, args.snapshot), args)
 
 
 def _source_table(stores: Stores, args: Namespace) -> Table:
@@ -303,4 +315,11 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(ROWS_SHOWN, truncate=False)
+        _print_rows(result)
+
+
+def _print_rows(result: DataFrame) -> None:
+    """Print all rows as tab-separated values, holding one partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(result.columns)
+    writer.writerows(result.toLocalIterator())

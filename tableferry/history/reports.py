@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.errors import RequestError
 from tableferry.functions.numbers import floor_div
 from tableferry.functions.times import ISO_FORMAT
 from tableferry.history.runs import duration
@@ -12,6 +13,12 @@ from tableferry.sources.snapshot import COLUMNS
 
 SHORT_ERROR_LENGTH = 200
 REPORT_COLUMNS = f"{COLUMNS['run_results']}, error_short string, duration_seconds double, rows_per_second double"
+# What the jobs save besides: each table's split plan, its counts and its load's speed.
+DETAIL_COLUMNS = (
+    "target_schema string, list_position int, split_column string, lower_bound bigint, upper_bound bigint,"
+    " num_splits int, day_column string, lake_rows bigint, warehouse_rows bigint, source_moved boolean,"
+    " load_seconds double, load_rows_per_second double"
+)
 
 # This many consecutive job ids share a folder. A folder per job would bury the store in tiny files.
 JOBS_PER_SHELF = 100
@@ -31,16 +38,26 @@ def save_reports(runs: DataFrame, folder: str) -> None:
     writer.options(timestampNTZFormat=ISO_FORMAT, ignoreNullFields=False).json(folder)
 
 
-def read_reports(spark: SparkSession, folder: str, job_id: int | None = None) -> DataFrame:
-    """The results in a report folder: all, or those of one job, for which only its shelf is read."""
-    reader = spark.read.schema(f"{REPORT_COLUMNS}, shelf bigint")
-    reports = reader.options(timestampNTZFormat=ISO_FORMAT, mode="FAILFAST").json(folder)
-    if job_id is not None:
-        reports = reports.where((F.col("shelf") == job_id // JOBS_PER_SHELF) & (F.col("job_id") == job_id))
-    return reports.drop("shelf")
+def read_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The results of all jobs in a report folder."""
+    return _read(spark, folder, REPORT_COLUMNS).drop("shelf")
+
+
+def fetch_job(spark: SparkSession, folder: str, job_id: int) -> DataFrame:
+    """One job's results with all their details. Only its shelf is read, and an unknown job is refused."""
+    reports = _read(spark, folder, f"{REPORT_COLUMNS}, {DETAIL_COLUMNS}")
+    results = reports.where((F.col("shelf") == job_id // JOBS_PER_SHELF) & (F.col("job_id") == job_id))
+    if results.isEmpty():
+        raise RequestError(f"{folder} has no results of job {job_id}")
+    return results.drop("shelf")
 
 
 def stream_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The results in a report folder as a stream, which takes up new ones as running jobs save them."""
     reader = spark.readStream.schema(REPORT_COLUMNS)
     return reader.options(timestampNTZFormat=ISO_FORMAT, mode="FAILFAST", recursiveFileLookup=True).json(folder)
+
+
+def _read(spark: SparkSession, folder: str, columns: str) -> DataFrame:
+    reader = spark.read.schema(f"{columns}, shelf bigint")
+    return reader.options(timestampNTZFormat=ISO_FORMAT, mode="FAILFAST").json(folder)

@@ -15,7 +15,7 @@ from tableferry.history.reports import read_reports
 from tableferry.jobs.stores import Stores
 from tableferry.reconcile import counts
 from tableferry.reconcile.tables import LakeCoverage
-from tableferry.schema.inventory import measured_tables
+from tableferry.schema.inventory import TABLE_ID, measured_tables
 from tableferry.sources import metadata
 from tableferry.sources.snapshot import COLUMNS
 
@@ -90,13 +90,16 @@ def export_catalogs(
 
     The results in ``report_folder`` become the snapshot's history of past runs.
     """
+    loaded = metadata.counted_tables(stores.warehouse, target_schemas)
+    numbered = loaded.select(*TABLE_ID, F.posexplode("column_names").alias("place", "column_name"))
     catalogs = {
         "cat_tables": metadata.source_tables(stores.source),
         "cat_columns": metadata.source_columns(stores.source),
         "cat_keys": metadata.source_keys(stores.source),
         "cat_partitions": metadata.source_partitions(stores.source),
         "lake_tables": lake_counts(stores, target_schemas),
-        "wh_tables": warehouse_counts(stores, target_schemas),
+        "wh_tables": loaded.select(*TABLE_ID, F.col("row_count").alias("table_rows")),
+        "wh_columns": numbered.select(*TABLE_ID, "column_name", (F.col("place") + 1).alias("ordinal_position")),
     }
     if report_folder:
         results = read_reports(stores.spark, report_folder)

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import logging
-import math
+import time
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tableferry.errors import LoadError, RequestError, VerificationError
-from tableferry.frames import run_side_by_side
+from tableferry.frames import run_side_by_side, small_frame
+from tableferry.functions.names import column
 from tableferry.functions.sizing import batch_estimate
-from tableferry.schema.audit import AuditStamp
-from tableferry.scratch import CountedRows, scratch_scope, stage_slices
+from tableferry.operators.slices import staged_slices
+from tableferry.schema.audit import MIGRATED_AT, SOURCE_SCHEMA, AuditStamp, utc_now
+from tableferry.scratch import CountedRows, scratch_scope
 from tableferry.sources.jdbc import JdbcTable
 from tableferry.sources.tables import Table, WritableTable, WriteSettings
 
@@ -21,9 +25,14 @@ log = logging.getLogger(__name__)
 GENTLE = WriteSettings(batch_size=500, writers=1)
 PARALLEL = WriteSettings(batch_size=5_000, writers=2)
 
-# Where writers are limited, each task sends at most this many rows, and no writer is opened for fewer than the least.
+# Where writers are limited, each task sends at most this many rows.
 MOST_ROWS_PER_WRITER = 250_000
-LEAST_ROWS_PER_WRITER = 5_000
+
+# How often creating a warehouse table is tried, and the seconds before the second try.
+CREATE_ATTEMPTS = 3
+CREATE_PAUSE = 2.0
+
+_FLOATS = ("float", "double")
 
 
 @dataclass(frozen=True)
@@ -42,6 +51,11 @@ class LoadResult:
     truncated: bool
     rows_after: int
     settings: WriteSettings
+    seconds: float
+
+    @property
+    def rows_per_second(self) -> float:
+        return self.rows_loaded / self.seconds
 
     @property
     def rows_loaded(self) -> int:
@@ -66,8 +80,8 @@ class LoadResult:
 class Load:
     """A lake table on its way into a warehouse table, which is created if absent. The jobs are built on this.
 
-    Rows keep the lake's audit values unless a ``stamp`` is given. With a stamp of its own, a load can later be told
-    from others of the same extract, and rolled back alone.
+    Every load has a ``migrated_at`` of its own, so that it can be told from other loads of the same extract and rolled
+    back alone. A ``stamp`` sets both audit values. Rows that do not fit are refused before the table is touched.
     """
 
     def __init__(
@@ -77,12 +91,16 @@ class Load:
         settings: WriteSettings,
         stamp: AuditStamp | None = None,
         origin: Table | None = None,
+        keys: Sequence[str] = (),
     ) -> None:
+        self._began = time.perf_counter()
+        self.lake = lake
         self.warehouse = warehouse
         self.settings = settings
-        self.stamp = stamp
         self.rows = lake.read()
-        warehouse.create(self._stamped(self.rows).schema, origin=origin)
+        _create_patiently(warehouse, stamp.apply(self.rows) if stamp else self.rows, lake, keys, origin)
+        self._stamped = stamp.apply if stamp else _own_time_stamp(warehouse)
+        warehouse.check_fit(self._stamped(self.rows))
         self.lake_rows, self.rows_before = run_side_by_side(lake.spark, lambda table: table.count(), [lake, warehouse])
         self.rows_held = self.rows_before
         self.truncated = False
@@ -101,17 +119,13 @@ class Load:
             self.warehouse.truncate()
             self.rows_held, self.truncated = 0, True
 
-    def send(self, rows: DataFrame, row_count: int | None = None) -> None:
+    def send(self, rows: DataFrame) -> None:
         """Append rows and count the warehouse table again. A failure is raised as a :class:`LoadError`."""
-        try:
-            send_rows(self.warehouse, self._stamped(rows), self.settings, row_count)
-        except Exception as error:
-            raise LoadError(str(self.warehouse), self._rows_landed(), error) from error
-        self.rows_held = self.warehouse.count()
+        self._counted(lambda: send_rows(self.warehouse, self._stamped(rows), self.settings))
 
     def send_all(self) -> None:
-        """Append the whole lake table."""
-        self.send(self.rows, self.lake_rows)
+        """Like :meth:`send`, for the whole lake table."""
+        self._counted(lambda: send_table(self.warehouse, self.lake, self.settings, self._stamped))
 
     def result(self, decision: str, status: str | None = None) -> LoadResult:
         """The outcome. Unless given, the status tells whether the warehouse now has as many rows as the lake."""
@@ -125,20 +139,26 @@ class Load:
             self.truncated,
             self.rows_held,
             self.settings,
+            time.perf_counter() - self._began,
         )
         log.info(
-            "%s: %s ended %s with %d rows before, %d added, %d after",
+            "%s: %s ended %s with %d rows before, %d added, %d after, at %.0f rows a second",
             self.warehouse,
             decision,
             status,
             result.rows_before,
             result.rows_loaded,
             result.rows_after,
+            result.rows_per_second,
         )
         return result
 
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        return self.stamp.apply(rows) if self.stamp else rows
+    def _counted(self, send: Callable[[], None]) -> None:
+        try:
+            send()
+        except Exception as error:
+            raise LoadError(str(self.warehouse), self._rows_landed(), error) from error
+        self.rows_held = self.warehouse.count()
 
     def _rows_landed(self) -> int | None:
         held_before = self.rows_held
@@ -150,23 +170,49 @@ class Load:
         return self.rows_held - held_before
 
 
-def send_rows(target: WritableTable, rows: DataFrame, settings: WriteSettings, row_count: int | None = None) -> None:
-    """Append rows with no more writers at a time than the settings or the store allow.
+def send_table(
+    target: WritableTable,
+    table: Table,
+    settings: WriteSettings,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Append a whole table, read where it lies, with just the writers that the settings or the store allow."""
+
+    def waves(max_rows: int) -> Iterable[CountedRows]:
+        return (CountedRows(prepare(rows), count) for rows, count in table.slices(max_rows))
+
+    _send(target, prepare(table.read()), waves, settings)
+
+
+def send_rows(target: WritableTable, rows: DataFrame, settings: WriteSettings) -> None:
+    """Like :func:`send_table`, for computed rows. They are staged, so no database is read while it is written."""
+    _send(target, rows, lambda max_rows: staged_slices(rows, max_rows), settings)
+
 
-    Few writers must not mean huge tasks, whose loss would undo hours of work. So a large load is first staged at
-    full parallelism and then sent in waves, in each of which a writer gets a bounded share. Rows of unknown number
-    are always staged, which also keeps a database from being read while it is written.
+def replace_extracts(
+    warehouse: WritableTable, lake: Table, source_schemas: Sequence[str], settings: WriteSettings, origin: Table
+) -> None:
+    """Put a lake table in place of all rows from some source schemas. If that fails, the earlier rows stay.
+
+    A database gets a new table, loaded in waves and then swapped in, instead of one transaction over all rows.
     """
-    writers = settings.writers or target.default_writers
-    if writers is None:
-        target.append(rows, settings)
+    if not isinstance(warehouse, JdbcTable):
+        keys = small_frame(lake.spark, [{SOURCE_SCHEMA: name} for name in source_schemas], f"{SOURCE_SCHEMA} string")
+        warehouse.replace_matching(keys, lake.read(), settings)
         return
-    wave_rows = writers * MOST_ROWS_PER_WRITER
-    fits_one_wave = row_count is not None and row_count <= wave_rows
-    with scratch_scope(target.spark):
-        for wave in [CountedRows(rows, row_count)] if fits_one_wave else stage_slices(rows, wave_rows):
-            if busy := min(writers, math.ceil(wave.row_count / LEAST_ROWS_PER_WRITER)):
-                target.append(wave.rows.repartition(busy) if busy > 1 else wave.rows.coalesce(1), settings)
+    others = sum(count for name, count in warehouse.count_by(SOURCE_SCHEMA).items() if name not in source_schemas)
+    with warehouse.rebuilt(warehouse.columns(), origin) as fresh:
+        if others:
+            is_replaced = F.coalesce(column(SOURCE_SCHEMA).isin(*source_schemas), F.lit(False))
+            send_rows(fresh, warehouse.read().where(~is_replaced), settings)
+        send_table(fresh, lake, settings)
+        require_count(fresh, others + lake.count())
+
+
+def require_count(table: Table, expected: int) -> None:
+    """Raise :class:`VerificationError` unless a table has just so many rows."""
+    if (held := table.count()) != expected:
+        raise VerificationError(f"{table} holds {held} rows after the load instead of {expected}")
 
 
 def append_table(
@@ -191,16 +237,59 @@ def reload_table(lake: Table, warehouse: WritableTable, settings: WriteSettings
 
 
 def bulk_load(
-    rows: DataFrame, table: JdbcTable, mode: str = "append", settings: WriteSettings = WriteSettings()
+    rows: DataFrame,
+    table: JdbcTable,
+    mode: str = "append",
+    settings: WriteSettings = WriteSettings(),
+    floats_as_text: bool = False,
 ) -> None:
-    """Load any rows into a database table, created if absent. ``mode`` 'overwrite' empties the table first."""
+    """Load any rows into a database table, created if absent. ``mode`` 'overwrite' empties the table first.
+
+    Most databases have no NaN, infinity or negative zero, and a load that holds one is refused. ``floats_as_text``
+    keeps them, by storing every floating-point column as text.
+    """
     if mode not in ("append", "overwrite"):
         raise RequestError(f"mode must be 'append' or 'overwrite', not {mode!r}")
-    table.create(table.columns_to_hold(rows))
+    if floats_as_text:
+        rows = rows.withColumns({name: column(name).cast("string") for name, kind in rows.dtypes if kind in _FLOATS})
+    table.create(rows.schema)
+    table.check_fit(rows)
     if mode == "overwrite":
         table.truncate()
-    row_count = rows.count()
-    expected = table.count() + row_count
-    send_rows(table, rows, settings, row_count)
-    if (held := table.count()) != expected:
-        raise VerificationError(f"{table} holds {held} rows after the load instead of {expected}")
+    expected = table.count() + rows.count()
+    send_rows(table, rows, settings)
+    require_count(table, expected)
+
+
+def _send(
+    target: WritableTable, rows: DataFrame, waves: Callable[[int], Iterable[CountedRows]], settings: WriteSettings
+) -> None:
+    """Few writers must not mean huge tasks, whose loss would undo hours of work: each gets a bounded share a wave."""
+    writers = settings.writers or target.default_writers
+    if writers is None:
+        target.append(rows, settings)
+        return
+    with scratch_scope(), target.loading():
+        for wave in waves(writers * MOST_ROWS_PER_WRITER):
+            target.append(wave.rows.repartition(writers), settings, wave.row_count)
+
+
+def _create_patiently(
+    warehouse: WritableTable, rows: DataFrame, lake: Table, keys: Sequence[str], origin: Table | None
+) -> None:
+    for attempt in range(1, CREATE_ATTEMPTS + 1):
+        try:
+            if not warehouse.exists():
+                warehouse.create(rows.schema, layout=lake.key_layout(keys), origin=origin)
+            return
+        except Exception as error:
+            if isinstance(error, RequestError) or attempt == CREATE_ATTEMPTS:
+                raise
+            log.warning("attempt %d at creating %s failed: %s", attempt, warehouse, error)
+            time.sleep(CREATE_PAUSE * attempt)
+
+
+def _own_time_stamp(warehouse: Table) -> Callable[[DataFrame], DataFrame]:
+    is_audited = MIGRATED_AT in map(str.lower, warehouse.columns().names)
+    stamp = {MIGRATED_AT: F.lit(utc_now().isoformat())} if is_audited else {}
+    return lambda rows: rows.withColumns(stamp)

@@ -5,19 +5,18 @@ from __future__ import annotations
 import logging
 import time
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import Future, wait
 from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from tableferry.errors import RequestError, UnknownTableError, VerificationError
+from tableferry.errors import NameClashError, RequestError, UnknownTableError, VerificationError
 from tableferry.frames import TABLES_AT_ONCE, small_frame, started_side_by_side
-from tableferry.functions.names import column
 from tableferry.functions.sizing import MAX_SPLITS
 from tableferry.history.reports import save_reports
-from tableferry.jobs.live import LiveCopy, copy_one_moment
-from tableferry.jobs.loading import send_rows
+from tableferry.jobs.loading import replace_extracts, send_rows, send_table
 from tableferry.jobs.results import MigrationReport, TableResult, results_frame
 from tableferry.jobs.stores import Stores
 from tableferry.operators.multisets import missing_copies
@@ -25,25 +24,29 @@ from tableferry.plans.splits import SplitPlan, plan_splits
 from tableferry.schema.audit import AUDIT_COLUMNS, MIGRATED_AT, SOURCE_SCHEMA, AuditStamp, prepare_extract, utc_now
 from tableferry.scratch import scratch_scope
 from tableferry.sources.lake import write_lake_table
-from tableferry.sources.tables import Table, WritableTable, WriteSettings
+from tableferry.sources.tables import LakeTable, Table, WritableTable, WriteSettings
 
 log = logging.getLogger(__name__)
 
 # While a job runs, the results that have come in are saved this many seconds apart.
 REPORT_INTERVAL = 60.0
 
+_CLASH = "its name differs from another's only in case, so they would overwrite each other"
+
 
 @dataclass(frozen=True)
 class MigrationOptions:
     """How to migrate. ``retry_pause`` is in seconds and grows with each attempt.
 
     ``balance_splits`` costs one more read of the split column, and pays when its keys have large gaps.
+    ``allow_moving_source`` accepts an extract whose count lies between those of the source before and after it.
     """
 
     create_table: bool = True
     plan_splits: bool = True
     balance_splits: bool = False
     lake_only: bool = False
+    allow_moving_source: bool = False
     attempts: int = 3
     retry_pause: float = 5.0
     max_splits: int = MAX_SPLITS
@@ -59,20 +62,20 @@ def migrate_table(
     options: MigrationOptions = MigrationOptions(),
     *,
     split_column: str | None = None,
-    live: LiveCopy | None = None,
+    plan: SplitPlan | None = None,
 ) -> TableResult:
-    """Create the warehouse table, extract the source in splits into the lake, and load the warehouse from there.
+    """Extract the source in splits into the lake, create the warehouse table, and load it from the lake.
 
     Errors end up in the result instead of being raised. A retry goes on from the step that failed, and neither it
-    nor a later run doubles any row. Pass ``live`` for a table that is written to meanwhile.
+    nor a later run doubles any row. Given a ``plan``, the source is not asked for the figures to make one.
     """
     result = TableResult(source_schema, table, target_schema, options.lake_only)
-    migration = _TableMigration(stores, result, options, split_column, live)
+    migration = _TableMigration(stores, result, options, split_column, plan)
     for attempt in range(1, options.attempts + 1):
         time.sleep(options.retry_pause * (attempt - 1))
         result.attempts = attempt
         try:
-            with scratch_scope(stores.spark):
+            with scratch_scope():
                 migration.run()
         except Exception as error:
             log.warning("attempt %d at %s.%s failed: %s", attempt, source_schema, table, error)
@@ -95,11 +98,13 @@ def migrate_schema(
     options: MigrationOptions = MigrationOptions(),
     *,
     tables: Sequence[str] | None = None,
+    plans: Mapping[str, SplitPlan | None] | None = None,
     resume_from: str | None = None,
     report_folder: str | None = None,
 ) -> MigrationReport:
     """Migrate the listed tables, or all of a schema in name order. A failed table does not stop the others.
 
+    ``plans`` holds the caller's own split plans by table name; None in place of a plan means an unsplit read.
     ``resume_from`` restarts a stopped job at that table, spelt exactly, and leaves the earlier ones untouched.
     The results of the tables that are run are added to ``report_folder`` as JSON while the job goes on, so that it
     can be followed, and leaves a record if it is killed.
@@ -109,6 +114,7 @@ def migrate_schema(
     if resume_from is not None and resume_from not in names:
         raise UnknownTableError(f"cannot restart from {resume_from!r}: it is not in the table list")
     first = 0 if resume_from is None else names.index(resume_from)
+    plans = plans or {}
     spellings = Counter(name.lower() for name in names)
 
     def handle(place: int) -> TableResult:
@@ -117,9 +123,10 @@ def migrate_schema(
         if place < first:
             result.status = "skipped"
         elif spellings[name.lower()] > 1:
-            result.error_text = "its name differs from another's only in case, so they would overwrite each other"
+            result.error_text = _CLASH
         else:
-            result = migrate_table(stores, source_schema, name, target_schema, options)
+            own_options = replace(options, plan_splits=options.plan_splits and name not in plans)
+            result = migrate_table(stores, source_schema, name, target_schema, own_options, plan=plans.get(name))
         return replace(result, list_position=place + 1)
 
     with started_side_by_side(stores.spark, handle, range(len(names)), options.tables_at_once) as futures:
@@ -164,78 +171,72 @@ class _TableMigration:
     result: TableResult
     options: MigrationOptions
     split_column: str | None
-    live: LiveCopy | None
+    given_plan: SplitPlan | None
     stamp: AuditStamp | None = None
 
     def run(self) -> None:
-        result = self.result
+        result, options = self.result, self.options
         source = self.stores.source.table(result.source_schema, result.table_name).existing()
-        warehouse = None if self.options.lake_only else self._warehouse_table(source)
+        if len(self.stores.source.spellings(result.source_schema, result.table_name)) > 1:
+            raise NameClashError(_CLASH)
+        lake = self.stores.lake_table(result.target_schema, result.table_name)
+        warehouse = None if options.lake_only else self.stores.warehouse_table(result.target_schema, result.table_name)
+        if warehouse and not options.create_table:
+            warehouse.existing()
         if self.stamp is None:
-            self.stamp = self._extract(source)
+            self.stamp = self._extract(source, lake)
         if warehouse:
-            self._load(warehouse, self.stamp)
-
-    def _warehouse_table(self, source: Table) -> WritableTable:
-        warehouse = self.stores.warehouse_table(self.result.target_schema, self.result.table_name)
-        if not self.options.create_table:
-            return warehouse.existing()
-        no_rows = small_frame(source.spark, [], source.columns().toDDL())
-        warehouse.create(prepare_extract(no_rows, AuditStamp.now(source.schema)).schema, origin=source)
-        return warehouse
+            began = time.perf_counter()
+            if not warehouse.exists():
+                layout = lake.key_layout([result.split_column] if result.split_column else [])
+                warehouse.create(lake.columns(), layout=layout, origin=source)
+            self._load(source, lake, warehouse, self.stamp)
+            result.load_seconds = time.perf_counter() - began
 
     def _plan(self, source: Table) -> SplitPlan | None:
-        options, result, plan = self.options, self.result, None
-        if options.plan_splits:
+        options, result, plan = self.options, self.result, self.given_plan
+        if plan is None and options.plan_splits:
             try:
                 plan = plan_splits(source, self.split_column, options.max_splits, options.balance_splits)
             except Exception as error:
                 log.warning("%s is read unsplit because planning failed: %s", source, error)
         result.connections = len(plan.cuts()) + 1 if plan else 1
         if plan:
-            result.split_column = plan.column
+            result.split_column, result.num_splits = plan.column, plan.num_splits
             result.lower_bound, result.upper_bound = plan.lower_bound, plan.upper_bound
         return plan
 
-    def _extract(self, source: Table) -> AuditStamp:
-        result = self.result
-        plan = self._plan(source)
-        if self.live:
-            rows = copy_one_moment(source, plan, self.live)
-            result.source_rows = rows.count()
-        else:
-            rows = source.extract(plan)
-            result.source_rows = plan.row_count if plan else source.count()
-
+    def _extract(self, source: Table, lake: LakeTable) -> AuditStamp:
+        result, plan = self.result, self._plan(source)
+        result.source_rows = source.count() if plan is None or plan.row_count is None else plan.row_count
         stamp = AuditStamp.now(result.source_schema)
-        lake = self.stores.lake_table(result.target_schema, result.table_name)
-        result.day_column = write_lake_table(lake, prepare_extract(rows, stamp), result.source_rows)
+        result.day_column = write_lake_table(lake, prepare_extract(source.extract(plan), stamp), result.source_rows)
         result.lake_rows = lake.count()
         if result.lake_rows != result.source_rows:
-            if self.live or source.count() == result.source_rows:
-                raise VerificationError(f"the lake got {result.lake_rows} of {result.source_rows} rows")
-            log.warning("%s changed during its extract; only a live copy is sure to show one moment", source)
+            fewest, most = sorted([result.source_rows, source.count()])
+            if not (self.options.allow_moving_source and fewest <= result.lake_rows <= most):
+                raise VerificationError(f"the lake got {result.lake_rows} rows of the source's {fewest} to {most}")
+            result.source_moved = True
         return stamp
 
-    def _load(self, warehouse: WritableTable, stamp: AuditStamp) -> None:
+    def _load(self, source: Table, lake: Table, warehouse: WritableTable, stamp: AuditStamp) -> None:
         """Leave the warehouse with this extract exactly once, next to any rows from other source schemas."""
-        result = self.result
-        rows = self.stores.lake_table(result.target_schema, result.table_name).read()
-        origin = {SOURCE_SCHEMA: stamp.source_schema}
-        held = warehouse.count()
-        own = warehouse.count(**origin) if held else 0
+        result, write, rows = self.result, self.options.write, lake.read()
+        warehouse.check_fit(rows)
+        held = warehouse.count_by(SOURCE_SCHEMA)
+        spellings = [name for name in held if name and name.lower() == stamp.source_schema.lower()]
+        own = sum(held[name] for name in spellings)
 
         if not own:
-            send_rows(warehouse, rows, self.options.write, result.lake_rows)
-        elif own <= result.lake_rows and own == warehouse.count(**origin, **{MIGRATED_AT: stamp.migrated_at}):
+            send_table(warehouse, lake, write)
+        elif own <= result.lake_rows and own == warehouse.count(**{MIGRATED_AT: stamp.migrated_at}):
             # An earlier attempt landed part of this very extract, which need not be sent again.
-            landed = warehouse.read().where(column(SOURCE_SCHEMA) == stamp.source_schema)
+            landed = warehouse.read().where(F.col(MIGRATED_AT) == stamp.migrated_at)
             extract = rows.drop(*AUDIT_COLUMNS)
-            send_rows(warehouse, stamp.apply(missing_copies(extract, landed, extract.columns)), self.options.write)
+            send_rows(warehouse, stamp.apply(missing_copies(extract, landed, extract.columns)), write)
         else:
-            earlier_extracts = small_frame(rows.sparkSession, [origin], f"{SOURCE_SCHEMA} string")
-            warehouse.replace_matching(earlier_extracts, rows, self.options.write)
+            replace_extracts(warehouse, lake, spellings, write, origin=source)
 
         result.warehouse_rows = warehouse.count()
-        if result.warehouse_rows != (expected := held - own + result.lake_rows):
+        if result.warehouse_rows != (expected := sum(held.values()) - own + result.lake_rows):
             raise VerificationError(f"{warehouse} holds {result.warehouse_rows} rows instead of {expected}")

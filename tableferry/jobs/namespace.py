@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from tableferry.errors import VerificationError
 from tableferry.frames import TABLES_AT_ONCE, run_side_by_side
@@ -80,22 +80,25 @@ def retry_empty_tables(
     """Load the warehouse tables that are empty though their lake table is not.
 
     Tables of more than ``row_limit`` rows probably failed because of their size. They are only listed, as
-    'deferred', for a careful load of their own.
+    'deferred', for a careful load of their own. A table that cannot be counted is reported as 'failed'.
     """
     in_lake = set(stores.list_lake(target_schema))
     # Of a table under several spellings the last counts, as in the reconciliations.
     spellings = {name.lower(): name for name in stores.warehouse.list_tables(target_schema)}
     shared = [name for lowered, name in sorted(spellings.items()) if lowered in in_lake]
 
-    def rows_lost(name: str) -> int:
-        landed = stores.warehouse_table(target_schema, name).count()
-        return 0 if landed else stores.lake_table(target_schema, name).count()
-
-    lost = zip(shared, run_side_by_side(stores.spark, rows_lost, shared, tables_at_once), strict=True)
-    loads = [
-        TableLoad(name, position, lake_rows=rows, rows_after=0, size_class="small" if rows <= row_limit else "large")
-        for position, (name, rows) in enumerate(((name, rows) for name, rows in lost if rows), 1)
-    ]
+    def examine(name: str) -> TableLoad | None:
+        try:
+            landed = stores.warehouse_table(target_schema, name).count()
+            lost = 0 if landed else stores.lake_table(target_schema, name).count()
+        except Exception as error:
+            log.exception("cannot count %s", name)
+            return TableLoad(name, 0, "failed", error_text=str(error)[:SHORT_ERROR_LENGTH])
+        size_class = "small" if lost <= row_limit else "large"
+        return TableLoad(name, 0, lake_rows=lost, rows_after=0, size_class=size_class) if lost else None
+
+    troubled = filter(None, run_side_by_side(stores.spark, examine, shared, tables_at_once))
+    loads = [replace(load, load_position=position) for position, load in enumerate(troubled, 1)]
 
     def retry(load: TableLoad) -> None:
         _append(stores, target_schema, load, settings)

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from tableferry.frames import labelled, run_side_by_side, small_frame, union_all
 from tableferry.functions.numbers import control_total
+from tableferry.history.reports import fetch_job
 from tableferry.jobs import loading, migrate, repair, resume
 from tableferry.jobs.results import TableResult
 from tableferry.jobs.stores import Stores
 from tableferry.operators.joins import join_lookup
+from tableferry.plans.splits import SplitPlan
 from tableferry.schema.audit import AUDIT_COLUMNS, MIGRATED_AT, AuditStamp
 from tableferry.scratch import scratch_folder
 from tableferry.sources.catalog import CatalogTable
@@ -62,10 +64,34 @@ def migrate_schema(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def migration_job_result(spark: SparkSession, folder: str) -> DataFrame:
+    """Migrate the source schema by split plans taken from the older warehouse copies, and fetch the saved result."""
+
+    def plan_from(copy: str, key: str, **given: int) -> SplitPlan:
+        bounds = read_table(spark, folder, copy).select(F.min(key), F.max(key)).first()
+        return SplitPlan(key, *(bound for bound in bounds if bound is not None), **given)
+
+    plans = {
+        "src_activity": plan_from("wh_activity", "log_id"),
+        "src_ledger": plan_from("wh_ledger", "entry_no", num_splits=8),
+        "src_papers": None,
+    }
+    stores, reports = _empty_stores(spark, folder), scratch_folder(spark, "reports")
+    job = migrate.migrate_schema(stores, SOURCE_SCHEMA, TARGET_SCHEMA, plans=plans, report_folder=reports)
+    return fetch_job(spark, reports, job.job_id).select(
+        *("table_name", "status", "split_column", "lower_bound", "upper_bound", "num_splits"),
+        *("source_rows", "lake_rows", "warehouse_rows", "load_seconds"),
+        F.col("load_rows_per_second").alias("rows_per_second"),
+    )
+
+
 def database_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the ledger into a new table of the trial database, and return that table."""
+    """Load the ledger into a new table of the trial database, and return that table.
+
+    The database has no NaN or infinity, so the exchange rates are stored as text, and are read back as numbers.
+    """
     ledger, table = read_table(spark, folder, "src_ledger"), trial_table(spark, "ledger")
-    loading.bulk_load(ledger, table)
+    loading.bulk_load(ledger, table, floats_as_text=True)
     return fit_columns(table.read(), ledger.schema)
 
 
@@ -147,21 +173,21 @@ def resume_in_rounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce the warehouse's ledger to one row per key, and return it with the copies removed per key."""
-    _, warehouse = _stopped_load(spark, folder, "ledger")
+    _, warehouse = _ledger_by_key_range(spark, folder)
     changes = repair.remove_repeats(warehouse, ["entry_no"]).changes
     return warehouse.read().join(changes, "entry_no", "left").fillna({"copies_removed": 0})
 
 
 def upsert_changed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the warehouse's ledger up to date with the recent changes, and return it with each row's origin."""
-    source, warehouse = _stopped_load(spark, folder, "ledger")
+    source, warehouse = _ledger_by_key_range(spark, folder)
     changes = repair.upsert_changes(source, warehouse, ["entry_no"], AuditStamp.now(SOURCE_SCHEMA)).changes
     return join_lookup(warehouse.read().drop(*AUDIT_COLUMNS), changes, ["entry_no"]).fillna({"row_origin": "kept"})
 
 
 def merge_mirror(spark: SparkSession, folder: str) -> DataFrame:
     """Make the warehouse's ledger equal to the source's, and return it with what was done to each row."""
-    source, warehouse = _stopped_load(spark, folder, "ledger")
+    source, warehouse = _ledger_by_key_range(spark, folder)
     changes = repair.mirror(source, warehouse, ["entry_no"], AuditStamp.at(SOURCE_SCHEMA, MERGE_TIME)).changes
     return warehouse.read().join(changes, "entry_no", "left").fillna({"merge_action": "keep"})
 
@@ -170,7 +196,7 @@ def reload_bad_days(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the ledger's wrong days in a warehouse that stores it by day, and return each day's repair."""
     day, held = "posting_date", read_table(spark, folder, "wh_ledger")
     warehouse = WorkingCopy(spark).table(TARGET_SCHEMA, "ledger")
-    warehouse.replace(held, Layout(day), held.count())
+    warehouse.replace(held, Layout(day))
     lake = exported_source(spark, folder).table(SOURCE_SCHEMA, "src_ledger")
     changes = repair.reload_differing_days(lake, warehouse, day).changes
 
@@ -180,7 +206,7 @@ def reload_bad_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def rollback_load(spark: SparkSession, folder: str) -> DataFrame:
     """Take the latest load back out of the warehouse's activity log, and return what remains."""
-    _, warehouse = _stopped_load(spark, folder, "activity")
+    warehouse = WorkingCopy(spark).replay_loads(TARGET_SCHEMA, "activity", read_table(spark, folder, "wh_activity"))
     repair.roll_back(warehouse)
     return warehouse.read()
 
@@ -196,6 +222,14 @@ def _stopped_load(spark: SparkSession, folder: str, name: str) -> tuple[Table, C
     return exported_source(spark, folder).table(SOURCE_SCHEMA, f"src_{name}"), warehouse
 
 
+def _ledger_by_key_range(spark: SparkSession, folder: str) -> tuple[Table, CatalogTable]:
+    """The snapshot's ledger, and its warehouse copy stored in ranges of keys, as the loads would have made it."""
+    source = exported_source(spark, folder).table(SOURCE_SCHEMA, "src_ledger")
+    warehouse = WorkingCopy(spark).table(TARGET_SCHEMA, "ledger")
+    warehouse.replace(read_table(spark, folder, "wh_ledger"), source.key_layout())
+    return source, warehouse
+
+
 def _rows_appended(job: Callable[..., loading.LoadResult], lake: Table, warehouse: CatalogTable) -> DataFrame:
     """Run a load under a stamp of its own, and read the rows with that stamp back from the warehouse."""
     stamp = AuditStamp.now(SOURCE_SCHEMA)

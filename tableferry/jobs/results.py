@@ -16,8 +16,9 @@ from tableferry.schema.audit import utc_now
 RESULT_COLUMNS = (
     "source_schema string, table_name string, target_schema string, lake_only boolean, list_position int,"
     " status string, attempts int, error_text string, split_column string, lower_bound bigint, upper_bound bigint,"
-    " connections int, day_column string, source_rows bigint, lake_rows bigint, warehouse_rows bigint,"
-    " started_at timestamp_ntz, ended_at timestamp_ntz"
+    " num_splits int, connections int, day_column string, source_rows bigint, lake_rows bigint, warehouse_rows bigint,"
+    " source_moved boolean, load_seconds double, load_rows_per_second double, started_at timestamp_ntz,"
+    " ended_at timestamp_ntz"
 )
 
 
@@ -25,7 +26,8 @@ RESULT_COLUMNS = (
 class TableResult:
     """What became of one table. Counts are measured in each store; the last error is kept even if a retry succeeded.
 
-    ``status`` is 'success', 'failed', or 'skipped' for a table before a restart point.
+    ``status`` is 'success', 'failed', or 'skipped' for a table before a restart point. ``source_moved`` marks an
+    extract that was accepted although the source's count changed meanwhile.
     """
 
     source_schema: str
@@ -39,14 +41,22 @@ class TableResult:
     split_column: str | None = None
     lower_bound: int | None = None
     upper_bound: int | None = None
+    num_splits: int | None = None
     connections: int | None = None
     day_column: str | None = None
     source_rows: int | None = None
     lake_rows: int | None = None
     warehouse_rows: int | None = None
+    source_moved: bool = False
+    load_seconds: float | None = None
     started_at: datetime = field(default_factory=utc_now)
     ended_at: datetime | None = None
 
+    @property
+    def load_rows_per_second(self) -> float | None:
+        """The speed of the warehouse load, if it got to its end."""
+        return self.lake_rows / self.load_seconds if self.load_seconds else None
+
     def require_success(self) -> None:
         """Raise :class:`VerificationError` if the table failed."""
         if self.status == "failed":

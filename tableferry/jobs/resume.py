@@ -53,7 +53,7 @@ def append_missing_keys(
     Null is one key value. Rows that share a missing key are all appended, and rows that share a present key are all
     left out; if that matters, use :func:`top_up_copies`.
     """
-    return _resume(Load(lake, warehouse, settings, stamp), keys)
+    return _resume(Load(lake, warehouse, settings, stamp, keys=keys), keys)
 
 
 def resume_table(
@@ -64,7 +64,7 @@ def resume_table(
     stamp: AuditStamp | None = None,
 ) -> LoadResult:
     """Like :func:`append_missing_keys`, but a table whose counts already agree is taken to be complete."""
-    load = Load(lake, warehouse, settings, stamp)
+    load = Load(lake, warehouse, settings, stamp, keys=keys)
     return load.result("COMPLETE") if load.rows_before == load.lake_rows else _resume(load, keys)
 
 
@@ -80,7 +80,7 @@ def recover_table(
     A warehouse with more rows than the lake holds repeats or strays that appending cannot mend, so it is refused
     and left untouched unless truncation is asked for. A complete table is never emptied.
     """
-    load = Load(lake, warehouse, settings)
+    load = Load(lake, warehouse, settings, keys=keys)
     if not load.lake_rows:
         return load.result("EMPTY", "SUCCESS")
     if load.rows_before == load.lake_rows:
@@ -117,22 +117,22 @@ def resume_by_rounds(
     together, or a stop between rounds would hide the rest of them. ``max_rounds`` stops early, say at the end of a
     load window; the next call goes on from what the warehouse holds.
     """
-    load = Load(lake, warehouse, settings)
+    load = Load(lake, warehouse, settings, keys=[key])
     if not load.lake_rows:
         return []
-    with scratch_scope(lake.spark):
+    with scratch_scope():
         return list(islice(_run_rounds(load, key, rows_per_round or math.ceil(load.lake_rows / ROUNDS)), max_rounds))
 
 
 def _resume(load: Load, keys: Sequence[str]) -> LoadResult:
-    load.send(rows_without_key(load.rows, load.warehouse.read(), keys, load.lake_rows))
+    load.send(rows_without_key(load.rows, load.warehouse.read_by(keys), keys, load.lake_rows))
     return load.result("RESUME")
 
 
 def _run_rounds(load: Load, key: str, rows_per_round: int) -> Iterator[Round]:
     """Work out the missing rows once, and load the next round of them each time that one is asked for."""
     value = column(key)
-    absent = rows_without_key(load.rows, load.warehouse.read(), [key], load.lake_rows)
+    absent = rows_without_key(load.rows, load.warehouse.read_by([key]), [key], load.lake_rows)
     # In key order, each round's rows lie together and the other files are skipped.
     missing = stage(absent.repartitionByRange(value).sortWithinPartitions(value))
     planned = _plan_rounds(missing, key, rows_per_round)
@@ -141,7 +141,7 @@ def _run_rounds(load: Load, key: str, rows_per_round: int) -> Iterator[Round]:
     for number, plan in enumerate(planned, 1):
         in_round = value.between(plan.first_key, plan.last_key) | (value.isNull() & F.lit(plan.has_null))
         held_before = load.rows_held
-        load.send(missing.where(in_round), plan.row_count)
+        load.send(missing.where(in_round))
         keys_missing -= plan.key_count
         yield Round(number, plan.first_key, plan.last_key, load.rows_held - held_before, load.rows_held, keys_missing)
 
@@ -155,6 +155,5 @@ def _plan_rounds(missing: DataFrame, key: str, rows_per_round: int) -> list[Row]
         F.max("key").alias("last_key"),
         F.bool_or(F.col("key").isNull()).alias("has_null"),
         F.count("*").alias("key_count"),
-        F.sum("rows").alias("row_count"),
     )
     return sorted(planned.collect(), key=lambda plan: plan.place)

@@ -6,8 +6,8 @@
 3. The others are counted again with their one-deletion neighbourhoods, and choose the cheapest lists to probe.
 4. The members of each list are verified against one of them, its *pivot*. That joins up a large group of
    near-copies at a cost that grows with its size, not with its square.
-5. The pairs that remain are verified too, unless they are known to be joined already, or sizes or the triangle
-   inequality around their pivot prove them too far apart.
+5. The pairs that remain are verified too, unless they are known to be joined already, or their sizes, their
+   bitmaps or the triangle inequality around their pivot prove them too far apart. Those are never made as rows.
 
 Every link is verified on the words themselves, and no step loses a link that would change a group.
 """
@@ -29,10 +29,15 @@ from tableferry.errors import RequestError
 from tableferry.llm.key_totals import Lookup, map_with_key_totals
 from tableferry.llm.segments import SegmentedSets
 from tableferry.llm.shingles import exact_shingles, hashed_shingles
-from tableferry.llm.texts import whole_text
+from tableferry.llm.texts import text_blocks, whole_text
 from tableferry.operators.graphs import connected_components
 from tableferry.scratch import shuffles_released, stage, stage_observed, stage_outcome
 
+# The members around one pivot are dealt into tiles of this many, and each pair of tiles is a join key of its own.
+TILE_MEMBERS = 2000
+
+_BITMAP_BITS_PER_TOKEN = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -79,8 +84,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity | None = None) -> Simi
     with shuffles_released(docs.sparkSession):
         nodes, neighbours = _search_around_pivots(docs, similarity)
         unjoined = neighbours.withColumns({"group": F.col("node"), "is_outside": F.lit(True)})
-        links = _pivot_links(neighbours).union(_other_links(unjoined, nodes, similarity))
-        links = stage(links.select(F.least("node", "other"), F.greatest("node", "other"), "jaccard").toDF(*links.columns))
+        links = _links(neighbours).union(_other_links(unjoined, nodes, similarity))
+        ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
+        links = stage(links.select(*ends, "jaccard"))
     named = links.distinct().join(nodes.select("node", "first_id"), "node")
     named = named.join(nodes.select(F.col("node").alias("other"), F.col("first_id").alias("second_id")), "other")
     ids = F.array_sort(F.array("first_id", "second_id"))
@@ -136,7 +142,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def work() -> DataFrame:
         nodes, neighbours = _search_around_pivots(docs, similarity)
-        joined = connected_components(_pivot_links(neighbours).toDF("child", "parent", "jaccard"))
+        joined = connected_components(_links(neighbours).toDF("child", "parent", "jaccard"))
         group, pivot_group = F.coalesce("component", "node"), F.coalesce("pivot_component", "other")
         grouped = stage(
             neighbours.join(joined, "node", "left")
@@ -228,8 +234,8 @@ def _chosen_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return map_with_key_totals(nodes.select("node", "text"), text_bytes or 0, keys, choose, columns)
 
 
-def _pivot_links(neighbours: DataFrame) -> DataFrame:
-    return neighbours.where("is_link").select("node", "other", "jaccard")
+def _links(verified: DataFrame) -> DataFrame:
+    return verified.where("is_link").select("node", "other", "jaccard")
 
 
 def _other_links(neighbours: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -239,58 +245,94 @@ def _other_links(neighbours: DataFrame, nodes: DataFrame, similarity: Similarity
     into rings around it, and meet only those of the same and the adjoining rings.
     """
     reach = 1 - float(similarity.fraction) + 1e-9
-    ring, is_outside = F.floor(F.col("jaccard") / reach), F.col("is_outside")
+    is_outside, tiles = F.col("is_outside"), F.col("tiles")
+    members = neighbours.where(similarity.is_reached(F.col("shared"), F.col("size") + F.col("shared")))
+    open_pivots = stage(
+        members.groupBy("other")
+        .agg(F.ceil(F.count("*") / TILE_MEMBERS).alias("tiles"), F.bool_or(is_outside).alias("is_open"))
+        .where("is_open")
+    )
 
-    def side(lists: str) -> DataFrame:
-        member = F.struct("node", "size", "shared", "group", "jaccard", F.col(lists).alias("lists"))
-        can_link = similarity.is_reached(F.col("shared"), F.col("size") + F.col("shared"))
-        members = neighbours.where((F.size(lists) > 0) & can_link)
-        return members.select("other", ring.alias("ring"), is_outside, member.alias(lists))
+    def side(lists: str, own_tile: str, other_tile: str) -> DataFrame:
+        member = F.struct("node", "size", "shared", "group", "jaccard", "bitmap", F.col(lists).alias("lists"))
+        return (
+            members.join(open_pivots, "other")
+            .where(F.size(lists) > 0)
+            .select(
+                "other",
+                F.floor(F.col("jaccard") / reach).alias("ring"),
+                is_outside,
+                F.pmod(F.xxhash64("node"), tiles).alias(own_tile),
+                F.explode(F.sequence(F.lit(0), tiles - 1)).alias(other_tile),
+                member.alias(lists),
+            )
+        )
 
     probing = (
-        side("probed")
+        side("probed", "row", "column")
         .withColumn("ring", F.explode(F.sequence(F.col("ring") - 1, F.col("ring") + 1)))
         .withColumn("is_outside", F.explode(F.when(is_outside, F.lit([True, False])).otherwise(F.lit([True]))))
     )
     larger, smaller = F.col("probed"), F.col("indexed")
+    size_sum = larger["size"] + smaller["size"]
+    differing_bits = F.zip_with(larger["bitmap"], smaller["bitmap"], lambda one, other: one.bitwiseXOR(other))
+    least_distance = F.aggregate(differing_bits, F.lit(0), lambda total, bits: total + F.bit_count(bits))
     candidates = (
-        probing.join(side("indexed"), ["other", "ring", "is_outside"])
+        probing.join(side("indexed", "column", "row"), ["other", "ring", "is_outside", "row", "column"])
         .where(larger["group"] != smaller["group"])
-        .where(F.array(larger["size"], larger["node"]) > F.array(smaller["size"], smaller["node"]))
-        .where(similarity.is_reached(F.least(larger["shared"], smaller["shared"]), larger["size"] + smaller["size"]))
+        .where(similarity.is_reached(F.least(larger["shared"], smaller["shared"]), size_sum))
         .where(F.abs(larger["jaccard"] - smaller["jaccard"]) <= reach)
+        .where(F.array(larger["size"], larger["node"]) > F.array(smaller["size"], smaller["node"]))
         .where(F.arrays_overlap(larger["lists"], smaller["lists"]))
+        .where(similarity.is_reached(F.floor((size_sum - least_distance) / 2), size_sum))
         .select(larger["node"].alias("node"), smaller["node"].alias("other"))
         .distinct()
     )
-    return _pivot_links(_verified(candidates, nodes, similarity))
+    return _links(_verified(candidates, nodes, similarity))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``pairs`` of ``node`` and ``other``, with their exact ``jaccard`` similarity and whether that ``is_link``."""
+    """``pairs`` of ``node`` and ``other``, with their exact ``jaccard`` similarity and whether that ``is_link``.
+
+    ``bitmap`` is that of the node, in a length that is the same for all nodes with the same ``other``.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_text, other_set = None, set()
         for batch in batches:
-            counts = np.empty((2, len(batch)), np.int64)
-            for row, (text, other_text) in enumerate(zip(batch["text"], batch["other_text"], strict=True)):
-                if other_text != last_text:
-                    last_text, other_set = other_text, exact_shingles(other_text.as_py(), similarity.words)
-                own_set = exact_shingles(text.as_py(), similarity.words)
-                counts[:, row] = len(own_set & other_set), len(own_set) + len(other_set)
-            compared = batch.drop_columns(["text", "other_text"])
-            yield compared.append_column("overlap", pa.array(counts[0])).append_column("size_sum", pa.array(counts[1]))
-
-    texts = nodes.where(F.col("text").isNotNull()).select("node", F.col("text").cast("binary"))
+            done = 0
+            for texts in text_blocks(batch["text"]):
+                block, done = batch.slice(done, len(texts)), done + len(texts)
+                overlaps, sizes, other_sizes = _exact_sizes(texts, block["other_text"], similarity.words)
+                words = other_sizes * _BITMAP_BITS_PER_TOKEN // 64 + 1
+                yield (
+                    block.drop_columns(["text", "other_text"])
+                    .append_column("overlap", pa.array(overlaps))
+                    .append_column("size_sum", pa.array(sizes + other_sizes))
+                    .append_column("bitmap", hashed_shingles(texts, similarity.words).parity_bitmaps(words))
+                )
+
+    texts = nodes.where(F.col("text").isNotNull()).select("node", "text")
     with_texts = pairs.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
-    columns = ", ".join([*(f"{name} {kind}" for name, kind in pairs.dtypes), "overlap bigint, size_sum bigint"])
+    columns = ", ".join(f"{name} {kind}" for name, kind in pairs.dtypes)
     overlap, size_sum = F.col("overlap"), F.col("size_sum")
     return (
         with_texts.select(*pairs.columns, "text", "other_text")
-        .mapInArrow(compare, columns)
+        .mapInArrow(compare, f"{columns}, overlap bigint, size_sum bigint, bitmap array<bigint>")
         .select(
             *pairs.columns,
+            "bitmap",
             (overlap / (size_sum - overlap)).alias("jaccard"),
             similarity.is_reached(overlap, size_sum).alias("is_link"),
         )
     )
+
+
+def _exact_sizes(texts: pa.Array, other_texts: pa.Array, width: int) -> np.ndarray:
+    """Three rows: the shingles that each pair of texts shares, and those of its first and of its second text."""
+    sizes, last_text, other_set = np.empty((3, len(texts)), np.int64), None, set()
+    for pair, (text, other_text) in enumerate(zip(texts, other_texts, strict=True)):
+        if other_text != last_text:
+            last_text, other_set = other_text, exact_shingles(bytes(other_text.as_buffer()), width)
+        own_set = exact_shingles(bytes(text.as_buffer()), width)
+        sizes[:, pair] = len(own_set & other_set), len(own_set), len(other_set)
+    return sizes

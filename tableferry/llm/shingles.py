@@ -17,9 +17,21 @@ class ShingleSets(NamedTuple):
     tokens: np.ndarray
     sizes: np.ndarray
 
+    def parity_bitmaps(self, words: np.ndarray) -> pa.Array:
+        """For each set, a list of ``words[i]`` 64-bit words in which each of its tokens has flipped one bit.
+
+        Shared tokens flip the same bits, so two sets differ in at least as many tokens as their bitmaps of equal
+        length do in bits. This is the bound of Sandes, Teodoro and Melo, "Bitmap filter" (2020).
+        """
+        offsets, owners = offsets_of(words), owners_of(self.sizes)
+        bits = (self.tokens >> 1).astype(np.int64) % (64 * words)[owners]
+        bitmaps = np.zeros(offsets[-1], np.int64)
+        np.bitwise_xor.at(bitmaps, offsets[owners] + (bits >> 6), 1 << (bits & 63))
+        return pa.ListArray.from_arrays(offsets, bitmaps)
+
 
 def exact_shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
-    """The runs of ``width`` words, with A-Z in lower case. A shorter text is one shingle, and one without words none."""
+    """The runs of ``width`` words, with A-Z in lower case. A shorter text is one shingle, if it has any word."""
     words = text.lower().split()
     return set(zip(*(words[shift:] for shift in range(min(width, len(words)))), strict=False))
 

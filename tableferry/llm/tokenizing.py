@@ -2,55 +2,110 @@
 
 from __future__ import annotations
 
+import string
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tableferry.llm.texts import offsets_of, ranges, split_words
 
-# The words whose ids a task remembers.
+# The words whose ids a task remembers, and those that are sent to the tokenizer at once.
 _CACHE_WORDS = 600_000
+_WORDS_PER_CALL = 128
+
+# Words of these letters can skip the tokenizer's normalising and splitting, which cost as much as its model.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^[{_PLAIN_LETTERS}]+$"
+_PROBE = " It's  a\tProbe, ,\r\n\x0bof 12 WORDS.\x0c. Élan" + string.punctuation
 
-_PROBE = " It's  a\tprobe ,\r\n\x0bof 12 Words\x0c. "
+# Lists of ids laid end to end, and the length of each.
+IdRuns = tuple[np.ndarray, np.ndarray]
 
 
 class BlockTokenizer:
     """Gives the ids of ``encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. Such a one is asked once for
-    each distinct word, which is many times faster. Any other is asked for each whole text.
+    A tokenizer that drops case and white space, and parts words from punctuation, gives a word the same ids wherever
+    it stands. Such a one is told by a probe, and is asked once for each distinct word, which is many times faster.
+    Any other is asked for each whole text.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ids_of_word: dict[str, bytes] = {}
-        self.drops_white_space = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
+        self._forget()
+
+        model = self._tokenizer.model
+        self._bare_model = Tokenizer(model)
+        self._bare_model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(model, "end_of_word_suffix", None) or ""
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._spellings = {
+            ord(letter): "".join(self._tokenizer.encode(letter, add_special_tokens=False).tokens).removesuffix(suffix)
+            for letter in _PLAIN_LETTERS
+        }
+        by_word, whole = self._tokenize_by_word(pa.array([_PROBE])), _encode(self._tokenizer, [_PROBE])
+        self.works_by_word = np.array_equal(by_word[0], whole[0])
 
-    def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def tokenize(self, texts: pa.Array) -> IdRuns:
         """The ids of all texts laid end to end, and how many each text has."""
-        if not self.drops_white_space:
-            return _laid_out(self._encode(texts.to_pylist()))
-        words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._ids_of_word) > _CACHE_WORDS:
-            self._ids_of_word.clear()
-        unseen = [word for word in vocabulary if word not in self._ids_of_word]
-        self._ids_of_word.update(zip(unseen, self._encode(unseen), strict=True))
-
-        ids, lengths = _laid_out([self._ids_of_word[word] for word in vocabulary])
-        used_lengths = lengths[words.codes]
-        ids_per_text = np.diff(offsets_of(used_lengths)[offsets_of(words.counts)])
-        return ids[ranges(offsets_of(lengths)[words.codes], used_lengths)], ids_per_text
-
-    def _encode(self, texts: list[str], at_once: int = 1024) -> list[bytes]:
-        return [
-            np.array(encoding.ids, np.uint32).tobytes()
-            for start in range(0, len(texts), at_once)
-            for encoding in self._tokenizer.encode_batch_fast(texts[start : start + at_once], add_special_tokens=False)
-        ]
-
-
-def _laid_out(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        if self.works_by_word:
+            return self._tokenize_by_word(texts)
+        return _encode(self._tokenizer, texts.to_pylist())
+
+    def _tokenize_by_word(self, texts: pa.Array) -> IdRuns:
+        words = split_words(texts.cast(pa.string()))
+        stems = pc.ascii_rtrim(words.vocabulary, string.punctuation)
+        tails = pc.utf8_ltrim(words.vocabulary, _PLAIN_LETTERS)
+        parted = pc.binary_join_element_wise(pc.ascii_lower(stems), tails, " ")
+        parts = split_words(pc.if_else(pc.match_substring_regex(stems, _PLAIN_WORD), parted, words.vocabulary))
+        numbers = self._remember(parts.vocabulary)
+        of_words = _strung_together(self._known_ids, numbers[parts.codes], parts.counts)
+        return _strung_together(of_words, words.codes, words.counts)
+
+    def _forget(self) -> None:
+        self._known_words, self._known_ids = pa.array([], pa.string()), _encode(self._tokenizer, [])
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The number of each word among the known ones, to which the new ones are added."""
+        if len(self._known_words) > _CACHE_WORDS:
+            self._forget()
+        places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        numbers = np.full(len(words), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for plain in (True, False):
+            new = np.flatnonzero((numbers < 0) & (is_plain == plain))
+            numbers[new] = len(self._known_words) + np.arange(len(new))
+            texts = words.take(new).to_numpy(zero_copy_only=False).tolist()
+            ids = self._encode_plain(texts) if plain else _encode(self._tokenizer, texts)
+            self._known_words = pa.concat_arrays([self._known_words, words.take(new)])
+            self._known_ids = tuple(map(np.concatenate, zip(self._known_ids, ids, strict=True)))
+        return numbers
+
+    def _encode_plain(self, words: list[str]) -> IdRuns:
+        """Send words to the model alone, many in one text, and cut the ids apart at the word-end tokens."""
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        spelt = [" ".join(words[start : start + _WORDS_PER_CALL]).translate(self._spellings) for start in starts]
+        ids, _ = _encode(self._bare_model, spelt)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else _encode(self._tokenizer, words)
+
+
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> IdRuns:
+    """One text at a time, because a batch would start threads beyond the task's one core."""
+    lists = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
+
+
+def _strung_together(runs: IdRuns, codes: np.ndarray, counts: np.ndarray) -> IdRuns:
+    """Longer runs, of which run ``i`` joins those that the next ``counts[i]`` of ``codes`` name."""
+    ids, lengths = runs
+    used = lengths[codes]
+    return ids[ranges(offsets_of(lengths)[codes], used)], np.diff(offsets_of(used)[offsets_of(counts)])

@@ -1,7 +1,7 @@
 """Graph questions answered by repeated joins. Edges are rows ``(child, parent)`` of two bigint ids.
 
 Every pass is staged in the shared folder, which keeps the plans short and lets a lost executor cost one pass at most.
-No pass has more edges than the one before, and each halves the length of a plain chain.
+A pass takes many steps at once: it halves the length of a plain chain, and strides through a tangled one.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from tableferry.scratch import stage_observed
 # Lengths double with each pass around a cycle. They stop here, above any real path and below an overflow.
 _ENDLESS = 2**60
 
+# A route jumps over a node that has at most this many open routes. That bounds how fast routes multiply, not how far
+# they go: the other nodes are waited for.
+_JUMP_ROUTES = 16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)``: the smallest node that each node is joined to, ignoring direction.
@@ -73,70 +77,81 @@ def _follow_edges(edges: DataFrame, targets: DataFrame, best: Callable[[Column],
     """Find each node's best route to a target, passing over the routes until none sets the ``progress`` flag.
 
     A route ``(node, via, length, target)`` is either finished, with a null ``via``, or open: it leads over ``length``
-    edges to the node ``via`` and goes on along that node's routes.
+    edges to the node ``via`` and goes on along that node's routes. A finished route that nothing waits for any more
+    stays in the table of its last pass, and is not carried further.
     """
     routes = union_all(
         [
             edges.select(F.col("child").alias("node"), F.col("parent").alias("via"), F.lit(1).alias("length")),
             targets.select("node", F.lit(0).cast("bigint").alias("length"), F.col("node").alias("target")),
         ]
-    ).withColumn(progress, F.lit(True))
+    ).withColumns({progress: F.lit(True), "needed": F.lit(True)})
+    needed, settled = F.col("needed"), []
     while True:
-        routes, seen = stage_observed(routes, rows=F.count("*"), open=F.count("via"), progress=F.count_if(progress))
+        routes, seen = stage_observed(
+            routes, rows=F.count("*"), needed=F.count_if(needed), open=F.count("via"), progress=F.count_if(progress)
+        )
         if not (seen["open"] and seen["progress"]):
-            return routes
-        routes = _extend_routes(routes.drop("closed", "improved"), best, seen["rows"])
+            return union_all([*settled, routes])
+        if seen["needed"] < seen["rows"]:
+            settled.append(routes.where(~needed))
+        routes = _extend_routes(routes.where(needed).select("node", "via", "length", "target"), best, seen["needed"])
 
 
 def _extend_routes(routes: DataFrame, best: Callable[[Column], Column], row_count: int) -> DataFrame:
     """Continue every open route by what is known of the node that it leads to.
 
     That node's finished route gives a finished route. If it has no open routes, the route to it is ``closed``. If it
-    has exactly one, the route jumps ahead along it, which halves chains without adding routes. ``improved`` marks
-    the finished routes that are better than before.
+    has a few, the route jumps ahead along each. ``improved`` marks the finished routes that are better than before,
+    and ``needed`` the open routes and the finished ones of the nodes at their two ends.
     """
-    via, length = F.col("via"), F.col("length")
-    ahead = routes.groupBy(F.col("node").alias("_ahead")).agg(
+    via, length, onward = F.col("via"), F.col("length"), F.col("onward")
+    step = F.when(via.isNotNull(), F.struct(via, length))
+    ahead = routes.groupBy("node").agg(
         F.max(F.when(via.isNull(), length)).alias("finished_length"),
         F.max("target").alias("finished_target"),
-        F.count(via).alias("open_routes"),
-        F.max(via).alias("open_via"),
-        F.max(F.when(via.isNotNull(), length)).alias("open_length"),
+        F.when(F.count(via) <= _JUMP_ROUTES, F.collect_list(step)).alias("onward"),
     )
     continued = join_lookup(
-        routes.where(via.isNotNull()), ahead.withColumnRenamed("_ahead", "via"), ["via"], "inner", row_count=row_count
+        routes.where(via.isNotNull()), ahead.withColumnRenamed("node", "via"), ["via"], "inner", row_count=row_count
     )
 
-    def route(to: Column, further: Column, target: Column) -> Column:
-        total = F.least(length + further, F.lit(_ENDLESS))
-        return F.struct(to.cast("bigint").alias("via"), total.alias("length"), target.cast("bigint").alias("target"))
+    def entry(node: Column, to: Column, total: Column, target: Column, needed: bool) -> Column:
+        fields = {"node": node, "via": to, "length": total, "target": target}
+        numbers = (value.cast("bigint").alias(name) for name, value in fields.items())
+        return F.struct(*numbers, F.lit(needed).alias("needed"))
 
-    nothing, open_routes = F.lit(None), F.col("open_routes")
-    finished = F.when(
-        F.col("finished_length").isNotNull(), route(nothing, F.col("finished_length"), F.col("finished_target"))
-    )
-    still_open = F.when(open_routes == 1, route(F.col("open_via"), F.col("open_length"), nothing)).when(
-        open_routes > 1, route(via, F.lit(0), nothing)
-    )
-    found = (
-        continued.select("node", (open_routes == 0).alias("closed"), F.inline(F.array(finished, still_open)))
-        .where(length.isNotNull())
-        .unionByName(routes.where(via.isNull()).withColumn("earlier", F.lit(True)), allowMissingColumns=True)
-    )
-    outcome = F.struct("length", "target")
+    def longer_by(further: Column) -> Column:
+        return F.when(further.isNotNull(), F.least(length + further, F.lit(_ENDLESS)))
+
+    def open_route(taken: Column) -> Column:
+        marks = (entry(end, nothing, nothing, nothing, True) for end in (F.col("node"), taken["via"]))
+        return F.array(entry(F.col("node"), taken["via"], longer_by(taken["length"]), nothing, True), *marks)
+
+    nothing = F.lit(None)
+    finished = entry(F.col("node"), nothing, longer_by(F.col("finished_length")), F.col("finished_target"), False)
+    steps = F.coalesce(onward, F.array(F.struct(via, F.lit(0).cast("bigint").alias("length"))))
+    entries = F.array_append(F.flatten(F.transform(steps, open_route)), finished)
+    earlier = routes.where(via.isNull()).withColumns({"earlier": F.lit(True), "needed": F.lit(False)})
+    found = union_all([continued.select((F.size(onward) == 0).alias("closed"), F.inline(entries)), earlier])
+
+    outcome = F.when(length.isNotNull(), F.struct("length", "target"))
     return (
         found.groupBy("node", "via")
         .agg(
             best(outcome).alias("best"),
             best(F.when(F.col("earlier"), outcome)).alias("before"),
             F.max("closed").alias("closed"),
+            F.max("needed").alias("needed"),
         )
+        .where(F.col("best").isNotNull())
         .select(
             "node",
             "via",
             "best.length",
             "best.target",
             "closed",
+            "needed",
             (via.isNull() & ~F.col("best").eqNullSafe(F.col("before"))).alias("improved"),
         )
     )

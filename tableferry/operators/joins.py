@@ -1,8 +1,8 @@
 """Joins of many rows to one row per key that do not send a hot key to a single task.
 
 Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, which is not so when the
-lookup side has just been grouped by the same key. These joins find the hot keys themselves. Rows with such a key are
-not shuffled at all: they meet their few lookup rows by broadcast. All other rows take an ordinary join.
+lookup side has just been grouped by the same key. These joins find the hot keys themselves and salt them: a key's
+rows are dealt over as many salts as their number calls for, and its lookup row is repeated for each.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns
 from tableferry.functions.rows import all_of, row_hash
+from tableferry.scratch import stage_counted
 
-# A key is hot if it holds more than this many rows, and more than one in MAX_HOT_KEYS of all rows.
+# A key is hot if it holds more than this many rows, and gets one salt for every so many.
 HOT_KEY_ROWS_SETTING = "spark.tableferry.hotKeyRows"
 HOT_KEY_ROWS = 150_000
-# This bounds the broadcast, which has one row per hot key.
-MAX_HOT_KEYS = 1000
+
+# The list of hot keys has two numbers per key. A longer one than this is joined instead of being broadcast.
+MAX_BROADCAST_KEYS = 4_000_000
 
 # How often a key that is just hot is expected to appear in the probe that looks for hot keys.
 _PROBE_HITS = 100
@@ -37,30 +39,34 @@ def join_lookup(
     """Join ``rows`` to ``lookup``, which has at most one row per key.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. With ``match_nulls``, null is a key value like any other.
-    Looking for hot keys takes one pass over the key columns. It is spared if Spark will broadcast the whole lookup
-    anyway, or if ``row_count``, an upper bound of the number of ``rows``, shows that there can be none.
+    Looking for hot keys takes one pass over the key columns. It is spared if ``row_count``, an upper bound of the
+    number of ``rows``, shows that there can be none.
     """
     aliases = {key: f"_key_{place}" for place, key in enumerate(keys)}
-    condition = all_of(
+    lookup = lookup.withColumnsRenamed(aliases)
+    same_key = all_of(
         column(key).eqNullSafe(F.col(alias)) if match_nulls else column(key) == F.col(alias)
         for key, alias in aliases.items()
     )
+    hot = _hot_keys(rows, keys, row_count)
+    if hot is None:
+        return rows.join(lookup, same_key, how).drop(*aliases.values())
 
-    def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    def with_salts(side: DataFrame, names: Sequence[str]) -> DataFrame:
+        return side.withColumn("_key_hash", row_hash(names)).join(hot, "_key_hash", "left").drop("_key_hash")
 
-    least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    has_few_rows = row_count is not None and row_count <= least_rows
-    hot_hashes = [] if has_few_rows or _fits_a_broadcast(lookup) else _hot_key_hashes(rows, keys, least_rows)
-    if not hot_hashes:
-        return join(rows, lookup)
+    # The salt follows the partition and not the row's place in it, so a task that is run again deals out alike.
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = with_salts(rows.withColumn("_salt", F.spark_partition_id()), keys)
+    salted = salted.withColumn("_salt", F.col("_salt") % salts).drop("_salts")
 
     # Hashes depend on the type, so the lookup's keys are hashed in the types of the rows' keys.
-    key_fields = zip(keys, rows.select(columns(keys)).schema, strict=True)
-    retyped = {aliases[key]: column(key).try_cast(field.dataType) for key, field in key_fields}
-    hot_lookup = lookup.withColumns(retyped).where(row_hash(list(retyped)).isin(hot_hashes)).drop(*retyped)
-    is_hot = row_hash(keys).isin(hot_hashes)
-    return join(rows.where(~is_hot), lookup).union(join(rows.where(is_hot), F.broadcast(hot_lookup)))
+    key_fields = zip(aliases.values(), rows.select(columns(keys)).schema, strict=True)
+    retyped = {f"{alias}_retyped": F.col(alias).try_cast(field.dataType) for alias, field in key_fields}
+    repeated = with_salts(lookup.withColumns(retyped), list(retyped))
+    repeated = repeated.withColumn("_for_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts", *retyped)
+    joined = salted.join(repeated, same_key & (F.col("_salt") == F.col("_for_salt")), how)
+    return joined.drop("_salt", "_for_salt", *aliases.values())
 
 
 def rows_without_key(rows: DataFrame, other: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
@@ -75,18 +81,21 @@ def rows_with_key(rows: DataFrame, other: DataFrame, keys: Sequence[str], row_co
     return join_lookup(rows, present, keys, "left_semi", match_nulls=True, row_count=row_count)
 
 
-def _fits_a_broadcast(lookup: DataFrame) -> bool:
-    """Whether Spark's estimate of a frame's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], least_rows: int) -> list[int]:
-    """Hashes of the hot keys, told from a probe of the key columns. They shape the plan, never the result."""
+def _hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None) -> DataFrame | None:
+    """``(_key_hash, _salts)`` of the hot keys, if any, told from a probe. They shape the plan, never the result."""
+    least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    if row_count is not None and row_count <= least_rows:
+        return None
     fraction = min(1.0, _PROBE_HITS / least_rows)
-    probe = rows.select(columns(keys)).sample(fraction, seed=0).select(row_hash(keys).alias("key_hash"))
-    # The rollup adds the size of the whole probe, under a null hash.
-    frequent = probe.rollup("key_hash").count().where(F.col("count") > least_rows * fraction)
-    hits = dict(frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
-    probed = hits.pop(None, 0)
-    return [key_hash for key_hash, count in hits.items() if count * MAX_HOT_KEYS > probed]
+    hot = (
+        rows.select(columns(keys))
+        .sample(fraction, seed=0)
+        .groupBy(row_hash(keys).alias("_key_hash"))
+        .agg(F.ceil(F.count("*") / (least_rows * fraction)).alias("_salts"))
+        .where(F.col("_salts") > 1)
+    )
+    if hot.isEmpty():
+        return None
+    # Both sides of the join must see the very same list, which a probe that is drawn again need not give.
+    hot, count = stage_counted(hot)
+    return F.broadcast(hot) if count <= MAX_BROADCAST_KEYS else hot

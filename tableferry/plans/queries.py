@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.frames import labelled, run_side_by_side, small_frame, union_all
 from tableferry.plans import dependencies, estate, profiles, recovery, splits, worklists
 from tableferry.reconcile.queries import reconcile_three_way
+from tableferry.schema.queries import preflight_check
 from tableferry.sources.snapshot import SOURCE_SCHEMA, exported_source, read_table, read_tables
 
 
@@ -153,5 +154,6 @@ def failure_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recovery_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The command to run next for each table that has not reached the warehouse intact."""
-    return recovery.next_steps(reconcile_three_way(spark, folder), read_table(spark, folder, "cat_keys"))
+    """The command to run next for each table that has not reached the warehouse intact, or what blocks it."""
+    keys = read_table(spark, folder, "cat_keys")
+    return recovery.next_steps(reconcile_three_way(spark, folder), keys, preflight_check(spark, folder))

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.rows import first_label
+from tableferry.functions.sizing import RETRY_ROW_LIMIT
 from tableferry.schema.inventory import TABLE_ID, primary_keys
 
 # The verdicts under which the lake table cannot be trusted, so that loading from it is pointless.
 BAD_EXTRACTS = ("NOT_EXTRACTED", "LAKE_UNKNOWN", "EXTRACT_DIFFERS")
 
 
-def next_steps(traced: DataFrame, keys: DataFrame) -> DataFrame:
+def next_steps(traced: DataFrame, keys: DataFrame, checked: DataFrame) -> DataFrame:
     """The ``command`` to run for each table of :func:`tableferry.reconcile.counts.trace_tables` that is not OK.
 
     ``key_columns`` is the table's narrowest primary key, if it has any, and ``rows_to_move`` the fewest rows that
-    the command has to write or remove.
+    the command has to write or remove. A table with ``blockers`` in ``checked``, the result of
+    :func:`tableferry.schema.preflight.check_tables`, gets no command: running one could overwrite another table.
+    The gentle ``append`` is for small tables only; large ones are loaded in parallel by ``reload``.
     """
     narrowest = F.min_by("key_columns", F.struct("key_width", "constraint_name"))
     table_keys = primary_keys(keys).groupBy(TABLE_ID).agg(narrowest.alias("key_columns"))
@@ -24,9 +27,11 @@ def next_steps(traced: DataFrame, keys: DataFrame) -> DataFrame:
     verdict, has_key = F.col("verdict"), F.col("key_columns").isNotNull()
     loaded = F.zeroifnull("warehouse_rows")
     command = first_label(
+        (None, F.col("blockers") != ""),
         ("migrate-table", verdict.isin(*BAD_EXTRACTS)),
         ("validate", verdict == "WAREHOUSE_UNKNOWN"),
-        ("append", loaded == 0),
+        ("append", (loaded == 0) & (F.col("lake_rows") <= RETRY_ROW_LIMIT)),
+        ("reload", loaded == 0),
         ("resume-by-key", (verdict == "LOAD_SHORT") & has_key),
         ("resume-keyless", verdict == "LOAD_SHORT"),
         ("mirror", has_key),
@@ -36,11 +41,12 @@ def next_steps(traced: DataFrame, keys: DataFrame) -> DataFrame:
         F.when(F.col("command") == "migrate-table", F.col("source_rows"))
         .when(F.col("command") == "validate", 0)
         .when(F.col("command") == "reload", F.col("lake_rows"))
-        .otherwise(F.abs(F.col("lake_rows") - loaded))
+        .when(F.col("command").isNotNull(), F.abs(F.col("lake_rows") - loaded))
     )
     return (
         traced.where(verdict != "OK")
         .join(table_keys, TABLE_ID, "left")
+        .join(checked.select(*TABLE_ID, "blockers"), TABLE_ID)
         .withColumn("command", command)
-        .select(*TABLE_ID, verdict, "command", "key_columns", rows_to_move.alias("rows_to_move"))
+        .select(*TABLE_ID, verdict, "command", "key_columns", rows_to_move.alias("rows_to_move"), "blockers")
     )

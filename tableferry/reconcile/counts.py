@@ -63,6 +63,11 @@ class Reconciliation:
         """The tables that do not agree, or all if matches were asked for."""
         return self.compared if self.show_matches else self.compared.where(~F.col("status").isin(*AGREEING))
 
+    def worst_first(self) -> DataFrame:
+        """:meth:`tables` by the rows at stake, greatest first."""
+        at_stake = F.coalesce(F.abs("diff"), f"{self.first}_rows", f"{self.second}_rows")
+        return self.tables().orderBy(at_stake.desc(), *TABLE_ID)
+
     def summary(self, *by: Column | str) -> DataFrame:
         """Tables per status, total rows on each side and the success rate: overall, or per group.
 
@@ -110,13 +115,24 @@ def compare_source_lake(source: DataFrame, lake: DataFrame, scope: Scope = Scope
     return Reconciliation(compared, "source", "lake", scope.show_matches)
 
 
-def compare_lake_warehouse(lake: DataFrame, warehouse: DataFrame, scope: Scope = Scope()) -> Reconciliation:
-    """Each warehouse table, under every spelling, against its lake table. MISSING_DATA is a load that landed empty."""
+def compare_lake_warehouse(
+    lake: DataFrame, warehouse: DataFrame, scope: Scope = Scope(), with_unloaded: bool = True
+) -> Reconciliation:
+    """Each warehouse table, under every spelling, against its lake table. MISSING_DATA is a load that landed empty.
+
+    ``with_unloaded`` adds the lake tables that are NOT_IN_WAREHOUSE, under lower-cased names.
+    """
     first, second = F.col("lake_rows"), F.col("table_rows")
     status = first_label(("MISSING_DATA", (second == 0) & (first > 0)), otherwise=_count_status(first, second))
-    compared = _placed(scope.narrow(warehouse)).join(_lake(lake), _PLACE, "left")
+    placed = _placed(scope.narrow(warehouse))
+    compared = placed.join(_lake(lake), _PLACE, "left").withColumn("status", status)
+    if with_unloaded:
+        schema = F.left("lake_schema", F.length("lake_schema") - len(LAKE_SUFFIX))
+        names = {"table_schema": schema, "table_name": F.col("lake_table"), "status": F.lit("NOT_IN_WAREHOUSE")}
+        unloaded = _lake(lake).where(F.col("lake_schema").endswith(LAKE_SUFFIX)).join(placed, _PLACE, "left_anti")
+        compared = compared.unionByName(scope.narrow(unloaded.withColumns(names)), allowMissingColumns=True)
     compared = compared.select(
-        *TABLE_ID, first, second.alias("warehouse_rows"), (first - second).alias("diff"), status.alias("status")
+        *TABLE_ID, first, second.alias("warehouse_rows"), (first - second).alias("diff"), "status"
     )
     return Reconciliation(compared, "lake", "warehouse", scope.show_matches)
 

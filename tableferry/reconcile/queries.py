@@ -32,11 +32,11 @@ def reconcile_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_lake_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Every warehouse table's row count against its lake table's."""
-    return _lake_against_warehouse(spark, folder).tables()
+    return _lake_against_warehouse(spark, folder, with_unloaded=False).tables()
 
 
 def reconcile_load_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The comparison of lake and warehouse, summed up per lower-cased schema. A load that landed empty is missing."""
+    """Lake against warehouse, summed up per lower-cased schema. A table that is absent or landed empty is missing."""
     return _lake_against_warehouse(spark, folder).summary(F.lower("table_schema").alias("table_schema")).drop("extra")
 
 
@@ -173,8 +173,9 @@ def _source_against_lake(spark: SparkSession, folder: str) -> counts.Reconciliat
     return counts.compare_source_lake(_source_counts(spark, folder), lake, EVERY_TABLE)
 
 
-def _lake_against_warehouse(spark: SparkSession, folder: str) -> counts.Reconciliation:
-    return counts.compare_lake_warehouse(*read_tables(spark, folder, "lake_tables", "wh_tables"), EVERY_TABLE)
+def _lake_against_warehouse(spark: SparkSession, folder: str, with_unloaded: bool = True) -> counts.Reconciliation:
+    lake, warehouse = read_tables(spark, folder, "lake_tables", "wh_tables")
+    return counts.compare_lake_warehouse(lake, warehouse, EVERY_TABLE, with_unloaded)
 
 
 def _source_against_warehouse(spark: SparkSession, folder: str) -> counts.Reconciliation:

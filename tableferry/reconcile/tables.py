@@ -13,6 +13,7 @@ from tableferry.functions.rows import first_label
 from tableferry.operators.ordering import with_position
 from tableferry.reconcile.counts import MISSING, Reconciliation
 from tableferry.schema.inventory import TABLE_ID
+from tableferry.scratch import stage
 from tableferry.sources.tables import Table
 
 
@@ -49,7 +50,8 @@ class LakeCoverage:
             "lake_schema", F.col("table_name").alias("lake_table"), F.lit(True).alias("in_lake")
         )
         finding = first_label(("MISSING", F.col("in_lake").isNull()), ("EXTRA", F.col("table_name").isNull()))
-        self._matched = expected.join(present, ["lake_schema", "lake_table"], "full").withColumn("finding", finding)
+        matched = expected.join(present, ["lake_schema", "lake_table"], "full")
+        self._matched = stage(matched.withColumn("finding", finding))
 
     def findings(self) -> DataFrame:
         """The tables MISSING from the lake in the source's spelling, and its EXTRA ones in the lake's."""

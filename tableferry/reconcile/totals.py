@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.names import column
+from tableferry.functions.names import column, columns
 from tableferry.functions.numbers import control_total, floor_div
 from tableferry.functions.rows import checksum, first_label
 
@@ -19,8 +19,10 @@ def checksums_by(source: DataFrame, warehouse: DataFrame, group: Column, name: s
 
     The checksums cover the source's columns. Each side's are worked out from its own rows alone.
     """
-    # A checksum depends on the types, and a warehouse may keep a column in a wider one.
-    warehouse = warehouse.select([column(f.name).try_cast(f.dataType).alias(f.name) for f in source.schema])
+    # A checksum depends on the types, so both sides take the wider type of each column, as in a union.
+    widest = source.union(warehouse.select(columns(source.columns))).schema
+    widened = [column(field.name).try_cast(field.dataType).alias(field.name) for field in widest]
+    source, warehouse = source.select(widened), warehouse.select(widened)
     measures = {"rows": F.count("*"), "checksum": checksum(source.columns)}
     return _side_by_side(source, measures, warehouse, measures, group, name).select(
         column(name),

@@ -41,7 +41,7 @@ def split_by_fit(rows: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame,
     Nothing is cut to fit. The only change to a value is that timestamps lose their fraction of a second.
     """
     checked = [name for name in rows.columns if name in types]
-    verdicts = [F.when(_is_refused(column(name), types[name]), name) for name in checked]
+    verdicts = [F.when(is_refused(column(name), types[name]), name) for name in checked]
     fits = F.coalesce(*verdicts, F.lit(None).cast("string")).isNull()
     accepted = rows.where(fits).withColumns({name: _converted(column(name), types[name]) for name in checked})
     rejected = rows.where(~fits).withColumn("bad_columns", F.array_compact(F.array(*verdicts).cast("array<string>")))
@@ -79,7 +79,8 @@ def text_widths(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.select(F.inline(F.array(*per_column)))
 
 
-def _is_refused(value: Column, warehouse_type: str) -> Column:
+def is_refused(value: Column, warehouse_type: str) -> Column:
+    """Whether a value is too long or too large for a warehouse type."""
     if limit := byte_limit(warehouse_type):
         return F.octet_length(value) > limit
     if _EXACT_NUMBER_TYPE.fullmatch(warehouse_type):

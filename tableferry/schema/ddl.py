@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import backquote, backquoted
@@ -29,13 +29,13 @@ PROPERTIES (
 def create_statements(
     columns: DataFrame,
     *,
-    overrides: Mapping[str, str] | None = None,
+    column_type: Callable[[], Column] = target_type,
     audit_columns: Iterable[str] = tuple(AUDIT_COLUMNS),
     statement: str = STATEMENT,
 ) -> DataFrame:
     """``column_count`` and ``ddl`` for each table of a column catalogue. The audit columns follow the table's own."""
     required = F.when(F.col("is_nullable") == "YES", "").otherwise(" NOT NULL")
-    definition = F.concat(backquoted(F.col("column_name")), F.lit(" "), target_type(overrides), required)
+    definition = F.concat(backquoted(F.col("column_name")), F.lit(" "), column_type(), required)
     audit_definitions = [F.lit(f"{backquote(audit)} {AUDIT_COLUMNS[audit]}") for audit in audit_columns]
     return (
         columns.withColumn("definition", definition)

@@ -1,4 +1,4 @@
-"""Changes to a source table's columns since it was copied to the lake."""
+"""Changes to a source table's columns since it was copied to the lake or the warehouse."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.names import backquoted, lake_namespace_of
 from tableferry.schema.audit import AUDIT_COLUMNS
-from tableferry.schema.inventory import TABLE_ID, in_column_order
-from tableferry.schema.types import target_type
+from tableferry.schema.inventory import TABLE_ID, base_tables, in_column_order
+from tableferry.schema.types import lossless_type
 
 
 def find_drift(columns: DataFrame, lake_tables: DataFrame) -> DataFrame:
@@ -38,21 +38,47 @@ def find_drift(columns: DataFrame, lake_tables: DataFrame) -> DataFrame:
     )
 
 
-def alter_statements(columns: DataFrame, lake_tables: DataFrame) -> DataFrame:
-    """The ``ddl`` that makes a warehouse table follow each ADDED or DROPPED column of :func:`find_drift`.
+def alter_statements(tables: DataFrame, columns: DataFrame, warehouse_columns: DataFrame) -> DataFrame:
+    """The ``ddl`` that makes a warehouse table follow each column that its source table has ADDED or DROPPED.
 
     A load refuses rows whose columns differ from the table's, so review and run these before migrating again.
-    Added columns allow nulls, because the rows already loaded have no value for them.
+    Tables are named in the warehouse's spelling. Added columns allow nulls, because the rows already loaded have no
+    value for them. A table's first column is its key and cannot be dropped, so that gets a null ``ddl``.
+
+    Nothing is written where the right statement is in doubt: for views, for tables without visible columns on either
+    side, and for tables or columns whose names clash in lower case.
     """
-    drifted = find_drift(columns, lake_tables).where(F.col("drift") != "MOVED")
-    declared = columns.withColumns({"spelling": F.col("column_name"), "column_name": F.lower("column_name")})
-    definition = F.min_by(F.concat_ws(" ", backquoted(F.col("spelling")), target_type()), "ordinal_position")
-    change = F.when(F.col("drift") == "ADDED", F.format_string("ADD COLUMN %s", definition)).otherwise(
-        F.format_string("DROP COLUMN %s", backquoted(F.col("column_name")))
+    place = {"schema_key": F.lower("table_schema"), "table_key": F.lower("table_name")}
+    name, spelling = F.lower("column_name").alias("column_name"), backquoted(F.col("column_name"))
+    unambiguous = (
+        base_tables(tables)
+        .groupBy(*(value.alias(key) for key, value in place.items()))
+        .agg(F.count("*").alias("twins"), *(F.min(part).alias(part) for part in TABLE_ID))
+        .where(F.col("twins") == 1)
+    )
+    addition = F.format_string("ADD COLUMN %s %s", spelling, lossless_type())
+    removal = F.when(F.col("ordinal_position") > 1, F.format_string("DROP COLUMN %s", spelling))
+    source, warehouse = (
+        listed.groupBy(TABLE_ID).agg(F.collect_list(F.struct(name, change.alias("change"))).alias(side))
+        for listed, change, side in ((columns, addition, "now"), (warehouse_columns, removal, "then"))
+    )
+
+    def only_in(side: str, other: str, drift: str) -> Column:
+        def has_drifted(entry: Column) -> Column:
+            own, names = entry["column_name"], F.col(side)["column_name"]
+            is_unique = F.size(F.array_remove(names, own)) == F.size(names) - 1
+            return is_unique & ~F.array_contains(F.col(other)["column_name"], own) & ~own.isin(*AUDIT_COLUMNS)
+
+        return F.transform(F.filter(side, has_drifted), lambda entry: entry.withField("drift", F.lit(drift)))
+
+    altered = F.format_string("ALTER TABLE %s.%s ", *(backquoted(F.col(part)) for part in TABLE_ID))
+    return (
+        unambiguous.join(source, TABLE_ID)
+        .drop(*TABLE_ID)
+        .join(warehouse.withColumns(place), list(place))
+        .select(*TABLE_ID, F.inline(F.concat(only_in("now", "then", "ADDED"), only_in("then", "now", "DROPPED"))))
+        .select(*TABLE_ID, "column_name", "drift", F.concat(altered, F.col("change"), F.lit(";")).alias("ddl"))
     )
-    statement = F.format_string("ALTER TABLE %s.%s %s;", *(backquoted(F.col(name)) for name in TABLE_ID), change)
-    matched = drifted.join(declared, [*TABLE_ID, "column_name"], "left")
-    return matched.groupBy(drifted.columns).agg(statement.alias("ddl"))
 
 
 def _own_names(names: Column) -> Column:

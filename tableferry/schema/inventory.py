@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ TABLE_ID = ["table_schema", "table_name"]
 # Index 0 is a heap and 1 a clustered index. Higher ones count the same rows again.
 DATA_INDEXES = (0, 1)
 
-# Primary key constraints are told by their names; the underscore stands for any character.
-PRIMARY_KEY_PATTERN = "PK_%"
+# The names that the source's own tools give primary keys; the underscore stands for any character.
+STANDARD_KEY_PATTERN = "PK_%"
+# The names that other tools and people give them, too.
+ANY_KEY_PATTERN = "(?i)^pk|_pk(ey)?$|^primary$"
 
 # The names and types of columns that record when a row was created or changed.
 CHANGE_COLUMN_NAMES = ("CreatedAt", "UpdatedAt", "created_at", "updated_at", "CreateDate", "ModifiedDate")
@@ -50,10 +54,21 @@ def in_column_order(value: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct("ordinal_position", value.alias("value"))))["value"]
 
 
-def primary_keys(keys: DataFrame) -> DataFrame:
+def is_primary_key() -> Column:
+    """Whether a key column is of a primary key: by the constraint's type if that is known, else by its name."""
+    by_name = F.col("ref_table").isNull() & F.col("constraint_name").rlike(ANY_KEY_PATTERN)
+    return F.coalesce(F.col("constraint_type") == "PRIMARY KEY", by_name)
+
+
+def has_standard_key_name() -> Column:
+    """Whether a key column's constraint is named as the source's own tools name primary keys."""
+    return F.col("constraint_name").like(STANDARD_KEY_PATTERN)
+
+
+def primary_keys(keys: DataFrame, is_primary: Callable[[], Column] = is_primary_key) -> DataFrame:
     """Each primary key constraint with its ``key_columns``, joined by commas in key order, and their number."""
     return (
-        keys.where(F.col("constraint_name").like(PRIMARY_KEY_PATTERN))
+        keys.where(is_primary())
         .groupBy(*TABLE_ID, "constraint_name")
         .agg(
             F.array_join(in_column_order(F.col("column_name")), ",").alias("key_columns"),
@@ -75,7 +90,7 @@ def split_candidates(columns: DataFrame, keys: DataFrame) -> DataFrame:
     instead of scanning the table once per split. Columns that cannot be null come next, then position decides.
     """
     leading = (
-        keys.where(F.col("constraint_name").like(PRIMARY_KEY_PATTERN) & (F.col("ordinal_position") == 1))
+        keys.where(is_primary_key() & (F.col("ordinal_position") == 1))
         .select(*TABLE_ID, "column_name", F.lit(True).alias("leads_key"))
         .distinct()
     )

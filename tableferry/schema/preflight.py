@@ -24,14 +24,16 @@ def check_tables(tables: DataFrame, columns: DataFrame, keys: DataFrame, partiti
     Blockers stop a migration: NO_COLUMNS (none are visible), TABLE_CLASH, COLUMN_CLASH and AUDIT_CLASH (names that
     collide in the lake), and UNKEYABLE (the warehouse cannot be keyed by the first column).
 
-    Warnings put it at risk: LONG_TEXT (values may not fit), UNKNOWN_TYPE (a column is loaded as plain text),
-    NO_PRIMARY_KEY (a stopped load must be resumed by whole rows) and UNSPLIT (a large table has a single reader).
+    Warnings put it at risk: LONG_TEXT (values may not fit), PRECISION (the standard type drops fractions of seconds),
+    UNKNOWN_TYPE (a column is loaded as plain text), NO_PRIMARY_KEY (a stopped load must be resumed by whole rows) and
+    UNSPLIT (a large table has a single reader).
     """
     traits = columns.groupBy(TABLE_ID).agg(
         (F.count("*") > F.count_distinct(F.lower("column_name"))).alias("column_clash"),
         F.bool_or(F.lower("column_name").isin(*AUDIT_COLUMNS)).alias("audit_clash"),
         F.min_by(has_type(*UNKEYABLE_TYPES), "ordinal_position").alias("unkeyable"),
         F.bool_or(loss_risk().isin("UNLIMITED", "WIDTH")).alias("long_text"),
+        F.bool_or(loss_risk() == "PRECISION").alias("precision"),
         F.bool_or(~has_type(*WAREHOUSE_TYPES)).alias("unknown_type"),
         F.bool_or(has_type(*INTEGER_TYPES)).alias("splittable"),
     )
@@ -50,6 +52,7 @@ def check_tables(tables: DataFrame, columns: DataFrame, keys: DataFrame, partiti
     warnings = _those_that_hold(
         {
             "LONG_TEXT": F.col("long_text"),
+            "PRECISION": F.col("precision"),
             "UNKNOWN_TYPE": F.col("unknown_type"),
             "NO_PRIMARY_KEY": F.col("keyed").isNull(),
             "UNSPLIT": ~F.col("splittable") & (F.col("row_count") > ROWS_PER_SPLIT),

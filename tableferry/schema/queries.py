@@ -20,8 +20,8 @@ def stats_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def primary_key_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Every source table's primary key columns, in key order."""
-    return inventory.primary_keys(read_table(spark, folder, "cat_keys"))
+    """The columns of every primary key that has a standard name, in key order."""
+    return inventory.primary_keys(read_table(spark, folder, "cat_keys"), inventory.has_standard_key_name)
 
 
 def datetime_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +64,7 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_drift_ddl(spark: SparkSession, folder: str) -> DataFrame:
     """The statements that add and drop the warehouse columns which the source has added and dropped."""
-    return drift.alter_statements(*read_tables(spark, folder, "cat_columns", "lake_tables"))
+    return drift.alter_statements(*read_tables(spark, folder, "cat_tables", "cat_columns", "wh_columns"))
 
 
 def preflight_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,15 +17,17 @@ findings AS (
     SELECT table_schema, table_name, 6, 'LONG_TEXT'
     FROM ({{tableferry.schema/lossy_type_audit}}) WHERE risk IN ('UNLIMITED', 'WIDTH')
     UNION
-    SELECT table_schema, table_name, 7, 'UNKNOWN_TYPE'
+    SELECT table_schema, table_name, 7, 'PRECISION' FROM ({{tableferry.schema/lossy_type_audit}}) WHERE risk = 'PRECISION'
+    UNION
+    SELECT table_schema, table_name, 8, 'UNKNOWN_TYPE'
     FROM mapped JOIN cat_columns USING (table_schema, table_name, ordinal_position)
     WHERE target_type = 'STRING'
       AND lower(data_type) NOT IN ('char', 'varchar', 'nchar', 'nvarchar', 'text', 'ntext', 'xml')
     UNION
-    SELECT table_schema, table_name, 8, 'NO_PRIMARY_KEY'
-    FROM sized ANTI JOIN ({{tableferry.schema/primary_key_columns}}) USING (table_schema, table_name)
+    SELECT table_schema, table_name, 9, 'NO_PRIMARY_KEY'
+    FROM sized ANTI JOIN ({{tableferry.schema/primary_key_parts}}) USING (table_schema, table_name)
     UNION
-    SELECT table_schema, table_name, 9, 'UNSPLIT'
+    SELECT table_schema, table_name, 10, 'UNSPLIT'
     FROM ({{tableferry.plans/catalog_split_plan}}) SEMI JOIN cat_columns USING (table_schema, table_name)
     WHERE split_column IS NULL AND row_count > 500000
 )

@@ -1,9 +1,9 @@
 WITH candidates AS (
     SELECT table_schema, table_name, ordinal_position, column_name,
            EXISTS (
-               SELECT 1 FROM cat_keys k
+               SELECT 1 FROM ({{tableferry.schema/primary_key_parts}}) k
                WHERE k.table_schema = c.table_schema AND k.table_name = c.table_name AND k.column_name = c.column_name
-                 AND k.ordinal_position = 1 AND k.constraint_name LIKE 'PK_%'
+                 AND k.ordinal_position = 1
            ) AS leads_key,
            c.is_nullable = 'YES' AS is_nullable
     FROM cat_columns c

@@ -45,8 +45,6 @@ WAREHOUSE_TYPES = {
     "json": "JSON",
 }
 FALLBACK_TYPE = "STRING"
-# Overrides for tables that must take every value: the source's tinyint runs from 0 to 255, the warehouse's is signed.
-LOSSLESS_TYPES = {"tinyint": "SMALLINT"}
 
 # Families of source types.
 NARROW_TEXT_TYPES = ("char", "varchar")
@@ -60,10 +58,16 @@ FRACTIONAL_TIME_TYPES = ("datetime", "datetime2")
 
 # The most bytes that a warehouse text column holds.
 MAX_TEXT_BYTES = 65_535
+# The most that it holds if it is declared with a size.
+MAX_VARCHAR_BYTES = 1_048_576
 # Sized text gets a fifth of its length as a safety margin, within these bounds.
 MIN_MARGIN = 50
 MAX_MARGIN = 500
 
+# Wider types for tables that must take every value. The source's tinyint runs from 0 to 255 while the warehouse's is
+# signed, and the warehouse's DATETIME has no fractions of a second.
+LOSSLESS_TYPES = {"tinyint": "SMALLINT", "datetime": "VARCHAR(26)", "datetime2": "VARCHAR(26)"}
+
 # The source type that stands for a Spark type when a table comes without declared types.
 _SOURCE_TYPE_OF = {
     "boolean": "bit",
@@ -91,23 +95,35 @@ def has_type(*types: str) -> Column:
     return F.lower("data_type").isin(*types)
 
 
-def target_type(overrides: Mapping[str, str] | None = None) -> Column:
-    """A catalogued column's warehouse type. ``overrides`` replaces entries of :data:`WAREHOUSE_TYPES`."""
+def target_type() -> Column:
+    """A catalogued column's warehouse type by the standard map."""
     length, precision = F.col("max_length"), F.col("numeric_precision")
     is_text = has_type(*NARROW_TEXT_TYPES, *UNICODE_TEXT_TYPES)
-    plain = F.create_map(*(F.lit(name) for pair in {**WAREHOUSE_TYPES, **(overrides or {})}.items() for name in pair))
     return first_label(
         (_sized("VARCHAR", _text_bytes_given()), is_text & (length > 0)),
         (FALLBACK_TYPE, is_text & (length < 0)),
         (_sized("VARBINARY", length), has_type(*BINARY_TYPES) & (length > 0)),
         (_sized("DECIMAL", precision, F.zeroifnull("numeric_scale")), has_type(*DECIMAL_TYPES) & (precision != 0)),
-        otherwise=F.coalesce(F.try_element_at(plain, F.lower("data_type")), F.lit(FALLBACK_TYPE)),
+        otherwise=F.coalesce(_looked_up(WAREHOUSE_TYPES), F.lit(FALLBACK_TYPE)),
+    )
+
+
+def lossless_type(overrides: Mapping[str, str] | None = None) -> Column:
+    """The type that the jobs create: :func:`target_type`, widened wherever it has a :func:`loss_risk`.
+
+    ``overrides`` names other warehouse types for some source types.
+    """
+    risk, widest = loss_risk(), F.lit(MAX_VARCHAR_BYTES)
+    widened = first_label(
+        (_sized("VARCHAR", F.least(_text_bytes_given() + _text_bytes_short(), widest)), risk == "WIDTH"),
+        (_sized("VARCHAR", widest), risk == "UNLIMITED"),
     )
+    return F.coalesce(_looked_up({**LOSSLESS_TYPES, **(overrides or {})}), widened, target_type())
 
 
-def map_types(columns: DataFrame, overrides: Mapping[str, str] | None = None) -> DataFrame:
+def map_types(columns: DataFrame) -> DataFrame:
     """Every column of a column catalogue with its warehouse type, ``target_type``."""
-    return columns.select(*COLUMN_ID, target_type(overrides).alias("target_type"))
+    return columns.select(*COLUMN_ID, target_type().alias("target_type"))
 
 
 def loss_risk() -> Column:
@@ -152,6 +168,11 @@ def declare_columns(spark: SparkSession, fields: Iterable[StructField]) -> DataF
     return small_frame(spark, [declare(*numbered) for numbered in enumerate(fields, 1)], _DECLARED_COLUMNS)
 
 
+def _looked_up(types: Mapping[str, str]) -> Column:
+    entries = F.create_map(*(F.lit(name) for pair in types.items() for name in pair))
+    return F.try_element_at(entries, F.lower("data_type"))
+
+
 def _text_bytes_given() -> Column:
     """The warehouse's bytes for sized text: its length, doubled for Unicode, plus the margin."""
     length = F.col("max_length").cast("bigint")

@@ -6,10 +6,11 @@ tell Spark their true size, so that it broadcasts one only if it is small.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any, NamedTuple
 
@@ -18,13 +19,10 @@ from pyspark.sql import functions as F
 
 from tableferry.errors import RequestError
 
-# Slices are made of files this many times smaller, so that they come out nearly full and are read in parallel.
-FILES_PER_SLICE = 6
-
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# The folders made so far inside the innermost scratch_scope, if there is one.
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+# What is to be cleared away when the innermost scratch_scope ends, if there is one.
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 class CountedRows(NamedTuple):
@@ -34,6 +32,25 @@ class CountedRows(NamedTuple):
     row_count: int
 
 
+class OwnFolders:
+    """The folders that one part of this run has made, and which it alone may therefore remove again."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def add(self, folders: Iterable[str]) -> None:
+        """Note folders that were just made."""
+        self._made.update(folders)
+
+    def remove_if_own(self, folder: str) -> None:
+        """Remove a folder if it was noted, and else leave it alone."""
+        if folder in self._made:
+            file_system, path = _locate(self._spark, folder)
+            file_system.delete(path, True)
+            self._made.remove(folder)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session's tasks all run in its own JVM."""
     master = spark.sparkContext.master
@@ -57,24 +74,26 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
+    if scope := _scope.get():
+        scope.callback(file_system.delete, path, True)
+        scope.callback(file_system.cancelDeleteOnExit, path)
     return file_system.makeQualified(path).toString()
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders that a block makes as soon as it ends. No DataFrame may outlive them."""
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for folder in made:
-            file_system, path = _locate(spark, folder)
-            file_system.cancelDeleteOnExit(path)
-            file_system.delete(path, True)
+
+
+def when_scratch_ends(action: Callable[[], None]) -> None:
+    """Run ``action`` just before the scratch folders made so far go: at the end of the scope or of the application."""
+    if scope := _scope.get():
+        scope.callback(action)
+    else:
+        atexit.register(action)
 
 
 @contextmanager
@@ -107,7 +126,7 @@ def stage(rows: DataFrame) -> DataFrame:
 def stage_outcome(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
     """Stage the rows that ``work`` returns, and remove everything that it staged on the way."""
     folder = scratch_folder(spark, "outcome")
-    with scratch_scope(spark):
+    with scratch_scope():
         return _write_and_read(work(), folder)
 
 
@@ -124,31 +143,6 @@ def stage_counted(rows: DataFrame) -> CountedRows:
     return CountedRows(staged, seen["row_count"])
 
 
-def stage_slices(rows: DataFrame, max_rows: int) -> list[CountedRows]:
-    """Stage ``rows`` and cut them into slices of at most ``max_rows``, each of which can be read on its own.
-
-    Slices are groups of files, so cutting needs no shuffle and no key, and cannot be thrown off by repeated rows.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "slices")
-    rows.write.mode("append").option("maxRecordsPerFile", max(1, max_rows // FILES_PER_SLICE)).parquet(folder)
-    reader = spark.read.schema(rows.schema)
-    file_rows = dict(reader.parquet(folder).groupBy(F.col("_metadata.file_name")).count().collect())
-
-    groups: list[list[str]] = []
-    room = 0
-    for name, count in sorted(file_rows.items()):
-        if count > room:
-            groups.append([])
-            room = max_rows
-        groups[-1].append(name)
-        room -= count
-    return [
-        CountedRows(reader.parquet(*(f"{folder}/{name}" for name in names)), sum(file_rows[name] for name in names))
-        for names in groups
-    ]
-
-
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -2,10 +2,11 @@
 
 Every write goes to a new folder, ``<table>/ferry_load=<id>``, and becomes visible only when that folder is added to
 the table as a partition. A write that fails or loses executors therefore leaves no trace in the table, even on an
-object store. A replacement is built as a second table over the wanted folders, which then takes over the name.
+object store. A full replacement is built as a second table, which then takes over the name. A partial one adds and
+drops only the partitions concerned, and one table property hides first the new ones and then the old.
 
-No file is ever overwritten or deleted. Folders that a table no longer uses stay behind for the storage's retention
-rules (see :meth:`CatalogTable.superseded_folders`), so do not run ``MSCK REPAIR`` on these tables.
+No file is ever overwritten. Folders that a table no longer uses stay behind for the storage's retention rules (see
+:meth:`CatalogTable.superseded_folders`), so do not run ``MSCK REPAIR`` on these tables.
 A table takes one writing job at a time.
 """
 
@@ -14,9 +15,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +27,10 @@ from pyspark.sql.types import DateType, StructType
 
 from tableferry.errors import NameClashError, RequestError, UnknownTableError
 from tableferry.functions.names import backquote
+from tableferry.functions.rows import row_hash
 from tableferry.operators.joins import rows_with_key, rows_without_key
-from tableferry.scratch import list_folder
+from tableferry.operators.slices import file_slices
+from tableferry.scratch import CountedRows, OwnFolders, list_folder
 from tableferry.sources.tables import LakeTable, Layout, Store, Table, WritableTable, WriteSettings, fit_columns
 
 # The partition columns, which readers of a table do not see. A Hive metastore cannot filter on names that start
@@ -36,11 +40,13 @@ DAY = "ferry_day"
 KEY_RANGE = "ferry_key_range"
 PARTITION_TYPES = {LOAD: "string", DAY: "date", KEY_RANGE: "bigint"}
 
-# Up to this many rows, any one day is small enough for a single task to write.
-SMALL_TABLE_ROWS = 250_000
+# The file size at which compaction aims.
+FILE_BYTES = 128 << 20
 
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 _LAYOUT_PROPERTY = "tableferry.layout"
+_HIDDEN_PROPERTY = "tableferry.hidden"
+_CHECKPOINT_PROPERTY = "tableferry.checkpoint"
 _STAGED = "_staged_"
 _RETIRED = "_retired_"
 
@@ -65,6 +71,7 @@ class CatalogStore(Store["CatalogTable"]):
         super().__init__(spark)
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self.written = OwnFolders(spark)
 
     def namespace(self, schema: str) -> str:
         """The catalogue's name for a schema."""
@@ -86,6 +93,7 @@ class CatalogTable(WritableTable, LakeTable):
 
     def __init__(self, store: CatalogStore, schema: str, name: str) -> None:
         super().__init__(store.spark, schema.lower(), name.lower())
+        self._written = store.written
         self._namespace = backquote(store.namespace(schema))
         self._namespace_folder = f"{store.root}/{catalog_name(schema)}"
         self._retired = f"{self._namespace}.{_RETIRED}{catalog_name(name)}"
@@ -98,6 +106,15 @@ class CatalogTable(WritableTable, LakeTable):
     def read(self) -> DataFrame:
         return self._stored().drop(*PARTITION_TYPES)
 
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        layout = self.layout()
+        if not (layout and layout.column in keys.columns):
+            return super().read_near(keys)
+        return _rows_in(self._stored(), layout, _partitions_of_keys(self._partitions(), layout, keys))
+
+    def slices(self, max_rows: int) -> Iterator[CountedRows]:
+        return file_slices(self.read(), max_rows)
+
     def read_with_day(self, name: str = "lake_day") -> DataFrame:
         """All rows with the day under which each is stored, which is null if the table is not stored by day."""
         stored = self._stored()
@@ -114,63 +131,106 @@ class CatalogTable(WritableTable, LakeTable):
         days = {path.partition(f"/{DAY}=")[2] for path in self._partitions()}
         return sorted(days - {"", _NULL_PART})
 
+    def day_files(self) -> DataFrame:
+        """``(lake_day, files, bytes)``: the data files of each stored day."""
+        files = self.read_with_day().select("lake_day", "_metadata.file_path", "_metadata.file_size").distinct()
+        return files.groupBy("lake_day").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+
     def layout(self) -> Layout | None:
         """How the table is divided, if at all."""
-        saved = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._current()}").collect()).get(_LAYOUT_PROPERTY)
+        saved = self._property(_LAYOUT_PROPERTY)
         return Layout(**json.loads(saved)) if saved else None
 
     def create(self, columns: StructType, *, layout: Layout | None = None, origin: Table | None = None) -> None:
         if not self.exists():
             self._define(self.identifier, columns, layout, [LOAD], self.folder)
 
-    def append(self, rows: DataFrame, settings: WriteSettings = WriteSettings()) -> None:
+    def append(self, rows: DataFrame, settings: WriteSettings = WriteSettings(), row_count: int | None = None) -> None:
         rows = fit_columns(rows, self._loadable().drop(*PARTITION_TYPES).schema)
-        self._attach(self._current(), self._write(rows, self.layout(), writers=settings.writers))
+        self._attach(self._current(), self._write(rows, self.layout(), settings.writers))
 
     def truncate(self) -> None:
         self._publish(self.columns(), self.layout(), [])
 
-    def replace(self, rows: DataFrame, layout: Layout | None = None, row_count: int | None = None) -> None:
-        self._publish(rows.schema, layout, self._write(rows, layout, row_count=row_count))
+    def replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
+        self._publish(rows.schema, layout, self._write(rows, layout))
 
     def replace_matching(
         self, keys: DataFrame, rows: DataFrame | None = None, settings: WriteSettings = WriteSettings()
     ) -> None:
-        """Only the partitions that can hold one of the keys are rewritten; the others keep their files."""
-        stored, layout, partitions = self._loadable(), self.layout(), self._partitions()
-        touched = self._touched(stored, layout, partitions, keys)
-        remaining = stored.where(_partition_path(layout).isin(sorted(touched))).drop(*PARTITION_TYPES)
-        columns = remaining.schema
+        """Only the partitions that can hold one of the keys are rewritten; the others keep their files.
+
+        If nothing remains of them, they are just detached. A rewrite is no load, so it is not held to few writers.
+        """
+        stored, layout = self._loadable(), self.layout()
+        touched = self._touched(stored, layout, keys)
+        remaining = _rows_in(stored, layout, touched)
         if not touched or _are_whole_days(keys, layout):
             remaining = remaining.limit(0)
         else:
             remaining = rows_without_key(remaining, keys, keys.columns)
-        replacement = remaining if rows is None else remaining.union(fit_columns(rows, columns))
-        written = self._write(replacement, layout, writers=settings.writers)
-        self._publish(columns, layout, [path for path in partitions if path not in touched] + written)
+        if rows is not None:
+            written = self._write(remaining.union(fit_columns(rows, remaining.schema)), layout)
+        else:
+            written = [] if remaining.isEmpty() else self._write(remaining, layout)
+        self._swap(touched, written)
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> int:
+        """Merge the files of each day that has more than its bytes need at ``file_bytes`` a file; count those days.
 
-    def stream_writer(self, rows: DataFrame, layout: Layout) -> DataStreamWriter:
+        The replaced files are removed if this store wrote them. Those of earlier runs may still have readers, and are
+        left to the storage's retention rules like all :meth:`superseded_folders`.
+        """
+        layout = self.layout()
+        if not (layout and layout.by_day) or file_bytes < 1:
+            raise RequestError(f"compacting {self} needs a table that is stored by day, and a positive file size")
+        wanted = F.ceil(F.col("bytes") / file_bytes)
+        crowded = self.day_files().where(F.col("files") > wanted).select(_level(DAY, F.col("lake_day")), wanted)
+        files_wanted = dict(crowded.collect())
+        if not files_wanted:
+            return 0
+        replaced = [path for path in self._partitions() if path.split("/")[-1] in files_wanted]
+        rows = _rows_in(self._loadable(), layout, replaced).withColumn(DAY, layout.part())
+        files = F.create_map(*map(F.lit, chain.from_iterable(files_wanted.items())))[_level(DAY, F.col(DAY))]
+        tasks = max(self.spark.sparkContext.defaultParallelism, sum(files_wanted.values()) - len(files_wanted))
+        dealt = rows.repartition(tasks, DAY, F.pmod(row_hash(rows.columns), files))
+        self._swap(replaced, self._write_as_dealt(dealt, DAY))
+        for path in replaced:
+            self._written.remove_if_own(f"{self.folder}/{path}")
+        return len(files_wanted)
+
+    def stream_writer(self, rows: DataFrame, layout: Layout, checkpoint: str) -> DataStreamWriter:
         """A writer that feeds the table from a stream, creating it if absent.
 
         Spark's file sink lists each batch's files in a log, so a replayed batch adds nothing. Readers go by that
-        log alone, which is why such a table takes no other loads.
+        log alone, which is why such a table takes no other loads. The log knows batches only by their numbers, so
+        it would skip those of any ``checkpoint`` but the one with which the table began.
         """
-        folder = f"{self.folder}/stream"
+        folder, checkpoint = f"{self.folder}/stream", checkpoint.rstrip("/")
         if not self.exists():
             self._define(self.identifier, rows.schema, layout, [], folder)
         elif LOAD in self._stored().columns:
             raise RequestError(f"{self} was written in batches and cannot be fed by a stream")
+        if list_folder(self.spark, f"{folder}/_spark_metadata"):
+            own = self._property(_CHECKPOINT_PROPERTY) or checkpoint
+            if own != checkpoint or not list_folder(self.spark, f"{checkpoint}/offsets"):
+                raise RequestError(f"{self} can only be fed further from the intact checkpoint {own}")
+        self._set_property(_CHECKPOINT_PROPERTY, checkpoint)
         part = _part_column(layout)
         return rows.withColumn(part, layout.part()).writeStream.format("parquet").partitionBy(part).options(path=folder)
 
     def superseded_folders(self) -> list[str]:
-        """The folders of loads that the table no longer uses, or never used because they failed.
+        """The folders of loads, days or ranges that the table no longer uses, or never used because they failed.
 
         A load that is still being written is among them, so ask while no job writes to the table.
         """
-        loads = [entry for entry in list_folder(self.spark, self.folder) if entry.startswith(f"{LOAD}=")]
-        used = {path.split("/")[0] for path in self._partitions()}
-        return [f"{self.folder}/{load}" for load in loads if load not in used]
+        used = set(self._partitions())
+        used_loads = {path.split("/")[0] for path in used}
+        unused = []
+        for load in (entry for entry in list_folder(self.spark, self.folder) if entry.startswith(f"{LOAD}=")):
+            parts = [f"{load}/{entry}" for entry in list_folder(self.spark, f"{self.folder}/{load}") if "=" in entry]
+            unused += [path for path in parts if path not in used] if load in used_loads else [load]
+        return [f"{self.folder}/{path}" for path in unused]
 
     def _current(self) -> str:
         """The table's identifier. A replacement that was killed between its two renames leaves it retired."""
@@ -179,10 +239,18 @@ class CatalogTable(WritableTable, LakeTable):
                 return name
         raise UnknownTableError(f"no table {self}")
 
+    def _property(self, name: str) -> str:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._current()}").collect()).get(name, "")
+
+    def _set_property(self, name: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._current()} SET TBLPROPERTIES ({_text(name)} = {_text(value)})")
+
     def _stored(self) -> DataFrame:
         name = self._current()
         stored = self.spark.table(name)
         if LOAD in stored.columns:
+            if hidden := self._property(_HIDDEN_PROPERTY).split():
+                stored = stored.where(~_partition_path(self.layout()).isin(hidden))
             # Given any partition filter, Spark sizes the table by its files instead of assuming that it is huge.
             return stored.where(F.col(LOAD).isNotNull())
         self.spark.catalog.refreshTable(name)
@@ -195,42 +263,34 @@ class CatalogTable(WritableTable, LakeTable):
         return stored
 
     def _partitions(self) -> list[str]:
-        return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self._current()}").collect()]
+        hidden = set(self._property(_HIDDEN_PROPERTY).split())
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._current()}").collect()
+        return [row.partition for row in listed if row.partition not in hidden]
 
-    @staticmethod
-    def _touched(stored: DataFrame, layout: Layout | None, partitions: Sequence[str], keys: DataFrame) -> set[str]:
+    def _touched(self, stored: DataFrame, layout: Layout | None, keys: DataFrame) -> list[str]:
         """The partitions that can hold one of the keys: told from the keys alone if the layout follows them."""
-        if len(partitions) <= 1 and layout is None:
-            return set(partitions)
         if layout and layout.column in keys.columns:
-            parts = {part for (part,) in keys.select(_level(_part_column(layout), layout.part())).distinct().collect()}
-            return {path for path in partitions if path.split("/")[1] in parts}
+            return _partitions_of_keys(self._partitions(), layout, keys)
         matching = rows_with_key(stored, keys, keys.columns)
-        return {path for (path,) in matching.select(_partition_path(layout)).distinct().collect()}
+        return [path for (path,) in matching.select(_partition_path(layout)).distinct().collect()]
 
-    def _write(
-        self, rows: DataFrame, layout: Layout | None, writers: int | None = None, row_count: int | None = None
-    ) -> list[str]:
+    def _write(self, rows: DataFrame, layout: Layout | None, writers: int | None = None) -> list[str]:
         """Write a new load and return its partitions."""
         _refuse_partition_names(rows.columns)
-        load = f"{LOAD}={uuid.uuid4().hex}"
-        folder = f"{self.folder}/{load}"
         if layout is None:
-            (rows.coalesce(writers) if writers else rows).write.parquet(folder)
-            return [load]
-
+            return self._write_as_dealt(rows.coalesce(writers) if writers else rows)
         part = _part_column(layout)
         rows = rows.withColumn(part, layout.part())
-        if writers:
-            rows = rows.coalesce(writers)
-        elif row_count is not None and row_count <= SMALL_TABLE_ROWS:
-            # Opening files is the main cost here, and rebalancing would leave all of it to one or two tasks.
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, part)
-        else:
-            # Rebalancing gathers each day in as few files as its size allows, and splits a huge day over many tasks.
-            rows = rows.hint("rebalance", part)
-        rows.write.partitionBy(part).parquet(folder)
-        return [f"{load}/{entry}" for entry in list_folder(self.spark, folder) if entry.startswith(f"{part}=")]
+        # Rebalancing gathers each day in as few files as its size allows, and splits a huge day over many tasks.
+        return self._write_as_dealt(rows.coalesce(writers) if writers else rows.hint("rebalance", part), part)
+
+    def _write_as_dealt(self, rows: DataFrame, *parts: str) -> list[str]:
+        load = f"{LOAD}={uuid.uuid4().hex}"
+        rows.write.partitionBy(*parts).parquet(f"{self.folder}/{load}")
+        entries = list_folder(self.spark, f"{self.folder}/{load}") if parts else []
+        written = [f"{load}/{entry}" for entry in entries if "=" in entry] if parts else [load]
+        self._written.add(f"{self.folder}/{path}" for path in written)
+        return written
 
     def _define(self, name: str, columns: StructType, layout: Layout | None, outer: list[str], folder: str) -> None:
         _refuse_partition_names(columns.names)
@@ -249,6 +309,16 @@ class CatalogTable(WritableTable, LakeTable):
         if partitions:
             self.spark.sql(f"ALTER TABLE {name} ADD " + " ".join(map(_partition_clause, partitions)))
 
+    def _swap(self, dropped: Collection[str], added: Sequence[str]) -> None:
+        """Exchange some partitions in one step. Those that a killed exchange left hidden are dropped on the way."""
+        left_over = self._property(_HIDDEN_PROPERTY).split()
+        self._set_property(_HIDDEN_PROPERTY, " ".join([*left_over, *added]))
+        self._attach(self._current(), added)
+        self._set_property(_HIDDEN_PROPERTY, " ".join([*left_over, *dropped]))
+        if clauses := ", ".join(map(_partition_clause, [*left_over, *dropped])):
+            self.spark.sql(f"ALTER TABLE {self._current()} DROP IF EXISTS {clauses}")
+            self._set_property(_HIDDEN_PROPERTY, "")
+
     def _publish(self, columns: StructType, layout: Layout | None, partitions: Sequence[str]) -> None:
         """Make the table consist of exactly these columns and partitions."""
         staged = f"{self._namespace}.{_STAGED}{uuid.uuid4().hex}"
@@ -266,6 +336,15 @@ def _refuse_partition_names(names: Sequence[str]) -> None:
         raise NameClashError(f"columns {taken} are named like the store's partition columns")
 
 
+def _rows_in(stored: DataFrame, layout: Layout | None, partitions: Sequence[str]) -> DataFrame:
+    return stored.where(_partition_path(layout).isin(list(partitions))).drop(*PARTITION_TYPES)
+
+
+def _partitions_of_keys(partitions: Sequence[str], layout: Layout, keys: DataFrame) -> list[str]:
+    parts = {part for (part,) in keys.select(_level(_part_column(layout), layout.part())).distinct().collect()}
+    return [path for path in partitions if path.split("/")[-1] in parts]
+
+
 def _are_whole_days(keys: DataFrame, layout: Layout | None) -> bool:
     """Whether each key stands for one stored day, so that nothing of a touched day remains."""
     key, *others = keys.schema

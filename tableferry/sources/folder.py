@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import UnknownTableError
-from tableferry.scratch import list_folder
+from tableferry.operators.slices import file_slices
+from tableferry.scratch import CountedRows, list_folder
 from tableferry.sources.tables import Store, Table
 
 SUFFIX = ".parquet"
@@ -27,6 +28,10 @@ class FolderTable(Table):
     def read(self) -> DataFrame:
         return self._rows
 
+    def slices(self, max_rows: int) -> Iterator[CountedRows]:
+        rows, is_partitioned = self.read(), any("=" in entry for entry in list_folder(self.spark, self._path))
+        return file_slices(rows, max_rows, **({"basePath": self._path} if is_partitioned else {}))
+
     @cached_property
     def _rows(self) -> DataFrame:
         if self._path is None:

@@ -30,7 +30,7 @@ def write_lake_table(table: LakeTable, rows: DataFrame, row_count: int | None =
     if row_count is None:
         row_count = rows.count()
     day_column = choose_day_column(rows.schema) if row_count > UNDIVIDED_ROWS else None
-    table.replace(rows, Layout(day_column) if day_column else None, row_count)
+    table.replace(rows, Layout(day_column) if day_column else None)
     return day_column
 
 

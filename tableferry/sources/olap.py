@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cached_property, partial
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tableferry.errors import RequestError
+from tableferry.functions.names import column
+from tableferry.functions.times import whole_seconds
 from tableferry.schema.audit import AUDIT_COLUMNS
+from tableferry.schema.conform import is_refused
 from tableferry.schema.ddl import create_statements
-from tableferry.schema.types import LOSSLESS_TYPES, declare_columns
+from tableferry.schema.types import declare_columns, lossless_type
 from tableferry.sources.jdbc import JdbcStore, JdbcTable
 from tableferry.sources.tables import Table
 
@@ -29,13 +36,17 @@ class OlapTable(JdbcTable):
     """One table of an :class:`OlapWarehouse`."""
 
     def create_statement(self, columns: StructType, origin: Table | None = None) -> str:
-        """Columns are sized by the source's declared types if it has any, else by their Spark types."""
+        """Columns are sized by the source's declared types if it has any, else by their Spark types.
+
+        They are wider than the standard map's wherever that could lose values.
+        """
         declared = origin.declared_columns() if origin else None
         if declared is None:
             declared = declare_columns(self.spark, [field for field in columns if field.name not in AUDIT_COLUMNS])
         declared = declared.withColumns({"table_schema": F.lit(self.schema), "table_name": F.lit(self.name)})
         audit = [name for name in AUDIT_COLUMNS if name in columns.names]
-        statement = create_statements(declared, overrides=LOSSLESS_TYPES, audit_columns=audit).first()
+        column_type = partial(lossless_type, self.store.database.column_types)
+        statement = create_statements(declared, column_type=column_type, audit_columns=audit).first()
         if statement is None:
             raise RequestError(f"no columns found for {origin or self}")
         return statement.ddl
@@ -45,3 +56,22 @@ class OlapTable(JdbcTable):
         kept = f"SELECT {names} FROM {self.identifier} WHERE NOT {matches}"
         added = f" UNION ALL SELECT {names} FROM {staged_rows}" if staged_rows else ""
         return [f"INSERT OVERWRITE {self.identifier} ({names}) {kept}{added}"]
+
+    def takeover_statements(self, fresh: JdbcTable) -> list[str]:
+        return [f"ALTER TABLE {self.identifier} SWAP WITH {self._quote(fresh.name)}", f"DROP TABLE {fresh.identifier}"]
+
+    @cached_property
+    def column_types(self) -> dict[str, str]:
+        """The warehouse's own type of each column, by lower-cased name."""
+        schema, name = map(self.store.dialect.text, (self.schema, self.name))
+        declared = self.store.query(
+            "SELECT COLUMN_NAME, COLUMN_TYPE FROM information_schema.columns"
+            f" WHERE TABLE_SCHEMA = {schema} AND TABLE_NAME = {name}"
+        )
+        return {column_name.lower(): kind.upper().replace(" ", "") for column_name, kind in declared.collect()}
+
+    def _misfits(self, given: StructField, own: StructField) -> Iterator[Column]:
+        """Spark's types show neither the byte limits of text nor that DATETIME drops fractions."""
+        yield from super()._misfits(given, own)
+        value, kind = column(given.name), self.column_types[own.name.lower()]
+        yield value != whole_seconds(value) if kind == "DATETIME" else is_refused(value, kind)

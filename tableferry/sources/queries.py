@@ -7,10 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.frames import union_all
 from tableferry.functions.names import lake_namespace
 from tableferry.functions.numbers import control_total
+from tableferry.schema.audit import MIGRATED_AT
+from tableferry.scratch import stage
 from tableferry.sources.lake import scan_days, write_lake_table
 from tableferry.sources.snapshot import TARGET_SCHEMA, read_table
+from tableferry.sources.tables import Layout
 from tableferry.sources.working_copy import WorkingCopy
 
 NAMESPACE = lake_namespace(TARGET_SCHEMA)
@@ -37,6 +41,22 @@ def lake_replace(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def compact_lake_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact a ledger that was appended to the lake load by load, and return each day's totals and files."""
+    loaded = read_table(spark, folder, "wh_ledger")
+    table = WorkingCopy(spark).replay_loads(NAMESPACE, "ledger", loaded, Layout("posting_date"))
+    before = stage(table.day_files().toDF("lake_day", "files_before", "bytes_before"))
+    table.compact()
+
+    totals = table.read_with_day().groupBy("lake_day").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(F.struct(MIGRATED_AT)).alias("loads"),
+        control_total(F.col("amount")).alias("amount_total"),
+    )
+    measures = union_all([totals, before, table.day_files().select("lake_day", F.col("files").alias("files_after"))])
+    return measures.groupBy("lake_day").agg(*(F.max(name).alias(name) for name in measures.columns[1:]))
+
+
 def lake_scan_days(spark: SparkSession, folder: str) -> DataFrame:
     """Write the activity log to the lake, and read March 2025 back under names in another case."""
     lake = WorkingCopy(spark)

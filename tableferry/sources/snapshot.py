@@ -34,12 +34,13 @@ COLUMNS = {
     ),
     "cat_keys": (
         "table_schema string, table_name string, constraint_name string, column_name string, ordinal_position int,"
-        " ref_schema string, ref_table string"
+        " ref_schema string, ref_table string, constraint_type string"
     ),
     "cat_partitions": "partition_id bigint, object_id bigint, index_id int, partition_number int, row_count bigint",
     # The catalogues of lake and warehouse. A null count is unknown.
     "lake_tables": "lake_schema string, table_name string, row_count bigint, column_names array<string>",
     "wh_tables": "table_schema string, table_name string, table_rows bigint",
+    "wh_columns": "table_schema string, table_name string, column_name string, ordinal_position int",
     # One result per table and run of past jobs; reports may repeat a result.
     "run_results": (
         "job_id bigint, source_schema string, table_name string, lake_only boolean, status string, attempts int,"

@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 from typing import TYPE_CHECKING, Any, Generic, NamedTuple, Self, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from tableferry.errors import RequestError, UnknownTableError
 from tableferry.functions.names import column
 from tableferry.functions.numbers import floor_div
 from tableferry.functions.rows import all_of
+from tableferry.operators.slices import staged_slices
 from tableferry.schema.audit import AUDIT_COLUMNS
+from tableferry.scratch import CountedRows
 
 if TYPE_CHECKING:
     from tableferry.plans.splits import SplitPlan
 
-# Key ranges share parts in rotation beyond this number, so that scattered keys cannot get a folder each.
-MAX_KEY_PARTS = 4096
+# Tables with an integer key are stored in ranges of about this many rows, so that a repair rewrites only its own.
+ROWS_PER_RANGE = 1_000_000
 
 
 class Extent(NamedTuple):
@@ -51,6 +55,13 @@ class Layout:
     column: str
     key_width: int | None = None
 
+    @classmethod
+    def for_keys(cls, key: str, extent: Extent) -> Layout:
+        """Ranges of an integer key that hold ``ROWS_PER_RANGE`` rows on average, however sparse the keys are."""
+        span = 0 if extent.least is None else extent.greatest - extent.least + 1
+        width = max(ROWS_PER_RANGE, span * ROWS_PER_RANGE // max(extent.row_count, 1))
+        return cls(key, min(width, 2**62))
+
     @property
     def by_day(self) -> bool:
         return self.key_width is None
@@ -58,7 +69,7 @@ class Layout:
     def part(self) -> Column:
         """The day or range that a row belongs to."""
         value = column(self.column)
-        return value.cast("date") if self.by_day else F.pmod(floor_div(value, self.key_width), F.lit(MAX_KEY_PARTS))
+        return value.cast("date") if self.by_day else floor_div(value, self.key_width)
 
 
 class Table(ABC):
@@ -86,6 +97,20 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """All rows, read in parallel as far as the store allows."""
 
+    def read_by(self, keys: Sequence[str]) -> DataFrame:
+        """All rows, for a job that goes by ``keys``. A store that must split its reads splits them by one of these."""
+        return self.read()
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """At least the rows that have a value of the one column of ``keys``; others are spared where that is cheap."""
+        value = column(keys.columns[0])
+        least, greatest = keys.select(F.min(value), F.max(value)).first()
+        return self.read_by(keys.columns).where(value.between(least, greatest) | value.isNull())
+
+    def slices(self, max_rows: int) -> Iterator[CountedRows]:
+        """All rows in slices of at most ``max_rows``. A table of Parquet files needs no copy for that."""
+        return staged_slices(self.read(), max_rows)
+
     def extract(self, plan: SplitPlan | None) -> DataFrame:
         """All rows, read in the plan's splits or, without one, in a single request. Files need no plan."""
         return self.read()
@@ -102,6 +127,16 @@ class Table(ABC):
         """The exact number of rows, or of those whose named columns hold the given texts."""
         return self.read().where(all_of(column(name) == text for name, text in equal.items())).count()
 
+    def count_by(self, name: str) -> dict[str | None, int]:
+        """The number of rows for each text in a column that has few, such as an audit column."""
+        return dict(self.read().groupBy(column(name)).count().collect())
+
+    def key_layout(self, keys: Sequence[str] = ()) -> Layout | None:
+        """Ranges in which to store a copy: of the first integer column among ``keys``, or else of the table."""
+        integers = [field.name.lower() for field in self.columns() if isinstance(field.dataType, IntegralType)]
+        key = next((name for name in (*map(str.lower, keys), *integers) if name in integers), None)
+        return None if key is None else Layout.for_keys(key, self.extent(key))
+
     def extent(self, key: str) -> Extent:
         """The row count and the bounds of a column, in one pass."""
         return Extent(*self.read().select(F.count("*"), F.min(column(key)), F.max(column(key))).first())
@@ -121,9 +156,23 @@ class WritableTable(Table):
         their columns by its declared types.
         """
 
+    def check_fit(self, rows: DataFrame) -> None:
+        """Raise :class:`RequestError` unless the table can hold ``rows`` unchanged. Only columns at risk are read."""
+        columns, given = self.columns(), {field.name.lower(): field for field in rows.schema}
+        fit_columns(rows, columns)
+        pairs = ((given[own.name.lower()], own) for own in columns if own.name.lower() in given)
+        tests = [(field.name, misfit) for field, own in pairs for misfit in self._misfits(field, own)]
+        counts = rows.select([F.count_if(misfit) for _, misfit in tests]).first() if tests else ()
+        if unfit := {name: count for (name, _), count in zip(tests, counts, strict=True) if count}:
+            raise RequestError(f"{self} would refuse or change this many values: {unfit}")
+
+    def loading(self) -> AbstractContextManager:
+        """A block of many appends, between which the store may keep what it has set up."""
+        return nullcontext()
+
     @abstractmethod
-    def append(self, rows: DataFrame, settings: WriteSettings = WriteSettings()) -> None:
-        """Add rows, matched to the table's columns by :func:`fit_columns`."""
+    def append(self, rows: DataFrame, settings: WriteSettings = WriteSettings(), row_count: int | None = None) -> None:
+        """Add rows, matched to the table's columns by :func:`fit_columns`. Pass ``row_count`` if it is known."""
 
     @abstractmethod
     def truncate(self) -> None:
@@ -138,12 +187,18 @@ class WritableTable(Table):
         Null equals null. Both frames may be read more than once, so stage them if they are costly.
         """
 
+    def _misfits(self, given: StructField, own: StructField) -> Iterator[Column]:
+        """Conditions under which a value of the ``given`` column would not survive in the table's ``own``."""
+        if given.dataType.simpleString() != own.dataType.simpleString():
+            value = column(given.name)
+            yield ~value.try_cast(own.dataType).try_cast(given.dataType).eqNullSafe(value)
+
 
 class LakeTable(Table):
     """A table that is refreshed in full and may be stored by day."""
 
     @abstractmethod
-    def replace(self, rows: DataFrame, layout: Layout | None = None, row_count: int | None = None) -> None:
+    def replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Create the table or replace its rows and columns. If this fails, the earlier version stays readable."""
 
     def read_days(self, day_column: str, first: date, last: date) -> DataFrame:
@@ -164,6 +219,10 @@ class Store(ABC, Generic[AnyTable]):
     def list_tables(self, schema: str) -> list[str]:
         """The names of a schema's tables in code point order; none if the schema is absent."""
 
+    def spellings(self, schema: str, name: str) -> list[str]:
+        """The schema's tables that have this name in any case."""
+        return [listed for listed in self.list_tables(schema) if listed.lower() == name.lower()]
+
     @abstractmethod
     def table(self, schema: str, name: str) -> AnyTable:
         """A handle on one table."""

@@ -48,7 +48,7 @@ class TransactionalTable(LakeTable):
     def read(self) -> DataFrame:
         return self.spark.table(self.identifier)
 
-    def replace(self, rows: DataFrame, layout: Layout | None = None, row_count: int | None = None) -> None:
+    def replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._lake.namespace(self.schema)}")
         writer = rows.writeTo(self.identifier)
         if self._lake.table_format:

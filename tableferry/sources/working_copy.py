@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.errors import NameClashError
-from tableferry.scratch import scratch_folder
+from tableferry.operators.slices import staged_slices
+from tableferry.schema.audit import MIGRATED_AT
+from tableferry.scratch import CountedRows, scratch_folder, when_scratch_ends
 from tableferry.sources.catalog import LOAD, PARTITION_TYPES, CatalogStore, CatalogTable
 from tableferry.sources.tables import Layout
 
@@ -24,6 +26,13 @@ class WorkingCopy(CatalogStore):
     def __init__(self, spark: SparkSession) -> None:
         super().__init__(spark, scratch_folder(spark, "copy"), prefix=f"copy_{uuid.uuid4().hex[:12]}_")
         self._adopted: dict[tuple[str, str], CatalogTable] = {}
+        when_scratch_ends(self.discard)
+
+    def discard(self) -> None:
+        """Take the store's namespaces out of the catalogue, where they would else outlive their files."""
+        if SparkSession.getActiveSession() is not None:
+            for (namespace,) in self.spark.sql(f"SHOW NAMESPACES LIKE '{self.prefix}*'").collect():
+                self.spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
 
     def adopt(self, schema: str, name: str, rows: DataFrame) -> AdoptedTable:
         """Create a table that starts with ``rows``. They are read where they lie, and neither copied nor changed."""
@@ -34,6 +43,14 @@ class WorkingCopy(CatalogStore):
         self._adopted[table.schema, table.name] = table
         return table
 
+    def replay_loads(self, schema: str, name: str, rows: DataFrame, layout: Layout | None = None) -> CatalogTable:
+        """Create a table by appending ``rows`` load by load, as told by their ``migrated_at``."""
+        table = self.table(schema, name)
+        table.create(rows.schema, layout=layout)
+        for (stamp,) in rows.select(MIGRATED_AT).distinct().toLocalIterator():
+            table.append(rows.where(F.col(MIGRATED_AT).eqNullSafe(stamp)))
+        return table
+
     def table(self, schema: str, name: str) -> CatalogTable:
         return self._adopted.get((schema.lower(), name.lower())) or super().table(schema, name)
 
@@ -49,6 +66,9 @@ class AdoptedTable(CatalogTable):
         """All rows, with a column that is true for those written since the table was adopted."""
         return self._stored().withColumn(name, F.col(LOAD) != _ADOPTED_LOAD).drop(*PARTITION_TYPES)
 
+    def slices(self, max_rows: int) -> Iterator[CountedRows]:
+        return staged_slices(self.read(), max_rows)
+
     def _stored(self) -> DataFrame:
         own = super()._stored()
         return own if self._rows is None else own.unionByName(self._rows)
@@ -56,7 +76,11 @@ class AdoptedTable(CatalogTable):
     def _partitions(self) -> list[str]:
         return super()._partitions() + ([] if self._rows is None else [_ADOPTED_PARTITION])
 
-    def _publish(self, columns: StructType, layout: Layout | None, partitions: Sequence[str]) -> None:
-        super()._publish(columns, layout, [path for path in partitions if path != _ADOPTED_PARTITION])
-        if _ADOPTED_PARTITION not in partitions:
+    def _swap(self, dropped: Collection[str], added: Sequence[str]) -> None:
+        super()._swap([path for path in dropped if path != _ADOPTED_PARTITION], added)
+        if _ADOPTED_PARTITION in dropped:
             self._rows = None
+
+    def _publish(self, columns: StructType, layout: Layout | None, partitions: Sequence[str]) -> None:
+        super()._publish(columns, layout, partitions)
+        self._rows = None

@@ -12,9 +12,6 @@ from tableferry.functions.names import columns
 from tableferry.scratch import scratch_scope, stage
 from tableferry.sources.tables import Layout, WritableTable
 
-# Tables that are updated by key are stored in ranges of this many keys, so that a batch rewrites only its own.
-KEYS_PER_RANGE = 1_000_000
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -42,7 +39,7 @@ def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame], None]) -> Data
     """A writer that computes each batch once and hands it over. A batch may come twice, so ``handle`` must not mind."""
 
     def handle_staged(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(rows.sparkSession):
+        with scratch_scope():
             handle(stage(batch))
 
     return rows.writeStream.foreachBatch(handle_staged)

@@ -15,8 +15,8 @@ from tableferry.operators.versions import ChangeTime, greatest_row_per_key
 from tableferry.schema.audit import MIGRATED_AT, AuditStamp, prepare_extract
 from tableferry.sources.catalog import CatalogTable
 from tableferry.sources.lake import choose_day_column
-from tableferry.sources.tables import Layout, WritableTable, WriteSettings
-from tableferry.streaming.feeds import KEYS_PER_RANGE, StreamRun, for_each_batch
+from tableferry.sources.tables import ROWS_PER_RANGE, Layout, WritableTable, WriteSettings
+from tableferry.streaming.feeds import StreamRun, for_each_batch
 
 
 def ingest_to_lake(arrivals: DataFrame, table: CatalogTable, source_schema: str, run: StreamRun) -> StreamingQuery:
@@ -29,11 +29,16 @@ def ingest_to_lake(arrivals: DataFrame, table: CatalogTable, source_schema: str,
     if day_column is None:
         raise RequestError(f"the rows for {table} have no date or timestamp column to store them by")
     batch_time = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), ISO_FORMAT)
-    return run.start(table.stream_writer(rows.withColumn(MIGRATED_AT, batch_time), Layout(day_column)))
+    return run.start(table.stream_writer(rows.withColumn(MIGRATED_AT, batch_time), Layout(day_column), run.checkpoint))
 
 
 def append_new_keys(
-    arrivals: DataFrame, warehouse: WritableTable, key: str, source_schema: str, run: StreamRun
+    arrivals: DataFrame,
+    warehouse: WritableTable,
+    key: str,
+    source_schema: str,
+    run: StreamRun,
+    keys_per_range: int = ROWS_PER_RANGE,
 ) -> StreamingQuery:
     """Append one row for each arriving key that the warehouse lacks.
 
@@ -41,37 +46,37 @@ def append_new_keys(
     """
 
     def append(batch: DataFrame) -> None:
-        count, nearby = _rows_near(batch, warehouse, key)
-        if count:
+        if count := batch.count():
+            nearby = warehouse.read_near(batch.select(column(key)))
             new = greatest_row_per_key(rows_without_key(batch, nearby, [key], count), [key])
             send_rows(warehouse, prepare_extract(new, AuditStamp.now(source_schema)), WriteSettings())
 
-    warehouse.create(prepare_extract(arrivals, AuditStamp.now(source_schema)).schema)
+    layout = Layout(key.lower(), keys_per_range)
+    warehouse.create(prepare_extract(arrivals, AuditStamp.now(source_schema)).schema, layout=layout)
     return run.start(for_each_batch(arrivals, append))
 
 
 def keep_newest_versions(
-    versions: DataFrame, table: WritableTable, key: str, run: StreamRun, changed: ChangeTime = ChangeTime()
+    versions: DataFrame,
+    table: WritableTable,
+    key: str,
+    run: StreamRun,
+    changed: ChangeTime = ChangeTime(),
+    keys_per_range: int = ROWS_PER_RANGE,
 ) -> StreamingQuery:
     """Keep a table at the newest version of each integer key, from stamped extracts in any order.
 
     The latest change wins, then the latest extract, then the greatest row. Each batch competes with the stored rows
-    of its keys, so a late or replayed version never displaces a newer one.
+    of its keys, so a late or replayed version never displaces a newer one. A table of files is stored in ranges of
+    ``keys_per_range`` keys, and a batch reads and rewrites only those that it has keys in.
     """
 
     def upsert(batch: DataFrame) -> None:
-        count, nearby = _rows_near(batch, table, key)
-        if count:
+        if not batch.isEmpty():
+            nearby = table.read_near(batch.select(column(key)))
             rivals = batch.unionByName(rows_with_key(nearby, batch, [key]))
             newest = greatest_row_per_key(rivals, [key], [changed.value(), F.col(MIGRATED_AT)])
             table.replace_matching(batch.select(column(key)).distinct(), newest)
 
-    table.create(versions.schema, layout=Layout(key, KEYS_PER_RANGE))
+    table.create(versions.schema, layout=Layout(key, keys_per_range))
     return run.start(for_each_batch(versions, upsert))
-
-
-def _rows_near(batch: DataFrame, table: WritableTable, key: str) -> tuple[int, DataFrame]:
-    """A batch's row count, and the table's rows within its span of keys, which spares reading the others."""
-    value = column(key)
-    count, least, greatest = batch.select(F.count("*"), F.min(value), F.max(value)).first()
-    return count, table.read().where(value.between(least, greatest) | value.isNull())

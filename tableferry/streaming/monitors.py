@@ -17,8 +17,8 @@ from tableferry.functions.rows import first_label
 from tableferry.functions.times import hour_start
 from tableferry.history.runs import distinct_results, rows_moved, succeeded
 from tableferry.schema.inventory import base_tables
-from tableferry.sources.tables import Layout, WritableTable
-from tableferry.streaming.feeds import KEYS_PER_RANGE, StreamRun, keep_current
+from tableferry.sources.tables import ROWS_PER_RANGE, Layout, WritableTable
+from tableferry.streaming.feeds import StreamRun, keep_current
 
 
 def follow_jobs(results: DataFrame, tables: DataFrame, progress: WritableTable, run: StreamRun) -> StreamingQuery:
@@ -68,7 +68,12 @@ def watch_throughput(results: DataFrame, hourly: WritableTable, run: StreamRun)
 
 
 def watch_unpaired_keys(
-    source: DataFrame, warehouse: DataFrame, key: str, unpaired: WritableTable, run: StreamRun
+    source: DataFrame,
+    warehouse: DataFrame,
+    key: str,
+    unpaired: WritableTable,
+    run: StreamRun,
+    keys_per_range: int = ROWS_PER_RANGE,
 ) -> StreamingQuery:
     """List the integer keys that have not come exactly once from each side: PENDING, REPEATED or UNEXPECTED.
 
@@ -86,4 +91,4 @@ def watch_unpaired_keys(
     def to_rows(changed: DataFrame) -> DataFrame:
         return changed.withColumn("finding", finding).where(F.col("finding").isNotNull())
 
-    return keep_current(totals, unpaired, [key], run, to_rows, Layout(key, KEYS_PER_RANGE))
+    return keep_current(totals, unpaired, [key], run, to_rows, Layout(key, keys_per_range))

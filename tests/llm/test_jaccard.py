@@ -71,7 +71,8 @@ def test_the_filter_loses_no_pair_even_if_tokens_crowd_into_one_segment(threshol
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(0.5, 2)])
-def test_pairs_equal_those_of_a_nested_loop(spark, similarity):
+def test_pairs_equal_those_of_a_nested_loop(spark, monkeypatch, similarity):
+    monkeypatch.setattr(jaccard, "TILE_MEMBERS", 7)
     texts = families(1)
     found = similar_pairs(documents(spark, texts + texts[:1]), similarity)
     expected = all_links([shingles(text, similarity.words) for text in texts], similarity.threshold)
@@ -92,7 +93,7 @@ def test_groups_equal_the_closure_of_all_links(spark):
 
 def test_a_large_group_and_shared_boilerplate_are_not_verified_pair_by_pair(spark, monkeypatch):
     verified, counts = jaccard._verified, []
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: counts.append(pairs.count()) or verified(pairs, *rest))
+    monkeypatch.setattr(jaccard, "_verified", lambda *given: counts.append(given[0].count()) or verified(*given))
     words = prose(0, 120).split()
     near_copies = [" ".join([*words[: n % 120], f"own{n}", *words[n % 120 :]]) for n in range(600)]
     templated = [f"{prose(1, 60)} {prose(n, 15)}" for n in range(2, 402)]

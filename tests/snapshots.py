@@ -41,7 +41,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     return {**_ledgers(), **_activities(), "src_papers": _papers(), **_catalogs(), "run_results": _runs(), **plain}
 
 
-def _records(table: str, *rows: tuple) -> list[dict]:
+def records(table: str, *rows: tuple) -> list[dict]:
+    """Tuples as records of one of a snapshot's tables."""
     names = StructType.fromDDL(COLUMNS[table]).names
     return [dict(zip(names, row, strict=True)) for row in rows]
 
@@ -162,11 +163,11 @@ def _catalogs() -> dict[str, list[dict]]:
     keys += [("dbo", "Branch", "PK_Branch", "Due", 10, None, None), ("dbo", "Branch", "PK_Branch", "Id", 2, None, None)]
 
     return {
-        "cat_tables": _records("cat_tables", *tables),
-        "cat_columns": _records("cat_columns", *columns),
-        "cat_keys": _records("cat_keys", *keys),
-        "cat_partitions": _records("cat_partitions", *partitions),
-        "lake_tables": _records(
+        "cat_tables": records("cat_tables", *tables),
+        "cat_columns": records("cat_columns", *columns),
+        "cat_keys": records("cat_keys", *((*key, None) for key in keys)),
+        "cat_partitions": records("cat_partitions", *partitions),
+        "lake_tables": records(
             "lake_tables",
             ("dbo_glue", "branch", 0, ["id", None, "due", "id", "Gone", "createdat", "migrated_at"]),
             ("dbo_glue", "carrier", 1001, []),
@@ -177,7 +178,7 @@ def _catalogs() -> dict[str, list[dict]]:
             ("dbo_glue", "invoicehead", 1_000_000, None),
             ("dbo", "branch", 1_000_001, None),
         ),
-        "wh_tables": _records(
+        "wh_tables": records(
             "wh_tables",
             ("dbo", "branch", 0),
             ("DBO", "branch", 5),
@@ -188,6 +189,11 @@ def _catalogs() -> dict[str, list[dict]]:
             ("dbo", "InvoiceHead", 2_000_000),
             ("Other", "Left", None),
         ),
+        "wh_columns": records(
+            "wh_columns",
+            *(("DBO", "branch", name, place) for place, name in enumerate(["Old`Key", "ID", "Gone", "migrated_at"], 1)),
+            *(("dbo", name, "x", 2) for name in ("Carrier", "carrier", "ÉCLUSE", "tick`", "InvoiceHead")),
+        ),
     }
 
 
@@ -197,7 +203,7 @@ def _runs() -> list[dict]:
 
     june = datetime(2025, 6, 1)
     long_error = 'Timeout "x"\r\n \\' + "\U0001f4e6" * 300
-    return _records(
+    return records(
         "run_results",
         *[(1, "dbo", "Branch", False, "success", 2, long_error, 10, 4, after(0), after(10))] * 2,
         (2, "dbo", "Branch", False, "failed", 3, None, None, None, after(0), after(-1)),

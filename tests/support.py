@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry.frames import small_frame
-from tableferry.sources.tables import WritableTable
+from tableferry.sources.tables import WritableTable, WriteSettings
 from tableferry.sqlfiles import sql_of
 
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP", "binary": "BLOB"}
@@ -77,11 +77,11 @@ def break_appends(monkeypatch: pytest.MonkeyPatch, table_class: type, times: int
     """Make the next appends to tables of a class time out, each after landing some rows."""
     append, failures = table_class.append, iter(range(times))
 
-    def broken_append(table: WritableTable, rows: DataFrame, *settings: object) -> None:
+    def broken_append(table: WritableTable, rows: DataFrame, settings: WriteSettings, row_count: int | None = None):
         if next(failures, None) is None:
-            append(table, rows, *settings)
+            append(table, rows, settings, row_count)
             return
-        append(table, rows.limit(after_rows), *settings)
+        append(table, rows.limit(after_rows), settings)
         raise TimeoutError("Timeout")
 
     monkeypatch.setattr(table_class, "append", broken_append)

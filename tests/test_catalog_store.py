@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.errors import NameClashError, RequestError, UnknownTableError
-from tableferry.sources import catalog
+from tableferry.sources.catalog import CatalogStore
 from tableferry.sources.lake import choose_day_column, scan_days, write_lake_table
+from tableferry.sources.queries import compact_lake_table
 from tableferry.sources.tables import Layout
 from tableferry.sources.working_copy import WorkingCopy
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, sql_rows
 
 COLUMNS = "id bigint, day date, note string"
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -97,6 +98,42 @@ def test_replacing_some_rows_leaves_the_files_of_other_days(spark, by_day, key_c
     assert untouched in by_day.read().inputFiles()
 
 
+@pytest.mark.parametrize("survived_statements", range(5))
+def test_a_killed_partial_replacement_shows_the_old_rows_or_the_new(spark, by_day, monkeypatch, survived_statements):
+    run_sql, lives = spark.sql, iter(range(survived_statements))
+
+    def mortal_sql(statement):
+        if statement.startswith("ALTER") and next(lives, None) is None:
+            raise KeyboardInterrupt
+        return run_sql(statement)
+
+    keys, new = frame(spark, "id bigint", [(1,)]), [(1, MONDAY, "new")]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(spark, "sql", mortal_sql)
+        by_day.replace_matching(keys, frame(spark, COLUMNS, new))
+    assert_same_rows(by_day.read(), ROWS if survived_statements < 3 else new + ROWS[1:])
+    by_day.replace_matching(keys, frame(spark, COLUMNS, new))
+    assert_same_rows(spark.table(by_day.identifier).select("id", "day", "note"), new + ROWS[1:])
+
+
+@pytest.mark.parametrize("written_by_this_store", [True, False])
+def test_compaction_rewrites_crowded_days_and_removes_only_its_own_files(spark, store, by_day, written_by_this_store):
+    by_day.append(frame(spark, COLUMNS, [ROWS[0], ROWS[3]]))
+    (untouched,) = [path for path in by_day.read().inputFiles() if "2025-03-04" in path]
+    table = (store if written_by_this_store else CatalogStore(spark, store.root, store.prefix)).table("sales", "orders")
+    assert [table.compact(file_bytes=1), table.compact(), table.compact()] == [0, 2, 0]
+    assert_same_rows(table.read(), [*ROWS, ROWS[0], ROWS[3]])
+    assert untouched in table.read().inputFiles() and len(table.read().inputFiles()) == 3
+    on_disk = list(Path(unquote(urlparse(table.folder).path)).rglob("*.parquet"))
+    assert len(on_disk) == (3 if written_by_this_store else 7)
+
+
+def test_the_rehearsed_compaction_keeps_each_day_and_leaves_it_one_file(spark, snapshot):
+    days = compact_lake_table(spark, snapshot).where("files_before >= loads AND bytes_before > 0 AND files_after = 1")
+    totals = "posting_date, count(*), count(DISTINCT [migrated_at]), coalesce(sum(amount), 0)"
+    assert_same_rows(days.select(days.columns[:4]), sql_rows(snapshot, f"SELECT {totals} FROM wh_ledger GROUP BY 1"))
+
+
 def test_rows_are_fitted_by_name_and_refused_if_columns_differ(spark, store):
     table = store.table("sales", "orders")
     table.create(StructType.fromDDL("id bigint, note string, migrated_at string"))
@@ -148,8 +185,7 @@ def test_a_day_scan_passes_over_the_rows_without_a_day(by_day):
     assert_same_rows(scan_days(by_day, date(1900, 1, 1), MONDAY), ROWS[:2])
 
 
-def test_a_huge_day_is_written_by_many_tasks(spark, store, monkeypatch):
-    monkeypatch.setattr(catalog, "SMALL_TABLE_ROWS", 0)
+def test_a_huge_day_is_written_by_many_tasks(spark, store):
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     try:
         table = store.table("sales", "orders")

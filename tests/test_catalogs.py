@@ -36,8 +36,8 @@ SYSTEM_VIEWS = {
         [("Erp", name, "Id", 1, "bigint", None, 19, 0, "NO") for name in ("Head", "Line")],
     ),
     "INFORMATION_SCHEMA.TABLE_CONSTRAINTS": (
-        f"{CONSTRAINT}, {TABLE}",
-        [("Erp", "PK_Head", "Erp", "Head"), ("Erp", "FK_Line", "Erp", "Line")],
+        f"{CONSTRAINT}, {TABLE}, CONSTRAINT_TYPE string",
+        [("Erp", "PK_Head", "Erp", "Head", "PRIMARY KEY"), ("Erp", "FK_Line", "Erp", "Line", "FOREIGN KEY")],
     ),
     "INFORMATION_SCHEMA.REFERENTIAL_CONSTRAINTS": (
         f"{CONSTRAINT}, UNIQUE_CONSTRAINT_SCHEMA string, UNIQUE_CONSTRAINT_NAME string",
@@ -86,8 +86,8 @@ def test_an_export_is_a_snapshot_that_the_queries_can_read(spark, stores, tmp_pa
     [
         ("source-lake", True, {"head": "NOT_IN_LAKE"}),
         ("source-lake", False, {"Head": "NOT_IN_LAKE", "Line": "MISMATCH"}),
-        ("lake-warehouse", True, {"head": "ERROR", "left": "ERROR", "line": "MISMATCH"}),
-        ("lake-warehouse", False, {"Line": "MISSING_DATA"}),
+        ("lake-warehouse", True, {"head": "ERROR", "left": "ERROR", "line": "MISMATCH", "old": "NOT_IN_WAREHOUSE"}),
+        ("lake-warehouse", False, {"Line": "MISSING_DATA", "old": "NOT_IN_WAREHOUSE"}),
         ("source-warehouse", True, {"left": "EXTRA", "line": "MISMATCH"}),
     ],
 )
@@ -98,6 +98,11 @@ def test_disagreeing_tables_are_listed_and_signalled(stores, hop, exact, listed)
         result.require_agreement()
 
 
+def test_the_table_with_the_most_rows_at_stake_comes_first(stores):
+    result = catalogs.reconcile_stores(stores, "source-warehouse", "Erp", Scope("Erp", show_matches=True))
+    assert [row.table_name for row in result.worst_first().collect()] == ["left", "line", "head"]
+
+
 def test_extra_tables_stay_out_of_totals_and_verdict(stores):
     result = catalogs.reconcile_stores(stores, "source-warehouse", "Erp", Scope("Erp", ["HEAD", "left"], True))
     assert dict(result.tables().select("table_name", "status").collect()) == {"head": "MATCH", "left": "EXTRA"}

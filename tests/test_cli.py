@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from datetime import date, datetime
 
@@ -38,7 +37,7 @@ def test_exit_codes_follow_the_state_of_the_stores(run, tmp_path, capsys):
         ("reconcile source-lake erp Finance", 0),
         ("resume-by-rounds Finance Lines Id --max-rounds 1", 0),
         ("validate erp Lines Finance", 1),
-        ("resume-adaptively Finance Lines Id", 0),
+        ("resume-by-key Finance Lines Id", 0),
         ("validate erp Lines Finance", 0),
         ("load-schema Finance --tables LINES", 0),
         ("reconcile lake-warehouse erp Finance", 1),
@@ -60,7 +59,7 @@ def test_exit_codes_follow_the_state_of_the_stores(run, tmp_path, capsys):
         assert run(command) == code, command
     printed = capsys.readouterr().out
     assert "total_tables" in printed
-    assert re.search(r"\|100 +\|Lines +\|success", printed)
+    assert "100\tLines\tsuccess" in printed
     assert printed.count(f"{tmp_path}/lake/finance_raw/lines/ferry_load=") == 1
 
 
@@ -71,7 +70,7 @@ def test_arriving_files_are_ingested_once(run, tmp_path):
 
 def test_every_way_of_loading_fills_an_emptied_table(run):
     for command in [
-        "migrate-table erp Lines Finance --live-keys Id",
+        "migrate-table erp Lines Finance --split-column Id --bounds 1 2 --splits 2",
         "retry-failed Finance",
         "append Finance Lines",
         "reload Finance Lines --batch-size 10 --writers 3",
@@ -80,6 +79,7 @@ def test_every_way_of_loading_fills_an_emptied_table(run):
         "upsert erp Lines Finance Id",
         "mirror erp Lines Finance Id",
         "reload-days Finance Lines Day",
+        "follow-columns erp Lines Finance Id",
     ]:
         steps = [command, "validate erp Lines Finance", "rollback Finance Lines", "validate erp Lines Finance"]
         assert [run(step) for step in steps] == [0, 0, 0, 1], command
@@ -91,6 +91,12 @@ def test_a_query_writes_its_whole_result(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == catalogued.count()
 
 
+def test_a_query_prints_its_whole_result(spark, capsys):
+    assert main(["query", "map_column_types", sample_folder("sf0.001")]) == 0
+    catalogued = spark.read.parquet(f"{sample_folder('sf0.001')}/cat_columns.parquet")
+    assert len(capsys.readouterr().out.splitlines()) == 1 + catalogued.count()
+
+
 def test_a_password_comes_from_the_named_variable(spark, monkeypatch):
     # The address and credentials are made up for the test.
     config = {"warehouse": {"kind": "olap", "url": "jdbc:mysql://db.invalid", "password_variable": "MADE_UP_PASSWORD"}}

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tableferry.errors import LoadError, VerificationError
-from tableferry.jobs import loading, repair, resume, tuning
+from tableferry.errors import LoadError, RequestError, VerificationError
+from tableferry.jobs import evolve, loading, repair, resume
+from tableferry.operators import slices
+from tableferry.reconcile.totals import checksums_by_block
 from tableferry.schema.audit import AUDIT_COLUMNS, AuditStamp
-from tableferry.sources.snapshot import COLUMNS as SNAPSHOT_COLUMNS
-from tableferry.sources.tables import WriteSettings
 from tableferry.sources.working_copy import WorkingCopy
 from tests.support import assert_same_rows, break_appends, frame
 
@@ -41,19 +43,18 @@ def contents(table):
 
 def test_few_writers_send_a_large_table_in_bounded_waves(tables, monkeypatch):
     monkeypatch.setattr(loading, "MOST_ROWS_PER_WRITER", 20)
-    monkeypatch.setattr(loading, "LEAST_ROWS_PER_WRITER", 1)
     rows = [line(None)] * 60 + [line(key) for key in range(40)]
     lake, target = tables(rows, [line(1)])
     waves, append = [], target.append
 
-    def recording_append(wave, settings):
+    def recording_append(wave, *rest):
         waves.append((wave.count(), wave.rdd.getNumPartitions()))
-        append(wave, settings)
+        append(wave, *rest)
 
     monkeypatch.setattr(target, "append", recording_append)
     result = loading.reload_table(lake, target)
     assert (result.status, result.truncated, result.rows_loaded) == ("SUCCESS", True, 100)
-    assert all(count <= 40 and writers <= 2 for count, writers in waves)
+    assert all(count <= 40 and writers == 2 for count, writers in waves)
     assert_same_rows(contents(target), rows)
 
 
@@ -72,7 +73,7 @@ def test_a_broken_load_reports_what_landed_and_can_be_resumed(tables, monkeypatc
 
 def test_a_load_that_silently_loses_rows_signals_failure(tables, monkeypatch):
     lake, target = tables([line(1), line(2)], [line(1)])
-    monkeypatch.setattr(target, "append", lambda rows, settings: None)
+    monkeypatch.setattr(target, "append", lambda *_: None)
     result = loading.append_table(lake, target)
     assert result.status == "MISMATCH"
     with pytest.raises(VerificationError):
@@ -154,41 +155,78 @@ def test_loads_are_rolled_back_newest_first_and_unstamped_rows_stay(spark, table
     assert_same_rows(contents(target), [line(3)])
 
 
-def test_an_adaptive_load_backs_off_and_doubles_nothing(tables, monkeypatch):
-    rows = [line(key) for key in range(30)]
-    lake, target = tables(rows, rows[:2])
-    break_appends(monkeypatch, type(target), times=2, after_rows=1)
-    attempts = tuning.adaptive_load(lake, target, ["id"], WriteSettings(4000, 8), slice_rows=20, pause=0)
-    assert [(a.batch_size, a.writers, a.outcome) for a in attempts] == [
-        (4000, 8, "timeout"),
-        (2000, 4, "timeout"),
-        (1000, 2, "loaded"),
-        (1500, 3, "loaded"),
-    ]
-    assert_same_rows(contents(target), rows)
-
-
-def test_an_adaptive_load_gives_up_in_the_end(tables, monkeypatch):
-    lake, target = tables([line(1)], [])
-    break_appends(monkeypatch, type(target), times=2, after_rows=0)
-    with pytest.raises(LoadError):
-        tuning.adaptive_load(lake, target, ["id"], WriteSettings(100, 1), max_attempts=2, pause=0)
-
+def test_a_lake_table_is_sent_from_its_own_files(spark, warehouse, monkeypatch):
+    lake, rows = WorkingCopy(spark).table("finance_glue", "odd [name]*"), [line(key) for key in range(30)]
+    lake.replace(frame(spark, COLUMNS, rows).coalesce(2))
+    monkeypatch.setattr(loading, "MOST_ROWS_PER_WRITER", 12)
+    monkeypatch.delattr(slices, "stage")
+    result = loading.append_table(lake, warehouse.table("finance", "lines"))
+    assert result.rows_per_second == 30 / result.seconds
+    assert_same_rows(warehouse.table("finance", "lines").read(), rows)
 
-def test_a_throttle_stays_below_the_burden_that_timed_out():
-    throttle = tuning.Throttle(WriteSettings(8000, 4))
-    throttle.back_off()
-    for _ in range(20):
-        throttle.speed_up()
-    assert 8000 < throttle.settings.batch_size * throttle.settings.writers <= 24_000
 
+def test_rolling_back_an_append_leaves_the_load_before_it(spark, warehouse):
+    lake = WorkingCopy(spark).adopt("finance_glue", "lines", OLD.apply(frame(spark, COLUMNS, [line(1), line(2)])))
+    target = warehouse.table("finance", "lines")
+    for _ in range(2):
+        loading.append_table(lake, target)
+    repair.roll_back(target)
+    assert_same_rows(contents(target), [line(1), line(2)])
 
-def test_a_load_opens_with_the_most_connections_that_history_vouches_for(spark):
-    def results(connections: int, count: int, error: str | None) -> list[tuple]:
-        table, start = f"t{connections}", datetime(2025, 5, 1)
-        return [(job, "s", table, False, "success", 1, error, 1, connections, start, None) for job in range(count)]
 
-    history = results(4, 30, None) + results(8, 30, "Timeout") + results(16, 3, None)
-    runs = frame(spark, SNAPSHOT_COLUMNS["run_results"], history)
-    assert tuning.opening_settings(runs, 500_000) == WriteSettings(5000, 4)
-    assert tuning.opening_settings(runs.limit(0), 500_000) == WriteSettings(5000, 2)
+@pytest.mark.parametrize("changed", [{"added": "1"}, {"id": "id + 0.5"}])
+def test_a_reload_that_cannot_fit_leaves_the_table_untouched(spark, tables, changed):
+    lake, target = tables([line(1), line(2)], [line(1)])
+    rows = lake.read().withColumns({name: F.expr(value) for name, value in changed.items()})
+    unfit = WorkingCopy(spark).adopt("finance_glue", "lines", rows)
+    with pytest.raises(RequestError):
+        loading.reload_table(unfit, target)
+    with pytest.raises(RequestError):
+        resume.recover_table(unfit, target, ["id"], force_truncate=True)
+    assert_same_rows(contents(target), [line(1)])
+
+
+def test_a_difference_that_only_a_wider_type_shows_counts(spark):
+    source = frame(spark, "id int, amount decimal(9,4)", [(1, Decimal("1.0001")), (999, Decimal(2))])
+    held = frame(spark, "id bigint, amount decimal(12,5)", [(1, Decimal("1.00012")), (999, Decimal(2))])
+    assert_same_rows(checksums_by_block(source, held, "id").select("block_no", "is_equal"), [(0, False), (3, True)])
+
+
+def test_a_repair_of_one_key_leaves_the_files_of_all_other_ranges(spark, monkeypatch):
+    monkeypatch.setattr("tableferry.sources.tables.ROWS_PER_RANGE", 2)
+    store, rows = WorkingCopy(spark), [line(0, day=2), *map(line, range(1, 10))]
+    target = store.table("finance", "lines")
+
+    def source(name: str, first: tuple):
+        return store.adopt("erp", name, frame(spark, COLUMNS, [first, *rows[1:]]))
+
+    resume.append_missing_keys(source("loaded", rows[0]), target, ["id"], stamp=OLD)
+    loaded = set(target.read().inputFiles())
+    others = {path for path in loaded if "ferry_key_range=0" not in path}
+    assert len(others) == 4
+
+    target.append(NEW.apply(frame(spark, COLUMNS, rows)))
+    repair.roll_back(target)
+    assert set(target.read().inputFiles()) == loaded
+
+    target.append(NEW.apply(frame(spark, COLUMNS, rows[:1])))
+    assert repair.remove_repeats(target, ["id"]).totals["keys"] == 1
+    assert repair.upsert_changes(source("edited", line(0, edited=9)), target, ["id"], NEW).totals["updated"] == 1
+    assert repair.mirror(source("mended", line(0, "mended")), target, ["id"], NEW).totals["replace"] == 1
+    assert others < set(target.read().inputFiles())
+    assert_same_rows(contents(target), [line(0, "mended"), *rows[1:]])
+
+
+def test_a_table_follows_added_and_widened_columns_and_loses_no_value(spark, warehouse):
+    target, lakes = warehouse.table("finance", "lines"), WorkingCopy(spark)
+    held = OLD.apply(frame(spark, "id int, size int, gone string", [(1, 5, "a"), (1, 5, "a"), (9, None, "b")]))
+    target.create(held.schema)
+    target.append(held)
+    with pytest.raises(RequestError, match="could lose"):
+        evolve.evolve_table(lakes.adopt("l", "bad", frame(spark, "id int, gone date", [])), target, ["id"], NEW)
+
+    lake = lakes.adopt("l", "good", frame(spark, "Fresh string, SIZE bigint, id int", [("x", 6, 1), ("y", 2**40, 2)]))
+    changes = [evolve.evolve_table(lake, target, ["id"], NEW) for _ in range(2)]
+    assert [(change.added, change.widened) for change in changes] == [(["Fresh"], ["size"]), ([], [])]
+    expected = [(1, 5, "a", "x"), (1, 5, "a", "x"), (9, None, "b", None), (2, 2**40, None, "y")]
+    assert_same_rows(contents(target), expected)

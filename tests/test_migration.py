@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-import random
 import threading
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from tableferry.errors import UnknownTableError, VerificationError
-from tableferry.history.reports import read_reports
-from tableferry.jobs import migrate, namespace, queries
-from tableferry.jobs.live import LiveCopy, copy_one_moment
+from tableferry.errors import RequestError, UnknownTableError, VerificationError
+from tableferry.history.reports import fetch_job, read_reports
+from tableferry.jobs import loading, migrate, namespace, queries
 from tableferry.jobs.loading import bulk_load
 from tableferry.jobs.stores import Stores
 from tableferry.plans.splits import SplitPlan
 from tableferry.plans.worklists import LoadRequest
 from tableferry.sources.embedded import trial_database
 from tableferry.sources.jdbc import JdbcStore, JdbcTable
-from tableferry.sources.tables import Table, WriteSettings
+from tableferry.sources.tables import WriteSettings
 from tableferry.sources.working_copy import WorkingCopy
 from tests.support import assert_same_rows, bag, break_appends, frame, sql_rows
 
@@ -128,7 +128,7 @@ def test_each_job_reports_its_own_results_only(spark, stores, tmp_path):
     assert list(statuses(second).items()) == [("Log", "skipped"), ("Notes", "success"), ("Void", "success")]
     assert bag(stores.warehouse_table("Finance", "Log").read()) == untouched
     for report, expected in ((first, [("Log", 9), ("Notes", 1), ("Void", 0)]), (second, [("Notes", 1), ("Void", 0)])):
-        saved = read_reports(spark, str(tmp_path), report.job_id)
+        saved = fetch_job(spark, str(tmp_path), report.job_id)
         assert_same_rows(saved.select("table_name", "source_rows"), expected)
     with pytest.raises(UnknownTableError):
         migrate.migrate_schema(stores, "erp", "Finance", OPTIONS, resume_from="notes")
@@ -137,9 +137,9 @@ def test_each_job_reports_its_own_results_only(spark, stores, tmp_path):
 def test_a_killed_job_has_saved_the_tables_that_it_finished(spark, source, tmp_path, monkeypatch):
     migrate_table, save_reports, saved = migrate.migrate_table, migrate.save_reports, threading.Event()
 
-    def die_at_the_second_table(stores, schema, name, *rest):
+    def die_at_the_second_table(stores, schema, name, *rest, **named):
         if name == "Log":
-            return migrate_table(stores, schema, name, *rest)
+            return migrate_table(stores, schema, name, *rest, **named)
         saved.wait(timeout=60)
         raise KeyboardInterrupt
 
@@ -173,49 +173,76 @@ def test_missing_tables_then_loads_then_retries(stores, monkeypatch):
     assert namespace.retry_empty_tables(stores, "Finance").results == []
 
 
-class BusyTable(Table):
-    """A table that gains, changes and for a while loses rows before every single request, split by split."""
+@pytest.mark.parametrize("allowed", [False, True])
+@pytest.mark.parametrize("extracted", [4, 9])
+def test_an_extract_of_a_moving_source_must_be_asked_for_and_whole(spark, source, monkeypatch, extracted, allowed):
+    counts, extract = iter([8, 10]), JdbcTable.extract
+    monkeypatch.setattr(JdbcTable, "count", lambda _: next(counts))
+    monkeypatch.setattr(JdbcTable, "extract", lambda *given: extract(*given).limit(extracted))
+    options = replace(OPTIONS, attempts=1, lake_only=True, plan_splits=False, allow_moving_source=allowed)
+    result = migrate.migrate_table(Stores(spark, source, WorkingCopy(spark)), "erp", "Log", "Finance", options)
+    assert (result.status == "success") == result.source_moved == (allowed and extracted == 9)
 
-    def __init__(self, spark, deletions: int) -> None:
-        super().__init__(spark, "erp", "busy")
-        self.now, self.deletions, self.chance = datetime(2025, 1, 1), deletions, random.Random(deletions)
-        self.rows = {key: (key, 0, self.now - timedelta(days=key + 1), None) for key in range(200)}
-        self.moments = []
 
-    def exists(self) -> bool:
-        return True
+def test_a_table_with_a_twin_in_another_case_is_refused_on_its_own_too(stores):
+    result = migrate.migrate_table(stores, "odd", "Twin", "Finance", OPTIONS)
+    assert (result.status, result.attempts, stores.list_lake("Finance")) == ("failed", 1, [])
 
-    def read(self):
-        return self.extract(None)
 
-    def extract(self, plan):
-        cuts = plan.cuts() if plan else []
-        seen = []
-        for low, high in zip([-1, *cuts], [*cuts, 10**9], strict=True):
-            self._write()
-            seen += [row for key, row in self.rows.items() if low <= key < high]
-        return frame(self.spark, "id int, balance int, created_at timestamp_ntz, updated_at timestamp_ntz", seen)
+def test_a_schema_in_another_case_is_the_same_schema(stores):
+    for schema in ("erp", "ERP"):
+        assert migrate.migrate_table(stores, schema, "Log", "Finance", OPTIONS).warehouse_rows == 9
 
-    def _write(self) -> None:
-        self.now += timedelta(hours=1)
-        for key, change in zip(self.chance.sample(sorted(self.rows), 2), (-5, 5), strict=True):
-            self.rows[key] = (key, self.rows[key][1] + change, self.rows[key][2], self.now)
-        new_key = 200 + len(self.moments)
-        self.rows[new_key] = (new_key, 0, self.now, None)
-        if len(self.moments) < self.deletions:
-            del self.rows[min(self.rows)]
-        self.moments.append(bag(self.rows.values()))
 
-
-@pytest.mark.parametrize("deletions", [0, 25])
-def test_a_live_copy_shows_one_moment_where_a_plain_one_does_not(spark, deletions):
-    table, plan = BusyTable(spark, deletions), SplitPlan("id", 0, 200, 4)
-    assert bag(table.extract(plan)) not in table.moments
-    assert bag(copy_one_moment(table, plan, LiveCopy(["id"]))) in table.moments
-
-
-@pytest.mark.parametrize(("deletions", "rows_per_request"), [(1000, 500), (0, 1)])
-def test_a_live_copy_that_cannot_settle_says_so(spark, deletions, rows_per_request):
-    live = LiveCopy(["id"], rows_per_request=rows_per_request, max_passes=2)
-    with pytest.raises(VerificationError):
-        copy_one_moment(BusyTable(spark, deletions), SplitPlan("id", 0, 200, 4), live)
+def test_a_second_run_into_a_database_swaps_in_a_new_table(spark, source, monkeypatch):
+    stores = Stores(spark, source, WorkingCopy(spark), JdbcStore(spark, trial_database(spark)))
+    migrate.migrate_table(stores, "erp", "Log", "Finance", OPTIONS).require_success()
+    first, execute, statements = bag(stores.warehouse_table("Finance", "Log").read()), stores.warehouse.execute, []
+    monkeypatch.setattr(stores.warehouse, "execute", lambda *sql: statements.extend(sql) or execute(*sql))
+
+    break_appends(monkeypatch, JdbcTable, times=1, after_rows=2)
+    assert migrate.migrate_table(stores, "erp", "Log", "Finance", replace(OPTIONS, attempts=1)).status == "failed"
+    assert bag(stores.warehouse_table("Finance", "Log").read()) == first
+    assert migrate.migrate_table(stores, "erp", "Log", "Finance", OPTIONS).warehouse_rows == 9
+    assert {sql.split()[0] for sql in statements} == {"CREATE", "RENAME", "DROP"}
+    assert stores.warehouse.list_tables("Finance") == ["Log"]
+
+
+def test_a_given_plan_spares_the_source_its_bounds_and_is_saved(spark, stores, tmp_path, monkeypatch):
+    monkeypatch.setattr(JdbcTable, "extent", lambda *_: pytest.fail("the source was asked for bounds"))
+    given = {"tables": ["Log", "Notes"], "plans": {"Log": SplitPlan("LogId", 8, 20, 3), "Notes": None}}
+    job = migrate.migrate_schema(stores, "erp", "Finance", OPTIONS, **given, report_folder=str(tmp_path))
+    saved = fetch_job(spark, str(tmp_path), job.job_id).where("load_rows_per_second = lake_rows / load_seconds")
+    details = saved.select("split_column", "lower_bound", "upper_bound", "num_splits", "lake_rows", "warehouse_rows")
+    assert_same_rows(details, [("LogId", 8, 20, 3, 9, 9), (None, None, None, None, 1, 1)])
+    with pytest.raises(RequestError):
+        fetch_job(spark, str(tmp_path), job.job_id + 1)
+
+
+def test_the_rehearsed_job_moves_every_row_whatever_the_bounds(spark, snapshot):
+    results = queries.migration_job_result(spark, snapshot).where("load_seconds > 0 AND status = 'success'").collect()
+    assert sorted(row.num_splits or 0 for row in results) == [0, 8, 20]
+    for row in results:
+        assert [(row.source_rows,)] == sql_rows(snapshot, f"SELECT count(*) FROM {row.table_name}")
+        assert row.source_rows == row.lake_rows == row.warehouse_rows
+
+
+def test_a_dropped_connection_at_creation_is_tried_again_and_an_unreadable_table_fails_alone(stores, monkeypatch):
+    migrate.migrate_missing(stores, "erp", "Finance", OPTIONS)
+    table_class = type(stores.warehouse_table("Finance", "log"))
+    create, outcomes = table_class.create, iter([ConnectionError("dropped")])
+
+    def unsteady_create(*arguments, **options):
+        if error := next(outcomes, None):
+            raise error
+        create(*arguments, **options)
+
+    monkeypatch.setattr(loading, "CREATE_PAUSE", 0)
+    monkeypatch.setattr(table_class, "create", unsteady_create)
+    namespace.load_namespace(stores, "Finance").require_success()
+
+    for name in ("log", "notes"):
+        stores.warehouse_table("Finance", name).truncate()
+    # The file is overwritten with made-up junk, so that reading it fails.
+    Path(urlparse(stores.lake_table("Finance", "log").read().inputFiles()[0]).path).write_text("junk")
+    assert statuses(namespace.retry_empty_tables(stores, "Finance")) == {"log": "failed", "notes": "success"}

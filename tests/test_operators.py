@@ -7,10 +7,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tableferry.operators import graphs, multisets
+from tableferry.operators import graphs, joins, multisets
 from tableferry.operators.joins import HOT_KEY_ROWS_SETTING, join_lookup, rows_with_key, rows_without_key
 from tableferry.operators.ordering import with_running_totals
 from tableferry.operators.versions import greatest_row_per_key
@@ -51,17 +50,22 @@ def test_join_lookup_equals_a_nested_loop(spark, how, match_nulls):
 
 def test_a_hot_key_is_not_gathered_in_one_task(spark):
     spark.conf.set(HOT_KEY_ROWS_SETTING, "1000")
-    rows = spark.range(80_000, numPartitions=8).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("key"))
-    missing = rows_without_key(rows, spark.range(10).toDF("key"), ["key"])
-    assert largest_task_share(missing) < 0.1
+    rows = spark.range(80_000, numPartitions=40).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("key"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        assert largest_task_share(rows_without_key(rows, spark.range(10).toDF("key"), ["key"])) < 0.1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
-def test_a_lookup_that_fits_a_broadcast_needs_no_pass_over_the_rows(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
-    unreadable = spark.range(10).select(F.when(F.col("id") < 0, 0).otherwise(F.raise_error("read")).alias("id"))
-    assert join_lookup(unreadable, spark.range(10), ["id"]).columns == ["id"]
-    with pytest.raises(PySparkException, match="read"):
-        join_lookup(unreadable, spark.range(1_000_000), ["id"])
+@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_KEYS, 0])
+def test_every_key_with_many_rows_is_split_however_small_its_share(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
+    rows = spark.range(32_000, numPartitions=8).select((F.col("id") % 2000).alias("key"))
+    joined = rows_with_key(rows, spark.range(2000).toDF("key"), ["key"]).withColumn("task", F.spark_partition_id())
+    spread = joined.groupBy("key").agg(F.count("*"), F.count_distinct("task") > 1)
+    assert_same_rows(spread, [(key, 16, True) for key in range(2000)])
 
 
 def test_rows_with_and_without_a_key_make_up_the_table(spark):
@@ -164,10 +168,24 @@ def test_nearest_targets_equal_a_search_from_every_node(spark, seed):
     assert_same_rows(found, [(node, *min(routes)) for node, routes in reached.items() if routes])
 
 
-def test_a_long_chain_takes_few_passes(spark, monkeypatch):
-    passes = []
-    stage_observed = graphs.stage_observed
-    monkeypatch.setattr(graphs, "stage_observed", lambda *a, **k: passes.append(1) or stage_observed(*a, **k))
+@pytest.fixture
+def passes(monkeypatch):
+    """Gets an entry for each staged pass."""
+    made, stage_observed = [], graphs.stage_observed
+    monkeypatch.setattr(graphs, "stage_observed", lambda *a, **k: made.append(1) or stage_observed(*a, **k))
+    return made
+
+
+def test_a_deep_chain_with_two_parents_takes_far_fewer_passes_than_levels(spark, passes):
+    spark.conf.set(HOT_KEY_ROWS_SETTING, "100000")
+    braid = edge_frame(spark, [(node, node - step) for node in range(1, 100) for step in (1, 2) if step <= node])
+    assert_same_rows(graphs.longest_paths(braid), [(node, node) for node in range(100)])
+    nearest = graphs.nearest_targets(braid, frame(spark, "node bigint", [(0,)]))
+    assert_same_rows(nearest, [(node, (node + 1) // 2, 0) for node in range(100)])
+    assert len(passes) <= 2 * 12
+
+
+def test_a_long_chain_takes_few_passes(spark, passes):
     # Every link also refers to one hub, as tables do to a table of currencies.
     chain = edge_frame(spark, [(node, parent) for node in range(1, 500) for parent in (node - 1, -1)])
 

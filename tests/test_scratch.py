@@ -8,6 +8,8 @@ import pytest
 
 from tableferry import scratch
 from tableferry.errors import RequestError
+from tableferry.operators.slices import staged_slices
+from tableferry.sources.working_copy import WorkingCopy
 from tests.support import assert_same_rows, frame
 
 
@@ -23,7 +25,7 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
 
 def test_a_scope_removes_its_own_folders_only(spark):
     outside = scratch.stage(spark.range(3))
-    with scratch.scratch_scope(spark):
+    with scratch.scratch_scope():
         inside = scratch.scratch_folder(spark, "test")
         spark.range(3).write.parquet(f"{inside}/rows")
         assert scratch.list_folder(spark, inside) == ["rows"]
@@ -31,9 +33,16 @@ def test_a_scope_removes_its_own_folders_only(spark):
     assert outside.count() == 3
 
 
-@pytest.mark.parametrize("count", [0, 1, 100])
-def test_slices_are_bounded_and_hold_every_row(spark, count):
+def test_a_working_copy_leaves_no_namespace_behind(spark):
+    with scratch.scratch_scope():
+        store = WorkingCopy(spark)
+        store.adopt("sales", "orders", spark.range(3))
+    assert not spark.catalog.databaseExists(store.namespace("sales"))
+
+
+@pytest.mark.parametrize(("count", "files"), [(0, 2), (1, 2), (100, 2), (100, 9)])
+def test_slices_are_bounded_and_hold_every_row(spark, count, files):
     rows = [(None,)] * count
-    slices = scratch.stage_slices(frame(spark, "a int", rows).coalesce(2), max_rows=30)
+    slices = list(staged_slices(frame(spark, "a int", rows).repartition(files), max_rows=30))
     assert all(0 < part.row_count == part.rows.count() <= 30 for part in slices)
     assert_same_rows([row for part in slices for row in part.rows.collect()], rows)

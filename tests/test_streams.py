@@ -5,7 +5,11 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pytest
+
+from tableferry.errors import RequestError
 from tableferry.schema.audit import utc_now
 from tableferry.sources.snapshot import COLUMNS
 from tableferry.sources.working_copy import WorkingCopy
@@ -58,6 +62,29 @@ def test_each_row_reaches_the_lake_once_under_its_own_day(spark, tmp_path):
     assert all(began <= datetime.fromisoformat(row.migrated_at) <= utc_now() for row in table.read().collect())
 
 
+def test_a_lake_table_refuses_any_checkpoint_but_its_own(spark, tmp_path):
+    inbox, table = Inbox(spark, tmp_path / "in", "at timestamp_ntz"), WorkingCopy(spark).table("finance_glue", "log")
+    inbox.deliver((SKIPPED_TIME,))
+    loads.ingest_to_lake(inbox.stream, table, "erp", StreamRun(str(tmp_path / "own"))).awaitTermination()
+    with pytest.raises(RequestError, match="checkpoint"):
+        loads.ingest_to_lake(inbox.stream, table, "erp", StreamRun(str(tmp_path / "other")))
+
+
+def test_a_batch_neither_reads_nor_rewrites_the_ranges_between_its_keys(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "id bigint, created_at int, updated_at int, migrated_at string")
+    table, run = WorkingCopy(spark).table("finance", "lines"), StreamRun(str(tmp_path / "progress"))
+    inbox.deliver(*((key, 1, None, "a") for key in (0, 10, 20)))
+    loads.keep_newest_versions(inbox.stream, table, "id", run, keys_per_range=10).awaitTermination()
+
+    (middle,) = [path for path in table.read().inputFiles() if "ferry_key_range=1" in path]
+    # The file is overwritten with made-up junk, so that reading it would fail.
+    Path(urlparse(middle).path).write_text("junk")
+    inbox.deliver((0, 1, 2, "b"), (20, 1, 2, "b"))
+    loads.keep_newest_versions(inbox.stream, table, "id", run, keys_per_range=10).awaitTermination()
+    assert middle in table.read().inputFiles()
+    assert_same_rows(table.read_near(frame(spark, "id bigint", [(0,), (20,)])), [(0, 1, 2, "b"), (20, 1, 2, "b")])
+
+
 def test_only_new_keys_are_appended(spark, warehouse, tmp_path):
     inbox, table = Inbox(spark, tmp_path / "in", "id bigint, note string"), warehouse.table("finance", "lines")
     for rows in ([(5, "first"), (5, "first"), (None, "null")], [(5, "again"), (1, "late"), (None, "again")]):
