@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import RequestError
-from tableferry.llm.texts import BlockFunction, code_points, map_texts, scramble, window_hashes
+from tableferry.llm.texts import code_points, offsets_of, scramble, text_blocks, whole_text, window_hashes
 
 SLOT_DIGITS = 8
 
@@ -41,22 +41,32 @@ class OrderMinHash:
 
     def fingerprint(self, text: Column | str) -> Column:
         """A text's fingerprint as hexadecimal digits. Equal texts get equal ones; null gets that of the empty text."""
+        return self.fingerprints(text)[0]
 
-        def prepare() -> BlockFunction:
-            multipliers = scramble(np.arange(1, self.slots + 1, dtype=np.uint64)).astype(np.uint32) | 1
-            return lambda texts: self._fingerprint_block(texts.to_pylist(), multipliers)
+    def fingerprints(self, *texts: Column | str) -> Column:
+        """An array with the :meth:`fingerprint` of each of a row's texts.
 
-        return map_texts(prepare, pa.string(), text)
+        A text is hashed once for each batch of rows, however often it occurs there and in whichever column.
+        """
+
+        def of_batch(rows: pa.Array) -> pa.Array:
+            encoded = rows.flatten().dictionary_encode()
+            blocks = (self._fingerprint_block(block.to_pylist()) for block in text_blocks(encoded.dictionary))
+            distinct = pa.array([digits for block in blocks for digits in block], pa.string())
+            return pa.ListArray.from_arrays(offsets_of(rows.value_lengths().to_numpy()), distinct.take(encoded.indices))
+
+        return F.arrow_udf(of_batch, "array<string>")(F.array(*map(whole_text, texts)))
 
     def likeness(self, first: Column | str, second: Column | str) -> Column:
         """The share of slots in which two fingerprints agree, from 0 to 1; null if either is null."""
         slots = (F.regexp_extract_all(digits, F.lit(f".{{{SLOT_DIGITS}}}"), 0) for digits in (first, second))
         return F.size(F.array_remove(F.zip_with(*slots, lambda one, other: one == other), False)) / self.slots
 
-    def _fingerprint_block(self, texts: list[str], multipliers: np.ndarray) -> pa.Array:
+    def _fingerprint_block(self, texts: list[str]) -> list[str]:
+        multipliers = scramble(np.arange(1, self.slots + 1, dtype=np.uint64)).astype(np.uint32) | 1
         picked = np.stack([self._ordered_picks(text, multipliers) for text in texts])
         slots = window_hashes(picked.ravel(), self.picks)[:: self.picks].astype(">u4").reshape(len(texts), -1)
-        return pa.array([row.tobytes().hex() for row in slots])
+        return [row.tobytes().hex() for row in slots]
 
     def _ordered_picks(self, text: str, multipliers: np.ndarray) -> np.ndarray:
         """For each slot, the hashes of its smallest numbered k-mers in text order."""

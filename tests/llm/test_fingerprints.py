@@ -57,6 +57,15 @@ def test_only_equal_texts_share_a_fingerprint_and_long_ones_are_read_to_the_end(
     assert {len(digits) for digits in prints} == {512}
 
 
+def test_several_texts_of_a_row_get_the_fingerprints_that_each_gets_alone(spark):
+    rows = [(FIRST, SECOND), (SECOND, SECOND), (None, FIRST), ("", None)]
+    pairs, scheme = frame(spark, "one string, other string", rows).coalesce(1), OrderMinHash()
+    alone = F.array(scheme.fingerprint("one"), scheme.fingerprint("other"))
+    found = pairs.select(scheme.fingerprints("one", "other"), alone).collect()
+    assert all(together == apart for together, apart in found)
+    assert [one == other for (one, other), _ in found] == [False, True, False, True]
+
+
 def test_empty_tables_nulls_and_impossible_schemes(spark):
     assert with_fingerprints(with_ids(spark, [])).isEmpty()
     assert spark.range(1).select(OrderMinHash().likeness(F.lit(None), F.lit("0" * 512))).first()[0] is None
