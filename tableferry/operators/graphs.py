@@ -6,7 +6,8 @@ A pass takes many steps at once: it halves the length of a plain chain, and stri
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,14 @@ _ENDLESS = 2**60
 _JUMP_ROUTES = 16
 
 
+class _Pass(NamedTuple):
+    """All routes after a pass, the open ones among them, and how many finished ones the pass has improved."""
+
+    routes: DataFrame
+    open_routes: DataFrame
+    improved: int
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)``: the smallest node that each node is joined to, ignoring direction.
 
@@ -60,8 +69,14 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     ``length`` is null for a node that lies on a cycle or reaches one.
     """
     nodes = edges.select(F.explode(F.array("child", "parent")).alias("node")).distinct()
-    routes = _follow_edges(edges, nodes, F.max, progress="closed")
-    return routes.groupBy("node").agg(F.when(F.count("via") == 0, F.max("length")).alias("length"))
+    # Every pass finishes a node, until only those that reach a cycle still wait. Their routes never stop changing.
+    waited = None
+    for last in _follow_edges(edges, nodes, F.max):
+        waiting = last.open_routes.select("node").distinct().count()
+        if waiting == waited:
+            break
+        waited = waiting
+    return last.routes.groupBy("node").agg(F.when(F.count("via") == 0, F.max("length")).alias("length"))
 
 
 def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
@@ -69,12 +84,14 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
     ``length`` is the fewest edges to follow, and ``target`` the smallest target at that distance.
     """
-    routes = _follow_edges(edges, targets, F.min, progress="improved")
-    return routes.where(F.col("via").isNull()).select("node", "length", "target")
+    for last in _follow_edges(edges, targets, F.min):
+        if not last.improved:
+            break
+    return last.routes.where(F.col("via").isNull()).select("node", "length", "target")
 
 
-def _follow_edges(edges: DataFrame, targets: DataFrame, best: Callable[[Column], Column], progress: str) -> DataFrame:
-    """Find each node's best route to a target, passing over the routes until none sets the ``progress`` flag.
+def _follow_edges(edges: DataFrame, targets: DataFrame, best: Callable[[Column], Column]) -> Iterator[_Pass]:
+    """Look for each node's best route to a target, pass after pass, for as long as any route is open.
 
     A route ``(node, via, length, target)`` is either finished, with a null ``via``, or open: it leads over ``length``
     edges to the node ``via`` and goes on along that node's routes. A finished route that nothing waits for any more
@@ -85,14 +102,15 @@ def _follow_edges(edges: DataFrame, targets: DataFrame, best: Callable[[Column],
             edges.select(F.col("child").alias("node"), F.col("parent").alias("via"), F.lit(1).alias("length")),
             targets.select("node", F.lit(0).cast("bigint").alias("length"), F.col("node").alias("target")),
         ]
-    ).withColumns({progress: F.lit(True), "needed": F.lit(True)})
+    ).withColumns({"improved": F.lit(True), "needed": F.lit(True)})
     needed, settled = F.col("needed"), []
     while True:
         routes, seen = stage_observed(
-            routes, rows=F.count("*"), needed=F.count_if(needed), open=F.count("via"), progress=F.count_if(progress)
+            routes, rows=F.count("*"), needed=F.count_if(needed), open=F.count("via"), improved=F.count_if("improved")
         )
-        if not (seen["open"] and seen["progress"]):
-            return union_all([*settled, routes])
+        yield _Pass(union_all([*settled, routes]), routes.where(F.col("via").isNotNull()), seen["improved"])
+        if not seen["open"]:
+            return
         if seen["needed"] < seen["rows"]:
             settled.append(routes.where(~needed))
         routes = _extend_routes(routes.where(needed).select("node", "via", "length", "target"), best, seen["needed"])
@@ -101,7 +119,7 @@ def _follow_edges(edges: DataFrame, targets: DataFrame, best: Callable[[Column],
 def _extend_routes(routes: DataFrame, best: Callable[[Column], Column], row_count: int) -> DataFrame:
     """Continue every open route by what is known of the node that it leads to.
 
-    That node's finished route gives a finished route. If it has no open routes, the route to it is ``closed``. If it
+    That node's finished route gives a finished route. If it has no open routes, the route to it ends there. If it
     has a few, the route jumps ahead along each. ``improved`` marks the finished routes that are better than before,
     and ``needed`` the open routes and the finished ones of the nodes at their two ends.
     """
@@ -133,7 +151,7 @@ def _extend_routes(routes: DataFrame, best: Callable[[Column], Column], row_coun
     steps = F.coalesce(onward, F.array(F.struct(via, F.lit(0).cast("bigint").alias("length"))))
     entries = F.array_append(F.flatten(F.transform(steps, open_route)), finished)
     earlier = routes.where(via.isNull()).withColumns({"earlier": F.lit(True), "needed": F.lit(False)})
-    found = union_all([continued.select((F.size(onward) == 0).alias("closed"), F.inline(entries)), earlier])
+    found = union_all([continued.select(F.inline(entries)), earlier])
 
     outcome = F.when(length.isNotNull(), F.struct("length", "target"))
     return (
@@ -141,7 +159,6 @@ def _extend_routes(routes: DataFrame, best: Callable[[Column], Column], row_coun
         .agg(
             best(outcome).alias("best"),
             best(F.when(F.col("earlier"), outcome)).alias("before"),
-            F.max("closed").alias("closed"),
             F.max("needed").alias("needed"),
         )
         .where(F.col("best").isNotNull())
@@ -150,7 +167,6 @@ def _extend_routes(routes: DataFrame, best: Callable[[Column], Column], row_coun
             "via",
             "best.length",
             "best.target",
-            "closed",
             "needed",
             (via.isNull() & ~F.col("best").eqNullSafe(F.col("before"))).alias("improved"),
         )

@@ -194,3 +194,8 @@ def test_a_long_chain_takes_few_passes(spark, passes):
     assert_same_rows(nearest, [(node, node, 0) for node in range(500)])
     assert_same_rows(graphs.connected_components(chain.where("parent >= 0")), [(node, 0) for node in range(1, 500)])
     assert len(passes) <= 3 * 13
+
+
+def test_a_cycle_with_a_way_out_does_not_keep_the_passes_going(spark):
+    edges = edge_frame(spark, [(1, 2), (2, 1), (2, 3), (3, 4)])
+    assert_same_rows(graphs.longest_paths(edges), [(1, None), (2, None), (3, 1), (4, 0)])
