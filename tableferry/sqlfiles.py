@@ -14,9 +14,9 @@ _INCLUDE = re.compile(r"\{\{([\w.]+)/(\w+)\}\}")
 
 
 def sql_of(query: Callable) -> str | None:
-    """The statement named like a query function, or None if its result cannot be stated exactly."""
+    """The statement named like a query function, or None if it has none, as for a function outside any package."""
     package = query.__module__.rpartition(".")[0]
-    stated = (files(package) / "sql" / f"{query.__name__}.sql").is_file()
+    stated = package and (files(package) / "sql" / f"{query.__name__}.sql").is_file()
     return _read(package, query.__name__) if stated else None
 
 
