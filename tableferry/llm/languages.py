@@ -1,7 +1,8 @@
 """Tell a text's language by which language's sample compresses it best.
 
 Each language has a zstandard raw-content dictionary made of labelled text. Case, digits and symbols are folded
-away first, so that a text is judged by its words and not by its mark-up. Identifying is one pass without a shuffle.
+away first, so that a text is judged by its words and not by its mark-up. A text that repeats itself is its own best
+dictionary, so a close call is judged again on its distinct words. Identifying is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -21,6 +22,11 @@ from tableferry.llm.texts import BlockFunction, FoldedTexts, struct_of, whole_te
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
+_CLOSE_CALL = 0.15
+
+# A frame's first match costs more than a word saves. This run pays for it, or short texts would all be stored as is.
+_LEAD_IN = bytes(64) + b" "
+
 _LETTER = r"\p{L}"
 _LETTERS_AND_MARKS = "LM"
 _FIELDS = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
@@ -31,7 +37,8 @@ def train_dictionaries(labelled: DataFrame, excerpts: int = 1000, excerpt_chars:
 
     The sample is chosen by a hash of its content, so it does not depend on the order or the partitions of the rows,
     and copies count once. A text gives its middle ``excerpt_chars`` characters, clear of headers and footers. All
-    dictionaries together are bounded by these two parameters and ``MAX_LANGUAGES``.
+    dictionaries together are bounded by these two parameters and ``MAX_LANGUAGES``. The language with the most rows
+    comes first, and equally common ones are in the order of their names.
     """
     text = whole_text()
     middle = F.greatest(((F.length(text) - excerpt_chars) / 2).cast("int"), F.lit(0)) + 1
@@ -45,22 +52,24 @@ def train_dictionaries(labelled: DataFrame, excerpts: int = 1000, excerpt_chars:
         .where(F.col("rank") <= excerpts)
         .groupBy("lang")
         .agg(F.array_sort(F.collect_list(F.struct("rank", "excerpt")))["excerpt"].alias("excerpts"))
+        .join(labelled.groupBy("lang").count(), "lang")
+        .orderBy(F.desc("count"), "lang")
         .take(MAX_LANGUAGES + 1)
     )
     if len(samples) > MAX_LANGUAGES:
         raise RequestError(f"lang has more than {MAX_LANGUAGES} distinct values")
-    return {lang: FoldedTexts(texts, _LETTERS_AND_MARKS).joined.encode() for lang, texts in samples}
+    return {lang: FoldedTexts(texts, _LETTERS_AND_MARKS).joined.encode() for lang, texts, _ in samples}
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``rejected``.
 
-    ``lang_pred`` is the language whose dictionary gives the fewest bytes, and the first by name in a tie. ``score``
+    ``lang_pred`` is the language whose dictionary gives the fewest bytes, and the earlier one in a tie. ``score``
     is its margin: the share of bytes that it saves against the runner-up, which may be no dictionary at all. A text
     is ``rejected`` if that is below ``min_margin``, as for ties, even mixtures and unknown scripts. A null text, one
     without a letter, and any text when there are no dictionaries, is ``und`` and rejected, with a score of 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(dictionaries.items())))
+    shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
 
     def prepare() -> BlockFunction:
         names = np.array([*shared.value, UNDETERMINED], object)
@@ -70,7 +79,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
             winners, margins = np.full(len(texts), -1), np.zeros(len(texts))
             lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
             if shared.value and lettered.any():
-                winners[lettered], margins[lettered] = _compete(texts.filter(lettered).to_pylist(), compressors)
+                winners[lettered], margins[lettered] = _judge(texts.filter(lettered).to_pylist(), compressors)
             return struct_of(_FIELDS, names[winners], margins, (winners < 0) | (margins < min_margin))
 
         return identify
@@ -100,10 +109,20 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
 
 
+def _judge(texts: list[str], compressors: list[zstandard.ZstdCompressor]) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's best dictionary and its margin: by all its words, or in a close call by its distinct ones."""
+    folded = FoldedTexts(texts, _LETTERS_AND_MARKS).texts()
+    winners, margins = _compete(folded, compressors)
+    close = np.flatnonzero(margins < _CLOSE_CALL)
+    distinct_words = [" ".join(dict.fromkeys(folded[row].split(" "))) for row in close]
+    winners[close], margins[close] = _compete(distinct_words, compressors)
+    return winners, margins
+
+
 def _compete(texts: list[str], compressors: list[zstandard.ZstdCompressor]) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's best dictionary and its margin. The last compressor has no dictionary and cannot win."""
+    """The winner and the margin for each folded text. The last compressor has no dictionary and cannot win."""
     sizes = np.zeros((len(texts), len(compressors)))
-    framed = [_frames(text.encode()) for text in FoldedTexts(texts, _LETTERS_AND_MARKS).texts()]
+    framed = [_frames(text.encode()) for text in texts]
     for column, compressor in enumerate(compressors):
         sizes[:, column] = [sum(len(compressor.compress(frame)) for frame in frames) for frames in framed]
     rows, winners = np.arange(len(texts)), sizes[:, :-1].argmin(axis=1)
@@ -114,4 +133,4 @@ def _compete(texts: list[str], compressors: list[zstandard.ZstdCompressor]) -> t
 
 def _frames(data: bytes, size: int = 4096) -> list[bytes]:
     """A long text is compressed in parts: in one go it would become its own dictionary and lose its margin."""
-    return [data[start : start + size] for start in range(0, max(len(data), 1), size)]
+    return [_LEAD_IN + data[start : start + size] for start in range(0, max(len(data), 1), size)]

@@ -46,6 +46,17 @@ def test_the_whole_text_decides_and_mark_up_does_not(spark, dictionaries):
     assert verdicts(documents(spark, texts), dictionaries) == [("bb", False), ("aa", False)]
 
 
+def test_the_commonest_language_comes_first(labelled, dictionaries):
+    assert list(dictionaries) == ["aa", "bb"]
+    assert list(train_dictionaries(labelled.union(labelled.where("lang = 'bb'")))) == ["bb", "aa"]
+
+
+def test_short_and_repetitive_texts_are_told(spark, dictionaries):
+    phrases = [prose(seed, 3, OTHER) for seed in range(200, 210)]
+    texts = [*phrases, *(f"{phrase} " * 300 for phrase in phrases)]
+    assert verdicts(documents(spark, texts), dictionaries) == [("bb", False)] * len(texts)
+
+
 def test_odd_rows_and_unknown_scripts(spark, dictionaries):
     undetermined, known = ("und", True), ("aa", False)
     expected = [*[undetermined] * 3, *[known] * 4, undetermined, ("aa", True), known, undetermined]
@@ -54,7 +65,8 @@ def test_odd_rows_and_unknown_scripts(spark, dictionaries):
 
 def test_ties_and_empty_tables(spark, labelled, dictionaries):
     docs = documents(spark, [prose(1, 50)])
-    assert verdicts(docs, {"zz": dictionaries["aa"], **dictionaries}) == [("aa", True)]
+    assert verdicts(docs, {**dictionaries, "zz": dictionaries["aa"]}) == [("aa", True)]
+    assert verdicts(docs, {"zz": dictionaries["aa"], **dictionaries}) == [("zz", True)]
     assert verdicts(docs, train_dictionaries(labelled.limit(0))) == [("und", True)]
     assert verdicts(docs.limit(0), dictionaries) == []
 
