@@ -2,9 +2,12 @@
 
 An item that may differ by ``k`` edits is cut into ``k + 1`` pieces. By the pigeonhole principle any such copy holds
 one piece unchanged, so one exact search for all pieces misses nothing. Hits are verified with Myers' bit-parallel
-distance in two steps, as in Navarro and Baeza-Yates, "Very fast and simple approximate string matching" (1999):
-first the group of neighbouring pieces that fits one machine word, and only then the whole item. That misses nothing
-either, since some group of ``j`` pieces has fewer than ``j`` of the edits.
+distance in steps, as in Navarro and Baeza-Yates, "Very fast and simple approximate string matching" (1999). None of
+them misses anything either:
+
+1. The hit's group of neighbouring pieces, which fits one machine word: some group of ``j`` has fewer than ``j`` edits.
+2. The item's word-sized parts, whose edits add up to no more than its own. Items that only share a prompt end here.
+3. The whole item.
 
 Items and texts are compared in lower case, with one blank for each run of other characters than letters and digits.
 """
@@ -13,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from tableferry.errors import RequestError
 from tableferry.frames import union_all
 from tableferry.llm.edit_distance import WORD_BITS, end_distances, match_masks
-from tableferry.llm.texts import FoldedTexts, code_points, map_texts, offsets_of, ranges, row_key, whole_text
+from tableferry.llm.texts import FoldedTexts, code_points, map_texts, offsets_of, owners_of, ranges, row_key, whole_text
 from tableferry.scratch import stage
 
 ERROR_RATE = 0.1
@@ -90,6 +94,13 @@ def _portions(benchmark: DataFrame, max_chars: int) -> Iterator[list[Item]]:
     yield items
 
 
+class _Block(NamedTuple):
+    """The symbols of some folded texts laid end to end, and where each text starts."""
+
+    symbols: np.ndarray
+    offsets: np.ndarray
+
+
 class ItemMatcher:
     """The pieces of some items in one automaton, with the tables that verify their hits."""
 
@@ -119,18 +130,19 @@ class ItemMatcher:
         self._use_offsets = offsets_of([len(places) for places in uses.values()])
         self._uses = np.array([use for places in uses.values() for use in places], np.intp)
         self._item_offsets = offsets_of([len(pattern) for _, pattern, _ in self._items])
+        self._budgets = np.array([budget for _, _, budget in self._items], np.intp)
         self._patterns = np.concatenate([*(pattern for _, pattern, _ in self._items), np.zeros(WORD_BITS, np.int32)])
 
     def match_block(self, texts: pa.Array) -> pa.Array:
         """For each text, the best match of every item that it holds."""
         originals = texts.to_pylist()
         folded = FoldedTexts(originals, _WORD_CHARACTERS)
-        symbols = self._symbol_of.take(folded.points, mode="clip")
+        block = _Block(self._symbol_of.take(folded.points, mode="clip"), folded.offsets)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for row, item, start in sorted(set(self._candidates(folded, symbols))):
+        for row, item, start, least_edits in self._within_budget(self._candidates(folded.joined, block), block):
             known = best.get((row, item))
-            if not known or known[0] > 0:
-                match = self._verify(item, start, symbols, *folded.offsets[row : row + 2].tolist())
+            if not known or (least_edits, start - self._budgets[item]) <= known:
+                match = self._verify(item, start, block.symbols, *block.offsets[row : row + 2].tolist())
                 if match:
                     best[row, item] = min(match, known or match)
 
@@ -140,37 +152,45 @@ class ItemMatcher:
             matches[row].append((self._items[item][0], folded.original_position(row, start), span_end, edits))
         return pa.array(matches, _MATCHES)
 
-    def _candidates(self, folded: FoldedTexts, symbols: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``(row, item, where the item would start)`` for each piece hit whose group is close enough."""
-        if not self._items:
-            return
-        ends, pieces = np.fromiter(self._automaton.iter(folded.joined), np.dtype((np.intp, 2))).T
-        use_counts = np.diff(self._use_offsets)[pieces]
-        step = _VERIFY_CELLS // max(2 * WORD_BITS, self._symbols) + 1
-        cuts = np.searchsorted(offsets_of(use_counts), np.arange(0, use_counts.sum(), step))
-        for first, last in pairwise(np.unique([*cuts, len(ends)])):
-            counts = use_counts[first:last]
-            hits = np.repeat(ends[first:last] + 1 - self._piece_lengths[pieces[first:last]], counts)
-            uses = self._uses[ranges(self._use_offsets[pieces[first:last]], counts)]
-            rows = np.searchsorted(folded.offsets, hits, "right") - 1
-            items, starts = uses[:, 0], hits - uses[:, 1]
-            close = self._groups_are_close(uses, starts, symbols, folded.offsets[rows], folded.offsets[rows + 1])
-            yield from zip(rows[close].tolist(), items[close].tolist(), starts[close].tolist(), strict=True)
-
-    def _groups_are_close(
-        self, uses: np.ndarray, starts: np.ndarray, symbols: np.ndarray, low: np.ndarray, high: np.ndarray
+    def _candidates(self, joined: str, block: _Block) -> np.ndarray:
+        """The distinct ``(row, item, where the item would start)`` of hits whose group is close, in order."""
+        found = [np.empty((0, 3), np.intp)]
+        ends, pieces = np.fromiter(self._automaton.iter(joined) if self._items else (), np.dtype((np.intp, 2))).T
+        counts = np.diff(self._use_offsets)[pieces]
+        for batch in _batches(counts, max(2 * WORD_BITS, self._symbols)):
+            hits = np.repeat(ends[batch] + 1 - self._piece_lengths[pieces[batch]], counts[batch])
+            uses = self._uses[ranges(self._use_offsets[pieces[batch]], counts[batch])]
+            items, places, group_starts, lengths, allowed = uses.T
+            candidates = np.column_stack([np.searchsorted(block.offsets, hits, "right") - 1, items, hits - places])
+            found.append(candidates[self._part_edits(candidates, group_starts, lengths, allowed, block) <= allowed])
+        return np.unique(np.concatenate(found), axis=0)
+
+    def _within_budget(self, candidates: np.ndarray, block: _Block) -> Iterator[list[int]]:
+        """The candidates whose parts' edits add up to no more than the item may have, each followed by that sum."""
+        lengths, budgets = np.diff(self._item_offsets)[candidates[:, 1]], self._budgets[candidates[:, 1]]
+        parts = -(-lengths // WORD_BITS)
+        for batch in _batches(parts, max(WORD_BITS + 2 * budgets.max(initial=0), self._symbols)):
+            owners, part_starts = batch.start + owners_of(parts[batch]), ranges(0, parts[batch]) * WORD_BITS
+            part_lengths = np.minimum(lengths[owners] - part_starts, WORD_BITS)
+            edits = self._part_edits(candidates[owners], part_starts, part_lengths, budgets[owners], block)
+            sums = np.add.reduceat(edits, offsets_of(parts[batch])[:-1])
+            yield from np.column_stack([candidates[batch], sums])[sums <= budgets[batch]].tolist()
+
+    def _part_edits(
+        self, candidates: np.ndarray, part_starts: np.ndarray, lengths: np.ndarray, slack: np.ndarray, block: _Block
     ) -> np.ndarray:
-        """Whether the group of each piece lies, within its allowed edits, around the hit and inside its text."""
-        items, _, group_starts, lengths, allowed = uses.T
-        groups, group_of = np.unique(self._item_offsets[items] + group_starts, return_inverse=True)
-        # Bits beyond a group's length are set too, but never reach the bits below them.
-        masks, rows = np.zeros(len(groups) * self._symbols, np.uint64), np.arange(len(groups)) * self._symbols
+        """The fewest edits with which a part of each candidate's item lies within ``slack`` of its place."""
+        rows, items, starts = candidates.T
+        parts, part_of = np.unique(self._item_offsets[items] + part_starts, return_inverse=True)
+        # Bits beyond a part's length are set too, but never reach the bits below them.
+        masks, tables = np.zeros(len(parts) * self._symbols, np.uint64), np.arange(len(parts)) * self._symbols
         for place in range(lengths.max()):
-            masks[rows + self._patterns[groups + place]] |= np.uint64(1 << place)
+            masks[tables + self._patterns[parts + place]] |= np.uint64(1 << place)
 
-        places = starts + group_starts - allowed + np.arange((lengths + 2 * allowed).max())[:, None]
-        window = symbols.take(places, mode="clip") * ((places >= low) & (places < high))
-        return end_distances(masks.take(rows[group_of] + window), lengths).min(axis=0) <= allowed
+        places = starts + part_starts - slack + np.arange((lengths + 2 * slack).max())[:, None]
+        inside = (places >= block.offsets[rows]) & (places < block.offsets[rows + 1])
+        window = block.symbols.take(places, mode="clip") * inside
+        return end_distances(masks.take(tables[part_of] + window), lengths).min(axis=0)
 
     def _verify(self, item: int, start: int, symbols: np.ndarray, low: int, high: int) -> tuple[int, int, int] | None:
         """``(edits, start, end)`` of the closest copy of an item that begins near ``start``, if it is in budget."""
@@ -189,6 +209,12 @@ class ItemMatcher:
         return int(forward.min()), first + last - int(backward.argmin()), first + last + 1
 
 
+def _batches(counts: np.ndarray, width: int) -> Iterator[slice]:
+    """Slices of ``counts`` that each add up to about ``_VERIFY_CELLS`` cells of tables that are ``width`` wide."""
+    cuts = np.searchsorted(offsets_of(counts), np.arange(0, counts.sum(), _VERIFY_CELLS // width + 1))
+    return (slice(first, last) for first, last in pairwise(np.unique([*cuts, len(counts)])))
+
+
 def _cut(text: str, budget: int) -> Iterator[tuple[str, tuple[int, int, int, int]]]:
     """``budget + 1`` pieces, each with its place and with the start, length and allowed edits of its group."""
     cuts = [len(text) * number // (budget + 1) for number in range(budget + 2)]

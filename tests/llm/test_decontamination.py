@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tableferry.errors import RequestError
+from tableferry.llm import decontamination
 from tableferry.llm.decontamination import ItemMatcher, drop_contaminated, find_benchmark_items
 from tableferry.llm.edit_distance import end_distances, match_masks
 from tests.llm.corpus import odd_rows, prose, with_ids
@@ -45,7 +46,9 @@ def test_bit_parallel_distances_equal_the_table(pattern, text, anchored):
 
 
 @pytest.mark.parametrize("rate", [0, 0.01, 0.1, 0.3])
-def test_exactly_the_copies_within_budget_are_found(rate):
+@pytest.mark.parametrize("cells", [1 << 19, 1 << 14])
+def test_exactly_the_copies_within_budget_are_found(monkeypatch, rate, cells):
+    monkeypatch.setattr(decontamination, "_VERIFY_CELLS", cells)
     random = Random(7)
     items = ["".join(random.choices("abc", k=length)) for length in (20, 33, 64, 65, 150)]
     texts = [
@@ -62,6 +65,17 @@ def test_exactly_the_copies_within_budget_are_found(rate):
             assert last_row(items[match["item_id"]], text[match["start"] : match["end"]], True)[-1] == match["edits"]
 
 
+def test_shared_prompts_and_repeated_copies_are_not_verified_one_by_one(monkeypatch):
+    verify, calls = ItemMatcher._verify, []
+    monkeypatch.setattr(ItemMatcher, "_verify", lambda *given: calls.append(given[1]) or verify(*given))
+    items = [(number, f"{ITEM} {prose(number, 15)}") for number in range(40)]
+    misspelt = items[7][1].replace("boiling", "boyling")
+    texts = pa.array([f"{ITEM} {prose(99, 30)}", f"{misspelt} " * 20])
+    found = ItemMatcher(items, 0.1, 20).match_block(texts).to_pylist()
+    assert found == [[], [{"item_id": 7, "start": 0, "end": len(misspelt), "edits": 1}]]
+    assert calls == [7]
+
+
 def test_a_match_never_spans_two_texts():
     assert ItemMatcher([(1, ITEM)], 0.1, 20).match_block(pa.array([ITEM[:35], ITEM[35:]])).to_pylist() == [[], []]
 
