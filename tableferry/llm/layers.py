@@ -31,13 +31,16 @@ _URL_ESCAPE = re.compile(r"%[C-F][0-9A-F](?:%[89AB][0-9A-F]){1,3}|%[0-9A-F]{2}",
 _INVISIBLE = "\u00ad\u200b-\u200f\u2060\ufeff"
 _LOOK_ALIKE = "\u00a0\u2000-\u200a\u3000\uff01-\uff5e\U0001d400-\U0001d7ff"
 _UNICODE_ESCAPE = re.compile(
-    r"\\u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\x[0-9A-Fa-f]{2}|\\[\\/\x22']"
+    r"\\u[0-9A-Fa-f]{4}|\\u\{[0-9A-Fa-f]{1,5}\}|\\U000[0-9A-Fa-f]{5}|\\x[0-9A-Fa-f]{2}|\\[\\/\x22'nr]"
     r"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});"
     f"|[{_INVISIBLE}{_LOOK_ALIKE}]"
 )
 
+# ASCII text in UTF-16 of either byte order, as long as the shortest secret.
+_UTF16_RUN = re.compile(r"(?:[\t\n\r\x20-\x7e]\x00){11,}")
+
 # An RE2 pattern that occurs in every text that has an inner layer.
-ENCODING_HINT = f"[A-Za-z0-9+/_-]{{16}}|%[0-9A-Fa-f]{{2}}|{_UNICODE_ESCAPE.pattern}"
+ENCODING_HINT = f"[A-Za-z0-9+/_-]{{16}}|%[0-9A-Fa-f]{{2}}|\\x00|{_UNICODE_ESCAPE.pattern}"
 
 # Compressed formats by name: the bytes that they start with, and a maker of decompressors.
 _COMPRESSIONS = {
@@ -51,7 +54,10 @@ _COMPRESSIONS = {
 # Compressed data is fed in such small portions that a bomb is noticed before it fills the memory.
 _FEED_BYTES = 32
 
-_READABLE_RUN = re.compile(rb"[\t\n\r\x20-\x7e]{12}")
+# Real streams lie side by side. Crafted ones that overlap may together be read for this many times a layer's length.
+_REREADS = 64
+
+_READABLE_RUN = re.compile(rb"(?:[\t\n\r\x20-\x7e]\x00?){12}")
 
 SpanMap = Callable[[int, int], tuple[int, int]]
 
@@ -68,6 +74,8 @@ def inner_layers(text: str, max_bytes: int) -> Iterator[Layer]:
     """Everything that one step of decoding makes of ``text``, unpacking no stream beyond ``max_bytes``."""
     yield from _unescaped("url", text, _URL_ESCAPE, lambda escape: _as_text(bytes.fromhex(escape.replace("%", ""))))
     yield from _unescaped("unicode", text, _UNICODE_ESCAPE, _plain_character)
+    if "\x00" in text:
+        yield from _unescaped("utf16", text, _UTF16_RUN, lambda run: run[::2])
     yield from _base64_layers(text)
     yield from _decompressed_layers(text, max_bytes)
 
@@ -87,8 +95,8 @@ def _plain_character(escape: str) -> str:
     if escape[0] != "\\":
         return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
     if len(escape) == 2:
-        return escape[1]
-    character = chr(int(escape[2:], 16))
+        return {"n": "\n", "r": "\r"}.get(escape[1], escape[1])
+    character = chr(int(escape[2:].strip("{}"), 16))
     return escape if unicodedata.category(character) == "Cs" else character
 
 
@@ -134,9 +142,16 @@ def _base64_layers(text: str) -> Iterator[Layer]:
 
 
 def _decompressed_layers(text: str, max_bytes: int) -> Iterator[Layer]:
-    """The contents of the compressed streams in ``text``; of a damaged one, what can be read before the damage."""
+    """The contents of the compressed streams in ``text``; of a damaged one, what can be read before the damage.
+
+    Once a format's streams have taken too much reading or unpacking, the rest of the text is one layer that is too big.
+    """
     for encoding, (starts, decompressor) in _COMPRESSIONS.items():
+        read = unpacked = 0
         for found in re.finditer("|".join(re.escape(_as_text(start)) for start in starts), text):
+            if read > _REREADS * len(text) or unpacked > max_bytes:
+                yield Layer(encoding, None, _anywhere_in(found.start(), len(text)))
+                break
             stream, content, end = decompressor(), bytearray(), found.start()
             while end < len(text) and not stream.eof and len(content) <= max_bytes:
                 portion = text[end : end + _FEED_BYTES]
@@ -145,6 +160,8 @@ def _decompressed_layers(text: str, max_bytes: int) -> Iterator[Layer]:
                     content += stream.decompress(portion.encode("utf-8", "surrogateescape"))
                 except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
                     break
+            read += end - found.start()
+            unpacked += len(content)
             if content:
                 end -= len(_as_text(stream.unused_data))
                 inner = _as_text(content) if len(content) <= max_bytes else None

@@ -52,7 +52,8 @@ def find_secrets(docs: DataFrame, max_unpacked_bytes: int = MAX_UNPACKED_BYTES)
     texts have an empty array, and repeated rows are scanned each on its own.
 
     Nesting has no depth limit. As a guard against decompression bombs, a run whose content would take a text's
-    layers more than ``max_unpacked_bytes`` beyond 64 times its length is reported with the kind ``oversized``.
+    layers more than ``max_unpacked_bytes`` beyond 64 times its length is reported with the kind ``oversized``. So is
+    a run of crafted streams that lie within each other.
     """
     return with_spans(docs, "secrets", partial(_scan_block, max_unpacked_bytes=max_unpacked_bytes))
 

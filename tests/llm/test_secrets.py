@@ -72,6 +72,8 @@ def test_nested_secrets_map_back_to_their_encoded_run(names):
         ("?q=a%20b&", "token%253Dmade-up", "url>url"),
         ("", "pass\N{ZERO WIDTH SPACE}word\N{FULLWIDTH EQUALS SIGN}made-up", "unicode"),
         ('{\\"', 'secret\\": \\"made-up', "unicode"),
+        ("", "\\u{74}oken=made-up", "unicode"),
+        *(("run ", as_base64(SECRET.encode(order)), "base64>utf16") for order in ("utf-16", "utf-16-le", "utf-16-be")),
         ("see.", "org/x/" + ENCODINGS["gzip"](SECRET), "base64>gzip"),
         ("mail:\n", base64.encodebytes(b"." * 50 + b" " + SECRET.encode()).decode().strip(), "base64"),
     ],
@@ -101,6 +103,17 @@ def test_a_bomb_is_reported_instead_of_being_unpacked():
     assert secrets_in(f"a {bomb}", max_unpacked_bytes=1000) == [("oversized", 2, 2 + len(bomb), "base64>gzip")]
 
 
+def test_base64_lines_inside_a_json_string_are_joined():
+    lines = base64.encodebytes(b"." * 50 + b" " + SECRET.encode()).decode().strip().replace("\n", "\\n")
+    assert secrets_in(lines) == [("assign", 0, len(lines), "unicode>base64")]
+
+
+def test_overlapping_streams_are_reported_instead_of_being_read_again_and_again():
+    # Each header announces a file name that never ends.
+    headers = as_base64(b"\x1f\x8b\x08\x08abcdef" * 3000)
+    assert secrets_in(headers) == [("oversized", 0, len(headers), "base64>gzip")]
+
+
 def test_odd_rows_are_scanned_and_masked(spark):
     docs = with_ids(spark, odd_rows(f"token={'0f' * 16} {ENCODINGS['zlib'](SECRET)}."))
     kinds = [[span.kind for span in row.secrets] for row in find_secrets(docs).select("secrets").collect()]
