@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import RequestError
@@ -35,30 +35,29 @@ _FIELDS = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected"
 def train_dictionaries(labelled: DataFrame, excerpts: int = 1000, excerpt_chars: int = 256) -> dict[str, bytes]:
     """One dictionary for each non-null ``lang`` of the rows, from at most ``excerpts`` texts per language.
 
-    The sample is chosen by a hash of its content, so it does not depend on the order or the partitions of the rows,
-    and copies count once. A text gives its middle ``excerpt_chars`` characters, clear of headers and footers. All
-    dictionaries together are bounded by these two parameters and ``MAX_LANGUAGES``. The language with the most rows
-    comes first, and equally common ones are in the order of their names.
+    A text gives its middle ``excerpt_chars`` characters, clear of headers and footers. These are hashed into
+    ``excerpts`` slots, and each slot keeps its smallest hash. So no language meets in one task, the sample does not
+    depend on the order or the partitions of the rows, and copies count once. All dictionaries together are bounded
+    by the two parameters and ``MAX_LANGUAGES``. They come in the order of the most rows, and then of their names.
     """
-    text = whole_text()
+    labelled = labelled.where(F.col("lang").isNotNull())
+    languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
+    if len(languages) > MAX_LANGUAGES:
+        raise RequestError(f"lang has more than {MAX_LANGUAGES} distinct values")
+
+    text, rank = whole_text(), F.xxhash64("excerpt")
     middle = F.greatest(((F.length(text) - excerpt_chars) / 2).cast("int"), F.lit(0)) + 1
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt")
-    samples = (
-        labelled.where(F.col("lang").isNotNull() & text.rlike(_LETTER))
+    chosen = (
+        labelled.where(text.rlike(_LETTER))
         .select("lang", F.substring(text, middle, excerpt_chars).alias("excerpt"))
-        .distinct()
-        # Spark applies a limit of up to 1000 in each partition first, so no language meets whole in one task.
-        .withColumn("rank", F.row_number().over(by_hash))
-        .where(F.col("rank") <= excerpts)
-        .groupBy("lang")
-        .agg(F.array_sort(F.collect_list(F.struct("rank", "excerpt")))["excerpt"].alias("excerpts"))
-        .join(labelled.groupBy("lang").count(), "lang")
-        .orderBy(F.desc("count"), "lang")
-        .take(MAX_LANGUAGES + 1)
+        .groupBy("lang", F.pmod(rank, F.lit(excerpts)))
+        .agg(F.min(F.struct(rank.alias("rank"), "excerpt")).alias("first"))
+        .select("lang", "first.*")
     )
-    if len(samples) > MAX_LANGUAGES:
-        raise RequestError(f"lang has more than {MAX_LANGUAGES} distinct values")
-    return {lang: FoldedTexts(texts, _LETTERS_AND_MARKS).joined.encode() for lang, texts, _ in samples}
+    samples: dict[str, list[str]] = {row.lang: [] for row in languages}
+    for lang, _, excerpt in sorted(chosen.collect()):
+        samples[lang].append(excerpt)
+    return {lang: FoldedTexts(texts, _LETTERS_AND_MARKS).joined.encode() for lang, texts in samples.items() if texts}
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
