@@ -1,12 +1,12 @@
 """Score texts with a log-bilinear language model over an open vocabulary.
 
-The softmax is factored in two. The neural model predicts a token's *unit* from the two units before it: the end of
-the text, one of the commonest words, or the ending of any other word. Within its unit, a word has its share of the
-add-one counts, where one more count stands for the unit's unseen words. Both factors are normalised, and so is
-their product.
+The neural model predicts a token's *unit* from the two units before it: the end of the text, any word that training
+saw a minimum number of times, or the ending of a rarer word. Within an ending, a word has its share of the add-one
+counts, where one more count stands for the unseen words. Both factors are normalised, and so is their product.
 
-All counts cover every training text. The vocabulary stays a distributed table, of which only a bounded head is
-broadcast. That head holds every hot word, so the join with the rest has no skew.
+The counts and the training cover every training text, and the number of units grows with the corpus. The counts stay
+a distributed table, of which only a bounded head is broadcast. That head holds every hot word, so the join with the
+rest has no skew.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +37,12 @@ from tableferry.llm.texts import (
     text_blocks,
     whole_text,
 )
-from tableferry.scratch import stage_observed
+from tableferry.scratch import shuffles_released, stage_observed
 
 # Longer words are never broadcast, which bounds the head in bytes as well as in words.
 MAX_HEAD_WORD_BYTES = 64
 ENDING_CHARS = 2
+MIN_COUNT = 5
 
 _END, _OTHER, _FIRST_ENDING = 0, 1, 2
 
@@ -61,7 +63,7 @@ _RARE_WORD = pa.struct({"word": pa.string(), "times": pa.int64()})
 class Units(NamedTuple):
     """The words that are units of their own, and the endings that are."""
 
-    words: list[str]
+    words: pa.Array
     endings: list[str]
 
     @property
@@ -73,7 +75,7 @@ class Units(NamedTuple):
         """Each word's unit."""
         endings = pc.utf8_slice_codeunits(pc.ascii_rtrim(words, string.punctuation), -ENDING_CHARS)
         by_ending = pc.add(pc.index_in(endings, pa.array(self.endings, words.type)), _FIRST_ENDING)
-        by_word = pc.add(pc.index_in(words, pa.array(self.words, words.type)), _FIRST_ENDING + len(self.endings))
+        by_word = pc.add(pc.index_in(words, self.words.cast(words.type)), _FIRST_ENDING + len(self.endings))
         return pc.coalesce(by_word, by_ending, _OTHER).to_numpy()
 
     def trigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -96,54 +98,65 @@ class LanguageModel:
     texts: int
     tokens: int
     distinct_tokens: int
-    units: Units
+    shared_units: Broadcast[Units]
     unit_masses: np.ndarray
-    network: LogBilinearModel
+    shared_network: Broadcast[LogBilinearModel]
+
+    @property
+    def units(self) -> Units:
+        """The units, which this process loads only when they are asked for."""
+        return self.shared_units.value
+
+    @property
+    def network(self) -> LogBilinearModel:
+        """The network, which this process loads only when it is asked for."""
+        return self.shared_network.value
 
 
 def train_language_model(
-    docs: DataFrame, word_units: int = 126, ending_units: int = 128, head_words: int = 1 << 18
+    docs: DataFrame, min_count: int = MIN_COUNT, ending_units: int = 128, head_words: int = 1 << 18
 ) -> LanguageModel:
     """Learn from all rows of ``docs``. A text's tokens are its words with A-Z in lower case, and then one end.
 
-    The network is fitted to the corpus's table of unit trigrams, which has at most the cube of the number of units
-    as rows, whatever the size of the corpus. Without any rows, every text is scored as wholly unseen.
+    Every word seen ``min_count`` times gets vectors of its own, however many such words there are. The network is
+    fitted to every token in its context. Without any rows, every text is scored as wholly unseen.
     """
     word, count = F.col("word"), F.col("count")
-    vocabulary, seen = stage_observed(
-        _count(docs, _word_counts, "string").withColumnRenamed("key", "word"),
-        words=F.coalesce(F.sum(count), F.lit(0)),
-        distinct=F.count("*"),
-    )
+    with shuffles_released(docs.sparkSession):
+        vocabulary, seen = stage_observed(
+            _count(docs, _word_counts, "string").withColumnRenamed("key", "word"),
+            words=F.coalesce(F.sum(count), F.lit(0)),
+            distinct=F.count("*"),
+        )
     short_words = vocabulary.where(F.octet_length(word) <= MAX_HEAD_WORD_BYTES)
     head = short_words.orderBy(count.desc(), word).limit(head_words).toArrow()
 
     ending = F.right(F.rtrim(word, F.lit(string.punctuation)), F.lit(ENDING_CHARS))
-    own_units = head["word"][:word_units].to_pylist()
+    # In this order, the words that share a class of the network end alike.
+    own_units = vocabulary.where(count >= min_count).orderBy(F.reverse(word)).toArrow()
     endings = (
-        vocabulary.where(~word.isin(own_units))
+        vocabulary.where(count < min_count)
         .groupBy(ending.alias("ending"))
         .agg(F.sum(count + 1).alias("mass"))
         .orderBy(F.desc("mass"), "ending")
         .take(ending_units)
     )
-    units = Units(own_units, [row.ending for row in endings])
+    units = Units(own_units["word"].combine_chunks(), [row.ending for row in endings])
 
     texts = docs.count()
-    masses = np.array([texts + 1, 0, *(row.mass for row in endings), *(head["count"][:word_units].to_numpy() + 1)])
+    masses = np.concatenate([[texts + 1, 0, *(row.mass for row in endings)], own_units["count"].to_numpy() + 1])
     masses[_OTHER] = seen["words"] + seen["distinct"] - masses[_FIRST_ENDING:].sum()
     masses[_OTHER : _FIRST_ENDING + len(endings)] += 1
 
-    def trigram_counts(words: Words) -> tuple[pa.Array, np.ndarray]:
-        contexts, targets = units.trigrams(words)
-        cells, counts = np.unique(contexts * units.size + targets, return_counts=True)
-        return pa.array(cells), counts
+    shared_units = docs.sparkSession.sparkContext.broadcast(units)
+
+    def trigrams(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return shared_units.value.trigrams(_tokens(shard["text"].combine_chunks()))
 
-    trigrams = _count(docs, trigram_counts, "bigint").toArrow()
-    table = np.zeros((units.size**2, units.size), np.float32)
-    table.put(trigrams["key"].to_numpy(), trigrams["count"].to_numpy())
+    keyed = docs.select(F.xxhash64(row_key()).alias("key"), whole_text().alias("text"))
+    shared_network = docs.sparkSession.sparkContext.broadcast(train_log_bilinear(keyed, trigrams, masses))
     tokens, distinct_tokens = seen["words"] + texts, seen["distinct"] + (texts > 0)
-    return LanguageModel(vocabulary, head, texts, tokens, distinct_tokens, units, masses, train_log_bilinear(table))
+    return LanguageModel(vocabulary, head, texts, tokens, distinct_tokens, shared_units, masses, shared_network)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -153,13 +166,15 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``n_known`` counts the tokens that occurred in training. A null or empty text has one token, its end.
     """
     shared_head = docs.sparkSession.sparkContext.broadcast(model.head)
-    units, network, log_masses = model.units, model.network, np.log10(model.unit_masses)
+    shared_log_masses = docs.sparkSession.sparkContext.broadcast(np.log10(model.unit_masses))
+    shared_units, shared_network = model.shared_units, model.shared_network
 
     def head_counts(words: Words) -> np.ndarray:
         head = shared_head.value
         return head["count"].take(pc.index_in(words.vocabulary, head["word"])).fill_null(0).to_numpy()
 
     def partial_scores(texts: pa.Array) -> pa.Array:
+        units, network, log_masses = shared_units.value, shared_network.value, shared_log_masses.value
         words = _tokens(texts)
         counts, (contexts, targets) = head_counts(words), units.trigrams(words)
         unit_log_shares = network.log_probabilities_of(contexts, targets) / math.log(10) - log_masses[targets]

@@ -3,96 +3,270 @@
 From Mnih and Teh, "A fast and simple algorithm for training neural probabilistic language models" (2012). The
 context's vectors, each through the matrix of its position, add up to a prediction. A unit's score is the product
 of that prediction with the unit's own vector, plus a bias.
+
+Neighbouring units form classes, and these form classes in turn until one is left. Units and classes are the *nodes*
+of that tree. Each has a vector and competes only with its siblings, so that exact probabilities take a time that
+grows with the logarithm of the vocabulary.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tableferry.llm.optimizer import Adam
+from tableferry.llm.texts import offsets_of, ranges
+from tableferry.scratch import scratch_scope, shuffles_released, stage
 
-_CONTEXTS_PER_STEP = 512
-_NOISE_DRAWS_PER_STEP = 4096
+_CLASS_SIZE = 128
 _CONTEXTS_PER_PRODUCT = 1024
 
+_MERGES = 4
+_EXAMPLES_PER_SHARD = 1 << 20
+_STEPS_PER_SHARD = 256
+_EXAMPLES_PER_NOISE = 32
+_ROWS_PER_PART = 1 << 12
+# Step sizes for the context vectors, the position matrices and the target vectors.
+_RATES = (0.4, 0.04, 0.4)
+_CHANGES = "matrix bigint, part bigint, shard bigint, rows binary, changes binary, squares binary"
+
+# Gives the contexts and the targets that some rows hold.
+Examples = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+
 
 class LogBilinearModel(NamedTuple):
-    """Each unit's vectors as context and as target, the two positions' matrices one above the other, and biases."""
+    """Each unit's vector as context, the two positions' matrices one above the other, and each node's as target.
+
+    A target vector ends in a bias, which adds to the logarithm of the node's overall share among its siblings.
+    The vectors are stored in half precision, and widened for all arithmetic.
+    """
 
     context_vectors: np.ndarray
     position_matrices: np.ndarray
     target_vectors: np.ndarray
-    biases: np.ndarray
+    log_shares: np.ndarray
+
+    def units_of(self, contexts: np.ndarray) -> np.ndarray:
+        """The two units of each context. A context is numbered ``first * units + second``."""
+        return np.column_stack(np.divmod(contexts, len(self.context_vectors)))
 
     def inputs(self, contexts: np.ndarray) -> np.ndarray:
-        """The two vectors of each context side by side. A context is numbered ``first * units + second``."""
-        return np.hstack([self.context_vectors[units] for units in np.divmod(contexts, len(self.biases))])
+        """The two vectors of each context side by side."""
+        vectors = self.context_vectors.take(self.units_of(contexts), axis=0)
+        return vectors.astype(np.float32, copy=False).reshape(-1, len(self.position_matrices))
+
+    def predictions(self, inputs: np.ndarray) -> np.ndarray:
+        """The prediction from each input, followed by a one for the bias."""
+        return np.hstack([inputs @ self.position_matrices, np.ones((len(inputs), 1), np.float32)])
 
     def log_probabilities(self, contexts: np.ndarray) -> np.ndarray:
         """For each context, the natural logarithm of every unit's probability. The probabilities add up to one."""
-        scores = self.inputs(contexts) @ self.position_matrices @ self.target_vectors.T + self.biases
-        scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        units = np.arange(len(self.context_vectors))
+        scores = self.predictions(self.inputs(contexts)).astype(np.float64) @ self.target_vectors.T + self.log_shares
+        result = np.zeros((len(contexts), len(units)))
+        for start, end, span in _levels(len(units)):
+            totals = np.logaddexp.reduceat(scores[:, start:end], np.arange(0, end - start, _CLASS_SIZE), axis=1)
+            result += scores[:, start + units // span] - totals[:, units // span // _CLASS_SIZE]
+        return result
 
     def log_probabilities_of(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log-probability of each target after its context. Each distinct context is normalised once."""
-        ordered = np.sort(contexts.astype(np.int64) << 32 | np.arange(len(contexts)))
-        places, sorted_contexts = ordered & 0xFFFFFFFF, ordered >> 32
-        is_new = np.diff(sorted_contexts, prepend=-1) != 0
-        distinct, rows = sorted_contexts[is_new], np.cumsum(is_new) - 1
-        result = np.empty(len(contexts))
-        for first in range(0, len(distinct), _CONTEXTS_PER_PRODUCT):
-            table = self.log_probabilities(distinct[first : first + _CONTEXTS_PER_PRODUCT])
-            batch = slice(*np.searchsorted(rows, [first, first + _CONTEXTS_PER_PRODUCT]))
-            result[places[batch]] = table[rows[batch] - first, targets[places[batch]]]
+        """The log-probability of each target after its context. Only the classes that hold it are normalised."""
+        order = np.argsort(targets)
+        predictions, targets = np.empty((len(order), self.target_vectors.shape[1]), np.float32), targets[order]
+        for first in range(0, len(order), _CONTEXTS_PER_PRODUCT):
+            batch = slice(first, first + _CONTEXTS_PER_PRODUCT)
+            predictions[batch] = self.predictions(self.inputs(contexts[order[batch]]))
+        result, columns = np.zeros(len(targets)), np.arange(_CONTEXTS_PER_PRODUCT)
+        for start, end, span in _levels(len(self.context_vectors)):
+            classes, places = np.divmod(targets // span, _CLASS_SIZE)
+            cuts = np.union1d(np.flatnonzero(np.diff(classes)) + 1, np.arange(0, len(targets), _CONTEXTS_PER_PRODUCT))
+            for low, high in pairwise([*cuts.tolist(), len(targets)]):
+                first = start + classes[low] * _CLASS_SIZE
+                siblings = slice(first, min(first + _CLASS_SIZE, end))
+                scores = self.target_vectors[siblings].astype(np.float32) @ predictions[low:high].T
+                scores += self.log_shares[siblings, None]
+                scores -= scores.max(axis=0)
+                own = scores[places[low:high], columns[: high - low]]
+                result[order[low:high]] += own - np.log(np.exp(scores, out=scores).sum(axis=0))
         return result
 
 
 def train_log_bilinear(
-    counts: np.ndarray, dimensions: int = 32, steps: int = 600, noise_ratio: int = 25
+    rows: DataFrame, examples_of: Examples, frequencies: np.ndarray, dimensions: int = 32, noise_ratio: int = 25
 ) -> LogBilinearModel:
-    """Fit a model to ``counts[context, target]``, which is all that the loss needs to know of a corpus.
+    """Fit a model to every example in ``rows``, whose targets have about the given positive ``frequencies``.
 
-    The model learns to tell each observed target from ``noise_ratio`` draws of the units' overall frequencies, which
-    needs no normalising. Each step draws its contexts as often as they occur, and one set of noise for all of them.
+    The model learns to tell each node above an observed target from ``noise_ratio`` draws of its siblings, which needs
+    no normalising. The rows are dealt by their evenly spread ``key`` into shards, whose number grows with the examples.
+    Tasks descend over one shard each, and their changes are averaged before the next wave of shards begins. The
+    examples stay on the executors, but the model is broadcast, and has to fit the memory of one process.
     """
-    random = np.random.default_rng(0)
-    units, per_context = counts.shape[1], counts.sum(axis=1, dtype=np.float64)
-    noise = counts.sum(axis=0, dtype=np.float64) + 1
-    noise /= noise.sum()
-    shapes = [(units, dimensions), (2 * dimensions, dimensions), (units, dimensions)]
-    model = LogBilinearModel(*(random.normal(0, 0.1, shape) for shape in shapes), np.log(noise))
-    if not per_context.any():
-        return model
-
-    # A Gaussian prior, whose pull fades as the corpus grows, keeps a small corpus from being learnt by heart.
-    decay = 10 / per_context.sum()
-    optimizer = Adam(model, 0.02, steps)
-    for contexts in random.choice(len(counts), (steps, _CONTEXTS_PER_STEP), p=per_context / per_context.sum()):
-        observed = counts[contexts] / per_context[contexts, None]
-        drawn = random.multinomial(_NOISE_DRAWS_PER_STEP, noise) * (noise_ratio / _NOISE_DRAWS_PER_STEP)
-        gradients = _contrastive_gradients(model, contexts, observed, drawn, np.log(noise_ratio * noise))
-        for gradient, values in zip(gradients[:-1], model[:-1], strict=True):
-            gradient += decay * values
-        optimizer.descend(gradients)
+    random, levels = np.random.default_rng(0), _levels(len(frequencies))
+    log_shares = []
+    for _, _, span in levels:
+        masses = np.add.reduceat(frequencies, np.arange(0, len(frequencies), span))
+        classes = np.arange(len(masses)) // _CLASS_SIZE
+        log_shares.append(np.log(masses / np.bincount(classes, masses)[classes]))
+    model = LogBilinearModel(
+        0.1 * random.standard_normal((len(frequencies), dimensions), np.float32).astype(np.float16),
+        0.1 * random.standard_normal((2 * dimensions, dimensions), np.float32),
+        np.zeros((levels[-1][1], dimensions + 1), np.float16),
+        np.concatenate(log_shares, dtype=np.float32),
+    )
+    squares = [np.ones(len(values), np.float32) for values in model[:-1]]
+    shards = _MERGES * math.ceil(frequencies.sum() / (_MERGES * _EXAMPLES_PER_SHARD))
+    dealt = rows.withColumn("shard", F.pmod("key", F.lit(shards)))
+
+    def one_wave(wave: int) -> None:
+        shared = rows.sparkSession.sparkContext.broadcast((model, squares))
+
+        def fit(shard: pa.Table) -> pa.Table:
+            return _fit_shard(*shared.value, shard["shard"][0].as_py(), *examples_of(shard.sort_by("key")), noise_ratio)
+
+        own = dealt.where(F.col("shard") % _MERGES == wave).withColumn("task", (F.col("shard") / _MERGES).cast("int"))
+        changes = own.repartitionById(shards // _MERGES, "task").groupBy("task").applyInArrow(fit, _CHANGES)
+        means = stage(changes.groupBy("matrix", "part").applyInArrow(_mean_changes, _CHANGES))
+        shared.destroy(blocking=True)
+        for part in means.toLocalIterator():
+            changed, by, added_squares = _unpacked([part.asDict()])
+            model[part.matrix][changed] += by
+            squares[part.matrix][changed] += added_squares
+
+    for wave in range(_MERGES):
+        with shuffles_released(rows.sparkSession), scratch_scope():
+            one_wave(wave)
     return model
 
 
+def _levels(units: int) -> list[tuple[int, int, int]]:
+    """For each level of the tree from the units up: where its nodes start and end, and how many units one spans."""
+    levels = [(0, units, 1)]
+    while units > levels[-1][2] * _CLASS_SIZE:
+        start, span = levels[-1][1], levels[-1][2] * _CLASS_SIZE
+        levels.append((start, start + math.ceil(units / span), span))
+    return levels
+
+
+def _fit_shard(
+    before: LogBilinearModel,
+    squares_before: list[np.ndarray],
+    shard: int,
+    contexts: np.ndarray,
+    targets: np.ndarray,
+    noise_ratio: int,
+) -> pa.Table:
+    """The changes from one pass of AdaGrad over a shard. The step size falls to zero by the end of the last wave."""
+    random = np.random.default_rng(shard)
+    # Only the shard's own context vectors are copied, and its contexts are numbered anew.
+    units, places = np.unique(before.units_of(contexts), return_inverse=True)
+    contexts = places[:, 0] * len(units) + places[:, 1]
+    own_rows = [units, *(np.arange(len(values)) for values in before[1:-1])]
+    model = LogBilinearModel(*(values.astype(np.float32) for values in (before.context_vectors[units], *before[1:])))
+    squares_before = [values[rows] for values, rows in zip(squares_before, own_rows, strict=True)]
+    squares = [np.zeros_like(values) for values in squares_before]
+    # The shares in a class add up to one, so a level's class number n takes the stretch from n to n + 1.
+    stretches = [
+        (start, span, np.cumsum(np.exp(model.log_shares[start:end], dtype=np.float64)))
+        for start, end, span in _levels(len(before.context_vectors))
+    ]
+    groups = random.permutation(_groups_by_class(targets, random))
+    batches = np.array_split(groups, min(_STEPS_PER_SHARD, len(groups)))
+    for step, batch in enumerate(batches):
+        contrasts = []
+        for start, span, ends in stretches:
+            nodes = targets[batch] // span
+            first = nodes[:, :1] // _CLASS_SIZE * _CLASS_SIZE
+            low, high = np.where(first > 0, ends[first - 1], 0), ends.take(first + _CLASS_SIZE - 1, mode="clip")
+            noise = np.searchsorted(ends, high - (high - low) * random.random((len(batch), noise_ratio)))
+            contrasts.append((start + nodes, start + noise))
+        left = 1 - (shard % _MERGES + step / len(batches)) / _MERGES
+        for matrix, terms in enumerate(_contrastive_gradients(model, contexts[batch], batch >= 0, contrasts)):
+            changed, gradient = _added_up(*terms)
+            squares[matrix][changed] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+            spread = np.sqrt(squares_before[matrix][changed] + squares[matrix][changed])
+            gradient *= (_RATES[matrix] * left / spread)[:, None]
+            model[matrix][changed] = model[matrix].take(changed, axis=0) - gradient
+
+    parts = []
+    for matrix, (rows, added) in enumerate(zip(own_rows, squares, strict=True)):
+        changed = np.flatnonzero(added)
+        numbers, starts = np.unique(rows[changed] // _ROWS_PER_PART, return_index=True)
+        for part, run in zip(numbers.tolist(), np.split(changed, starts)[1:], strict=True):
+            by = model[matrix][run] - before[matrix][rows[run]]
+            parts.append(_packed({"matrix": matrix, "part": part, "shard": shard}, rows[run], by, added[run]))
+    return pa.concat_tables(parts)
+
+
+def _groups_by_class(targets: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The numbers of all examples, in rows whose targets share a class and so can share noise. -1 fills up a row."""
+    classes, shuffled = targets // _CLASS_SIZE, random.permutation(len(targets))
+    sizes = np.bincount(classes)
+    offsets = offsets_of(-(-sizes // _EXAMPLES_PER_NOISE)) * _EXAMPLES_PER_NOISE
+    order = np.sort(classes[shuffled].astype(np.int64) << 32 | np.arange(len(targets))) & 0xFFFFFFFF
+    groups = np.full(offsets[-1], -1)
+    groups[ranges(offsets[:-1], sizes)] = shuffled[order]
+    return groups.reshape(-1, _EXAMPLES_PER_NOISE)
+
+
 def _contrastive_gradients(
-    model: LogBilinearModel, contexts: np.ndarray, observed: np.ndarray, drawn: np.ndarray, log_noise: np.ndarray
-) -> list[np.ndarray]:
-    """Gradients of the logistic loss with ``observed`` as the weights of data and ``drawn`` as those of noise."""
-    inputs = model.inputs(contexts)
-    predictions = inputs @ model.position_matrices
-    log_odds = predictions @ model.target_vectors.T + (model.biases - log_noise)
-    taken_for_data = 1 / (1 + np.exp(-np.maximum(log_odds, -50)))
-    by_score = ((observed + drawn) * taken_for_data - observed) / len(contexts)
-
-    by_prediction = by_score @ model.target_vectors
-    by_context = np.zeros_like(model.context_vectors)
-    by_input = np.hsplit(by_prediction @ model.position_matrices.T, 2)
-    for units, gradient in zip(np.divmod(contexts, len(model.biases)), by_input, strict=True):
-        np.add.at(by_context, units, gradient)
-    return [by_context, inputs.T @ by_prediction, by_score.T @ predictions, by_score.sum(axis=0)]
+    model: LogBilinearModel, contexts: np.ndarray, present: np.ndarray, contrasts: list[tuple[np.ndarray, np.ndarray]]
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Rows of each matrix, with gradients of the logistic loss. A contrast is a level's observed nodes and noise."""
+    inputs = model.inputs(contexts.ravel())
+    predictions = model.predictions(inputs).reshape(*contexts.shape, -1)
+    by_prediction, weights = np.zeros_like(predictions), present.astype(np.float32)[..., None]
+    nodes, by_node = [], []
+    for observed, noise in contrasts:
+        own, drawn = model.target_vectors.take(observed, axis=0), model.target_vectors.take(noise, axis=0)
+        own_scores = np.einsum("ijk,ijk->ij", predictions, own)[..., None]
+        by_own = (_taken_for_data(own_scores, noise.shape[1]) - 1) * weights
+        by_drawn = _taken_for_data(predictions @ drawn.mT, noise.shape[1]) * weights
+        by_prediction += by_own * own + by_drawn @ drawn
+        nodes += [observed.ravel(), noise.ravel()]
+        by_node += [by.reshape(-1, own.shape[-1]) for by in (by_own * predictions, by_drawn.mT @ predictions)]
+
+    by_prediction = by_prediction.reshape(len(inputs), -1)[:, :-1]
+    by_input = (by_prediction @ model.position_matrices.T).reshape(2 * len(inputs), -1)
+    return [
+        (model.units_of(contexts.ravel()).ravel(), by_input),
+        (np.arange(inputs.shape[1]), inputs.T @ by_prediction),
+        (np.concatenate(nodes), np.concatenate(by_node)),
+    ]
+
+
+def _taken_for_data(scores: np.ndarray, noise_ratio: int) -> np.ndarray:
+    return 1 / (1 + noise_ratio * np.exp(-np.maximum(scores, -50)))
+
+
+def _added_up(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and the sum of the ``values`` of each."""
+    (distinct, places), width = np.unique(rows, return_inverse=True), values.shape[1]
+    sums = np.zeros(len(distinct) * width, np.float32)
+    np.add.at(sums, (places[:, None] * width + np.arange(width)).ravel(), values.ravel())
+    return distinct, sums.reshape(-1, width)
+
+
+def _mean_changes(parts: pa.Table) -> pa.Table:
+    """For one part of a matrix, each row's mean change over the shards that changed it."""
+    rows, changes, squares = _unpacked(parts.sort_by("shard").to_pylist())
+    changed, sums = _added_up(rows, np.column_stack([changes, squares, np.ones_like(squares)]))
+    means = sums / sums[:, -1:]
+    address = parts.select(["matrix", "part", "shard"])[:1].to_pylist()[0]
+    return _packed(address, changed, means[:, :-2], means[:, -2])
+
+
+def _packed(address: dict[str, int], rows: np.ndarray, changes: np.ndarray, squares: np.ndarray) -> pa.Table:
+    arrays = {"rows": rows.astype(np.int32), "changes": changes.astype(np.float16), "squares": squares}
+    return pa.Table.from_pylist([address | {name: values.tobytes() for name, values in arrays.items()}])
+
+
+def _unpacked(parts: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    kinds = {"rows": np.int32, "changes": np.float16, "squares": np.float32}
+    rows, changes, squares = (np.frombuffer(b"".join(part[name] for part in parts), kinds[name]) for name in kinds)
+    return rows, changes.astype(np.float32).reshape(len(rows), -1), squares

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry.llm.language_model import score_texts, train_language_model
+from tableferry.llm.language_model import MIN_COUNT, score_texts, train_language_model
 from tableferry.llm.log_bilinear import train_log_bilinear
 from tableferry.llm.queries import language_model_scores
 from tests.llm.corpus import documents, odd_rows, prose, with_ids
@@ -28,7 +28,7 @@ COUNTS = Counter(token for text in TRAINING for token in tokens(text))
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(documents(spark, TRAINING), word_units=4, ending_units=6, head_words=10)
+    return train_language_model(documents(spark, TRAINING), min_count=1400, ending_units=6, head_words=10)
 
 
 def test_scores_equal_a_loop_over_the_tokens(spark, model):
@@ -63,14 +63,36 @@ def test_the_probabilities_of_all_tokens_add_up_to_one(model):
     assert shares.sum(axis=1) == pytest.approx(1)
 
 
-def test_contrastive_training_learns_from_both_places_of_the_context():
+def test_contrastive_training_learns_from_both_places_of_the_context(spark):
     first, second = np.divmod(np.arange(36)[:, None], 6)
     # The two places govern independent traits of the target, which a log-bilinear model can express exactly.
     truth = np.where(np.arange(6) % 2 == first % 2, 8, 1) * np.where(np.arange(6) % 3 == second % 3, 3, 1)
-    learnt = np.exp(train_log_bilinear(truth * 10_000).log_probabilities(np.arange(36)))
+    cells, rows = np.repeat(np.arange(truth.size), truth.ravel()), spark.range(10_000).toDF("key")
+    network = train_log_bilinear(rows, lambda shard: np.divmod(np.tile(cells, len(shard)), 6), truth.sum(0) * 10_000)
+    learnt = np.exp(network.log_probabilities(np.arange(36)))
     assert learnt == pytest.approx(truth / truth.sum(axis=1, keepdims=True), abs=0.02)
 
 
+def test_words_that_end_alike_are_told_apart_as_context_and_as_target(spark):
+    pairs = [f"a{number}xx b{number}xx" for number in range(300)]
+    mismatched = [f"a{number}xx b{(number + 7) % 300}xx" for number in range(300)]
+    model = train_language_model(documents(spark, pairs * 100))
+    scored = score_texts(documents(spark, pairs + mismatched), model).orderBy("doc_id").collect()
+    assert all(seen.score > unseen.score for seen, unseen in zip(scored[:300], scored[300:], strict=True))
+
+
+def test_every_word_with_the_minimum_count_has_vectors_and_an_exact_probability(spark):
+    words = [f"w{number}" for number in range(17_000)]
+    model = train_language_model(documents(spark, [" ".join(words)] * MIN_COUNT + ["rare"] * (MIN_COUNT - 1)))
+    assert sorted(model.units.words.to_pylist()) == sorted(words)
+
+    size = model.units.size
+    contexts = np.array([0, 5 * size + 9000, size * size - 1])
+    table = model.network.log_probabilities_of(np.repeat(contexts, size), np.tile(np.arange(size), 3)).reshape(3, size)
+    assert np.exp(table).sum(axis=1) == pytest.approx(1, abs=1e-5)
+    assert np.allclose(table, model.network.log_probabilities(contexts))
+
+
 def test_empty_tables(spark, model):
     (row,) = score_texts(documents(spark, ["a b"]), train_language_model(documents(spark, []))).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and row.score < 0
