@@ -10,17 +10,19 @@ them misses anything either:
 3. The whole item.
 
 Items and texts are compared in lower case, with one blank for each run of other characters than letters and digits.
+Short items resemble too much by chance, so they are matched without edits and only as whole words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,9 @@ CHARS_PER_PASS = 2_000_000
 _WORD_CHARACTERS = "LMN"
 _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "edits": pa.int64()}))
 
+# An RE2 pattern for the scripts without blanks between words, where any character may begin or end one.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 # The most cells of distance tables that are held at once.
 _VERIFY_CELLS = 1 << 19
 
@@ -54,8 +59,8 @@ def find_benchmark_items(
 
     An item ``(item_id, text)`` is held if some part of the text is within ``error_rate`` times its length in edits.
     The row gives the closest such part, and the first in a tie. Repeated documents and items give their rows once.
-    Null and empty texts hold nothing. Items that are null or shorter than ``min_item_chars`` are no evidence of a
-    leak, and match nothing.
+    Null and empty texts hold nothing. An item shorter than ``min_item_chars`` is held only without edits, and between
+    word boundaries. Items that are null or have no letters or digits match nothing.
 
     The benchmark may have any size: it is broadcast ``chars_per_pass`` characters at a time, each for one pass over
     the corpus that shuffles only what it finds.
@@ -115,17 +120,20 @@ class ItemMatcher:
         self._items: list[tuple[int | None, np.ndarray, int]] = []
         # A use of a piece: its item and its place there, and its group's start, length and allowed edits.
         uses: dict[str, list[tuple[int, int, int, int, int]]] = {}
+        short: dict[str, list[int]] = {}
         for (item_id, _), text in zip(items, map(str.rstrip, folded.texts()), strict=True):
             if len(text) >= max(min_item_chars, 1):
                 budget = int(len(text) * error_rate)
                 for piece, use in _cut(text, budget):
                     uses.setdefault(piece, []).append((len(self._items), *use))
                 self._items.append((item_id, self._symbol_of[code_points(text)], budget))
+            elif text:
+                short.setdefault(text, []).append(len(self._items))
+                self._items.append((item_id, self._symbol_of[code_points(text)], 0))
 
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, piece in enumerate(uses):
-            self._automaton.add_word(piece, number)
-        self._automaton.make_automaton()
+        self._short_automaton, self._short_items = _automaton_of(short), list(short.values())
+        self._short_lengths = np.array([len(text) for text in short], np.intp)
+        self._automaton = _automaton_of(uses)
         self._piece_lengths = np.array([len(piece) for piece in uses], np.intp)
         self._use_offsets = offsets_of([len(places) for places in uses.values()])
         self._uses = np.array([use for places in uses.values() for use in places], np.intp)
@@ -138,7 +146,7 @@ class ItemMatcher:
         originals = texts.to_pylist()
         folded = FoldedTexts(originals, _WORD_CHARACTERS)
         block = _Block(self._symbol_of.take(folded.points, mode="clip"), folded.offsets)
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        best = self._short_matches(folded)
         for row, item, start, least_edits in self._within_budget(self._candidates(folded.joined, block), block):
             known = best.get((row, item))
             if not known or (least_edits, start - self._budgets[item]) <= known:
@@ -152,10 +160,24 @@ class ItemMatcher:
             matches[row].append((self._items[item][0], folded.original_position(row, start), span_end, edits))
         return pa.array(matches, _MATCHES)
 
+    def _short_matches(self, folded: FoldedTexts) -> dict[tuple[int, int], tuple[int, int, int]]:
+        """By row and short item, ``(0, start, end)`` of the first copy that cuts no word in two."""
+        lasts, spellings = _hits(self._short_automaton, folded.joined)
+        starts, ends = lasts + 1 - self._short_lengths[spellings], lasts + 1
+        rows = np.searchsorted(folded.offsets, starts, "right") - 1
+        bounded = _at_word_boundary(folded.points, starts) & _at_word_boundary(folded.points, ends)
+        whole = np.flatnonzero(bounded & (ends < folded.offsets[rows + 1]))
+        _, firsts = np.unique(rows[whole] * len(self._short_items) + spellings[whole], return_index=True)
+        return {
+            (row, item): (0, start, end)
+            for row, spelling, start, end in np.column_stack([rows, spellings, starts, ends])[whole[firsts]].tolist()
+            for item in self._short_items[spelling]
+        }
+
     def _candidates(self, joined: str, block: _Block) -> np.ndarray:
         """The distinct ``(row, item, where the item would start)`` of hits whose group is close, in order."""
         found = [np.empty((0, 3), np.intp)]
-        ends, pieces = np.fromiter(self._automaton.iter(joined) if self._items else (), np.dtype((np.intp, 2))).T
+        ends, pieces = _hits(self._automaton, joined)
         counts = np.diff(self._use_offsets)[pieces]
         for batch in _batches(counts, max(2 * WORD_BITS, self._symbols)):
             hits = np.repeat(ends[batch] + 1 - self._piece_lengths[pieces[batch]], counts[batch])
@@ -209,6 +231,26 @@ class ItemMatcher:
         return int(forward.min()), first + last - int(backward.argmin()), first + last + 1
 
 
+def _automaton_of(texts: Iterable[str]) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for number, text in enumerate(texts):
+        automaton.add_word(text, number)
+    automaton.make_automaton()
+    return automaton
+
+
+def _hits(automaton: ahocorasick.Automaton, joined: str) -> np.ndarray:
+    """The place of each hit's last character, and the number of what was hit."""
+    return np.fromiter(automaton.iter(joined) if len(automaton) else (), np.dtype((np.intp, 2))).T
+
+
+def _at_word_boundary(points: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a word may begin or end just before each place. The blank that closes ``points`` also precedes them."""
+    neighbours, numbers = np.unique(points[np.stack([places - 1, places])], return_inverse=True)
+    separating = pc.match_substring_regex(pa.array(map(chr, neighbours), pa.string()), f" |{_UNSPACED}")
+    return separating.to_numpy(zero_copy_only=False)[numbers].any(axis=0)
+
+
 def _batches(counts: np.ndarray, width: int) -> Iterator[slice]:
     """Slices of ``counts`` that each add up to about ``_VERIFY_CELLS`` cells of tables that are ``width`` wide."""
     cuts = np.searchsorted(offsets_of(counts), np.arange(0, counts.sum(), _VERIFY_CELLS // width + 1))

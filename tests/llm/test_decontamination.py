@@ -80,11 +80,30 @@ def test_a_match_never_spans_two_texts():
     assert ItemMatcher([(1, ITEM)], 0.1, 20).match_block(pa.array([ITEM[:35], ITEM[35:]])).to_pylist() == [[], []]
 
 
+@pytest.mark.parametrize("long_items", [[], [(9, ITEM)]])
+def test_short_items_are_found_exactly_and_as_whole_words(long_items):
+    # The questions and their altered copies are made up for the test.
+    items = [(1, "What is 17 + 25?"), (2, "水的沸点是多少？"), (3, "cat"), (4, "CAT!"), (5, "?!"), (6, ""), *long_items]
+    expected = {
+        "what is 17+25": [(1, 0, 13, 0)],
+        "What is 17 + 256? Somewhat is 17 + 25. What is 17 + 26?": [],
+        "请问水的沸点是多少呢": [(2, 2, 9, 0)],
+        "cats scat cat cat": [(3, 10, 13, 0), (4, 10, 13, 0)],
+        "What is": [],
+        "17 + 25?!": [],
+        "": [],
+        "Cat": [(3, 0, 3, 0), (4, 0, 3, 0)],
+    }
+    found = ItemMatcher(items, 0.1, 20).match_block(pa.array(list(expected))).to_pylist()
+    assert [[tuple(match.values()) for match in matches] for matches in found] == list(expected.values())
+
+
 @pytest.mark.parametrize("chars_per_pass", [1000, 80])
 def test_odd_documents_and_items(spark, chars_per_pass):
     disguised = "WHAT is the boilling point\nof water -- at sea level in degrees celsius"
     rows = [*odd_rows(ITEM), *[(1, f"\U0001f4e6 {disguised}!")] * 2, (None, prose(9, 20)), (2, ITEM[:40] + " yes")]
     items = frame(spark, "item_id int, text string", [(7, ITEM), (7, ITEM), (None, prose(9, 12)), (8, None), (9, "yes")])
+    rows.append((3, ITEM[:40] + " eyes"))
     docs = with_ids(spark, rows)
     matches = find_benchmark_items(docs, items, chars_per_pass=chars_per_pass)
 
@@ -95,6 +114,7 @@ def test_odd_documents_and_items(spark, chars_per_pass):
             (1, 7, 2, 2 + len(disguised), 1),
             (long_id, 7, len(long_text) - len(ITEM), len(long_text) - 1, 0),
             (None, None, 0, len(prose(9, 12)), 0),
+            (2, 9, 41, 44, 0),
         ],
     )
     assert_same_rows(drop_contaminated(docs, matches), with_ids(spark, [*odd_rows()[:-1], rows[-1]]))
