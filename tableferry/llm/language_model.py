@@ -5,8 +5,8 @@ saw a minimum number of times, or the ending of a rarer word. Within an ending,
 counts, where one more count stands for the unseen words. Both factors are normalised, and so is their product.
 
 The counts and the training cover every training text, and the number of units grows with the corpus. The counts stay
-a distributed table, of which only a bounded head is broadcast. That head holds every hot word, so the join with the
-rest has no skew.
+a distributed table, of which only the units' masses and a bounded head are broadcast. These hold every hot word, so the
+join with the rest has no skew.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tableferry.llm.log_bilinear import LogBilinearModel, train_log_bilinear
 from tableferry.llm.texts import (
-    BlockFunction,
+    WordIndex,
     Words,
     map_texts,
     offsets_of,
@@ -37,7 +37,7 @@ from tableferry.llm.texts import (
     text_blocks,
     whole_text,
 )
-from tableferry.scratch import shuffles_released, stage_observed
+from tableferry.scratch import shuffles_released, stage, stage_observed
 
 # Longer words are never broadcast, which bounds the head in bytes as well as in words.
 MAX_HEAD_WORD_BYTES = 64
@@ -49,44 +49,62 @@ _END, _OTHER, _FIRST_ENDING = 0, 1, 2
 # A task adds up the counts of its blocks whenever it holds this many.
 _TALLY_ROWS = 1 << 20
 
+# Texts are scored in blocks of this many times the usual size, so that a class's vectors serve many tokens at once.
+_SCORING_BLOCK_SCALE = 3
+
+_RARE_WORD = pa.struct({"word": pa.string(), "times": pa.int64()})
 _PARTIAL_SCORES = pa.struct(
     {
         "n_tokens": pa.int64(),
         "rare_tokens": pa.int64(),
         "head_log_counts": pa.float64(),
         "unit_log_shares": pa.float64(),
+        "rare_words": pa.list_(_RARE_WORD),
     }
 )
-_RARE_WORD = pa.struct({"word": pa.string(), "times": pa.int64()})
 
 
 class Units(NamedTuple):
     """The words that are units of their own, and the endings that are."""
 
-    words: pa.Array
+    word_index: WordIndex
     endings: list[str]
 
+    @property
+    def words(self) -> pa.Array:
+        """The words, in the order of their units."""
+        return self.word_index.words
+
+    @property
+    def first_word(self) -> int:
+        """The unit of the first word. Before it come the end of a text, one for all other endings, and the endings."""
+        return _FIRST_ENDING + len(self.endings)
+
     @property
     def size(self) -> int:
-        """The number of units, with the end of a text and one for all other endings."""
-        return _FIRST_ENDING + len(self.endings) + len(self.words)
+        """The number of units."""
+        return self.first_word + len(self.words)
 
     def of_words(self, words: pa.Array) -> np.ndarray:
         """Each word's unit."""
-        endings = pc.utf8_slice_codeunits(pc.ascii_rtrim(words, string.punctuation), -ENDING_CHARS)
+        units = self.word_index.places(words) + self.first_word
+        rare = np.flatnonzero(units < self.first_word)
+        endings = pc.utf8_slice_codeunits(pc.ascii_rtrim(words.take(rare), string.punctuation), -ENDING_CHARS)
         by_ending = pc.add(pc.index_in(endings, pa.array(self.endings, words.type)), _FIRST_ENDING)
-        by_word = pc.add(pc.index_in(words, self.words.cast(words.type)), _FIRST_ENDING + len(self.endings))
-        return pc.coalesce(by_word, by_ending, _OTHER).to_numpy()
+        units[rare] = by_ending.fill_null(_OTHER).to_numpy()
+        return units
+
+    def trigrams(self, words: Words, word_units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The context and the unit of every token of a block, given the units of its vocabulary.
 
-    def trigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The context and the unit of every token of a block. A text begins in the context of two ends."""
+        A text begins in the context of two ends.
+        """
         offsets = offsets_of(words.counts + 1)
-        units = np.full(offsets[-1], _END)
-        units[np.arange(len(words.codes)) + owners_of(words.counts)] = self.of_words(words.vocabulary)[words.codes]
+        units = np.insert(word_units.take(words.codes), np.cumsum(words.counts), _END)
         second = np.roll(units, 1)
         first = np.roll(second, 1)
         first[offsets[:-1]] = _END
-        return first * self.size + second, units
+        return first.astype(np.int64) * self.size + second, units
 
 
 @dataclass(frozen=True)
@@ -141,7 +159,7 @@ def train_language_model(
         .orderBy(F.desc("mass"), "ending")
         .take(ending_units)
     )
-    units = Units(own_units["word"].combine_chunks(), [row.ending for row in endings])
+    units = Units(WordIndex(own_units["word"].combine_chunks()), [row.ending for row in endings])
 
     texts = docs.count()
     masses = np.concatenate([[texts + 1, 0, *(row.mass for row in endings)], own_units["count"].to_numpy() + 1])
@@ -151,7 +169,8 @@ def train_language_model(
     shared_units = docs.sparkSession.sparkContext.broadcast(units)
 
     def trigrams(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return shared_units.value.trigrams(_tokens(shard["text"].combine_chunks()))
+        words = _tokens(shard["text"].combine_chunks())
+        return shared_units.value.trigrams(words, shared_units.value.of_words(words.vocabulary))
 
     keyed = docs.select(F.xxhash64(row_key()).alias("key"), whole_text().alias("text"))
     shared_network = docs.sparkSession.sparkContext.broadcast(train_log_bilinear(keyed, trigrams, masses))
@@ -165,44 +184,40 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the text, and ``base_score`` that of an add-one unigram model.
     ``n_known`` counts the tokens that occurred in training. A null or empty text has one token, its end.
     """
-    shared_head = docs.sparkSession.sparkContext.broadcast(model.head)
-    shared_log_masses = docs.sparkSession.sparkContext.broadcast(np.log10(model.unit_masses))
-    shared_units, shared_network = model.shared_units, model.shared_network
-
-    def head_counts(words: Words) -> np.ndarray:
-        head = shared_head.value
-        return head["count"].take(pc.index_in(words.vocabulary, head["word"])).fill_null(0).to_numpy()
+    # A word that is a unit has its count in the unit's mass, so only the rest of the head is sent along.
+    head = model.head.filter(model.units.word_index.places(model.head["word"].combine_chunks()) < 0)
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    shared_head = broadcast((WordIndex(head["word"].combine_chunks()), np.append(head["count"].to_numpy(), 0)))
+    shared_masses, shared_units, shared_network = broadcast(model.unit_masses), model.shared_units, model.shared_network
 
     def partial_scores(texts: pa.Array) -> pa.Array:
-        units, network, log_masses = shared_units.value, shared_network.value, shared_log_masses.value
-        words = _tokens(texts)
-        counts, (contexts, targets) = head_counts(words), units.trigrams(words)
-        unit_log_shares = network.log_probabilities_of(contexts, targets) / math.log(10) - log_masses[targets]
-        owners = owners_of(words.counts)
+        units, network, masses = shared_units.value, shared_network.value, shared_masses.value
+        words, (head_index, head_counts) = _tokens(texts), shared_head.value
+        word_units = units.of_words(words.vocabulary)
+        counts, others = masses[word_units] - 1, np.flatnonzero(word_units < units.first_word)
+        counts[others] = head_counts[head_index.places(words.vocabulary.take(others))]
+
+        log_probabilities = network.log_probabilities_of(*units.trigrams(words, word_units)) / math.log(10)
+        owners, rare = owners_of(words.counts), (counts == 0)[words.codes]
+        log_masses = np.bincount(owners, np.log10(masses[word_units])[words.codes], len(texts)) + np.log10(masses[_END])
+        uses, times = np.unique(owners[rare] << 32 | words.codes[rare], return_counts=True)
+        rare_words = struct_of(_RARE_WORD, words.vocabulary.take(uses & 0xFFFFFFFF), times)
         return struct_of(
             _PARTIAL_SCORES,
             words.counts + 1,
-            np.bincount(owners[(counts == 0)[words.codes]], minlength=len(texts)),
+            np.bincount(owners[rare], minlength=len(texts)),
             np.bincount(owners, np.log10(counts + 1)[words.codes], len(texts)),
-            np.bincount(owners_of(words.counts + 1), unit_log_shares),
+            np.add.reduceat(log_probabilities, offsets_of(words.counts + 1)[:-1]) - log_masses,
+            pa.ListArray.from_arrays(offsets_of(np.bincount(uses >> 32, minlength=len(texts))), rare_words),
         )
 
-    def rare_words(texts: pa.Array) -> pa.Array:
-        words = _tokens(texts)
-        rare = (head_counts(words) == 0)[words.codes]
-        uses, times = np.unique(owners_of(words.counts)[rare] << 32 | words.codes[rare], return_counts=True)
-        entries = struct_of(_RARE_WORD, words.vocabulary.take(uses & 0xFFFFFFFF), times)
-        return pa.ListArray.from_arrays(offsets_of(np.bincount(uses >> 32, minlength=len(texts))), entries)
-
-    def per_text(function: BlockFunction, result: pa.DataType) -> DataFrame:
-        return docs.select(row_key().alias("key"), map_texts(lambda: function, result).alias("result"))
+    result = map_texts(lambda: partial_scores, _PARTIAL_SCORES, block_scale=_SCORING_BLOCK_SCALE)
+    partial = stage(docs.select(row_key().alias("key"), result.alias("result")).select("key", "result.*"))
 
     # Means, unlike sums, are the same however often a row is repeated.
     times, count = F.col("times"), F.coalesce("count", F.lit(0))
     rare_means = (
-        per_text(rare_words, pa.list_(_RARE_WORD))
-        .select("key", F.inline_outer("result"))
-        .where(times.isNotNull())
+        partial.select("key", F.inline("rare_words"))
         .join(model.vocabulary, "word", "left")
         .groupBy("key")
         .agg(
@@ -215,9 +230,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     log_counts = F.col("head_log_counts") + rare_tokens * F.col("mean_log_count") + math.log10(model.texts + 1)
     score = log_counts + F.col("unit_log_shares")
     return (
-        per_text(partial_scores, _PARTIAL_SCORES)
-        .select("key", "result.*")
-        .join(rare_means, "key", "left")
+        partial.join(rare_means, "key", "left")
         .fillna(0.0, ["mean_log_count", "known_share"])
         .select(
             "key.doc_id",

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,16 +22,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.texts import offsets_of, ranges
+from tableferry.llm.texts import offsets_of, ranges, scramble
 from tableferry.scratch import scratch_scope, shuffles_released, stage
 
 _CLASS_SIZE = 128
 _CONTEXTS_PER_PRODUCT = 1024
+# Powers of two are cheaper than those of e.
+_BITS_PER_NAT = math.log2(math.e)
 
 _MERGES = 4
 _EXAMPLES_PER_SHARD = 1 << 20
 _STEPS_PER_SHARD = 256
 _EXAMPLES_PER_NOISE = 32
+_GROUPS_PER_PRODUCT = 36
+_SHORT_RUN = 6
 _ROWS_PER_PART = 1 << 12
 # Step sizes for the context vectors, the position matrices and the target vectors.
 _RATES = (0.4, 0.04, 0.4)
@@ -38,6 +43,8 @@ _CHANGES = "matrix bigint, part bigint, shard bigint, rows binary, changes binar
 
 # Gives the contexts and the targets that some rows hold.
 Examples = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+# Rows of a matrix, a gradient for each, and whether it counts.
+_Terms = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class LogBilinearModel(NamedTuple):
@@ -77,24 +84,53 @@ class LogBilinearModel(NamedTuple):
 
     def log_probabilities_of(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each target after its context. Only the classes that hold it are normalised."""
-        order = np.argsort(targets)
-        predictions, targets = np.empty((len(order), self.target_vectors.shape[1]), np.float32), targets[order]
-        for first in range(0, len(order), _CONTEXTS_PER_PRODUCT):
-            batch = slice(first, first + _CONTEXTS_PER_PRODUCT)
-            predictions[batch] = self.predictions(self.inputs(contexts[order[batch]]))
-        result, columns = np.zeros(len(targets)), np.arange(_CONTEXTS_PER_PRODUCT)
-        for start, end, span in _levels(len(self.context_vectors)):
-            classes, places = np.divmod(targets // span, _CLASS_SIZE)
-            cuts = np.union1d(np.flatnonzero(np.diff(classes)) + 1, np.arange(0, len(targets), _CONTEXTS_PER_PRODUCT))
-            for low, high in pairwise([*cuts.tolist(), len(targets)]):
-                first = start + classes[low] * _CLASS_SIZE
-                siblings = slice(first, min(first + _CLASS_SIZE, end))
-                scores = self.target_vectors[siblings].astype(np.float32) @ predictions[low:high].T
-                scores += self.log_shares[siblings, None]
-                scores -= scores.max(axis=0)
-                own = scores[places[low:high], columns[: high - low]]
-                result[order[low:high]] += own - np.log(np.exp(scores, out=scores).sum(axis=0))
-        return result
+        levels = _levels(len(self.context_vectors))
+
+        @lru_cache(2 * len(levels))
+        def siblings(first: int, end: int) -> np.ndarray:
+            nodes = slice(first, min(first + _CLASS_SIZE, end))
+            vectors = self.target_vectors[nodes].astype(np.float32)
+            vectors[:, -1] += self.log_shares[nodes]
+            return vectors.T * _BITS_PER_NAT
+
+        contexts, targets, repeats = _distinct_examples(contexts, targets)
+        # The last class of a level may be smaller than the others, so a new batch begins with it.
+        last_classes = [(end - start - 1) // _CLASS_SIZE * _CLASS_SIZE * span for start, end, span in levels]
+        cuts = {*range(0, len(targets), _CONTEXTS_PER_PRODUCT), *np.searchsorted(targets, last_classes), len(targets)}
+        result = np.zeros(len(targets))
+        for batch in (slice(*bounds) for bounds in pairwise(sorted(cuts))):
+            predictions = self.predictions(self.inputs(contexts[batch]))
+            for start, end, span in levels:
+                nodes = targets[batch] // span
+                places = nodes % _CLASS_SIZE
+                firsts = start + nodes - places
+                scores = np.empty((len(nodes), min(_CLASS_SIZE, end - firsts[0])), np.float32)
+                for low, high in pairwise([*np.flatnonzero(_starts_run(firsts)).tolist(), len(nodes)]):
+                    np.matmul(predictions[low:high], siblings(int(firsts[low]), end), out=scores[low:high])
+                result[batch] += _log2_shares(scores, places)
+        return result[repeats] / _BITS_PER_NAT
+
+
+class _Groups(NamedTuple):
+    """Examples that share their noise, one group to a row.
+
+    A group's first ``sizes`` examples are real, each with two context ``units`` and one of the ``targets``. All are
+    scored against the group's first ``widths`` of ``nodes``: the classes above the targets, and then each distinct
+    node of noise, which counts as many ``times`` as it was drawn.
+    """
+
+    sizes: np.ndarray
+    units: np.ndarray
+    targets: np.ndarray
+    widths: np.ndarray
+    nodes: np.ndarray
+    times: np.ndarray
+
+    def trimmed(self, rows: np.ndarray) -> _Groups:
+        """Some groups, without the filling that none of them needs."""
+        sizes, widths = self.sizes[rows], self.widths[rows]
+        real, scored = np.s_[rows, : sizes.max()], np.s_[rows, : widths.max()]
+        return _Groups(sizes, self.units[real], self.targets[real], widths, self.nodes[scored], self.times[scored])
 
 
 def train_log_bilinear(
@@ -134,7 +170,7 @@ def train_log_bilinear(
         means = stage(changes.groupBy("matrix", "part").applyInArrow(_mean_changes, _CHANGES))
         shared.destroy(blocking=True)
         for part in means.toLocalIterator():
-            changed, by, added_squares = _unpacked([part.asDict()])
+            changed, by, added_squares = _unpacked(part.asDict())
             model[part.matrix][changed] += by
             squares[part.matrix][changed] += added_squares
 
@@ -153,6 +189,27 @@ def _levels(units: int) -> list[tuple[int, int, int]]:
     return levels
 
 
+def _distinct_examples(contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The examples in the order of their targets with their repeats merged, and where each given one is among them."""
+    hash_bits = 63 - len(targets).bit_length() - int(targets.max(initial=0)).bit_length()
+    hashes = scramble(contexts.astype(np.uint64)) >> 64 - hash_bits
+    order = _stable_order(targets.astype(np.uint64) << hash_bits | hashes)
+    contexts, targets, places = contexts.take(order), targets.take(order), np.empty(len(order), np.int32)
+    is_new = _starts_run(contexts) | _starts_run(targets)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return contexts[is_new], targets[is_new], places
+
+
+def _log2_shares(scores: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The log-softmax in base two of each row at its place. ``scores`` is overwritten."""
+    own = scores[np.arange(len(places)), places]
+    # Within these bounds, no row's sum of powers can overflow or vanish.
+    if own.min() < -100 or scores.max() > 100:
+        greatest = scores.max(axis=1)
+        own, scores = own - greatest, scores - greatest[:, None]
+    return own - np.log2(np.exp2(scores, out=scores) @ np.ones(scores.shape[1], np.float32))
+
+
 def _fit_shard(
     before: LogBilinearModel,
     squares_before: list[np.ndarray],
@@ -163,44 +220,37 @@ def _fit_shard(
 ) -> pa.Table:
     """The changes from one pass of AdaGrad over a shard. The step size falls to zero by the end of the last wave."""
     random = np.random.default_rng(shard)
-    # Only the shard's own context vectors are copied, and its contexts are numbered anew.
-    units, places = np.unique(before.units_of(contexts), return_inverse=True)
-    contexts = places[:, 0] * len(units) + places[:, 1]
-    own_rows = [units, *(np.arange(len(values)) for values in before[1:-1])]
-    model = LogBilinearModel(*(values.astype(np.float32) for values in (before.context_vectors[units], *before[1:])))
+    examples = random.permutation(_groups_by_class(targets, random))
+    batches = np.array_split(np.arange(len(examples)), min(_STEPS_PER_SHARD, len(examples)))
+    widths, shared, times = _draw_noise(before, targets[examples[:, 0]], batches, noise_ratio, random)
+
+    # Only the vectors that the shard meets are copied, and are numbered anew.
+    units, (pairs,) = _renumbered(len(before.context_vectors), before.units_of(contexts.take(examples.ravel())))
+    nodes, (targets, shared) = _renumbered(len(before.target_vectors), targets.take(examples), shared)
+    groups = _Groups((examples >= 0).sum(axis=1), pairs.reshape(*examples.shape, 2), targets, widths, shared, times)
+    depth = len(_levels(len(before.context_vectors))) - 1
+    own_rows = [units, np.arange(len(before.position_matrices)), nodes]
+    matrices = [before[matrix].take(rows, axis=0).astype(np.float32) for matrix, rows in enumerate(own_rows)]
     squares_before = [values[rows] for values, rows in zip(squares_before, own_rows, strict=True)]
     squares = [np.zeros_like(values) for values in squares_before]
-    # The shares in a class add up to one, so a level's class number n takes the stretch from n to n + 1.
-    stretches = [
-        (start, span, np.cumsum(np.exp(model.log_shares[start:end], dtype=np.float64)))
-        for start, end, span in _levels(len(before.context_vectors))
-    ]
-    groups = random.permutation(_groups_by_class(targets, random))
-    batches = np.array_split(groups, min(_STEPS_PER_SHARD, len(groups)))
     for step, batch in enumerate(batches):
-        contrasts = []
-        for start, span, ends in stretches:
-            nodes = targets[batch] // span
-            first = nodes[:, :1] // _CLASS_SIZE * _CLASS_SIZE
-            low, high = np.where(first > 0, ends[first - 1], 0), ends.take(first + _CLASS_SIZE - 1, mode="clip")
-            noise = np.searchsorted(ends, high - (high - low) * random.random((len(batch), noise_ratio)))
-            contrasts.append((start + nodes, start + noise))
         left = 1 - (shard % _MERGES + step / len(batches)) / _MERGES
-        for matrix, terms in enumerate(_contrastive_gradients(model, contexts[batch], batch >= 0, contrasts)):
-            changed, gradient = _added_up(*terms)
-            squares[matrix][changed] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
-            spread = np.sqrt(squares_before[matrix][changed] + squares[matrix][changed])
-            gradient *= (_RATES[matrix] * left / spread)[:, None]
-            model[matrix][changed] = model[matrix].take(changed, axis=0) - gradient
+        gradients = _batch_gradients(matrices, groups, batch, depth, noise_ratio)
+        for matrix, (changed, gradient) in enumerate(gradients):
+            added = squares[matrix].take(changed) + np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+            squares[matrix][changed] = added
+            gradient *= (_RATES[matrix] * left / np.sqrt(squares_before[matrix].take(changed) + added))[:, None]
+            _subtract_rows(matrices[matrix], changed, gradient)
 
     parts = []
     for matrix, (rows, added) in enumerate(zip(own_rows, squares, strict=True)):
         changed = np.flatnonzero(added)
-        numbers, starts = np.unique(rows[changed] // _ROWS_PER_PART, return_index=True)
-        for part, run in zip(numbers.tolist(), np.split(changed, starts)[1:], strict=True):
-            by = model[matrix][run] - before[matrix][rows[run]]
+        numbers = rows[changed] // _ROWS_PER_PART
+        starts = np.flatnonzero(_starts_run(numbers))
+        for part, run in zip(numbers[starts].tolist(), np.split(changed, starts)[1:], strict=True):
+            by = matrices[matrix].take(run, axis=0) - before[matrix].take(rows[run], axis=0)
             parts.append(_packed({"matrix": matrix, "part": part, "shard": shard}, rows[run], by, added[run]))
-    return pa.concat_tables(parts)
+    return pa.Table.from_pylist(parts)
 
 
 def _groups_by_class(targets: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -208,65 +258,167 @@ def _groups_by_class(targets: np.ndarray, random: np.random.Generator) -> np.nda
     classes, shuffled = targets // _CLASS_SIZE, random.permutation(len(targets))
     sizes = np.bincount(classes)
     offsets = offsets_of(-(-sizes // _EXAMPLES_PER_NOISE)) * _EXAMPLES_PER_NOISE
-    order = np.sort(classes[shuffled].astype(np.int64) << 32 | np.arange(len(targets))) & 0xFFFFFFFF
     groups = np.full(offsets[-1], -1)
-    groups[ranges(offsets[:-1], sizes)] = shuffled[order]
+    groups[ranges(offsets[:-1], sizes)] = shuffled[_stable_order(classes[shuffled])]
     return groups.reshape(-1, _EXAMPLES_PER_NOISE)
 
 
-def _contrastive_gradients(
-    model: LogBilinearModel, contexts: np.ndarray, present: np.ndarray, contrasts: list[tuple[np.ndarray, np.ndarray]]
+def _draw_noise(
+    model: LogBilinearModel, units: np.ndarray, batches: list[np.ndarray], noise_ratio: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``widths``, ``nodes`` and ``times`` of groups. Noise is drawn among the siblings on the way to each unit."""
+    levels = _levels(len(model.context_vectors))
+    draws = np.concatenate([random.random((len(levels), len(batch), noise_ratio)) for batch in batches], axis=1)
+    # Groups are taken in the order of their units, so that each search ends near the one before.
+    order, noise = _stable_order(units), np.empty((len(units), len(levels), noise_ratio), np.int32)
+    for level, (start, end, span) in enumerate(levels):
+        # The shares in a class add up to one, so a level's class number n takes the stretch from n to n + 1.
+        ends = np.cumsum(np.exp(model.log_shares[start:end], dtype=np.float64))
+        first = units[order, None] // span // _CLASS_SIZE * _CLASS_SIZE
+        low, high = np.where(first > 0, ends[first - 1], 0), ends.take(first + _CLASS_SIZE - 1, mode="clip")
+        noise[order, level] = start + np.searchsorted(ends, high - (high - low) * draws[level].take(order, axis=0))
+
+    noise = np.sort(noise.reshape(len(units), -1))
+    classes = [start + units // span for start, _, span in levels[1:]]
+    drawn = np.column_stack([*classes, noise])
+    is_new = np.column_stack([np.ones((len(units), len(classes)), bool), _starts_run(noise)])
+    starts, widths = np.flatnonzero(is_new), is_new.sum(axis=1)
+    filled = np.arange(drawn.shape[1]) < widths[:, None]
+    nodes, times = np.zeros(drawn.shape, np.int32), np.zeros(drawn.shape, np.float32)
+    nodes[filled], times[filled] = drawn.take(starts), np.diff(starts, append=drawn.size)
+    return widths, nodes, times
+
+
+def _batch_gradients(
+    matrices: list[np.ndarray], groups: _Groups, batch: np.ndarray, depth: int, noise_ratio: int
 ) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Rows of each matrix, with gradients of the logistic loss. A contrast is a level's observed nodes and noise."""
-    inputs = model.inputs(contexts.ravel())
-    predictions = model.predictions(inputs).reshape(*contexts.shape, -1)
-    by_prediction, weights = np.zeros_like(predictions), present.astype(np.float32)[..., None]
-    nodes, by_node = [], []
-    for observed, noise in contrasts:
-        own, drawn = model.target_vectors.take(observed, axis=0), model.target_vectors.take(noise, axis=0)
-        own_scores = np.einsum("ijk,ijk->ij", predictions, own)[..., None]
-        by_own = (_taken_for_data(own_scores, noise.shape[1]) - 1) * weights
-        by_drawn = _taken_for_data(predictions @ drawn.mT, noise.shape[1]) * weights
-        by_prediction += by_own * own + by_drawn @ drawn
-        nodes += [observed.ravel(), noise.ravel()]
-        by_node += [by.reshape(-1, own.shape[-1]) for by in (by_own * predictions, by_drawn.mT @ predictions)]
-
-    by_prediction = by_prediction.reshape(len(inputs), -1)[:, :-1]
-    by_input = (by_prediction @ model.position_matrices.T).reshape(2 * len(inputs), -1)
+    """Distinct rows of each matrix, with their gradients over the groups in ``batch``."""
+    # Groups of about the same shape share a product, so that little of it is filling.
+    batch = batch[np.lexsort((groups.widths[batch], groups.sizes[batch]))]
+    alike = np.array_split(batch, math.ceil(len(batch) / _GROUPS_PER_PRODUCT))
+    terms = (_contrastive_gradients(matrices, groups.trimmed(rows), depth, noise_ratio) for rows in alike)
+    by_unit, by_position, by_target, by_node = zip(*terms, strict=True)
     return [
-        (model.units_of(contexts.ravel()).ravel(), by_input),
-        (np.arange(inputs.shape[1]), inputs.T @ by_prediction),
-        (np.concatenate(nodes), np.concatenate(by_node)),
+        _added_up(*map(np.concatenate, zip(*by_unit, strict=True))),
+        (np.arange(len(by_position[0])), sum(by_position)),
+        _added_up(*map(np.concatenate, zip(*by_target, *by_node, strict=True))),
     ]
 
 
-def _taken_for_data(scores: np.ndarray, noise_ratio: int) -> np.ndarray:
-    return 1 / (1 + noise_ratio * np.exp(-np.maximum(scores, -50)))
+def _contrastive_gradients(
+    matrices: list[np.ndarray], groups: _Groups, depth: int, noise_ratio: int
+) -> tuple[_Terms, np.ndarray, _Terms, _Terms]:
+    """The gradients of the logistic loss by the groups' units, the position matrices, their targets and their nodes.
+
+    ``depth`` is the number of classes above a target.
+    """
+    context_vectors, position_matrices, target_vectors = matrices
+    real = (np.arange(groups.targets.shape[1]) < groups.sizes[:, None]).ravel()
+    targets, filling, width = groups.targets.ravel(), np.flatnonzero(~real), target_vectors.shape[1]
+    inputs = context_vectors.take(groups.units, axis=0).reshape(len(real), -1)
+    predictions = np.ones((len(real), width), np.float32)
+    np.matmul(inputs, position_matrices, out=predictions[:, :-1])
+    predictions[filling] = 0
+    grouped = predictions.reshape(len(groups.sizes), -1, width)
+
+    own, shared = target_vectors.take(targets, axis=0), target_vectors.take(groups.nodes, axis=0)
+    by_own = _taken_for_data(np.einsum("ij,ij->i", predictions, own), 1, noise_ratio) - 1
+    by_shared = _taken_for_data(shared @ grouped.mT, groups.times[..., None], noise_ratio)
+    by_shared[:, :depth] -= 1
+    by_prediction = (by_shared.mT @ shared[..., :-1]).reshape(len(real), -1)
+    by_prediction += np.einsum("i,ij->ij", by_own, own[:, :-1])
+    by_prediction[filling] = 0
+    return (
+        (groups.units.ravel(), (by_prediction @ position_matrices.T).reshape(2 * len(real), -1), real.repeat(2)),
+        inputs.T @ by_prediction,
+        (targets, np.einsum("i,ij->ij", by_own, predictions), real),
+        (groups.nodes.ravel(), (by_shared @ grouped).reshape(-1, width), groups.times.ravel() > 0),
+    )
 
 
-def _added_up(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows``, and the sum of the ``values`` of each."""
-    (distinct, places), width = np.unique(rows, return_inverse=True), values.shape[1]
-    sums = np.zeros(len(distinct) * width, np.float32)
-    np.add.at(sums, (places[:, None] * width + np.arange(width)).ravel(), values.ravel())
-    return distinct, sums.reshape(-1, width)
+def _taken_for_data(scores: np.ndarray, times: np.ndarray | int, noise_ratio: int) -> np.ndarray:
+    """``times`` the probability that a node with each score was observed and not drawn, written over ``scores``."""
+    scores *= -_BITS_PER_NAT
+    with np.errstate(over="ignore"):
+        np.exp2(scores, out=scores)
+    scores += 1 / noise_ratio
+    return np.divide(times / noise_ratio, scores, out=scores)
+
+
+def _added_up(rows: np.ndarray, values: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` that are ``used``, and the sum of the ``values`` of each."""
+    order = np.flatnonzero(used)
+    order = order.take(_stable_order(rows.take(order)))
+    starts = np.flatnonzero(_starts_run(rows.take(order)))
+    lengths = np.diff(starts, append=len(order))
+    # reduceat is slow on short runs. With the longest first, their n-th values are added to one slice of the sums.
+    lacking = np.maximum(_SHORT_RUN + 1 - lengths, 0).astype(np.uint8)
+    by_length, ends = np.argsort(lacking, kind="stable"), np.cumsum(np.bincount(lacking, minlength=_SHORT_RUN + 1))
+    starts, long = starts.take(by_length), lengths.take(by_length[: ends[0]])
+    sums = values.take(order.take(starts), axis=0)
+    long_runs = values.take(order.take(ranges(starts[: len(long)], long)), axis=0)
+    sums[: len(long)] = np.add.reduceat(long_runs, offsets_of(long)[:-1])
+    for place in range(1, _SHORT_RUN):
+        short = slice(len(long), ends[_SHORT_RUN - place])
+        sums[short] += values.take(order.take(starts[short] + place), axis=0)
+    return rows.take(order.take(starts)).astype(np.intp), sums
+
+
+def _subtract_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``matrix[rows] -= values`` for distinct rows, which are moved whole instead of number by number."""
+    whole_row = np.dtype((np.void, matrix.strides[0]))
+    remaining = matrix.take(rows, axis=0)
+    remaining -= values
+    matrix.view(whole_row).put(rows, remaining.view(whole_row))
+
+
+def _renumbered(size: int, *arrays: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct values of some arrays, all below ``size``, and each array as places among these."""
+    occurs, places = np.zeros(size, bool), np.empty(size, np.int32)
+    for values in arrays:
+        occurs[values] = True
+    distinct = np.flatnonzero(occurs)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, [places.take(values) for values in arrays]
+
+
+def _stable_order(values: np.ndarray) -> np.ndarray:
+    """A fast stable ``argsort`` of numbers that are not negative, and fit 64 bits together with their places."""
+    place_bits = len(values).bit_length()
+    kind = np.uint32 if int(values.max(initial=0)).bit_length() + place_bits <= 32 else np.uint64
+    keys = values.astype(kind) << place_bits | np.arange(len(values), dtype=kind)
+    keys.sort()
+    return (keys & (1 << place_bits) - 1).astype(np.intp)
+
+
+def _starts_run(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the first of its row, or differs from the one before."""
+    starts = np.ones(values.shape, bool)
+    np.not_equal(values[..., 1:], values[..., :-1], out=starts[..., 1:])
+    return starts
 
 
 def _mean_changes(parts: pa.Table) -> pa.Table:
     """For one part of a matrix, each row's mean change over the shards that changed it."""
-    rows, changes, squares = _unpacked(parts.sort_by("shard").to_pylist())
-    changed, sums = _added_up(rows, np.column_stack([changes, squares, np.ones_like(squares)]))
-    means = sums / sums[:, -1:]
-    address = parts.select(["matrix", "part", "shard"])[:1].to_pylist()[0]
-    return _packed(address, changed, means[:, :-2], means[:, -2])
-
-
-def _packed(address: dict[str, int], rows: np.ndarray, changes: np.ndarray, squares: np.ndarray) -> pa.Table:
+    address, sums = parts.select(["matrix", "part", "shard"])[:1].to_pylist()[0], None
+    square_sums, shards = np.zeros((2, _ROWS_PER_PART), np.float32)
+    for rows, changes, squares in map(_unpacked, parts.sort_by("shard").to_pylist()):
+        rows = (rows % _ROWS_PER_PART).astype(np.intp)
+        sums = np.zeros((_ROWS_PER_PART, changes.shape[1]), np.float32) if sums is None else sums
+        _subtract_rows(sums, rows, -changes)
+        square_sums[rows] += squares
+        shards[rows] += 1
+    changed = np.flatnonzero(shards)
+    means = sums[changed] / shards[changed, None], square_sums[changed] / shards[changed]
+    return pa.Table.from_pylist([_packed(address, address["part"] * _ROWS_PER_PART + changed, *means)])
+
+
+def _packed(address: dict[str, int], rows: np.ndarray, changes: np.ndarray, squares: np.ndarray) -> dict:
     arrays = {"rows": rows.astype(np.int32), "changes": changes.astype(np.float16), "squares": squares}
-    return pa.Table.from_pylist([address | {name: values.tobytes() for name, values in arrays.items()}])
+    return address | {name: values.tobytes() for name, values in arrays.items()}
 
 
-def _unpacked(parts: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _unpacked(part: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     kinds = {"rows": np.int32, "changes": np.float16, "squares": np.float32}
-    rows, changes, squares = (np.frombuffer(b"".join(part[name] for part in parts), kinds[name]) for name in kinds)
+    rows, changes, squares = (np.frombuffer(part[name], kinds[name]) for name in kinds)
     return rows, changes.astype(np.float32).reshape(len(rows), -1), squares

@@ -31,25 +31,27 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of at most ``BLOCK_ROWS`` texts and ``BLOCK_BYTES``. A longer text is a block of its own."""
+def text_blocks(texts: pa.Array, scale: int = 1) -> Iterator[pa.Array]:
+    """Consecutive slices of at most ``scale`` times ``BLOCK_ROWS`` texts and ``BLOCK_BYTES``, or of one longer text."""
     offsets = offsets_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(offsets, offsets[start] + BLOCK_BYTES, "right")) - 1
-        stop = min(max(fitting, start + 1), start + BLOCK_ROWS)
+        fitting = int(np.searchsorted(offsets, offsets[start] + scale * BLOCK_BYTES, "right")) - 1
+        stop = min(max(fitting, start + 1), start + scale * BLOCK_ROWS)
         yield texts[start:stop]
         start = stop
 
 
-def map_texts(prepare: Callable[[], BlockFunction], result: pa.DataType, text: Column | str = "text") -> Column:
+def map_texts(
+    prepare: Callable[[], BlockFunction], result: pa.DataType, text: Column | str = "text", block_scale: int = 1
+) -> Column:
     """A column with one value per text. Each task calls ``prepare`` once, and its result for every block."""
 
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
         for batch in batches:
             function = function or prepare()
-            for block in text_blocks(batch):
+            for block in text_blocks(batch, block_scale):
                 yield function(block).cast(result)
 
     return F.arrow_udf(over_blocks, from_arrow_type(result))(whole_text(text))
@@ -114,8 +116,37 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each entry of ``codes`` that is the same in every block."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+        return word_hashes(self.vocabulary)[self.codes]
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
+class WordIndex:
+    """Distinct words, hashed once, so that looking some up does not take a pass over all of them."""
+
+    def __init__(self, words: pa.Array) -> None:
+        hashes = np.concatenate([np.empty(0, np.uint64), *map(word_hashes, text_blocks(words))])
+        self.words, self._order = words, np.argsort(hashes).astype(np.int32)
+        self._hashes = hashes[self._order]
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """The place of each of ``words`` among those of the index, or -1. Spellings decide, not hashes."""
+        places = np.full(len(words), -1, np.int32)
+        if len(self.words) == 0:
+            return places
+        words, hashes = words.cast(self.words.type), word_hashes(words)
+        order = np.argsort(hashes)
+        slots = np.minimum(np.searchsorted(self._hashes, hashes[order]), len(self._hashes) - 1)
+        places[order] = np.where(self._hashes[slots] == hashes[order], self._order[slots], -1)
+        found = np.flatnonzero(places >= 0)
+        collided = found[pc.not_equal(words.take(found), self.words.take(places[found])).to_numpy(zero_copy_only=False)]
+        if len(collided):
+            places[collided] = pc.index_in(words.take(collided), self.words).fill_null(-1).to_numpy()
+        return places
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from tableferry.llm import log_bilinear, texts
 from tableferry.llm.language_model import MIN_COUNT, score_texts, train_language_model
-from tableferry.llm.log_bilinear import train_log_bilinear
+from tableferry.llm.log_bilinear import LogBilinearModel, train_log_bilinear
 from tableferry.llm.queries import language_model_scores
 from tests.llm.corpus import documents, odd_rows, prose, with_ids
 from tests.support import sample_folder
@@ -93,6 +96,63 @@ def test_every_word_with_the_minimum_count_has_vectors_and_an_exact_probability(
     assert np.allclose(table, model.network.log_probabilities(contexts))
 
 
+def even_network(units: int, spread: float) -> LogBilinearModel:
+    """Random vectors for equally frequent units."""
+    random, nodes = np.random.default_rng(0), log_bilinear._levels(units)[-1][1]
+    contexts, positions, targets = (
+        spread * random.standard_normal(shape, np.float32) for shape in [(units, 32), (64, 32), (nodes, 33)]
+    )
+    log_shares = np.full(nodes, -math.log(128), np.float32)
+    return LogBilinearModel(contexts.astype(np.float16), positions, targets.astype(np.float16), log_shares)
+
+
+def test_looking_up_words_takes_no_pass_over_the_vocabulary(spark, monkeypatch):
+    words = [f"w{number}" for number in range(50_000)]
+    units = train_language_model(documents(spark, [" ".join(words)]), min_count=1).units
+    index_in, searched = pc.index_in, []
+    monkeypatch.setattr(pc, "index_in", lambda values, among: searched.append(len(among)) or index_in(values, among))
+    block = texts.split_words(pa.array(["w49999 w39999 unseen"]))
+    found = units.of_words(block.vocabulary)
+    assert max(searched, default=0) < len(words)
+
+    first, second = (2 + units.words.to_pylist().index(word) for word in ("w49999", "w39999"))
+    contexts, targets = units.trigrams(block, found)
+    assert targets.tolist() == [first, second, 1, 0]
+    assert contexts.tolist() == [0, first, first * units.size + second, second * units.size + 1]
+
+
+def test_words_with_the_same_hash_are_told_apart(monkeypatch):
+    monkeypatch.setattr(texts, "word_hashes", lambda words: pc.binary_length(words).to_numpy().astype(np.uint64))
+    index = texts.WordIndex(pa.array(["ab", "c", "de"]))
+    assert index.places(pa.array(["de", "ab", "xy", "c", "long"])).tolist() == [2, 0, -1, 1, -1]
+
+
+def test_fitting_a_shard_copies_only_the_vectors_that_it_meets():
+    network, examples = even_network(1 << 18, 0.1), np.arange(1000)
+    squares = [np.ones(len(values), np.float32) for values in network[:-1]]
+    tracemalloc.start()
+    log_bilinear._fit_shard(network, squares, 0, examples, examples, 25)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < network.target_vectors.nbytes / 2
+
+
+@pytest.mark.parametrize("spread", [0.3, 3])
+def test_repeated_examples_and_extreme_scores_get_their_exact_probability(spread):
+    network = even_network(300, spread)
+    contexts, targets = np.random.default_rng(1).integers([5, 300], size=(4000, 2)).T
+    expected = network.log_probabilities(np.arange(5))[contexts, targets]
+    # Scores reach the thousands, where single precision has steps of 1e-4.
+    assert network.log_probabilities_of(contexts, targets) == pytest.approx(expected, rel=1e-4, abs=1e-4)
+
+
+def test_scoring_reads_each_text_once(spark, model):
+    reads = spark.sparkContext.accumulator(0)
+    docs = documents(spark, ["the end", "never seen"])
+    counted = spark.createDataFrame(docs.rdd.map(lambda row: reads.add(1) or row), docs.schema)
+    assert len(score_texts(counted, model).collect()) == reads.value == 2
+
+
 def test_empty_tables(spark, model):
     (row,) = score_texts(documents(spark, ["a b"]), train_language_model(documents(spark, []))).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and row.score < 0
