@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,8 @@ _SHORT_RUN = 6
 _ROWS_PER_PART = 1 << 12
 # Step sizes for the context vectors, the position matrices and the target vectors.
 _RATES = (0.4, 0.04, 0.4)
-_CHANGES = "matrix bigint, part bigint, shard bigint, rows binary, changes binary, squares binary"
+# A changed row is named by its place within its part.
+_CHANGES = "matrix bigint, part bigint, shard bigint, places array<smallint>, changes binary, squares binary"
 
 # Gives the contexts and the targets that some rows hold.
 Examples = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
@@ -167,10 +169,14 @@ def train_log_bilinear(
 
         own = dealt.where(F.col("shard") % _MERGES == wave).withColumn("task", (F.col("shard") / _MERGES).cast("int"))
         changes = own.repartitionById(shards // _MERGES, "task").groupBy("task").applyInArrow(fit, _CHANGES)
+        if wave == _MERGES - 1:
+            # The squared gradients only set the step sizes of later waves.
+            changes = changes.withColumn("squares", F.lit(None).cast("binary"))
         means = stage(changes.groupBy("matrix", "part").applyInArrow(_mean_changes, _CHANGES))
         shared.destroy(blocking=True)
         for part in means.toLocalIterator():
-            changed, by, added_squares = _unpacked(part.asDict())
+            places, by, added_squares = _unpacked(part.places, part.changes, part.squares)
+            changed = part.part * _ROWS_PER_PART + places
             model[part.matrix][changed] += by
             squares[part.matrix][changed] += added_squares
 
@@ -402,8 +408,8 @@ def _mean_changes(parts: pa.Table) -> pa.Table:
     """For one part of a matrix, each row's mean change over the shards that changed it."""
     address, sums = parts.select(["matrix", "part", "shard"])[:1].to_pylist()[0], None
     square_sums, shards = np.zeros((2, _ROWS_PER_PART), np.float32)
-    for rows, changes, squares in map(_unpacked, parts.sort_by("shard").to_pylist()):
-        rows = (rows % _ROWS_PER_PART).astype(np.intp)
+    for part in parts.sort_by("shard").to_struct_array():
+        rows, changes, squares = _unpacked(part["places"].values, part["changes"].as_py(), part["squares"].as_py())
         sums = np.zeros((_ROWS_PER_PART, changes.shape[1]), np.float32) if sums is None else sums
         _subtract_rows(sums, rows, -changes)
         square_sums[rows] += squares
@@ -414,11 +420,13 @@ def _mean_changes(parts: pa.Table) -> pa.Table:
 
 
 def _packed(address: dict[str, int], rows: np.ndarray, changes: np.ndarray, squares: np.ndarray) -> dict:
-    arrays = {"rows": rows.astype(np.int32), "changes": changes.astype(np.float16), "squares": squares}
-    return address | {name: values.tobytes() for name, values in arrays.items()}
+    places = (rows % _ROWS_PER_PART).astype(np.int16)
+    return address | {"places": places, "changes": changes.astype(np.float16).tobytes(), "squares": squares.tobytes()}
 
 
-def _unpacked(part: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    kinds = {"rows": np.int32, "changes": np.float16, "squares": np.float32}
-    rows, changes, squares = (np.frombuffer(part[name], kinds[name]) for name in kinds)
-    return rows, changes.astype(np.float32).reshape(len(rows), -1), squares
+def _unpacked(places: ArrayLike, changes: bytes, squares: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return (
+        np.asarray(places, np.intp),
+        np.frombuffer(changes, np.float16).astype(np.float32).reshape(len(places), -1),
+        np.zeros(len(places), np.float32) if squares is None else np.frombuffer(squares, np.float32),
+    )

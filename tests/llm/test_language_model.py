@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from tableferry.llm import log_bilinear, texts
@@ -137,6 +138,22 @@ def test_fitting_a_shard_copies_only_the_vectors_that_it_meets():
     assert peak < network.target_vectors.nbytes / 2
 
 
+def test_shards_send_short_row_numbers_and_only_the_squares_that_are_used(spark, monkeypatch):
+    apply, sent = GroupedData.applyInArrow, []
+
+    def recording_apply(groups, function, columns):
+        if function is log_bilinear._mean_changes:
+            sent.append(groups._df.toArrow())
+        return apply(groups, function, columns)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", recording_apply)
+    units = np.array([0, 4095, 4096, 70_000])
+    network = train_log_bilinear(spark.range(8).toDF("key"), lambda shard: (units, units), np.ones(70_001))
+    assert [wave["squares"].null_count for wave in sent] == [0, 0, 0, len(sent[-1])]
+    assert all(wave["places"].type.value_type == pa.int16() for wave in sent)
+    assert network.target_vectors[units].any(axis=1).all() and not network.target_vectors[4224:69_888].any()
+
+
 @pytest.mark.parametrize("spread", [0.3, 3])
 def test_repeated_examples_and_extreme_scores_get_their_exact_probability(spread):
     network = even_network(300, spread)
