@@ -146,12 +146,15 @@ def train_language_model(
             words=F.coalesce(F.sum(count), F.lit(0)),
             distinct=F.count("*"),
         )
+    # In this order, the words that share a class of the network end alike.
+    own_units = vocabulary.where(count >= min_count).orderBy(F.reverse(word)).toArrow()
+
     short_words = vocabulary.where(F.octet_length(word) <= MAX_HEAD_WORD_BYTES)
-    head = short_words.orderBy(count.desc(), word).limit(head_words).toArrow()
+    # Without the bound, every partition would send a whole head of its own to one task.
+    candidates = short_words.where(count >= _least_head_count(own_units, head_words))
+    head = candidates.orderBy(count.desc(), word).limit(head_words).toArrow()
 
     ending = F.right(F.rtrim(word, F.lit(string.punctuation)), F.lit(ENDING_CHARS))
-    # In this order, the words that share a class of the network end alike.
-    own_units = vocabulary.where(count >= min_count).orderBy(F.reverse(word)).toArrow()
     endings = (
         vocabulary.where(count < min_count)
         .groupBy(ending.alias("ending"))
@@ -243,6 +246,13 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _least_head_count(known: pa.Table, head_words: int) -> int:
+    """A count that every word of the head reaches, told from some ``known`` rows of the vocabulary."""
+    is_short = pc.less_equal(pc.binary_length(known["word"]), MAX_HEAD_WORD_BYTES)
+    counts = known["count"].filter(is_short).to_numpy()
+    return int(np.sort(counts)[-head_words]) if 0 < head_words <= len(counts) else 0
+
+
 def _tokens(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts))
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
-from tableferry.llm import log_bilinear, texts
+from tableferry.llm import language_model, log_bilinear, texts
 from tableferry.llm.language_model import MIN_COUNT, score_texts, train_language_model
 from tableferry.llm.log_bilinear import LogBilinearModel, train_log_bilinear
 from tableferry.llm.queries import language_model_scores
@@ -97,6 +97,23 @@ def test_every_word_with_the_minimum_count_has_vectors_and_an_exact_probability(
     assert np.allclose(table, model.network.log_probabilities(contexts))
 
 
+@pytest.mark.parametrize(("head_words", "candidates"), [(2, 3), (5, 104)])
+def test_only_words_that_can_be_in_the_head_are_ranked(spark, monkeypatch, head_words, candidates):
+    counts = Counter({"x" * 100: 9, "a": 8, "c": 7, "b": 7, "d": 5, **{f"w{number}": 1 for number in range(100)}})
+    docs = documents(spark, [" ".join(counts.elements()), None, ""])
+    limit, ranked = type(docs).limit, {}
+
+    def recording_limit(rows, size):
+        ranked[size] = rows.count()
+        return limit(rows, size)
+
+    monkeypatch.setattr(type(docs), "limit", recording_limit)
+    monkeypatch.setattr(language_model, "train_log_bilinear", lambda *_: None)
+    head = train_language_model(docs, head_words=head_words).head
+    assert head["word"].to_pylist() == ["a", "b", "c", "d", "w0"][:head_words]
+    assert ranked[head_words] == candidates
+
+
 def even_network(units: int, spread: float) -> LogBilinearModel:
     """Random vectors for equally frequent units."""
     random, nodes = np.random.default_rng(0), log_bilinear._levels(units)[-1][1]
