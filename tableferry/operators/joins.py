row_diff: keep neighbouring keys together in the shuffle

Symptom: Comparing two ledgers shuffles over three times the bytes that it reads.
Evidence: On 0.05 GB, 165 of 175 MB are the whole rows of both sides. Hashing each key scatters rows that were entered together, so the shuffle cannot compress what they have in common.
Fix: A single integer key is dealt to the join's tasks in runs of 64 values, and a crowded run is salted like a hot key. Values are still compared exactly, no further table is broadcast, and tasks still grow with the rows. column_diff_counts shares the join.
Effect: at 1 GB of input CPU 307 -> 327 s, shuffle 1.91 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 929 -> 906 s, shuffle 11.54 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 314 -> 332 s, shuffle 1.90 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tableferry.functions.names import column, columns
 from tableferry.functions.rows import all_of, row_hash
@@ -26,6 +27,9 @@ MAX_BROADCAST_KEYS = 4_000_000
 # How often a key that is just hot is expected to appear in the probe that looks for hot keys.
 _PROBE_HITS = 100
 
+# Integer keys that differ only in so many of their lowest bits form a run. A task has many runs, so tasks stay even.
+_RUN_BITS = 6
+
 
 def join_lookup(
     rows: DataFrame,
@@ -36,13 +40,19 @@ def join_lookup(
     match_nulls: bool = False,
     row_count: int | None = None,
     partitions: int | None = None,
+    task_column: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has at most one row per key.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. With ``match_nulls``, null is a key value like any other.
     Looking for hot keys takes one pass over the key columns. It is spared if ``row_count``, an upper bound of the
     number of ``rows``, shows that there can be none. ``partitions`` sets the join's tasks in place of the session.
+
+    Those tasks get a single integer key in runs of neighbouring values, and a run is salted like one key. Rows that
+    were entered together have much in common, and compress far better if the shuffle keeps them together.
+    ``task_column`` adds a column that depends on the key alone. Grouping by both then needs no further shuffle.
     """
+    in_runs = bool(partitions) and all(_is_one_integer(side, keys) for side in (rows, lookup))
     aliases = {key: f"_key_{place}" for place, key in enumerate(keys)}
     lookup = lookup.withColumnsRenamed(aliases)
     same_key = all_of(
@@ -50,15 +60,34 @@ def join_lookup(
         for key, alias in aliases.items()
     )
 
-    def dealt(side: DataFrame, *names: str) -> DataFrame:
+    def task(key: str, salt: str | None = None) -> Column:
+        first = F.pmod(F.hash(_run_of(key)), F.lit(partitions))
+        return ((first + F.col(salt)) % partitions).cast("int") if salt else first
+
+    def dealt(side: DataFrame, names: Sequence[str]) -> DataFrame:
+        if in_runs:
+            return side.repartitionById(partitions, task(*names))
         return side.repartition(partitions, *columns(names)) if partitions else side
 
-    hot = _hot_keys(rows, keys, row_count)
+    def joined(left: DataFrame, own: list[str], right: DataFrame, other: list[str], condition: Column) -> DataFrame:
+        if in_runs:
+            # Spark sees that the sides are dealt alike only if the task is part of the condition.
+            condition &= task(*own) == task(*other)
+        result = dealt(left, own).join(dealt(right, other), condition, how).drop(*other)
+        task_of_key = task(*keys) if in_runs and "_salt" not in own else F.lit(0)
+        return result.withColumn(task_column, task_of_key) if task_column else result
+
+    def salted_by(side: DataFrame, names: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
+        return (side.withColumn("_key_run", _run_of(*names)), ["_key_run"]) if in_runs else (side, names)
+
+    hot = _hot_keys(*salted_by(rows, keys), row_count)
     if hot is None:
-        return dealt(rows, *keys).join(dealt(lookup, *aliases.values()), same_key, how).drop(*aliases.values())
+        return joined(rows, [*keys], lookup, [*aliases.values()], same_key)
 
     def with_salts(side: DataFrame, names: Sequence[str]) -> DataFrame:
-        return side.withColumn("_key_hash", row_hash(names)).join(hot, "_key_hash", "left").drop("_key_hash")
+        side, names = salted_by(side, names)
+        hashed = side.withColumn("_key_hash", row_hash(names))
+        return hashed.join(hot, "_key_hash", "left").drop("_key_hash", "_key_run")
 
     # The salt follows the partition and not the row's place in it, so a task that is run again deals out alike.
     salts = F.coalesce("_salts", F.lit(1))
@@ -70,9 +99,8 @@ def join_lookup(
     retyped = {f"{alias}_retyped": F.col(alias).try_cast(field.dataType) for alias, field in key_fields}
     repeated = with_salts(lookup.withColumns(retyped), list(retyped))
     repeated = repeated.withColumn("_for_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts", *retyped)
-    salted, repeated = dealt(salted, *keys, "_salt"), dealt(repeated, *aliases.values(), "_for_salt")
-    joined = salted.join(repeated, same_key & (F.col("_salt") == F.col("_for_salt")), how)
-    return joined.drop("_salt", "_for_salt", *aliases.values())
+    same_salt = same_key & (F.col("_salt") == F.col("_for_salt"))
+    return joined(salted, [*keys, "_salt"], repeated, [*aliases.values(), "_for_salt"], same_salt).drop("_salt")
 
 
 def rows_without_key(rows: DataFrame, other: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
@@ -87,6 +115,14 @@ def rows_with_key(rows: DataFrame, other: DataFrame, keys: Sequence[str], row_co
     return join_lookup(rows, present, keys, "left_semi", match_nulls=True, row_count=row_count)
 
 
+def _is_one_integer(rows: DataFrame, keys: Sequence[str]) -> bool:
+    return len(keys) == 1 and isinstance(rows.select(columns(keys)).schema[0].dataType, IntegralType)
+
+
+def _run_of(key: str) -> Column:
+    return F.shiftright(column(key).cast("bigint"), _RUN_BITS)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None) -> DataFrame | None:
     """``(_key_hash, _salts)`` of the hot keys, if any, told from a probe. They shape the plan, never the result."""
     least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry.operators.joins import HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING
+from tableferry.operators.joins import HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING, join_lookup
 from tableferry.reconcile.rows import differences_by_column, differing_keys
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan, frame
 
 KEYS = 400_000
 
@@ -36,3 +36,43 @@ def test_a_hot_key_in_a_large_table_keeps_all_its_copies(spark, source):
     )
     by_column = differences_by_column(source, warehouse, ["id"], "value")
     assert_same_rows(by_column, [("value", 2 * KEYS - 2, KEYS - 1, 0, 0, 0)])
+
+
+def test_neighbouring_keys_travel_together_and_their_pairs_are_not_shuffled_again(source):
+    changed = differing_keys(source, source.withColumn("value", F.col("value") + 1), ["id"])
+    runs = changed.select(F.expr("id div 64"), F.spark_partition_id()).distinct()
+    assert runs.count() == KEYS / 64
+    # Each side is shuffled once with its values, and once with its keys alone.
+    assert final_plan(differing_keys(source, source.where("id <> 3"), ["id"])).count("Exchange") == 4
+
+
+def test_many_copies_of_neighbouring_keys_are_spread_like_those_of_one_key(spark, as_if_large):
+    spark.conf.set(HOT_KEY_ROWS_SETTING, 100)
+    copies = spark.range(800, numPartitions=8).select((F.col("id") % 50).alias("id"))
+    paired = join_lookup(copies, spark.range(50), ["id"], "inner", partitions=8)
+    assert [row["count"] for row in paired.groupBy(F.spark_partition_id()).count().collect()] == [100] * 8
+
+
+@pytest.mark.parametrize(
+    ("key_type", "hot_key_rows"), [("int", 2), ("bigint", HOT_KEY_ROWS), ("double", HOT_KEY_ROWS), ("double", 2)]
+)
+def test_null_and_repeated_keys_keep_their_findings(spark, as_if_large, monkeypatch, key_type, hot_key_rows):
+    monkeypatch.setattr("tableferry.reconcile.rows._ROWS_PER_TASK", 2)
+    spark.conf.set(HOT_KEY_ROWS_SETTING, hot_key_rows)
+    originals = [(None, "a"), (-65, None), (-1, None), (0, "a"), (63, "a"), (63, "a"), (64, "a"), (64, "b")]
+    copies = [(None, "a"), (None, None), (-65, None), (-1, ""), (0, "a"), (0, "a"), (0, "a"), (64, "a"), (900, None)]
+    source = frame(spark, "id bigint, `the.note` string", originals)
+    warehouse = frame(spark, f"id {key_type}, `the.note` string", copies)
+    assert_same_rows(
+        differing_keys(source, warehouse, ["id"]),
+        [
+            *((key, "MISSING", 0, 0, "") for key in (None, 63, 63)),
+            (None, "EXTRA", 2, 0, ""),
+            (900, "EXTRA", 1, 0, ""),
+            (-1, "CHANGED", 1, 1, "the.note"),
+            (64, "CHANGED", 2, 1, "the.note"),
+            (0, "REPEATED", 3, 0, ""),
+        ],
+    )
+    nothing_loaded = differing_keys(source, warehouse.limit(0), ["id"])
+    assert_same_rows(nothing_loaded, [(key, "MISSING", 0, 0, "") for key, _ in originals])
