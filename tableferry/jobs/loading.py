load_large_table: let each writer read its own slice of the lake

Symptom: Reloading a table shuffles more than twice the bytes that it reads.
Evidence: On 0.05 GB, 99 of 115 MB come from repartitioning every wave, only to get two writer tasks.
Fix: One or two writers now read a slice each, of at most 250,000 rows as before. A last wave with a single slice is still shuffled to keep both busy, and so are loads with more writers, who would read large files too often.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 259 -> 286 s, shuffle 1.15 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 134 -> 67 MB; at 6 GB of input CPU 919 -> 935 s, shuffle 6.91 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 604 -> 436 MB; with hot keys, at 1 GB of input CPU 253 -> 283 s, shuffle 1.15 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 134 -> 67 MB.

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import LoadError, RequestError, VerificationError
-from tableferry.frames import run_side_by_side, small_frame
+from tableferry.frames import run_side_by_side, small_frame, union_all
 from tableferry.functions.names import column
 from tableferry.functions.sizing import batch_estimate
 from tableferry.operators.slices import staged_slices
@@ -28,6 +29,10 @@ PARALLEL = WriteSettings(batch_size=5_000, writers=2)
 # Where writers are limited, each task sends at most this many rows.
 MOST_ROWS_PER_WRITER = 250_000
 
+# Up to this many writers read their own rows. In a large file, each reads from the start to the end of its slice, half
+# the file on average. So two cost as much as one pass over the file, and more are better fed by a shuffle.
+_MOST_READING_WRITERS = 2
+
 # How often creating a warehouse table is tried, and the seconds before the second try.
 CREATE_ATTEMPTS = 3
 CREATE_PAUSE = 2.0
@@ -270,8 +275,22 @@ def _send(
         target.append(rows, settings)
         return
     with scratch_scope(), target.loading():
-        for wave in waves(writers * MOST_ROWS_PER_WRITER):
-            target.append(wave.rows.repartition(writers), settings, wave.row_count)
+        for wave in _dealt_to_writers(waves, writers):
+            target.append(wave.rows, settings, wave.row_count)
+
+
+def _dealt_to_writers(slices: Callable[[int], Iterable[CountedRows]], writers: int) -> Iterator[CountedRows]:
+    """Waves with one partition per writer. A wave is shuffled only if its writers have to share a slice."""
+    slices_per_wave = writers if writers <= _MOST_READING_WRITERS else 1
+    remaining = iter(slices(writers * MOST_ROWS_PER_WRITER // slices_per_wave))
+    while wave := list(islice(remaining, slices_per_wave)):
+        if len(wave) == writers:
+            # The limit is the slice's exact size, and ends the scan at its last row. Without the second coalesce,
+            # Spark would merge the single partitions of a union into one.
+            dealt = union_all(rows.coalesce(1).limit(count).coalesce(writers) for rows, count in wave)
+        else:
+            dealt = union_all(rows for rows, _ in wave).repartition(writers)
+        yield CountedRows(dealt, sum(count for _, count in wave))
 
 
 def _create_patiently(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -13,8 +14,9 @@ from tableferry.jobs import evolve, loading, repair, resume
 from tableferry.operators import slices
 from tableferry.reconcile.totals import checksums_by_block
 from tableferry.schema.audit import AUDIT_COLUMNS, AuditStamp
+from tableferry.sources.tables import WriteSettings
 from tableferry.sources.working_copy import WorkingCopy
-from tests.support import assert_same_rows, break_appends, frame
+from tests.support import assert_same_rows, break_appends, final_plan, frame
 
 COLUMNS = "id bigint, note string, day date, created_at timestamp_ntz, updated_at timestamp_ntz"
 OLD, NEW = AuditStamp("erp", "2025-05-01T00:00:00"), AuditStamp("erp", "2025-06-01T00:00:00")
@@ -58,6 +60,31 @@ def test_few_writers_send_a_large_table_in_bounded_waves(tables, monkeypatch):
     assert_same_rows(contents(target), rows)
 
 
+@pytest.mark.parametrize(
+    ("writers", "files", "shuffled"),
+    [(1, 1, [False] * 3), (2, 1, [False, True]), (2, 6, [False, True]), (3, 1, [True])],
+)
+def test_one_or_two_writers_read_their_own_slices(spark, warehouse, monkeypatch, writers, files, shuffled):
+    monkeypatch.setattr(loading, "MOST_ROWS_PER_WRITER", 20)
+    rows = [line(None, None)] * 30 + [line(key // 2) for key in range(30)]
+    lake, target = WorkingCopy(spark).table("finance_glue", "lines"), warehouse.table("finance", "lines")
+    lake.create(frame(spark, COLUMNS, []).schema)
+    for first in range(files):
+        lake.append(frame(spark, COLUMNS, rows[first::files]).coalesce(1))
+    waves, append = [], target.append
+
+    def recording_append(wave, settings, row_count):
+        sizes = Counter(wave.select(F.spark_partition_id()).collect()).values()
+        assert (len(sizes), sum(sizes)) == (writers, row_count) and max(sizes) <= 20
+        waves.append("Exchange" in final_plan(wave))
+        append(wave, settings, row_count)
+
+    monkeypatch.setattr(target, "append", recording_append)
+    loading.reload_table(lake, target, WriteSettings(writers=writers)).require_success()
+    assert waves == shuffled
+    assert_same_rows(target.read(), rows)
+
+
 def test_a_broken_load_reports_what_landed_and_can_be_resumed(tables, monkeypatch):
     rows = [line(key) for key in range(10)]
     lake, target = tables(rows, [])
