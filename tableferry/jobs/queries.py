load_large_table: count the keys without shuffling the amounts

Symptom: The control totals after a reload shuffle far more than the keys that they count.
Evidence: On 0.05 GB they are the whole remaining shuffle, 15 MB. The distinct count and the sum shared one aggregation, so every key carried a partial decimal sum.
Fix: The two totals are taken separately, each from a scan of its own column.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 259 -> 286 s, shuffle 1.15 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 134 -> 67 MB; at 6 GB of input CPU 919 -> 935 s, shuffle 6.91 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 604 -> 436 MB; with hot keys, at 1 GB of input CPU 253 -> 283 s, shuffle 1.15 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 134 -> 67 MB.

@@ -111,12 +111,15 @@ def load_large_table(spark: SparkSession, folder: str) -> DataFrame:
     """Empty the half-loaded ledger and reload it, and return the counts with the warehouse's control totals."""
     lake, warehouse = _stopped_load(spark, folder, "ledger")
     result = loading.reload_table(lake, warehouse)
-    totals = warehouse.read().select(
-        F.count_distinct("entry_no").alias("distinct_keys"), control_total(F.col("amount")).alias("amount_total")
-    )
+    loaded = warehouse.read()
+    # In one aggregation, every distinct key would carry a partial sum through the shuffle.
+    totals = {
+        "distinct_keys": loaded.select(F.count_distinct("entry_no")).first()[0],
+        "amount_total": loaded.select(control_total(F.col("amount"))).first()[0],
+    }
     return small_frame(
         spark,
-        [{**vars(result), "est_batches": result.est_batches, **totals.first().asDict()}],
+        [{**vars(result), "est_batches": result.est_batches, **totals}],
         "rows_before bigint, truncated boolean, lake_rows bigint, est_batches bigint, rows_after bigint,"
         " distinct_keys bigint, amount_total decimal(38,4), status string",
     )

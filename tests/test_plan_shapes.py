@@ -6,10 +6,11 @@ import re
 
 import pytest
 
+from tableferry.jobs import queries as jobs
 from tableferry.reconcile import queries as reconcile
 from tableferry.registry import QUERIES
 from tableferry.sqlfiles import sql_of
-from tests.support import assert_scalable_plan, final_plan, sample_folder
+from tests.support import assert_matches_its_sql, assert_scalable_plan, final_plan, sample_folder
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -31,3 +32,11 @@ def test_daily_totals_read_two_columns_and_shuffle_each_side_once(spark):
 def test_catalogue_filters_reach_the_scans(spark):
     plan = final_plan(reconcile.reconcile_source_lake(spark, sample_folder("sf0.001")))
     assert "EqualTo(table_type,BASE TABLE)" in plan and "In(index_id, [0,1])" in plan
+
+
+def test_a_reload_counts_its_keys_without_shuffling_the_amounts(spark, snapshot, monkeypatch):
+    frames = type(spark.range(0))
+    first, plans = frames.first, []
+    monkeypatch.setattr(frames, "first", lambda rows: plans.append(final_plan(rows)) or first(rows))
+    assert_matches_its_sql(spark, jobs.load_large_table, snapshot)
+    assert plans and not any("hashpartitioning(entry_no" in plan and "amount" in plan for plan in plans)
